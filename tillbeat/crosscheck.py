@@ -9,18 +9,22 @@ from importlib.resources import files
 _PACKAGES = ("plans", "jobs", "streaming")
 
 
+def _statement_files() -> dict:
+    folders = (files("tillbeat") / package / "sql" for package in _PACKAGES)
+    return {file.name.removesuffix(".sql"): file for folder in folders for file in folder.iterdir()}
+
+
 def statement_names() -> list[str]:
     """The reports for which there is a statement."""
-    folders = (files("tillbeat") / package / "sql" for package in _PACKAGES)
-    return sorted(file.name.removesuffix(".sql") for folder in folders for file in folder.iterdir())
+    return sorted(_statement_files())
+
+
+def with_readings(statement: str) -> str:
+    """A statement, made self-contained by putting the shared table expressions in front of it."""
+    shared = (files("tillbeat") / "sources" / "sql" / "readings.sql").read_text()
+    return f"{shared}SELECT * FROM (\n{statement})"
 
 
 def duckdb_statement(name: str) -> str:
     """One self-contained statement that gives the rows of the named report."""
-    root = files("tillbeat")
-    shared = (root / "sources" / "sql" / "readings.sql").read_text()
-    for package in _PACKAGES:
-        file = root / package / "sql" / f"{name}.sql"
-        if file.is_file():
-            return f"{shared}SELECT * FROM (\n{file.read_text()})"
-    raise KeyError(name)
+    return with_readings(_statement_files()[name].read_text())

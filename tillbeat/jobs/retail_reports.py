@@ -6,7 +6,7 @@ fail the run before anything is published.
 
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbeat.functions.money import cents_as_text
@@ -16,7 +16,7 @@ from tillbeat.plans.inactivity import never_ordered
 from tillbeat.plans.top_customers import TOP_CUSTOMERS, in_report_order, top_by_dense_rank, top_by_rank
 from tillbeat.sources.deliveries import PLAIN_CUSTOMERS, PLAIN_ORDER_ITEMS, PLAIN_ORDERS, Delivery, quarantine
 from tillbeat.sources.layouts import DOUBLE, INT, LONG, TEXT, record
-from tillbeat.sources.scratch import new_folder
+from tillbeat.sources.scratch import materialize, new_folder
 from tillbeat.sources.store import Store, Table
 from tillbeat.sources.textfiles import read_lines, unpack_tables
 
@@ -78,15 +78,17 @@ def run_inactive_customers(
     spark: SparkSession, customers_dir: str, orders_dir: str, output_dir: str, strict: bool = False
 ) -> DataFrame:
     """List the customers who never placed an order, and count orders, customers and inactive customers."""
-    deliveries = {"orders": order_files(spark, orders_dir), "customers": customer_files(spark, customers_dir)}
-    # The records are counted during the search for malformed lines, which reads every line anyway.
-    seen = {name: Observation() for name in deliveries}
+    customers, orders = customer_files(spark, customers_dir), order_files(spark, orders_dir)
     store = Store(spark, output_dir)
-    quarantine(store, *[delivery.counted_by(seen[name]) for name, delivery in deliveries.items()], strict=strict)
+    quarantine(store, customers, orders, strict=strict)
 
-    store.replace(INACTIVE_CUSTOMERS, never_ordered(deliveries["customers"].records(), deliveries["orders"].records()))
+    # One pass over the order text serves both the report and the number of orders.
+    orders_per_buyer = materialize(orders.records().groupBy("order_customer_id").count())
+    accounts = customers.records()
+    store.replace(INACTIVE_CUSTOMERS, never_ordered(accounts, orders_per_buyer))
     report = store.read(INACTIVE_CUSTOMERS)
-    counts = {name: seen[name].get["records"] for name in deliveries} | {"inactive_customers": report.count()}
+    (order_count,) = orders_per_buyer.agg(F.sum("count")).first()
+    counts = {"orders": order_count or 0, "customers": accounts.count(), "inactive_customers": report.count()}
     store.commit(counts=counts)
     log.info("%(inactive_customers)d of %(customers)d customers are on none of %(orders)d orders", counts)
     return report

@@ -1,10 +1,12 @@
 """Logistic regression that gives a probability even when there is next to nothing to learn from."""
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbeat.sources.scratch import new_folder
+
 # Later digits would only show in which order the tasks' partial sums happened to be added.
 PROBABILITY_DIGITS = 6
 
@@ -20,5 +22,9 @@ def with_probability(training: DataFrame, scored: DataFrame, name: str, penalty:
     if positives in (0, observations):
         return scored.withColumn(name, F.lit((positives + 1) / (observations + 2)))
     learner = LogisticRegression(weightCol="weight", regParam=penalty / observations, standardization=False, tol=1e-5)
+    # A freshly fitted model refers to its session, which cannot always be sent to tasks; a stored one doesn't.
+    model_folder = new_folder(training.sparkSession, "model")
+    learner.fit(training).save(model_folder)
+    model = LogisticRegressionModel.load(model_folder)
     probability = F.round(vector_to_array(F.col("probability"))[1], PROBABILITY_DIGITS)
-    return learner.fit(training).transform(scored).select(*scored.columns, probability.alias(name))
+    return model.transform(scored).select(*scored.columns, probability.alias(name))

@@ -37,6 +37,7 @@ def purchase_counts(orders: DataFrame, items: DataFrame, products: DataFrame, cu
         .groupBy("customer_id", "product_id")
         .agg(F.count("*").alias("purchases"))
         .join(products, "product_id", "left_semi")
+        .select("customer_id", "product_id", "purchases")
     )
 
 

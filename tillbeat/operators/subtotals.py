@@ -2,23 +2,26 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
 def subtotals(finest: DataFrame, grains: Mapping[str, Sequence[str]], sums: Sequence[str]) -> DataFrame:
     """Add up ``sums`` once for each named grain; the columns summed over are null.
 
-    The ``grain`` column tells a total from a group whose key is itself null. ``finest`` should
-    already be aggregated, since each of its rows is copied once per grain.
+    The ``grain`` column tells a total from a group whose key is itself null. Unlike ``rollup``, a
+    grain without keys gets its row even if there is no input. ``finest`` should already be
+    aggregated, since each of its rows is copied once per grain.
     """
     keys = list(dict.fromkeys(key for grain in grains.values() for key in grain))
-    label = F.lit(None).cast("string")
-    for name, grain in grains.items():
-        summed_over = sum(1 << place for place, key in enumerate(reversed(keys)) if key not in grain)
-        label = F.when(F.grouping_id() == summed_over, name).otherwise(label)
-    return (
-        finest.groupingSets([list(grain) for grain in grains.values()], *keys)
-        .agg(label.alias("grain"), *[F.sum(column).alias(column) for column in sums])
-        .select("grain", *keys, *sums)
-    )
+
+    def group_at(name: str) -> Column:
+        kept = [(F.col(key) if key in grains[name] else F.lit(None)).alias(key) for key in keys]
+        return F.struct(F.lit(name).alias("grain"), *kept)
+
+    rows = finest.select(F.inline(F.array([group_at(name) for name in grains])), *sums)
+    for name in grains:
+        if not grains[name]:
+            zeros = finest.sparkSession.range(1).select(F.lit(name).alias("grain"), *[F.lit(0).alias(c) for c in sums])
+            rows = rows.unionByName(zeros, allowMissingColumns=True)
+    return rows.groupBy("grain", *keys).agg(*[F.sum(column).alias(column) for column in sums])

@@ -93,6 +93,19 @@ class Store:
         listed = self._tables.get(table.name, [])
         return [f"{self.folder}/{folder}" for folder in listed if _is_among(folder, partitions)]
 
+    def listing(self) -> dict[str, list[str]]:
+        """The paths of every table, for readers that don't use this library."""
+        return {name: [f"{self.folder}/{folder}" for folder in folders] for name, folders in self._tables.items()}
+
+    def superseded(self) -> list[str]:
+        """The written folders that no table uses any more, which can go once no job is reading or writing."""
+        unused = []
+        for name, folders in self._tables.items():
+            in_use = {folder.split("/")[1] for folder in folders}
+            written = self._files.names_in(f"{self.folder}/{name}")
+            unused += [f"{self.folder}/{name}/{folder}" for folder in written if folder not in in_use]
+        return unused
+
     def read(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
         """The table's rows; later writes don't affect the result. An unwritten table is empty."""
         folders = self.folders(table, partitions)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbeat.sources import layouts
+from tillbeat.sources.files import Files
 
 SCHEMAS = {
     "retail_customers": layouts.CUSTOMERS,
@@ -20,9 +21,14 @@ SCHEMAS = {
 }
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where an input table lies."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One input table, read by its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """One input table, read by its declared schema; its files may lie in sub-folders."""
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name), recursiveFileLookup=True)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -35,7 +41,13 @@ def read_sales(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return read_tables(spark, data_dir, "retail_orders", "retail_order_items")
 
 
+def tables_in(spark: SparkSession, data_dir: str) -> list[str]:
+    """The names of the input tables that the folder holds."""
+    files = Files(spark, str(data_dir))
+    return [name for name in SCHEMAS if files.exists(table_path(data_dir, name))]
+
+
 def register_views(spark: SparkSession, data_dir: str, *names: str) -> None:
-    """Offer the named tables, or all of them, to ``spark.sql`` under their own names."""
-    for name in names or SCHEMAS:
+    """Offer the named tables to ``spark.sql`` under their own names."""
+    for name in names:
         read_table(spark, data_dir, name).createOrReplaceTempView(name)
