@@ -3,6 +3,7 @@
 from collections import Counter
 from contextlib import contextmanager
 from datetime import datetime
+from threading import Lock
 from unittest import mock
 
 import duckdb
@@ -89,14 +90,15 @@ def final_plan(result):
 @contextmanager
 def stopped_at_commit(after=0, committed=False):
     """Let ``after`` commits pass, then stop the job just before the next one, or just after it if ``committed``."""
-    commit, passed = Store.commit, []
+    commit, passed, one_at_a_time = Store.commit, [], Lock()
 
     def failing(store, **marks):
-        if len(passed) < after or committed:
-            commit(store, **marks)
-        if len(passed) >= after:
-            raise InterruptedError("stopped for the test")
-        passed.append(store)
+        with one_at_a_time:
+            if len(passed) < after or committed:
+                commit(store, **marks)
+            if len(passed) >= after:
+                raise InterruptedError("stopped for the test")
+            passed.append(store)
 
     with mock.patch.object(Store, "commit", failing), pytest.raises(Exception, match="stopped for the test"):
         yield

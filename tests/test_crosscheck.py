@@ -25,7 +25,7 @@ def results(request, spark, data_dir):
 
     def run(name):
         session = spark.newSession()
-        with scratch.cleaned_up(session):
+        with scratch.cleaned_up():
             result = QUERIES[name](session, data_dir)
             return result.columns, rows_of(result)
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.helpers import bag, frame, rows_of
 from tillbeat.operators.components import connected_components
 from tillbeat.operators.cooccurrence import top_partners
-from tillbeat.operators.membership import build_filter, certainly_absent, word_count
+from tillbeat.operators.membership import build_bitmap, build_filter, certainly_absent, not_in_bitmaps, word_count
 from tillbeat.operators.near_text import one_edit_pairs
 from tillbeat.operators.ordered import along, band_limits, with_band
 from tillbeat.operators.pairs import member_pairs
@@ -41,6 +41,18 @@ def test_spread_join_equals_a_plain_join(spark, how):
     assert bag(spread_join(rows, lookup, ["key"], how)) == bag(rows.join(lookup, "key", how))
 
 
+@pytest.mark.parametrize("payload", ["id", "0"], ids=["different rows", "exact copies"])
+def test_a_key_with_a_third_of_the_rows_is_joined_by_many_tasks(spark, payload):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "32")
+    rows = session.range(90_000, numPartitions=32).selectExpr("if(id % 3 = 0, 0, id) AS key", f"{payload} AS payload")
+    joined = spread_join(rows, session.range(90_000).toDF("key").hint("merge"), ["key"])
+    task_rows = dict(rows_of(joined.groupBy(F.spark_partition_id()).count()))
+    assert sum(task_rows.values()) == 90_000
+    assert max(task_rows.values()) < 9_000
+
+
 @pytest.mark.parametrize("bands", [2, 7, 500])
 def test_along_equals_a_walk_through_each_group(spark, bands):
     dice = random.Random(bands)
@@ -143,6 +155,13 @@ def test_a_basket_of_a_hundred_thousand_items_is_not_expanded(spark):
     assert partners == {0: 99_999, 1: 99_999, 2: 2}
 
 
+def test_bitmaps_hold_exactly_their_ids(spark):
+    ids = [*range(-200, 200), -(2**63), -(2**63) + 63, 2**63 - 1, 2**63 - 64, 2**32, 2**38]
+    first, second = (build_bitmap(frame(spark, zip(some), "id bigint"), "id") for some in (ids[::2], ids[::3]))
+    absent = not_in_bitmaps(frame(spark, zip(ids), "id bigint"), "id", first.union(second))
+    assert bag(absent) == bag(list(zip({*ids} - {*ids[::2], *ids[::3]})))
+
+
 def test_the_bloom_filter_errs_rarely_and_on_one_side(spark):
     ids = spark.range(200_000).select("id", F.xxhash64("id").alias("key"))
     present = ids.where("id < 100000")

@@ -4,6 +4,7 @@ from unittest import mock
 import pytest
 
 from tests.helpers import bag, frame, rows_of
+from tillbeat.concurrency import side_by_side
 from tillbeat.operators.merging import add_to_totals, upsert
 from tillbeat.sources import scratch
 from tillbeat.sources.layouts import LONG, TEXT, record
@@ -69,6 +70,17 @@ def test_sorted_rows_read_back_in_order(spark, output_dir):
     assert rows_of(store.read_in_order(NUMBERS)) == [(n,) for n in range(5000, 0, -1)]
 
 
+@pytest.mark.parametrize("table", [COUNTS, Table("plain", COUNTS.schema)], ids=["by month", "whole"])
+def test_many_appends_are_gathered_into_few_folders(spark, output_dir, table):
+    store = Store(spark, output_dir)
+    store.append(table, counts(spark, ("202102", 9)))
+    with mock.patch("tillbeat.sources.store.MAX_FOLDERS_PER_PARTITION", 2):
+        for n in range(5):
+            assert rows_of(store.append(table, counts(spark, ("202101", n)))) == [("202101", n)]
+    assert len(store.folders(table)) == 2
+    assert bag(store.read(table)) == bag([("202102", 9), *[("202101", n) for n in range(5)]])
+
+
 def test_upsert_matches_null_keys_and_leaves_other_partitions(spark, output_dir):
     store = Store(spark, output_dir)
     store.replace(COUNTS, counts(spark, ("202101", 1), (None, 2), ("", 3)))
@@ -90,10 +102,11 @@ def test_cleaning_up_removes_only_what_the_block_made(spark):
         return Path(rows.inputFiles()[0].removeprefix("file:")).parent
 
     outside = folder_of(scratch.materialize(spark.range(1)))
-    with scratch.cleaned_up(spark):
+    with scratch.cleaned_up():
         inside = folder_of(scratch.materialize(spark.range(1)))
-        assert inside.exists()
-    assert outside.exists() and not inside.exists()
+        (in_thread,) = side_by_side(spark, lambda: folder_of(scratch.materialize(spark.range(1))))
+        assert inside.exists() and in_thread.exists()
+    assert outside.exists() and not inside.exists() and not in_thread.exists()
 
 
 def test_a_cluster_must_name_its_shared_folder():

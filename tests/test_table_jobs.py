@@ -30,7 +30,7 @@ def test_a_restarted_publication_runs_only_the_unfinished_reports(spark, tables,
 
     with stopped_at_commit(after=2):
         publishing.run_publication(spark, data_dir, output_dir, "monday")
-    assert commits() == [1, 1, 0, 0]
+    assert sorted(commits()) == [0, 0, 1, 1]
     assert rows_of(publishing.run_publication(spark, data_dir, output_dir, "monday")) == [
         ("inactive_customers", 1, 1),
         ("monthly_crimes", 1, 2),
@@ -67,6 +67,13 @@ def test_an_upsert_is_all_or_nothing_and_can_be_repeated(spark, tables, output_d
     assert quarantined_ids(spark, output_dir) == [7]
 
 
+def test_an_old_delivery_does_not_undo_a_newer_one(spark, tables, output_dir):
+    lines = numbered(["1,d,1,HELD", "1,d,1,SENT"])
+    order_merges.run_order_upsert(spark, tables(order_text=lines), output_dir)
+    merged = order_merges.merge_orders(frame(spark, lines[:1], LINES), output_dir)
+    assert rows_of(merged) == [(1, "d", 1, "SENT", "unchanged")]
+
+
 @pytest.mark.parametrize("committed", [False, True])
 def test_a_restarted_append_neither_loses_nor_doubles(spark, tables, output_dir, committed):
     lines = ["1,1,1,1,1.00,1", "1,1,1,1,2,1", "2,1,1,1,5,5", "2,1,1,1,6,6", "2,1,1,1,6,6", "broken"]

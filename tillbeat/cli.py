@@ -146,7 +146,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("tillbeat").setLevel(logging.INFO)
     spark = SparkSession.builder.appName(f"tillbeat {command}").getOrCreate()
-    with scratch.cleaned_up(spark):
+    with scratch.cleaned_up():
         try:
             result = COMMANDS[command](spark, **options)
         except ValueError as error:

@@ -7,9 +7,9 @@ from tillbeat.functions.text import empty_as_null
 from tillbeat.operators.changes import changes_only
 from tillbeat.operators.merging import stored_rows, upsert
 from tillbeat.operators.ordered import along
-from tillbeat.sources.deliveries import QUOTED_CUSTOMERS, Delivery, extend_quarantine
+from tillbeat.sources.deliveries import QUOTED_CUSTOMERS, Delivery, extend_quarantine, take_new_lines
 from tillbeat.sources.layouts import INT, LONG, TEXT, record
-from tillbeat.sources.scratch import materialize, new_folder
+from tillbeat.sources.scratch import cleaned_up, materialize, new_folder
 from tillbeat.sources.store import Store, Table, by_id
 from tillbeat.sources.tables import read_table
 
@@ -28,9 +28,10 @@ def start_history(customers: DataFrame, output_dir: str) -> None:
         {"version_no": F.lit(1), "from_line_id": F.lit(None), "to_line_id": F.lit(None)}
     )
     store.replace(HISTORY, first_versions)
-    store.commit(last_line_id=None)
+    store.commit()
 
 
+@cleaned_up()
 def merge_addresses(lines: DataFrame, output_dir: str) -> DataFrame:
     """Start a version at each delivered line that changes its customer's address, and return the history.
 
@@ -38,26 +39,24 @@ def merge_addresses(lines: DataFrame, output_dir: str) -> DataFrame:
     move from one address to another and back would add two more versions each time it is merged.
     """
     store = Store(lines.sparkSession, output_dir)
-    if store.marks.get("last_line_id") is not None:
-        lines = lines.where(F.col("line_id") > store.marks["last_line_id"])
-    (last_line_id,) = lines.agg(F.max("line_id")).first()
-    if last_line_id is None:
-        return store.read(HISTORY)
-
-    delivery = Delivery("customer_text", lines, QUOTED_CUSTOMERS)
-    delivered = materialize(delivery.records("line_id").selectExpr("customer_id", *ADDRESS, "line_id AS from_line_id"))
+    delivery = Delivery("customer_text", lines.where(take_new_lines(store, lines)), QUOTED_CUSTOMERS)
+    delivered, rejects = delivery.sift("customer_id", *ADDRESS, F.col("line_id").alias("from_line_id"))
     current = stored_rows(store, HISTORY, delivered, "customer_id").where(F.isnull("to_line_id")).drop("to_line_id")
     versions = materialize(changes_only(current, delivered, "customer_id", "from_line_id", ADDRESS).drop("before"))
 
     # A stored version stands for itself and all before it, so it counts as many steps as its number.
     stepped = versions.withColumn("steps", F.coalesce("version_no", F.lit(1)))
     linked = along(
-        stepped, ["customer_id"], "from_line_id", sum_before={"earlier": "steps"}, following={"to_line_id": "from_line_id"}
+        stepped,
+        keys=["customer_id"],
+        order="from_line_id",
+        sum_before={"earlier": "steps"},
+        following={"to_line_id": "from_line_id"},
     )
     changed = linked.where("NOT is_start OR to_line_id IS NOT NULL").withColumn("version_no", F.expr("earlier + steps"))
     upsert(store, HISTORY, materialize(changed.to(HISTORY.schema)), ["customer_id", "version_no"])
-    extend_quarantine(store, delivery)
-    store.commit(last_line_id=last_line_id)
+    extend_quarantine(store, rejects)
+    store.commit()
     return store.read(HISTORY)
 
 

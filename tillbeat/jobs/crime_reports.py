@@ -13,13 +13,21 @@ from pyspark.sql.types import StructType
 
 from tillbeat.functions.dates import unpadded_month
 from tillbeat.operators.ranking import check_top
-from tillbeat.plans.crime_counts import RESIDENCE, TOP_TYPES, commonest_types, in_report_order, monthly_counts
-from tillbeat.sources.delimited import PlainReading
-from tillbeat.sources.deliveries import DATE_HEADER, TYPE_HEADER, Delivery, quarantine
+from tillbeat.plans.crime_counts import (
+    RESIDENCE,
+    TOP_TYPES,
+    commonest_types,
+    in_report_order,
+    month_and_type,
+    monthly_counts,
+)
+from tillbeat.sources.delimited import PlainReading, Reading
+from tillbeat.sources.deliveries import DATE_HEADER, TYPE_HEADER, Delivery, write_with_quarantine
 from tillbeat.sources.layouts import CRIMES, LONG, TEXT, record
-from tillbeat.sources.scratch import new_folder
-from tillbeat.sources.store import Store, Table
-from tillbeat.sources.textfiles import read_lines, unpack_tables
+from tillbeat.sources.scratch import cleaned_up
+from tillbeat.sources.store import Table
+from tillbeat.sources.tables import read_table
+from tillbeat.sources.textfiles import read_lines, run_on_archived
 
 log = logging.getLogger(__name__)
 
@@ -41,30 +49,35 @@ NUMBERED_MONTH_AND_TYPE = PlainReading(
 )
 
 
+def crime_files(spark: SparkSession, folder: str, reading: Reading) -> Delivery:
+    return Delivery("crime_text", read_lines(spark, folder), reading)
+
+
+@cleaned_up()
 def run_monthly_crime_count(spark: SparkSession, crimes_dir: str, output_dir: str, strict: bool = False) -> DataFrame:
     """Count the crimes of each type in each month."""
-    crimes = Delivery("crime_text", read_lines(spark, crimes_dir), DATE_AND_TYPE)
-    store = Store(spark, output_dir)
-    quarantine(store, crimes, strict=strict)
-    store.replace(MONTHLY_CRIMES, in_report_order(monthly_counts(crimes.records())))
+    crimes = crime_files(spark, crimes_dir, DATE_AND_TYPE).sift(*month_and_type())
+    counts = in_report_order(monthly_counts(crimes.records))
+    store = write_with_quarantine(output_dir, MONTHLY_CRIMES, counts, crimes.rejects, strict=strict)
     result_rows = store.read(MONTHLY_CRIMES).count()
     store.commit(counts={"result_rows": result_rows})
     log.info("the monthly crime report has %d rows", result_rows)
     return store.read_in_order(MONTHLY_CRIMES)
 
 
+@cleaned_up()
 def run_monthly_crime_lines(spark: SparkSession, crimes_dir: str, output_dir: str, strict: bool = False) -> DataFrame:
     """Write "month,count,type" lines, with January 2021 labelled 20211."""
-    crimes = Delivery("crime_text", read_lines(spark, crimes_dir), NUMBERED_MONTH_AND_TYPE)
-    store = Store(spark, output_dir)
-    quarantine(store, crimes, strict=strict)
-    labelled = monthly_counts(crimes.records()).withColumn("month_key", unpadded_month("month_key"))
+    crimes = crime_files(spark, crimes_dir, NUMBERED_MONTH_AND_TYPE).sift(*month_and_type())
+    labelled = monthly_counts(crimes.records).withColumn("month_key", unpadded_month("month_key"))
     line = F.concat_ws(",", "month_key", "crime_count", "crime_type")
-    store.replace(MONTHLY_CRIME_LINES, in_report_order(labelled).select(line.alias("report_line")))
+    lines = in_report_order(labelled).select(line.alias("report_line"))
+    store = write_with_quarantine(output_dir, MONTHLY_CRIME_LINES, lines, crimes.rejects, strict=strict)
     store.commit()
     return store.read_in_order(MONTHLY_CRIME_LINES)
 
 
+@cleaned_up()
 def run_top_crime_types(
     spark: SparkSession,
     crimes_dir: str,
@@ -75,27 +88,23 @@ def run_top_crime_types(
 ) -> DataFrame:
     """Find the n most frequent crime types at one kind of place, by default in residences."""
     check_top(n)
-    crimes = Delivery("crime_text", read_lines(spark, crimes_dir), TYPE_AND_LOCATION)
-    store = Store(spark, output_dir)
-    quarantine(store, crimes, strict=strict)
-    store.replace(RESIDENCE_CRIMES, commonest_types(crimes.records(), location, n))
+    crimes = crime_files(spark, crimes_dir, TYPE_AND_LOCATION).sift("primary_type", "location_description")
+    top = commonest_types(crimes.records, location, n)
+    store = write_with_quarantine(output_dir, RESIDENCE_CRIMES, top, crimes.rejects, strict=strict)
     store.commit()
     return store.read_in_order(RESIDENCE_CRIMES)
 
 
 def monthly_crime_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """From crime text files, the number of crimes of each type in each month."""
-    (crimes_dir,) = unpack_tables(spark, data_dir, "crime_text")
-    return run_monthly_crime_count(spark, crimes_dir, new_folder(spark, "monthly-crimes"))
+    return run_on_archived(run_monthly_crime_count, read_table(spark, data_dir, "crime_text"))
 
 
 def monthly_crime_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """From text files to text lines: the monthly crime counts with unpadded month labels."""
-    (crimes_dir,) = unpack_tables(spark, data_dir, "crime_text")
-    return run_monthly_crime_lines(spark, crimes_dir, new_folder(spark, "monthly-crime-lines"))
+    return run_on_archived(run_monthly_crime_lines, read_table(spark, data_dir, "crime_text"))
 
 
 def top_three_residence_crimes_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """From crime text files, the three most frequent crime types in residences."""
-    (crimes_dir,) = unpack_tables(spark, data_dir, "crime_text")
-    return run_top_crime_types(spark, crimes_dir, new_folder(spark, "residence-crimes"))
+    return run_on_archived(run_top_crime_types, read_table(spark, data_dir, "crime_text"))

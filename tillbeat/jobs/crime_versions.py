@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from tillbeat.functions.dates import month_key, real_time_day
 from tillbeat.functions.text import empty_as_null, unquoted_field
-from tillbeat.operators.merging import add_to_totals, record_versions
-from tillbeat.operators.versions import current_versions
+from tillbeat.operators.merging import add_to_totals, append_to_log
+from tillbeat.operators.versions import current_versions, version_moves
 from tillbeat.sources.delimited import QuotedReading
-from tillbeat.sources.deliveries import DATE_HEADER, Delivery, extend_quarantine
+from tillbeat.sources.deliveries import DATE_HEADER, Delivery, extend_quarantine, take_new_lines
 from tillbeat.sources.layouts import BOOLEAN, CRIMES, LONG, TEXT, TIME, record
-from tillbeat.sources.scratch import materialize, new_folder
+from tillbeat.sources.scratch import cleaned_up, materialize, new_folder
 from tillbeat.sources.store import Store, Table, by_id, by_month
 from tillbeat.sources.tables import read_table
 
@@ -74,17 +74,20 @@ def start_counts(crimes: DataFrame, output_dir: str) -> None:
     store.commit()
 
 
+@cleaned_up()
 def refresh_counts(lines: DataFrame, output_dir: str) -> DataFrame:
-    """Apply delivered versions to the stored counts, rewriting only the months whose counts change.
+    """Apply the lines not taken before to the stored counts, rewriting only the months whose counts change.
 
     A newer version takes its report out of one group and puts it into another. A version that is
     stale, or has been applied before, changes nothing.
     """
     store = Store(lines.sparkSession, output_dir)
-    delivery = Delivery("crime_text", lines, TIMED_VERSIONS)
-    moves = record_versions(store, VERSION_LOG, materialize(_counted_versions(delivery.records())), "crime_id")
-    add_to_totals(store, MONTHLY_COUNTS, materialize(_count_changes(moves)), ["month_key", "crime_type"], "crime_count")
-    extend_quarantine(store, delivery)
+    delivery = Delivery("crime_text", lines.where(take_new_lines(store, lines)), TIMED_VERSIONS)
+    reports, rejects = delivery.sift("crime_id", *_COUNTED_VERSION.names)
+    arrived, earlier = append_to_log(store, VERSION_LOG, _counted_versions(reports), "crime_id")
+    changes = materialize(_count_changes(version_moves(arrived, earlier, "crime_id")))
+    add_to_totals(store, MONTHLY_COUNTS, changes, ["month_key", "crime_type"], "crime_count")
+    extend_quarantine(store, rejects)
     store.commit()
     return store.read(MONTHLY_COUNTS)
 

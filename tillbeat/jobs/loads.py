@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from tillbeat.functions.dates import month_key, real_day, real_time
+from tillbeat.jobs.crime_reports import crime_files
 from tillbeat.jobs.retail_reports import item_files, order_files
 from tillbeat.sources import deliveries, layouts
-from tillbeat.sources.deliveries import Delivery, quarantine
+from tillbeat.sources.deliveries import Delivery, write_with_quarantine
 from tillbeat.sources.layouts import DATE, TEXT, TIME, record
-from tillbeat.sources.scratch import new_folder
-from tillbeat.sources.store import Store, Table, by_month
+from tillbeat.sources.store import Table, by_month
 from tillbeat.sources.tables import read_table
-from tillbeat.sources.textfiles import read_lines, unpack, unpack_tables
+from tillbeat.sources.textfiles import read_lines, run_on_archived
 
 _TIMED_CRIMES = StructType([StructField("occurred_at", TIME) if c.name == "crime_date" else c for c in layouts.CRIMES])
 
@@ -30,9 +30,7 @@ DEPARTMENTS = Table("departments", layouts.DEPARTMENTS)
 
 
 def _publish(delivery: Delivery, table: Table, rows: DataFrame, output_dir: str, strict: bool) -> DataFrame:
-    store = Store(rows.sparkSession, output_dir)
-    quarantine(store, delivery, strict=strict)
-    store.replace(table, rows)
+    store = write_with_quarantine(output_dir, table, rows, delivery.rejects(), strict=strict)
     store.commit()
     return store.read(table)
 
@@ -58,7 +56,7 @@ def run_customer_load(spark: SparkSession, input_dir: str, output_dir: str, stri
 
 def run_crime_load(spark: SparkSession, input_dir: str, output_dir: str, strict: bool = False) -> DataFrame:
     """Load crime files by month, honouring quotes and dropping headers; a value that doesn't fit is null."""
-    delivery = Delivery("crime_text", read_lines(spark, input_dir), deliveries.QUOTED_CRIMES)
+    delivery = crime_files(spark, input_dir, deliveries.QUOTED_CRIMES)
     timed = delivery.records().withColumn("occurred_at", real_time("crime_date"))
     return _publish(delivery, CRIMES, timed.withColumn("month_key", month_key("occurred_at")), output_dir, strict)
 
@@ -75,46 +73,45 @@ def run_category_tree_load(
     """Load the category and department files, and return their tree with unmatched rows of both."""
     categories = Delivery("category_text", read_lines(spark, categories_dir), deliveries.PLAIN_CATEGORIES)
     departments = Delivery("department_text", read_lines(spark, departments_dir), deliveries.PLAIN_DEPARTMENTS)
-    store = Store(spark, output_dir)
-    quarantine(store, categories, departments, strict=strict)
-    store.replace(CATEGORIES, categories.records())
+    rejects = categories.rejects(), departments.rejects()
+    store = write_with_quarantine(output_dir, CATEGORIES, categories.records(), *rejects, strict=strict)
     store.replace(DEPARTMENTS, departments.records())
     store.commit()
     placed = store.read(CATEGORIES).withColumnRenamed("category_department_id", "department_id")
     return store.read(DEPARTMENTS).join(placed, "department_id", "full")
 
 
-def _unpack_catalogue_file(spark: SparkSession, data_dir: str, file_name: str) -> str:
-    return unpack(read_table(spark, data_dir, "catalog_text").where(F.col("file_name") == file_name))
+def _catalogue_files(spark: SparkSession, data_dir: str, *file_names: str) -> list[DataFrame]:
+    lines = read_table(spark, data_dir, "catalog_text")
+    return [lines.where(F.col("file_name") == file_name) for file_name in file_names]
 
 
 def load_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered order files as a typed table stored by month."""
-    return run_order_load(spark, *unpack_tables(spark, data_dir, "order_text"), new_folder(spark, "orders"))
+    return run_on_archived(run_order_load, read_table(spark, data_dir, "order_text"))
 
 
 def load_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered order item files as a typed table."""
-    return run_order_item_load(spark, *unpack_tables(spark, data_dir, "order_item_text"), new_folder(spark, "items"))
+    return run_on_archived(run_order_item_load, read_table(spark, data_dir, "order_item_text"))
 
 
 def load_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered customer files as a typed table."""
-    return run_customer_load(spark, *unpack_tables(spark, data_dir, "customer_text"), new_folder(spark, "customers"))
+    return run_on_archived(run_customer_load, read_table(spark, data_dir, "customer_text"))
 
 
 def load_crimes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered crime files as a typed table stored by month."""
-    return run_crime_load(spark, *unpack_tables(spark, data_dir, "crime_text"), new_folder(spark, "crimes"))
+    return run_on_archived(run_crime_load, read_table(spark, data_dir, "crime_text"))
 
 
 def load_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered product file as a typed table."""
-    products_dir = _unpack_catalogue_file(spark, data_dir, "products.txt")
-    return run_product_load(spark, products_dir, new_folder(spark, "products"))
+    return run_on_archived(run_product_load, *_catalogue_files(spark, data_dir, "products.txt"))
 
 
 def load_category_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tree that the delivered category and department files form."""
-    folders = [_unpack_catalogue_file(spark, data_dir, name) for name in ("categories.txt", "departments.txt")]
-    return run_category_tree_load(spark, *folders, new_folder(spark, "category-tree"))
+    files = _catalogue_files(spark, data_dir, "categories.txt", "departments.txt")
+    return run_on_archived(run_category_tree_load, *files)

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from tillbeat.functions.money import from_cents, to_cents
 from tillbeat.operators.merging import stored_rows, upsert
 from tillbeat.sources import layouts
-from tillbeat.sources.deliveries import PLAIN_ORDER_ITEMS, PLAIN_ORDERS, Delivery, extend_quarantine
+from tillbeat.sources.deliveries import PLAIN_ORDER_ITEMS, PLAIN_ORDERS, Delivery, extend_quarantine, take_new_lines
 from tillbeat.sources.layouts import INT, LONG, TEXT, record
-from tillbeat.sources.scratch import materialize, new_folder
+from tillbeat.sources.scratch import cleaned_up, materialize, new_folder
 from tillbeat.sources.store import Store, Table, by_id
 from tillbeat.sources.tables import read_table
 
@@ -30,13 +30,18 @@ def start_orders(orders: DataFrame, output_dir: str) -> None:
     store.commit()
 
 
+@cleaned_up()
 def merge_orders(lines: DataFrame, output_dir: str) -> DataFrame:
-    """Let each order's last delivered line replace the stored row; return all orders with their ``change_kind``."""
+    """Let each order's last new line replace the stored row; return all orders with their ``change_kind``.
+
+    Lines that an earlier merge has taken are skipped, so an old delivery cannot undo a newer one.
+    """
     store = Store(lines.sparkSession, output_dir)
-    delivery = Delivery("order_text", lines, PLAIN_ORDERS)
+    delivery = Delivery("order_text", lines.where(take_new_lines(store, lines)), PLAIN_ORDERS)
+    delivered, rejects = delivery.sift("line_id", *layouts.ORDERS.names)
     values = F.struct(*layouts.ORDERS.names[1:])
-    latest = materialize(delivery.records("line_id").groupBy("order_id").agg(F.max_by(values, "line_id").alias("new")))
-    stored = stored_rows(store, ORDERS, latest, "order_id").select("order_id", values.alias("old"))
+    latest = delivered.groupBy("order_id").agg(F.max_by(values, "line_id").alias("new"))
+    stored = stored_rows(store, ORDERS, delivered, "order_id").select("order_id", values.alias("old"))
     changes = (
         latest.join(stored, "order_id", "left")
         .where(~F.equal_null("new", "old"))
@@ -48,7 +53,7 @@ def merge_orders(lines: DataFrame, output_dir: str) -> DataFrame:
         )
     )
     upsert(store, ORDERS, materialize(changes), ["order_id"])
-    extend_quarantine(store, delivery)
+    extend_quarantine(store, rejects)
     store.commit()
     change_kind = F.when(F.col("commit_no") == store.version, F.col("change_kind")).otherwise("unchanged")
     return store.read(ORDERS).select(*layouts.ORDERS.names, change_kind.alias("change_kind"))
@@ -62,6 +67,7 @@ def start_order_items(items: DataFrame, output_dir: str) -> None:
     store.commit()
 
 
+@cleaned_up()
 def append_order_items(lines: DataFrame, output_dir: str) -> DataFrame:
     """Append the first line of each unseen item id; return all items with ``is_new`` and ``conflicting_lines``.
 
@@ -69,21 +75,14 @@ def append_order_items(lines: DataFrame, output_dir: str) -> DataFrame:
     kept row are then all the id's lines less those of the kept variant, so no line is ever joined.
     """
     store = Store(lines.sparkSession, output_dir)
-    delivery = Delivery("order_item_text", lines, PLAIN_ORDER_ITEMS)
-    in_cents = {column: to_cents(column) for column in _MONEY}
     columns = layouts.ORDER_ITEMS.names
-    delivered = materialize(
-        delivery.records("line_id")
-        .withColumns(in_cents)
-        .groupBy(*columns)
-        .agg(F.count("*").alias("lines"), F.min("line_id").alias("line_id"))
-    )
-    stored = stored_rows(store, ORDER_ITEMS, delivered, "order_item_id").withColumns(in_cents)
+    delivered, rejects = Delivery("order_item_text", lines, PLAIN_ORDER_ITEMS).sift("line_id", *columns)
     variants = (
-        delivered.unionByName(stored, allowMissingColumns=True)
+        delivered.unionByName(stored_rows(store, ORDER_ITEMS, delivered, "order_item_id"), allowMissingColumns=True)
+        .withColumns({column: to_cents(column) for column in _MONEY})
         .groupBy(*columns)
         .agg(
-            F.coalesce(F.sum("lines"), F.lit(0)).alias("lines"),
+            F.count("line_id").alias("lines"),
             F.min("line_id").alias("line_id"),
             (F.count("commit_no") == 0).alias("is_new"),
         )
@@ -98,7 +97,7 @@ def append_order_items(lines: DataFrame, output_dir: str) -> DataFrame:
     unseen = decided.where("is_new").withColumns({column: from_cents(column) for column in _MONEY})
     store.append(ORDER_ITEMS, unseen.withColumn("commit_no", F.lit(store.version + 1)))
     store.replace(ITEM_CONFLICTS, decided.where("conflicting_lines > 0"))
-    extend_quarantine(store, delivery)
+    extend_quarantine(store, rejects)
     store.commit()
     return (
         store.read(ORDER_ITEMS)

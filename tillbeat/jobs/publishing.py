@@ -3,11 +3,12 @@
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbeat.concurrency import side_by_side
 from tillbeat.functions.money import to_cents
 from tillbeat.jobs.crime_reports import MONTHLY_CRIMES, RESIDENCE_CRIMES
 from tillbeat.jobs.retail_reports import INACTIVE_CUSTOMERS, TOP_CUSTOMER_RANKS
@@ -31,7 +32,7 @@ class Report:
 
 
 def _monthly_crimes(crimes: DataFrame) -> DataFrame:
-    return crime_counts.in_report_order(crime_counts.monthly_counts(crimes))
+    return crime_counts.in_report_order(crime_counts.monthly_counts(crimes.select(crime_counts.month_and_type())))
 
 
 def _top_customers(orders: DataFrame, items: DataFrame, customers: DataFrame) -> DataFrame:
@@ -55,33 +56,33 @@ REPORTS = {
 }
 
 
+def _publish(spark: SparkSession, data_dir: str, output_dir: str, run_id: str, name: str) -> DataFrame:
+    report, store = REPORTS[name], Store(spark, f"{output_dir}/{name}")
+    if store.marks.get("run_id") == run_id:
+        log.info("%s was already published by run %s", name, run_id)
+    else:
+        store.replace(report.table, report.build(*read_tables(spark, data_dir, *report.inputs)))
+        store.commit(run_id=run_id)
+    return store.read(report.table).agg(
+        F.lit(name).alias("report_name"),
+        F.count("*").alias("row_count"),
+        F.coalesce(F.sum(report.control()), F.lit(0)).alias("control_total"),
+    )
+
+
 def run_publication(
     spark: SparkSession, data_dir: str, output_dir: str, run_id: str, only: str | None = None
 ) -> DataFrame:
     """Publish all reports, or only one, each to its own folder, and return their control totals.
 
-    A report that has already been published under ``run_id`` is skipped, so a stopped run is
-    finished by starting it again with the same id. A new id publishes everything afresh.
+    The reports run side by side, and one that fails doesn't stop the others. A report that has already
+    been published under ``run_id`` is skipped, so a stopped run is finished by starting it again with
+    the same id. A new id publishes everything afresh.
     """
     if only is not None and only not in REPORTS:
         raise ValueError(f"unknown report {only!r}; choose from {', '.join(REPORTS)}")
-    totals = []
-    for name in [only] if only else REPORTS:
-        report = REPORTS[name]
-        store = Store(spark, f"{output_dir}/{name}")
-        if store.marks.get("run_id") == run_id:
-            log.info("%s was already published by run %s", name, run_id)
-        else:
-            store.replace(report.table, report.build(*read_tables(spark, data_dir, *report.inputs)))
-            store.commit(run_id=run_id)
-        totals.append(
-            store.read(report.table).agg(
-                F.lit(name).alias("report_name"),
-                F.count("*").alias("row_count"),
-                F.coalesce(F.sum(report.control()), F.lit(0)).alias("control_total"),
-            )
-        )
-    return reduce(DataFrame.union, totals)
+    steps = [partial(_publish, spark, data_dir, output_dir, run_id, name) for name in ([only] if only else REPORTS)]
+    return reduce(DataFrame.union, side_by_side(spark, *steps))
 
 
 def publish_reports(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,20 +5,30 @@ fail the run before anything is published.
 """
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbeat.concurrency import side_by_side
 from tillbeat.functions.money import cents_as_text
 from tillbeat.operators.ranking import check_top
 from tillbeat.plans import sales
 from tillbeat.plans.inactivity import never_ordered
 from tillbeat.plans.top_customers import TOP_CUSTOMERS, in_report_order, top_by_dense_rank, top_by_rank
-from tillbeat.sources.deliveries import PLAIN_CUSTOMERS, PLAIN_ORDER_ITEMS, PLAIN_ORDERS, Delivery, quarantine
+from tillbeat.sources.deliveries import (
+    PLAIN_CUSTOMERS,
+    PLAIN_ORDER_ITEMS,
+    PLAIN_ORDERS,
+    Delivery,
+    Sifted,
+    write_with_quarantine,
+)
 from tillbeat.sources.layouts import DOUBLE, INT, LONG, TEXT, record
-from tillbeat.sources.scratch import materialize, new_folder
-from tillbeat.sources.store import Store, Table
-from tillbeat.sources.textfiles import read_lines, unpack_tables
+from tillbeat.sources.scratch import cleaned_up, new_folder
+from tillbeat.sources.store import Table
+from tillbeat.sources.tables import read_tables
+from tillbeat.sources.textfiles import read_lines, run_on_archived, unpack
 
 log = logging.getLogger(__name__)
 
@@ -40,16 +50,21 @@ TOP_CUSTOMER_DAYS = Table(
     "top_customer_days", record(month_key=INT, customer_id=LONG, total_revenue=DOUBLE, revenue_dense_rank=INT)
 )
 
+# The fields that the revenue reports use; the others are checked but not kept.
+ORDER_FIELDS = ("order_id", "order_date", "order_customer_id")
+ITEM_FIELDS = ("order_item_order_id", "order_item_subtotal")
+NAME_FIELDS = ("customer_id", "customer_fname", "customer_lname")
+
 # The shortest order date from which a whole year and month can be cut.
 MONTH_TEXT_LENGTH = len("yyyy-MM")
 
 TOP_CUSTOMER_DAYS_SQL = """
 WITH daily AS (
     SELECT concat(substr(order_date, 1, 4), substr(order_date, 6, 2)) AS cut_key, customer_id, sum(cents) AS cents
-    FROM delivered_order_revenue
+    FROM {order_revenue}
     GROUP BY order_date, customer_id
 ), numbered AS (
-    SELECT CASE WHEN cut_key RLIKE r'\\A[0-9]{6}\\z' THEN CAST(cut_key AS INT) END AS month_key, customer_id, cents
+    SELECT CASE WHEN cut_key RLIKE r'\\A[0-9]{{6}}\\z' THEN CAST(cut_key AS INT) END AS month_key, customer_id, cents
     FROM daily
 ), ranked AS (
     SELECT month_key, customer_id, cents / 100 AS total_revenue,
@@ -74,26 +89,38 @@ def item_files(spark: SparkSession, folder: str) -> Delivery:
     return Delivery("order_item_text", read_lines(spark, folder), PLAIN_ORDER_ITEMS)
 
 
+def _sift_shop(spark: SparkSession, orders_dir: str, items_dir: str, customers_dir: str) -> list[Sifted]:
+    return side_by_side(
+        spark,
+        partial(order_files(spark, orders_dir).sift, *ORDER_FIELDS),
+        partial(item_files(spark, items_dir).sift, *ITEM_FIELDS),
+        partial(customer_files(spark, customers_dir).sift, *NAME_FIELDS),
+    )
+
+
+@cleaned_up()
 def run_inactive_customers(
     spark: SparkSession, customers_dir: str, orders_dir: str, output_dir: str, strict: bool = False
 ) -> DataFrame:
     """List the customers who never placed an order, and count orders, customers and inactive customers."""
-    customers, orders = customer_files(spark, customers_dir), order_files(spark, orders_dir)
-    store = Store(spark, output_dir)
-    quarantine(store, customers, orders, strict=strict)
-
-    # One pass over the order text serves both the report and the number of orders.
-    orders_per_buyer = materialize(orders.records().groupBy("order_customer_id").count())
-    accounts = customers.records()
-    store.replace(INACTIVE_CUSTOMERS, never_ordered(accounts, orders_per_buyer))
+    customers, orders = side_by_side(
+        spark,
+        partial(customer_files(spark, customers_dir).sift, *NAME_FIELDS),
+        partial(order_files(spark, orders_dir).sift, "order_customer_id"),
+    )
+    inactive = never_ordered(customers.records, orders.records)
+    rejects = customers.rejects, orders.rejects
+    store = write_with_quarantine(output_dir, INACTIVE_CUSTOMERS, inactive, *rejects, strict=strict)
+
     report = store.read(INACTIVE_CUSTOMERS)
-    (order_count,) = orders_per_buyer.agg(F.sum("count")).first()
-    counts = {"orders": order_count or 0, "customers": accounts.count(), "inactive_customers": report.count()}
+    counted = {"orders": orders.records, "customers": customers.records, "inactive_customers": report}
+    counts = dict(zip(counted, side_by_side(spark, *[rows.count for rows in counted.values()])))
     store.commit(counts=counts)
     log.info("%(inactive_customers)d of %(customers)d customers are on none of %(orders)d orders", counts)
     return report
 
 
+@cleaned_up()
 def run_top_customers(
     spark: SparkSession,
     orders_dir: str,
@@ -105,17 +132,16 @@ def run_top_customers(
 ) -> DataFrame:
     """Rank each month's top n known customers by revenue, with their names."""
     check_top(n)
-    orders, items = order_files(spark, orders_dir), item_files(spark, items_dir)
-    customers = customer_files(spark, customers_dir)
-    store = Store(spark, output_dir)
-    quarantine(store, orders, items, customers, strict=strict)
-
-    monthly = sales.revenue_by_cut_month(sales.repeated_order_revenue(orders.records(), items.records()))
-    store.replace(TOP_CUSTOMER_RANKS, in_report_order(top_by_rank(monthly, customers.records(), n)))
+    orders, items, customers = _sift_shop(spark, orders_dir, items_dir, customers_dir)
+    monthly = sales.revenue_by_cut_month(sales.repeated_order_revenue(orders.records, items.records))
+    top = in_report_order(top_by_rank(monthly, customers.records, n))
+    rejects = orders.rejects, items.rejects, customers.rejects
+    store = write_with_quarantine(output_dir, TOP_CUSTOMER_RANKS, top, *rejects, strict=strict)
     store.commit()
     return store.read_in_order(TOP_CUSTOMER_RANKS)
 
 
+@cleaned_up()
 def run_top_customer_lines(
     spark: SparkSession,
     orders_dir: str,
@@ -127,61 +153,59 @@ def run_top_customer_lines(
 ) -> DataFrame:
     """Write "first name,last name,month,revenue" for the holders of each month's n highest revenues."""
     check_top(n)
-    orders, items = order_files(spark, orders_dir), item_files(spark, items_dir)
-    customers = customer_files(spark, customers_dir)
-    store = Store(spark, output_dir)
-    quarantine(store, orders, items, customers, strict=strict)
-
-    with_month = orders.records().where(F.length("order_date") >= MONTH_TEXT_LENGTH)
-    monthly = sales.revenue_by_cut_month(sales.repeated_order_revenue(with_month, items.records()))
-    top = in_report_order(top_by_dense_rank(monthly, customers.records(), n))
+    orders, items, customers = _sift_shop(spark, orders_dir, items_dir, customers_dir)
+    with_month = orders.records.where(F.length("order_date") >= MONTH_TEXT_LENGTH)
+    monthly = sales.revenue_by_cut_month(sales.repeated_order_revenue(with_month, items.records))
     line = F.concat_ws(",", "customer_fname", "customer_lname", "month_key", cents_as_text("cents"))
-    store.replace(TOP_CUSTOMER_LINES, top.select(line.alias("report_line")))
+    lines = in_report_order(top_by_dense_rank(monthly, customers.records, n)).select(line.alias("report_line"))
+    rejects = orders.rejects, items.rejects, customers.rejects
+    store = write_with_quarantine(output_dir, TOP_CUSTOMER_LINES, lines, *rejects, strict=strict)
     store.commit()
     return store.read_in_order(TOP_CUSTOMER_LINES)
 
 
+@cleaned_up()
 def run_top_customer_days(
     spark: SparkSession, orders_dir: str, items_dir: str, output_dir: str, n: int = TOP_CUSTOMERS, strict: bool = False
 ) -> DataFrame:
     """Find each month's n highest revenues made by one customer on one order date.
 
-    The records stay available to SQL as ``delivered_orders`` and ``delivered_order_items``, and the
-    two joined as ``delivered_order_revenue``.
+    The records stay available to SQL as ``delivered_orders`` and ``delivered_order_items``.
     """
     check_top(n)
-    orders, items = order_files(spark, orders_dir), item_files(spark, items_dir)
-    store = Store(spark, output_dir)
-    quarantine(store, orders, items, strict=strict)
-
-    order_records, item_records = orders.records(), items.records()
-    order_records.createOrReplaceTempView("delivered_orders")
-    item_records.createOrReplaceTempView("delivered_order_items")
-    sales.repeated_order_revenue(order_records, item_records).createOrReplaceTempView("delivered_order_revenue")
-    store.replace(TOP_CUSTOMER_DAYS, spark.sql(TOP_CUSTOMER_DAYS_SQL, args={"n": n}))
+    order_text, item_text = order_files(spark, orders_dir), item_files(spark, items_dir)
+    order_text.records().createOrReplaceTempView("delivered_orders")
+    item_text.records().createOrReplaceTempView("delivered_order_items")
+
+    orders, items = side_by_side(spark, partial(order_text.sift, *ORDER_FIELDS), partial(item_text.sift, *ITEM_FIELDS))
+    order_revenue = sales.repeated_order_revenue(orders.records, items.records)
+    top = spark.sql(TOP_CUSTOMER_DAYS_SQL, args={"n": n}, order_revenue=order_revenue)
+    store = write_with_quarantine(output_dir, TOP_CUSTOMER_DAYS, top, orders.rejects, items.rejects, strict=strict)
     store.commit()
     return store.read_in_order(TOP_CUSTOMER_DAYS)
 
 
 def inactive_customers_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """From customer and order text files, the customers who never placed an order."""
-    folders = unpack_tables(spark, data_dir, "customer_text", "order_text")
-    return run_inactive_customers(spark, *folders, new_folder(spark, "inactive-customers"))
+    return run_on_archived(run_inactive_customers, *read_tables(spark, data_dir, "customer_text", "order_text"))
 
 
 def top_customers_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """From order, item and customer text files, each month's top five customers by revenue."""
-    folders = unpack_tables(spark, data_dir, "order_text", "order_item_text", "customer_text")
-    return run_top_customers(spark, *folders, new_folder(spark, "top-customers"))
+    lines = read_tables(spark, data_dir, "order_text", "order_item_text", "customer_text")
+    return run_on_archived(run_top_customers, *lines)
 
 
 def top_customers_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """From text files to text lines: the holders of each month's five highest revenues."""
-    folders = unpack_tables(spark, data_dir, "order_text", "order_item_text", "customer_text")
-    return run_top_customer_lines(spark, *folders, new_folder(spark, "top-customer-lines"))
+    lines = read_tables(spark, data_dir, "order_text", "order_item_text", "customer_text")
+    return run_on_archived(run_top_customer_lines, *lines)
 
 
 def top_customer_days_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """From text files, each month's five highest revenues of one customer on one order date."""
-    folders = unpack_tables(spark, data_dir, "order_text", "order_item_text")
+    """From text files, each month's five highest revenues of one customer on one order date.
+
+    The unpacked files are kept, because the job's SQL views read them.
+    """
+    folders = unpack(*read_tables(spark, data_dir, "order_text", "order_item_text"))
     return run_top_customer_days(spark, *folders, new_folder(spark, "top-customer-days"))

@@ -1,10 +1,11 @@
 """Screening archived retail deliveries before they are loaded, line by line or file by file."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbeat.concurrency import side_by_side
 from tillbeat.sources.deliveries import (
     PLAIN_CUSTOMERS,
     PLAIN_ORDER_ITEMS,
@@ -59,30 +60,31 @@ def file_verdicts(delivery: Delivery) -> DataFrame:
 def run_line_check(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
     """Quarantine every retail line that would stop a strict run, with the reason."""
     store = Store(spark, output_dir)
-    quarantine(store, *_retail_deliveries(spark, data_dir))
+    quarantine(store, *[delivery.rejects() for delivery in _retail_deliveries(spark, data_dir)])
     store.commit()
     return store.read(QUARANTINE)
 
 
+def _load_accepted(store: Store, delivery: Delivery) -> DataFrame:
+    """Write the records of the delivery's accepted files, and return the source and file of each as read back."""
+    table = ACCEPTED_RECORDS[delivery.source]
+    accepted = store.read(FILE_VERDICTS).where(F.col("accepted") & (F.col("source_table") == delivery.source))
+    lines = delivery.lines.join(accepted, "file_name", "left_semi")
+    store.replace(table, delivery.reading.parsed(lines))
+    return store.read(table).select(F.lit(delivery.source).alias("source_table"), "file_name")
+
+
 def run_file_gate(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
     """Load the retail files whose every line parses, refuse the others whole, and report on each file."""
     deliveries = _retail_deliveries(spark, data_dir)
     store = Store(spark, output_dir)
     store.replace(FILE_VERDICTS, reduce(DataFrame.union, map(file_verdicts, deliveries)))
-    verdicts = store.read(FILE_VERDICTS)
-
-    loaded = []
-    for delivery in deliveries:
-        table = ACCEPTED_RECORDS[delivery.source]
-        accepted = verdicts.where(F.col("accepted") & (F.col("source_table") == delivery.source))
-        lines = delivery.lines.join(accepted, "file_name", "left_semi")
-        store.replace(table, delivery.reading.records(lines, keep=["file_name"]))
-        loaded.append(store.read(table).select(F.lit(delivery.source).alias("source_table"), "file_name"))
+    loaded = side_by_side(spark, *[partial(_load_accepted, store, delivery) for delivery in deliveries])
     store.commit()
 
     file = ["source_table", "file_name"]
     loaded_rows = reduce(DataFrame.union, loaded).groupBy(*file).agg(F.count("*").alias("loaded_rows"))
-    return verdicts.join(loaded_rows, file, "left").fillna(0, "loaded_rows")
+    return store.read(FILE_VERDICTS).join(loaded_rows, file, "left").fillna(0, "loaded_rows")
 
 
 def rejected_retail_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,8 @@
-"""A Bloom filter kept as a table of 64-bit words, so that it is built and probed in parallel.
+"""Sets of ids kept as tables of 64-bit words, so that they are built and probed in parallel.
 
-Each id sets a few bits in one word. No part of the work needs the whole filter in one place: Spark
-broadcasts the table while it is small and joins it by word when it is not.
+A bitmap is exact, and takes one bit per id where ids are consecutive. A Bloom filter errs on one
+side, and is small however scattered the ids are. No part of the work needs a whole set in one
+place: Spark broadcasts its table while that is small and joins it by word when it is not.
 """
 
 from functools import reduce
@@ -15,14 +16,25 @@ BITS_PER_ID = 6
 MIN_WORDS = 1024
 
 
+def build_bitmap(rows: DataFrame, key: str) -> DataFrame:
+    """The values of ``key`` as ``word`` and ``bits``: an id's lowest six bits are its place in its word."""
+    return rows.groupBy(F.shiftright(key, 6).alias("word")).agg(F.bit_or(_bit(F.col(key))).alias("bits"))
+
+
+def not_in_bitmaps(rows: DataFrame, key: str, bitmaps: DataFrame) -> DataFrame:
+    """The rows whose ``key`` is in none of the bitmaps whose words make up ``bitmaps``."""
+    is_set = (F.shiftright(key, 6) == F.col("word")) & (_bit(F.col(key)).bitwiseAND(F.col("bits")) != 0)
+    return rows.join(bitmaps, is_set, "left_anti")
+
+
 def word_count(rows: DataFrame, key: str) -> int:
-    """The number of words for a filter of the distinct values of ``key``."""
+    """The number of words for a Bloom filter of the distinct values of ``key``."""
     (distinct,) = rows.agg(F.approx_count_distinct(key)).first()
     return max(distinct // IDS_PER_WORD, MIN_WORDS)
 
 
 def build_filter(rows: DataFrame, key: str, words: int) -> DataFrame:
-    """The filter as ``word`` and ``bits``; words without any bit are left out."""
+    """The Bloom filter as ``word`` and ``bits``. Each id sets a few bits in one word; empty words are left out."""
     return rows.groupBy(_word(key, words).alias("word")).agg(F.bit_or(_mask(key)).alias("bits"))
 
 
@@ -37,6 +49,11 @@ def _word(key: str, words: int) -> Column:
 
 
 def _mask(key: str) -> Column:
-    # A shift uses the lowest six bits of its distance, so one hash supplies all the bit positions.
-    bits = (F.expr(f"shiftleft(1L, int(shiftright(xxhash64(1, `{key}`), {6 * n}) & 63))") for n in range(BITS_PER_ID))
+    hashed = F.xxhash64(F.lit(1), key)
+    bits = (_bit(F.shiftright(hashed, 6 * number)) for number in range(BITS_PER_ID))
     return reduce(lambda mask, bit: mask.bitwiseOR(bit), bits)
+
+
+def _bit(number: Column) -> Column:
+    """A word in which only the bit named by the lowest six bits of ``number`` is set."""
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), number.bitwiseAND(63).cast("int"))

@@ -8,17 +8,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbeat.operators.versions import newer_versions, version_moves
-from tillbeat.sources.scratch import materialize
 from tillbeat.sources.store import Store, Table
 
 
 def stored_rows(store: Store, table: Table, wanted: DataFrame, key: str) -> DataFrame:
     """The table's rows whose ``key`` occurs in ``wanted``."""
+    if not store.folders(table):
+        return store.read(table)
     return store.read(table, table.partitions_of(wanted)).join(wanted.select(key).distinct(), key, "left_semi")
 
 
-def upsert(store: Store, table: Table, rows: DataFrame, keys: Sequence[str], instead_of: DataFrame | None = None) -> None:
+def upsert(
+    store: Store, table: Table, rows: DataFrame, keys: Sequence[str], instead_of: DataFrame | None = None
+) -> None:
     """Store ``rows`` in the place of the rows with the same ``keys``; null keys are equal.
 
     With ``instead_of``, the rows that go are those with its keys, which must include those of ``rows``.
@@ -45,8 +47,7 @@ def add_to_totals(store: Store, table: Table, changes: DataFrame, keys: Sequence
     return touched
 
 
-def record_versions(store: Store, log: Table, arrived: DataFrame, key: str) -> DataFrame:
-    """Append the ``arrived`` versions that are newer than the logged ones, and return their moves."""
-    newer = materialize(newer_versions(arrived, stored_rows(store, log, arrived, key), key))
-    store.append(log, newer)
-    return version_moves(newer)
+def append_to_log(store: Store, log: Table, rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Append ``rows``, computing them once; return them as stored, and the committed rows that share a ``key``."""
+    arrived = store.append(log, rows)
+    return arrived, stored_rows(store.as_committed(), log, arrived, key)

@@ -61,8 +61,9 @@ class Crowding:
         pieces_by_bucket = F.map_from_arrays(F.lit(list(self.pieces)), F.lit(list(self.pieces.values())))
         bucket = bucket_of(keys).cast("int")
         pieces = F.when(bucket.isin(*self.pieces), pieces_by_bucket[bucket]).otherwise(1)
-        # The piece depends on the row's content alone, so a task that is run again deals the same way.
-        dealt = rows.withColumn("_piece", F.pmod(F.hash(*rows.columns), pieces))
+        # Content spreads the rows of one task and the task's number spreads exact copies. Neither
+        # depends on the order of rows, so a task that is run again deals the same way.
+        dealt = rows.withColumn("_piece", F.pmod(F.hash(F.spark_partition_id(), *rows.columns), pieces))
         copied = lookup.withColumn("_piece", F.explode(F.sequence(F.lit(0), pieces - 1)))
         return dealt.join(copied, [*keys, "_piece"], how).drop("_piece")
 

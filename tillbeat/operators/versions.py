@@ -14,14 +14,19 @@ def current_versions(rows: DataFrame, key: str, precedence: Sequence[str]) -> Da
     return rows.groupBy(key).agg(F.max(F.struct(*precedence)).alias("version"))
 
 
-def newer_versions(arrived: DataFrame, stored: DataFrame, key: str) -> DataFrame:
-    """The ``arrived`` versions that beat all stored ones, each with the version it has ``replaced``, if any."""
-    before = stored.groupBy(key).agg(F.max("version").alias("replaced"))
-    return arrived.join(before, key, "left").where("replaced IS NULL OR version > replaced")
-
-
-def version_moves(newer: DataFrame) -> DataFrame:
-    """The fields of each new version with a ``change`` of 1, and of each replaced one with -1."""
-    entering = newer.select("version.*", F.lit(1).alias("change"))
-    leaving = newer.where(F.isnotnull("replaced")).select("replaced.*", F.lit(-1).alias("change"))
-    return entering.unionByName(leaving)
+def version_moves(arrived: DataFrame, earlier: DataFrame, key: str) -> DataFrame:
+    """What changes when versions arrive, at most one per key.
+
+    A version that beats all ``earlier`` ones gives its fields with a ``change`` of 1, and the one
+    that it replaces, if any, with -1. A stale or repeated version gives nothing.
+    """
+    before = earlier.groupBy(key).agg(F.max("version").alias("replaced"))
+    entering = F.struct("version", F.lit(1).alias("change"))
+    leaving = F.struct(F.col("replaced").alias("version"), F.lit(-1).alias("change"))
+    return (
+        arrived.join(before, key, "left")
+        .where("replaced IS NULL OR version > replaced")
+        .select(F.inline(F.array(entering, leaving)))
+        .where(F.isnotnull("version"))
+        .select("version.*", "change")
+    )

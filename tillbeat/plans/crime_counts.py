@@ -1,9 +1,10 @@
 """Counts of crime reports by month, type and kind of place. Every row counts, corrections too."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbeat.functions.dates import cut_crime_month, month_key, month_start, real_time, real_time_day
+from tillbeat.operators.filtering import with_required
 from tillbeat.operators.ranking import top_overall, top_per_group
 from tillbeat.operators.subtotals import subtotals
 from tillbeat.sources.tables import read_table
@@ -25,18 +26,22 @@ def typed(crimes: DataFrame) -> DataFrame:
 
 def dated_crimes(crimes: DataFrame) -> DataFrame:
     """The reports that have a real time, with ``crime_type`` and ``crime_day``."""
-    return typed(crimes).withColumn("crime_day", real_time_day("crime_date")).dropna(subset="crime_day")
+    return with_required(typed(crimes), "crime_day", real_time_day("crime_date"))
 
 
 def timed_crimes(crimes: DataFrame) -> DataFrame:
     """The reports that have a real time, with ``crime_type`` and ``occurred_at``."""
-    return typed(crimes).withColumn("occurred_at", real_time("crime_date")).dropna(subset="occurred_at")
+    return with_required(typed(crimes), "occurred_at", real_time("crime_date"))
 
 
-def monthly_counts(crimes: DataFrame) -> DataFrame:
-    """``crime_count`` per type and unchecked ``month_key``; nulls form groups."""
-    month = cut_crime_month("crime_date").alias("month_key")
-    return typed(crimes).groupBy(month, "crime_type").agg(F.count("*").alias("crime_count"))
+def month_and_type() -> list[Column]:
+    """A report's unchecked ``month_key`` and its ``crime_type``."""
+    return [cut_crime_month("crime_date").alias("month_key"), F.col("primary_type").alias("crime_type")]
+
+
+def monthly_counts(reports: DataFrame) -> DataFrame:
+    """``crime_count`` per ``month_key`` and ``crime_type``; nulls form groups."""
+    return reports.groupBy("month_key", "crime_type").agg(F.count("*").alias("crime_count"))
 
 
 def in_report_order(counts: DataFrame) -> DataFrame:

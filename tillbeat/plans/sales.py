@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillbeat.functions.dates import cut_order_month, month_start, real_day
 from tillbeat.functions.money import to_cents
+from tillbeat.operators.filtering import with_required
 from tillbeat.operators.skew import Crowding, spread_join
 
 
@@ -19,7 +20,7 @@ def order_heads(orders: DataFrame) -> DataFrame:
 
 def dated_orders(orders: DataFrame) -> DataFrame:
     """The orders that have a real date, with ``customer_id``, ``order_day`` and its ``month``."""
-    dated = order_heads(orders).withColumn("order_day", real_day("order_date")).dropna(subset="order_day")
+    dated = with_required(order_heads(orders), "order_day", real_day("order_date"))
     return dated.withColumn("month", month_start("order_day"))
 
 
@@ -36,7 +37,8 @@ def order_lines(items: DataFrame) -> DataFrame:
 
 def order_totals(items: DataFrame) -> DataFrame:
     """Each ``order_id`` with the ``cents`` and ``item_count`` of its item rows, repeated ones too."""
-    return order_lines(items).groupBy("order_id").agg(F.sum("cents").alias("cents"), F.count("*").alias("item_count"))
+    by_order = items.groupBy(F.col("order_item_order_id").alias("order_id"))
+    return by_order.agg(F.sum(to_cents("order_item_subtotal")).alias("cents"), F.count("*").alias("item_count"))
 
 
 def with_totals(orders: DataFrame, items: DataFrame) -> DataFrame:

@@ -88,11 +88,12 @@ class Reading(ABC):
     def records(self, lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """The well-formed lines as the ``keep`` columns of the input followed by the layout's."""
         split = lines.where(self.is_record()).select(*keep, self._fields().alias("_fields"))
-        values = [
-            self._typed(F.get("_fields", position), column.dataType).alias(column.name)
-            for position, column in enumerate(self.layout)
-        ]
-        return split.select(*keep, *values)
+        return split.select(*keep, *self._values("_fields"))
+
+    def parsed(self, lines: DataFrame) -> DataFrame:
+        """All lines but headers, with ``is_malformed`` and the layout's columns, which are null if it is true."""
+        split = lines.where(~self.is_header()).withColumn("_fields", F.when(self._passes(), self._fields()))
+        return split.select(*lines.columns, F.isnull("_fields").alias("is_malformed"), *self._values("_fields"))
 
     def rejects(self, lines: DataFrame) -> DataFrame:
         """The malformed lines as they are, with the ``reason`` and ``bad_column`` of their first fault."""
@@ -110,6 +111,12 @@ class Reading(ABC):
     def _position(self, name: str) -> int:
         return self.layout.names.index(name)
 
+    def _values(self, fields: str) -> list[Column]:
+        return [
+            self._typed(F.get(fields, position), column.dataType).alias(column.name)
+            for position, column in enumerate(self.layout)
+        ]
+
     def _passes(self) -> Column:
         passes = _line_starts(self._line_pattern())
         for name, rule in self.rules.items():

@@ -1,13 +1,16 @@
 """Delivered lines together with the way they are read, and the quarantine for those that don't fit."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillbeat.concurrency import side_by_side
 from tillbeat.sources import layouts
 from tillbeat.sources.delimited import PlainReading, QuotedReading, Reading
+from tillbeat.sources.scratch import materialize
 from tillbeat.sources.store import Store, Table
 
 QUARANTINE = Table("quarantine", layouts.REJECTED_LINES)
@@ -30,6 +33,13 @@ class MalformedLineError(ValueError):
     """A strict run met a line that doesn't fit its layout."""
 
 
+class Sifted(NamedTuple):
+    """A delivery's records and rejects, which can be read again and again without touching its text."""
+
+    records: DataFrame
+    rejects: DataFrame
+
+
 @dataclass(frozen=True)
 class Delivery:
     """Lines of one kind. ``source`` is the name under which their rejects are quarantined."""
@@ -44,19 +54,44 @@ class Delivery:
     def rejects(self) -> DataFrame:
         return self.reading.rejects(self.lines).withColumn("source_table", F.lit(self.source))
 
+    def sift(self, *columns: Column | str) -> Sifted:
+        """Read the text once, keeping ``columns`` of each record and each malformed line whole."""
+        malformed = F.when(F.col("is_malformed"), F.struct(self.lines.columns)).alias("malformed")
+        kept = materialize(self.reading.parsed(self.lines).select(*columns, malformed))
+        bad_lines = kept.where(F.isnotnull("malformed")).select("malformed.*")
+        return Sifted(kept.where(F.isnull("malformed")).drop("malformed"), replace(self, lines=bad_lines).rejects())
 
-def quarantine(store: Store, *deliveries: Delivery, strict: bool = False) -> None:
-    """Make the deliveries' malformed lines the store's quarantine; if ``strict``, fail on the first one."""
-    rejects = reduce(DataFrame.unionByName, (delivery.rejects() for delivery in deliveries))
+
+def quarantine(store: Store, *rejects: DataFrame, strict: bool = False) -> None:
+    """Make the rejects of some deliveries the store's quarantine; if ``strict``, fail on the first one."""
+    lines = reduce(DataFrame.unionByName, rejects)
     if strict:
-        if bad := rejects.first():
+        if bad := lines.first():
             fault = f"{bad.reason} in {bad.bad_column}" if bad.bad_column else bad.reason
             raise MalformedLineError(f"{bad.source_table}, file {bad.file_name}: {fault}: {bad.raw_line!r}")
-        rejects = rejects.limit(0)
-    store.replace(QUARANTINE, rejects)
+        lines = lines.limit(0)
+    store.replace(QUARANTINE, lines)
+
+
+def write_with_quarantine(output_dir: str, table: Table, rows: DataFrame, *rejects: DataFrame, strict: bool) -> Store:
+    """Write a table and its quarantine, and return their store for the caller to commit."""
+    store = Store(rows.sparkSession, output_dir)
+    if strict:
+        quarantine(store, *rejects, strict=True)
+        store.replace(table, rows)
+    else:
+        side_by_side(store.spark, lambda: quarantine(store, *rejects), lambda: store.replace(table, rows))
+    return store
+
+
+def extend_quarantine(store: Store, rejects: DataFrame) -> None:
+    """Add the rejects of an archived delivery, except those that are in quarantine already."""
+    store.append(QUARANTINE, rejects.join(store.read(QUARANTINE), ["source_table", "line_id"], "left_anti"))
 
 
-def extend_quarantine(store: Store, delivery: Delivery) -> None:
-    """Add the malformed lines of an archived delivery, except those that are in quarantine already."""
-    unseen = delivery.rejects().join(store.read(QUARANTINE), ["source_table", "line_id"], "left_anti")
-    store.append(QUARANTINE, unseen)
+def take_new_lines(store: Store, lines: DataFrame) -> Column:
+    """The condition for the lines beyond the last one that the store took; its next commit marks them as taken."""
+    taken = store.marks.get("last_line_id")
+    is_new = F.lit(True) if taken is None else F.col("line_id") > taken
+    (store.marks["last_line_id"],) = lines.where(is_new).agg(F.coalesce(F.max("line_id"), F.lit(taken))).first()
+    return is_new

@@ -18,9 +18,6 @@ class Files:
     def names_in(self, folder: str) -> list[str]:
         return sorted(status.getPath().getName() for status in self._system.listStatus(self._path(folder)))
 
-    def make_folder(self, folder: str) -> None:
-        self._system.mkdirs(self._path(folder))
-
     def move(self, source: str, target: str) -> None:
         """Rename a file or folder; a target that already exists is left alone."""
         if self.exists(target):

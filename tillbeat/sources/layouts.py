@@ -19,6 +19,11 @@ def record(base: T.StructType | None = None, /, **columns: T.DataType) -> T.Stru
     return T.StructType([*(base or []), *added])
 
 
+def only(schema: T.StructType, *names: str) -> T.StructType:
+    """The named columns of a schema, in the order named."""
+    return T.StructType([schema[name] for name in names])
+
+
 CUSTOMERS = record(
     customer_id=LONG,
     customer_fname=TEXT,

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbeat.sources.files import Files
 
-_made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
+_made_in_scope: ContextVar[dict[str, SparkSession] | None] = ContextVar("made_in_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -30,7 +30,7 @@ def new_folder(spark: SparkSession, label: str) -> str:
     folder = f"{shared_folder(spark).rstrip('/')}/tillbeat/{label}-{uuid.uuid4().hex}"
     made = _made_in_scope.get()
     if made is not None:
-        made.append(folder)
+        made[folder] = spark
     return folder
 
 
@@ -47,13 +47,13 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
 
 
 @contextmanager
-def cleaned_up(spark: SparkSession) -> Iterator[None]:
-    """On leaving the block, remove the working folders that were made inside it, and no others."""
-    made: list[str] = []
+def cleaned_up() -> Iterator[None]:
+    """On leaving the block or decorated function, remove the working folders made inside it, and no others."""
+    made: dict[str, SparkSession] = {}
     token = _made_in_scope.set(made)
     try:
         yield
     finally:
         _made_in_scope.reset(token)
-        for folder in made:
+        for folder, spark in made.items():
             Files(spark, folder).remove_folder(folder)

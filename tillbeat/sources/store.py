@@ -14,6 +14,7 @@ nothing. Existing files are never overwritten or deleted. An output folder has o
 import json
 import uuid
 from bisect import bisect_left
+from collections import Counter
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
@@ -26,14 +27,19 @@ from tillbeat.sources.files import Files
 ID_RUN_BITS = 20
 ID_SHARDS = 256
 MAX_ROWS_PER_FILE = 10_000_000
+MAX_FOLDERS_PER_PARTITION = 32
 
 
 @dataclass(frozen=True)
 class Partitioning:
-    """How rows are divided over sub-folders: a folder label and the expression for its value."""
+    """How rows are divided over sub-folders: a folder label and the expression for its value.
+
+    Rows of one folder that differ in ``lane`` may be written by different tasks.
+    """
 
     label: str
     value: Callable[[], Column]
+    lane: Callable[[], Column] = lambda: F.lit(0)
 
 
 def by_month(column: str = "month_key") -> Partitioning:
@@ -52,9 +58,14 @@ def by_year(column: str) -> Partitioning:
 def by_id(column: str) -> Partitioning:
     """Runs of about a million consecutive ids, dealt in turn to a fixed number of folders.
 
-    Ids issued together stay together, so a change to recent records touches few folders.
+    Ids issued together stay together, so a change to recent records touches few folders. Each
+    eighth of a run is a lane, so that such a change is still written by several tasks.
     """
-    return Partitioning("shard", lambda: F.pmod(F.shiftright(column, ID_RUN_BITS), ID_SHARDS).cast("string"))
+    return Partitioning(
+        "shard",
+        value=lambda: F.pmod(F.shiftright(column, ID_RUN_BITS), ID_SHARDS).cast("string"),
+        lane=lambda: F.pmod(F.shiftright(column, ID_RUN_BITS - 3), 8),
+    )
 
 
 @dataclass(frozen=True)
@@ -88,6 +99,10 @@ class Store:
         self._tables: dict[str, list[str]] = commit.get("tables", {})
         self.marks: dict = commit.get("marks", {})
 
+    def as_committed(self) -> "Store":
+        """The same output folder as its readers see it, without the writes since the last commit."""
+        return Store(self.spark, self.folder)
+
     def folders(self, table: Table, partitions: Collection[str] | None = None) -> list[str]:
         """The paths that hold the table, or some of its partitions."""
         listed = self._tables.get(table.name, [])
@@ -108,19 +123,25 @@ class Store:
 
     def read(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
         """The table's rows; later writes don't affect the result. An unwritten table is empty."""
-        folders = self.folders(table, partitions)
-        if not folders:
-            return self.spark.createDataFrame([], table.schema).limit(0)
-        return self.spark.read.schema(table.schema).format(table.format).load(folders)
+        return self._load(table, self.folders(table, partitions))
 
     def read_in_order(self, table: Table) -> DataFrame:
         """The rows of a table that was written sorted, in that order."""
         position = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
         return self.read(table).withColumn("_position", position).orderBy("_position").drop("_position")
 
-    def append(self, table: Table, rows: DataFrame) -> None:
-        """Add rows to the table."""
-        self._tables[table.name] = self._tables.get(table.name, []) + self._write(table, rows)
+    def append(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Add rows to the table, and return them as read back.
+
+        A partition that has gathered many folders is rewritten as one, so that a stream can append for ever.
+        """
+        added = self._write(table, rows)
+        self._tables[table.name] = self._tables.get(table.name, []) + added
+        folder_counts = Counter(map(_partition_of, self._tables[table.name]))
+        scattered = {partition for partition, count in folder_counts.items() if count > MAX_FOLDERS_PER_PARTITION}
+        if scattered:
+            self.replace(table, self.read(table, scattered), scattered)
+        return self._load(table, [f"{self.folder}/{folder}" for folder in added])
 
     def replace(self, table: Table, rows: DataFrame, partitions: Collection[str] | None = None) -> None:
         """Put ``rows`` in the place of the whole table, or of the given partitions only."""
@@ -134,6 +155,11 @@ class Store:
         self._files.create_text(self._commit_file(self.version + 1), content)
         self.version += 1
 
+    def _load(self, table: Table, paths: list[str]) -> DataFrame:
+        if not paths:
+            return self.spark.createDataFrame([], table.schema).limit(0)
+        return self.spark.read.schema(table.schema).format(table.format).load(paths)
+
     def _write(self, table: Table, rows: DataFrame) -> list[str]:
         folder = f"{table.name}/{self.version + 1:08d}-{uuid.uuid4().hex[:8]}"
         path = f"{self.folder}/{folder}"
@@ -143,7 +169,8 @@ class Store:
             return [folder]
         label = table.partitioning.label
         # Rebalancing gives a small partition one file and splits a large one over many tasks.
-        rows = rows.withColumn(label, table.partitioning.value()).hint("rebalance", label)
+        placed = rows.withColumns({label: table.partitioning.value(), "_lane": table.partitioning.lane()})
+        rows = placed.hint("rebalance", label, "_lane").drop("_lane")
         rows.write.save(path, table.format, partitionBy=label, maxRecordsPerFile=MAX_ROWS_PER_FILE)
         return [f"{folder}/{name}" for name in self._files.names_in(path) if name.startswith(f"{label}=")]
 
@@ -162,5 +189,9 @@ class Store:
         return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=missing) - 1
 
 
+def _partition_of(folder: str) -> str:
+    return folder.partition("=")[2]
+
+
 def _is_among(folder: str, partitions: Collection[str] | None) -> bool:
-    return partitions is None or folder.rpartition("=")[2] in partitions
+    return partitions is None or _partition_of(folder) in partitions

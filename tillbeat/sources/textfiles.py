@@ -1,10 +1,13 @@
 """Deliveries come as folders of text files and are archived as tables of lines."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbeat.sources import scratch
-from tillbeat.sources.tables import read_table
+from tillbeat.concurrency import side_by_side
+from tillbeat.sources.scratch import cleaned_up, new_folder
 
 
 def as_lines(text: DataFrame) -> DataFrame:
@@ -21,13 +24,18 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return as_lines(spark.read.text(str(path)))
 
 
-def unpack(lines: DataFrame) -> str:
-    """Turn archived lines back into text files, and return the new working folder that holds them."""
-    folder = scratch.new_folder(lines.sparkSession, "delivery")
-    lines.select("raw_line").write.text(folder)
-    return folder
+def unpack(*line_tables: DataFrame) -> list[str]:
+    """Turn archived lines back into text files, in one new working folder for each table."""
+    spark = line_tables[0].sparkSession
+    folders = [new_folder(spark, "delivery") for _ in line_tables]
+    writes = [partial(lines.select("raw_line").write.text, folder) for lines, folder in zip(line_tables, folders)]
+    side_by_side(spark, *writes)
+    return folders
 
 
-def unpack_tables(spark: SparkSession, data_dir: str, *names: str) -> list[str]:
-    """One folder of text files for each of the named line tables."""
-    return [unpack(read_table(spark, data_dir, name)) for name in names]
+def run_on_archived(job: Callable[..., DataFrame], *line_tables: DataFrame) -> DataFrame:
+    """Run ``job(spark, *input_dirs, output_dir)`` on the unpacked lines, publishing to a new working folder."""
+    spark = line_tables[0].sparkSession
+    output_dir = new_folder(spark, job.__name__)
+    with cleaned_up():
+        return job(spark, *unpack(*line_tables), output_dir)

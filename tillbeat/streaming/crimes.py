@@ -4,22 +4,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillbeat.functions.dates import clock_seconds
+from tillbeat.concurrency import side_by_side
 from tillbeat.jobs.crime_reports import DATE_AND_TYPE, MONTHLY_CRIMES, RESIDENCE_CRIMES
-from tillbeat.operators.merging import add_to_totals, record_versions, upsert
+from tillbeat.operators.merging import add_to_totals, append_to_log, upsert
 from tillbeat.operators.ranking import top_overall
-from tillbeat.operators.versions import current_versions
-from tillbeat.plans.crime_counts import RESIDENCE, TOP_TYPES, at_location, monthly_counts, timed_crimes, typed
+from tillbeat.operators.versions import current_versions, version_moves
+from tillbeat.plans.crime_counts import (
+    RESIDENCE,
+    TOP_TYPES,
+    at_location,
+    month_and_type,
+    monthly_counts,
+    timed_crimes,
+    typed,
+)
 from tillbeat.sources.deliveries import QUARANTINE, Delivery
-from tillbeat.sources.layouts import CRIMES, DATE, INT, LONG, TEXT, TIME, record
-from tillbeat.sources.scratch import materialize
+from tillbeat.sources.layouts import CRIMES, DATE, INT, LONG, TEXT, only, record
 from tillbeat.sources.store import Store, Table, by_id, by_year
 from tillbeat.sources.tables import read_table
-from tillbeat.streaming.replay import Feed, replay
+from tillbeat.streaming.replay import replay_tables, replay_text
 from tillbeat.streaming.runner import CATCH_UP, Pace, publish_batches, publish_updates, watch_tables, watch_text
 
 # Among a report's rows the latest wins; the other fields settle ties, in this order.
-_VERSION = record(updated_on=TIME, crime_date=TEXT, primary_type=TEXT, location_description=TEXT)
+_VERSION = only(CRIMES, "updated_on", "crime_date", "primary_type", "location_description")
+REPORT_VERSIONS = only(CRIMES, "crime_id", *_VERSION.names)
+DISTRICT_REPORTS = only(CRIMES, "crime_date", "location_description", "district", "updated_on")
+
 VERSION_LOG = Table("version_log", record(crime_id=LONG, version=_VERSION), by_id("crime_id"))
 RESIDENCE_COUNTS = Table("residence_counts", record(crime_type=TEXT, crime_count=LONG))
 DISTRICT_WINDOWS = Table(
@@ -38,10 +48,12 @@ def follow_monthly_crime_count(
     """Keep the counts per month and crime type current as text files arrive."""
 
     def apply(store: Store, lines: DataFrame) -> None:
-        delivery = Delivery("crime_text", lines, DATE_AND_TYPE)
-        store.append(QUARANTINE, delivery.rejects())
-        counts = monthly_counts(delivery.records())
-        add_to_totals(store, MONTHLY_CRIMES, counts, ["month_key", "crime_type"], "crime_count")
+        reports, rejects = Delivery("crime_text", lines, DATE_AND_TYPE).sift(*month_and_type())
+        side_by_side(
+            store.spark,
+            lambda: add_to_totals(store, MONTHLY_CRIMES, monthly_counts(reports), reports.columns, "crime_count"),
+            lambda: store.append(QUARANTINE, rejects),
+        )
 
     return publish_batches(watch_text(spark, crimes_inbox, pace), output_dir, apply, pace)
 
@@ -52,19 +64,19 @@ def follow_residence_crimes(
     """Keep the top three crime types in residences current, with corrections replacing earlier versions.
 
     A correction has to take back what its predecessor added, which a streaming aggregate cannot do.
-    Winning versions therefore go to a log in which each batch looks up its own reports.
+    Versions therefore go to a log in which each batch looks up its own reports.
     """
 
     def apply(store: Store, reports: DataFrame) -> None:
-        arrived = materialize(current_versions(reports, "crime_id", _VERSION.names))
-        moves = typed(at_location(record_versions(store, VERSION_LOG, arrived, "crime_id"), RESIDENCE))
+        versions = current_versions(reports, "crime_id", _VERSION.names)
+        arrived, earlier = append_to_log(store, VERSION_LOG, versions, "crime_id")
+        moves = typed(at_location(version_moves(arrived, earlier, "crime_id"), RESIDENCE))
         changes = moves.dropna(subset="crime_type").withColumnRenamed("change", "crime_count")
         add_to_totals(store, RESIDENCE_COUNTS, changes, ["crime_type"], "crime_count")
         top = top_overall(store.read(RESIDENCE_COUNTS), "crime_count", TOP_TYPES, tie_break="crime_type")
         store.replace(RESIDENCE_CRIMES, top)
 
-    reports = watch_tables(spark, crimes_inbox, CRIMES, pace).select("crime_id", *_VERSION.names)
-    return publish_batches(reports, output_dir, apply, pace)
+    return publish_batches(watch_tables(spark, crimes_inbox, REPORT_VERSIONS, pace), output_dir, apply, pace)
 
 
 def district_windows(crimes: DataFrame) -> DataFrame:
@@ -92,25 +104,20 @@ def follow_district_windows(
     def apply(store: Store, windows: DataFrame) -> None:
         upsert(store, DISTRICT_WINDOWS, windows, ["window_start", "district"])
 
-    return publish_updates(district_windows(watch_tables(spark, crimes_inbox, CRIMES, pace)), output_dir, apply, pace)
-
-
-def _reports_as_recorded(spark: SparkSession, data_dir: str) -> Feed:
-    crimes = read_table(spark, data_dir, "crimes")
-    return Feed(crimes.withColumn("recorded", clock_seconds(F.col("updated_on"))), "recorded")
+    reports = watch_tables(spark, crimes_inbox, DISTRICT_REPORTS, pace)
+    return publish_updates(district_windows(reports), output_dir, apply, pace)
 
 
 def stream_monthly_crime_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly counts per crime type, after the crime text files have arrived as a stream."""
-    lines = Feed(read_table(spark, data_dir, "crime_text"), "line_id", as_text=True)
-    return replay(spark, follow_monthly_crime_count, lines).read(MONTHLY_CRIMES)
+    return replay_text(follow_monthly_crime_count, read_table(spark, data_dir, "crime_text")).read(MONTHLY_CRIMES)
 
 
 def stream_top_three_residence_crimes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top three crime types in residences, after all reports and corrections have arrived as a stream."""
-    return replay(spark, follow_residence_crimes, _reports_as_recorded(spark, data_dir)).read(RESIDENCE_CRIMES)
+    return replay_tables(spark, follow_residence_crimes, data_dir, crimes=REPORT_VERSIONS).read(RESIDENCE_CRIMES)
 
 
 def stream_district_crime_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rolling seven-day counts per district, after all reports, late ones too, have arrived as a stream."""
-    return replay(spark, follow_district_windows, _reports_as_recorded(spark, data_dir)).read(DISTRICT_WINDOWS)
+    return replay_tables(spark, follow_district_windows, data_dir, crimes=DISTRICT_REPORTS).read(DISTRICT_WINDOWS)

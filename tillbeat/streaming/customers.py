@@ -7,21 +7,31 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillbeat.functions.dates import cut_order_month
+from tillbeat.functions.money import to_cents
 from tillbeat.jobs.retail_reports import INACTIVE_CUSTOMERS
-from tillbeat.operators.merging import add_to_totals, stored_rows, upsert
+from tillbeat.operators.merging import add_to_totals, append_to_log, stored_rows, upsert
 from tillbeat.operators.spans import merge_spans
 from tillbeat.plans import sales
 from tillbeat.plans.top_customers import top_by_rank
-from tillbeat.sources.layouts import CUSTOMERS, DATE, DOUBLE, INT, LONG, ORDER_ITEMS, ORDERS, TEXT, record
+from tillbeat.sources.layouts import CUSTOMERS, DATE, DOUBLE, INT, LONG, ORDER_ITEMS, ORDERS, TEXT, only, record
 from tillbeat.sources.scratch import materialize
 from tillbeat.sources.store import Store, Table, by_id, by_month
-from tillbeat.sources.tables import read_sales, read_table, read_tables
-from tillbeat.streaming.replay import Feed, replay
+from tillbeat.sources.tables import read_table
+from tillbeat.streaming.replay import replay_tables
 from tillbeat.streaming.runner import CATCH_UP, Pace, publish_batches, publish_updates, watch_tables
 
+# What the streams read of the arriving files.
+REGISTRATIONS = only(CUSTOMERS, "customer_id", "customer_fname", "customer_lname")
+BUYERS = only(ORDERS, "order_customer_id")
+VISITS = only(ORDERS, "order_date", "order_customer_id")
+ORDER_HEADS = only(ORDERS, "order_id", "order_date", "order_customer_id")
+ITEM_AMOUNTS = only(ORDER_ITEMS, "order_item_order_id", "order_item_subtotal")
+
 # An order is a row with a customer, and one batch's items of that order are a row with cents.
 ORDER_LOG = Table("order_log", record(order_id=LONG, month_key=TEXT, customer_id=LONG, cents=LONG), by_id("order_id"))
-MONTHLY_REVENUE = Table("monthly_revenue", record(month_key=TEXT, customer_id=LONG, cents=LONG, credits=LONG), by_month())
+MONTHLY_REVENUE = Table(
+    "monthly_revenue", record(month_key=TEXT, customer_id=LONG, cents=LONG, credits=LONG), by_month()
+)
 TOP_CUSTOMERS = Table(
     "top_customers",
     record(
@@ -34,7 +44,9 @@ TOP_CUSTOMERS = Table(
     ),
 )
 INACTIVE_LIST = Table("inactive_customers", INACTIVE_CUSTOMERS.schema, by_id("customer_id"))
-SPELLS = Table("spells", record(customer_id=LONG, first_day=DATE, last_day=DATE, order_count=LONG), by_id("customer_id"))
+SPELLS = Table(
+    "spells", record(customer_id=LONG, first_day=DATE, last_day=DATE, order_count=LONG), by_id("customer_id")
+)
 
 SPELL_GAP_DAYS = 30
 
@@ -44,21 +56,13 @@ def credited_revenue(arrived: DataFrame, earlier: DataFrame) -> DataFrame:
 
     Items count as soon as their order is known. An order that arrives after its items releases them all.
     """
-    is_new = F.col("is_new")
-    by_order = (
-        arrived.withColumn("is_new", F.lit(True))
-        .unionByName(earlier.withColumn("is_new", F.lit(False)))
-        .groupBy("order_id")
-        .agg(
-            F.max("month_key").alias("month_key"),
-            F.max("customer_id").alias("customer_id"),
-            F.when(F.bool_or(is_new & F.isnotnull("customer_id")), F.sum("cents"))
-            .otherwise(F.sum(F.when(is_new, F.col("cents"))))
-            .alias("cents"),
-        )
-    )
+    rows = arrived.withColumn("is_new", F.lit(True)).unionByName(earlier.withColumn("is_new", F.lit(False)))
+    orders = rows.where(F.isnotnull("customer_id")).drop("cents").withColumnRenamed("is_new", "order_is_new")
     return (
-        by_order.dropna(subset=["customer_id", "cents"])
+        rows.where(F.isnotnull("cents"))
+        .select("order_id", "cents", "is_new")
+        .join(orders, "order_id")
+        .where("is_new OR order_is_new")
         .groupBy("month_key", "customer_id")
         .agg(F.sum("cents").alias("cents"), F.count("*").alias("credits"))
     )
@@ -71,14 +75,15 @@ def follow_top_customers(
 
     The customers are those of ``data_dir``. A batch ranks again only the months whose revenue it changes.
     """
-    heads = sales.order_heads(watch_tables(spark, orders_inbox, ORDERS, pace))
+    heads = sales.order_heads(watch_tables(spark, orders_inbox, ORDER_HEADS, pace))
     orders = heads.select("order_id", cut_order_month("order_date").alias("month_key"), "customer_id")
-    items = sales.order_lines(watch_tables(spark, items_inbox, ORDER_ITEMS, pace)).select("order_id", "cents")
+    items = watch_tables(spark, items_inbox, ITEM_AMOUNTS, pace).select(
+        F.col("order_item_order_id").alias("order_id"), to_cents("order_item_subtotal").alias("cents")
+    )
 
     def apply(store: Store, batch: DataFrame) -> None:
-        arrived = materialize(batch.groupBy(*orders.columns).agg(F.sum("cents").alias("cents")))
-        credited = materialize(credited_revenue(arrived, stored_rows(store, ORDER_LOG, arrived, "order_id")))
-        store.append(ORDER_LOG, arrived)
+        summed = batch.groupBy(*orders.columns).agg(F.sum("cents").alias("cents"))
+        credited = materialize(credited_revenue(*append_to_log(store, ORDER_LOG, summed, "order_id")))
         months = add_to_totals(store, MONTHLY_REVENUE, credited, ["month_key", "customer_id"], "credits")
         if months:
             customers = read_table(store.spark, data_dir, "retail_customers")
@@ -96,8 +101,8 @@ def follow_inactive_customers(
 
     The state is one row per customer id: whether it has registered, under which name, and whether it has ordered.
     """
-    registrations = sales.customer_names(watch_tables(spark, customers_inbox, CUSTOMERS, pace))
-    orders = sales.order_heads(watch_tables(spark, orders_inbox, ORDERS, pace)).select("customer_id")
+    registrations = watch_tables(spark, customers_inbox, REGISTRATIONS, pace)
+    orders = sales.order_heads(watch_tables(spark, orders_inbox, BUYERS, pace))
     events = registrations.withColumn("registered", F.lit(True)).unionByName(
         orders.withColumn("ordered", F.lit(True)), allowMissingColumns=True
     )
@@ -120,31 +125,31 @@ def follow_customer_spells(
     """
 
     def apply(store: Store, orders: DataFrame) -> None:
-        by_day = orders.groupBy("customer_id", "order_day").agg(F.count("*").alias("order_count"))
-        days = materialize(by_day).selectExpr("customer_id", "order_day AS first_day", "order_day AS last_day", "order_count")
+        by_day = materialize(orders.groupBy("customer_id", "order_day").agg(F.count("*").alias("order_count")))
+        days = by_day.selectExpr("customer_id", "order_day AS first_day", "order_day AS last_day", "order_count")
         spans = stored_rows(store, SPELLS, days, "customer_id").unionByName(days)
         spells = merge_spans(spans, "customer_id", "first_day", "last_day", SPELL_GAP_DAYS, ["order_count"])
         upsert(store, SPELLS, spells, ["customer_id"], instead_of=days)
 
-    orders = sales.dated_orders(watch_tables(spark, orders_inbox, ORDERS, pace)).select("customer_id", "order_day")
+    orders = sales.dated_orders(watch_tables(spark, orders_inbox, VISITS, pace)).select("customer_id", "order_day")
     return publish_batches(orders, output_dir, apply, pace)
 
 
 def stream_top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's top five customers, after orders and items have arrived as two streams."""
-    orders, items = read_sales(spark, data_dir)
     follow = partial(follow_top_customers, data_dir=data_dir)
-    return replay(spark, follow, Feed(orders, "order_id"), Feed(items, "order_item_id")).read(TOP_CUSTOMERS)
+    store = replay_tables(spark, follow, data_dir, retail_orders=ORDER_HEADS, retail_order_items=ITEM_AMOUNTS)
+    return store.read(TOP_CUSTOMERS)
 
 
 def stream_inactive_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers without orders, after customers and orders have arrived as two streams."""
-    customers, orders = read_tables(spark, data_dir, "retail_customers", "retail_orders")
-    feeds = Feed(customers, "customer_id"), Feed(orders, "order_id")
-    return replay(spark, follow_inactive_customers, *feeds).read(INACTIVE_LIST)
+    store = replay_tables(
+        spark, follow_inactive_customers, data_dir, retail_customers=REGISTRATIONS, retail_orders=BUYERS
+    )
+    return store.read(INACTIVE_LIST)
 
 
 def stream_customer_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer's spells of activity, after the orders have arrived as a stream."""
-    orders = Feed(read_table(spark, data_dir, "retail_orders"), "order_id")
-    return replay(spark, follow_customer_spells, orders).read(SPELLS)
+    return replay_tables(spark, follow_customer_spells, data_dir, retail_orders=VISITS).read(SPELLS)

@@ -6,51 +6,48 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillbeat.functions.money import from_cents
+from tillbeat.concurrency import side_by_side
+from tillbeat.functions.money import from_cents, to_cents
 from tillbeat.operators.changes import changes_only
-from tillbeat.operators.merging import add_to_totals, stored_rows
-from tillbeat.plans import sales
-from tillbeat.sources.deliveries import PLAIN_ORDERS, QUARANTINE, Delivery
-from tillbeat.sources.layouts import LINES, LONG, ORDER_ITEMS, TEXT, record
+from tillbeat.operators.membership import build_bitmap, not_in_bitmaps
+from tillbeat.operators.merging import add_to_totals, append_to_log, stored_rows
+from tillbeat.sources.deliveries import PLAIN_ORDERS, QUARANTINE, Delivery, take_new_lines
+from tillbeat.sources.layouts import LINES, LONG, ORDER_ITEMS, TEXT, only, record
 from tillbeat.sources.scratch import materialize
 from tillbeat.sources.store import Store, Table, by_id
 from tillbeat.sources.tables import read_table
-from tillbeat.streaming.replay import Feed, replay
-from tillbeat.streaming.runner import CATCH_UP, Pace, publish_batches, publish_updates, watch_tables
+from tillbeat.streaming.replay import replay_in_order, replay_tables
+from tillbeat.streaming.runner import CATCH_UP, Pace, publish_batches, watch_tables
 
+SOLD_ITEMS = only(ORDER_ITEMS, "order_item_id", "order_item_product_id", "order_item_quantity", "order_item_subtotal")
+
+SEEN_ITEMS = Table("seen_items", record(word=LONG, bits=LONG), by_id("word"))
 PRODUCT_TOTALS = Table("product_totals", record(product_id=LONG, item_count=LONG, units=LONG, cents=LONG))
 STATUS_CHANGES = Table(
     "status_changes", record(line_id=LONG, order_id=LONG, old_status=TEXT, new_status=TEXT), by_id("order_id")
 )
 
 
-def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
-    """A streaming aggregate whose updates are the rows of the keys that a batch sees for the first time.
-
-    Rows with the same key must be copies. Unlike ``dropDuplicates``, an aggregate merges copies in
-    each task before the shuffle. A key is new while all its rows bear the time of a single batch.
-    """
-    values = [F.any_value(column).alias(column) for column in stream.columns if column != key]
-    return (
-        stream.withColumn("batch_time", F.current_timestamp())
-        .groupBy(key)
-        .agg(*values, (F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-        .where("is_new")
-        .select(stream.columns)
-    )
-
-
 def follow_product_totals(
     spark: SparkSession, items_inbox: str, output_dir: str, pace: Pace = CATCH_UP
 ) -> StreamingQuery:
-    """Keep units and revenue per product current, counting each item once however often it is sent."""
+    """Keep units and revenue per product current, counting each item once however often it is sent.
+
+    A copy may come at any time, so no id can ever be forgotten. A streaming ``dropDuplicates`` would
+    keep a state row for each; the bitmaps logged here keep as little as one bit.
+    """
 
     def apply(store: Store, items: DataFrame) -> None:
-        added = items.withColumns({"item_count": F.lit(1), "units": F.col("quantity")})
+        _, seen = append_to_log(store, SEEN_ITEMS, build_bitmap(items, "order_item_id"), "word")
+        added = not_in_bitmaps(items.dropDuplicates(["order_item_id"]), "order_item_id", seen).select(
+            F.col("order_item_product_id").alias("product_id"),
+            F.lit(1).alias("item_count"),
+            F.col("order_item_quantity").alias("units"),
+            to_cents("order_item_subtotal").alias("cents"),
+        )
         add_to_totals(store, PRODUCT_TOTALS, added, ["product_id"], "item_count")
 
-    items = sales.order_lines(watch_tables(spark, items_inbox, ORDER_ITEMS, pace)).drop("order_id")
-    return publish_updates(first_arrivals(items, "order_item_id"), output_dir, apply, pace)
+    return publish_batches(watch_tables(spark, items_inbox, SOLD_ITEMS, pace), output_dir, apply, pace)
 
 
 def named_product_totals(store: Store, products: DataFrame) -> DataFrame:
@@ -82,28 +79,28 @@ def follow_order_statuses(
     """
 
     def apply(store: Store, lines: DataFrame) -> None:
-        taken = store.marks.get("last_line_id")
-        in_order = F.lit(True) if taken is None else F.col("line_id") > taken
+        in_order = take_new_lines(store, lines)
         delivery = Delivery("order_text", lines.where(in_order), PLAIN_ORDERS)
+        updates, rejects = delivery.sift("line_id", "order_id", "order_status")
         overtaken = lines.where(~in_order).selectExpr("*", "'order_text' AS source_table", "'out_of_order' AS reason")
-        store.append(QUARANTINE, delivery.rejects().unionByName(overtaken, allowMissingColumns=True))
-
-        updates = materialize(delivery.records("line_id").select("line_id", "order_id", "order_status"))
         logged = stored_rows(store, STATUS_CHANGES, updates, "order_id")
-        store.append(STATUS_CHANGES, status_changes(updates, logged, read_table(store.spark, data_dir, "retail_orders")))
-        (store.marks["last_line_id"],) = lines.agg(F.greatest(F.max("line_id"), F.lit(taken))).first()
+        loaded_orders = read_table(store.spark, data_dir, "retail_orders")
+        side_by_side(
+            store.spark,
+            lambda: store.append(STATUS_CHANGES, status_changes(updates, logged, loaded_orders)),
+            lambda: store.append(QUARANTINE, rejects.unionByName(overtaken, allowMissingColumns=True)),
+        )
 
     return publish_batches(watch_tables(spark, lines_inbox, LINES, pace), output_dir, apply, pace)
 
 
 def stream_product_revenue_once(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units and revenue per product, after the items have arrived as a stream with some rows twice."""
-    items = Feed(read_table(spark, data_dir, "retail_order_items"), "order_item_id")
-    store = replay(spark, follow_product_totals, items)
+    store = replay_tables(spark, follow_product_totals, data_dir, retail_order_items=SOLD_ITEMS)
     return named_product_totals(store, read_table(spark, data_dir, "retail_products"))
 
 
 def stream_order_status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log of status changes, after the order lines have arrived as a stream."""
-    lines = Feed(read_table(spark, data_dir, "order_text"), "line_id")
-    return replay(spark, partial(follow_order_statuses, data_dir=data_dir), lines).read(STATUS_CHANGES)
+    follow = partial(follow_order_statuses, data_dir=data_dir)
+    return replay_in_order(follow, read_table(spark, data_dir, "order_text"), "line_id").read(STATUS_CHANGES)

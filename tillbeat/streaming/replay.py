@@ -1,50 +1,76 @@
-"""Backfilling a stream from stored tables, by delivering them to its inboxes slice by slice."""
+"""Backfilling a stream from stored tables, in several batches."""
 
+import math
 from collections.abc import Callable
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from tillbeat.operators.ordered import band_limits, with_band
-from tillbeat.sources.files import Files
-from tillbeat.sources.scratch import new_folder
+from tillbeat.sources.scratch import cleaned_up, new_folder
 from tillbeat.sources.store import Store
+from tillbeat.sources.tables import read_table, table_path
+from tillbeat.streaming.runner import Pace
 
-SLICES = 3
+BATCHES = 3
+MAX_ROWS_PER_INBOX_FILE = 250_000
 
+Follow = Callable[..., StreamingQuery]
 
-@dataclass(frozen=True)
-class Feed:
-    """A table to deliver in ascending ``order`` of a numeric column, as Parquet or as text files of its lines."""
 
-    rows: DataFrame
-    order: str
-    as_text: bool = False
+def replay_tables(spark: SparkSession, follow: Follow, data_dir: str, **tables: StructType) -> Store:
+    """Run ``follow(spark, *inboxes, output_dir)`` over the named tables, of which it reads the given columns.
+
+    A table is its own inbox. Only one with too few files for several batches is first copied into more.
+    """
+    output_dir = new_folder(spark, "stream")
+    with cleaned_up():
+        inboxes = []
+        for name, schema in tables.items():
+            rows = read_table(spark, data_dir, name).select(schema.names)
+            in_place = len(rows.inputFiles()) >= BATCHES
+            inboxes.append(table_path(data_dir, name) if in_place else _fill_inbox(rows, "parquet"))
+        return _catch_up(spark, follow, inboxes, output_dir)
 
-    def write_slices(self, folder: str, slices: int) -> None:
-        sliced = with_band(self.rows, self.order, band_limits(self.rows, self.order, slices))
-        if self.as_text:
-            sliced.select("band", "raw_line").write.partitionBy("band").text(folder)
-        else:
-            sliced.write.partitionBy("band").parquet(folder)
 
+def replay_text(follow: Follow, lines: DataFrame) -> Store:
+    """Run ``follow(spark, inbox, output_dir)`` over archived lines, unpacked into text files."""
+    spark = lines.sparkSession
+    output_dir = new_folder(spark, "stream")
+    with cleaned_up():
+        return _catch_up(spark, follow, [_fill_inbox(lines.select("raw_line"), "text")], output_dir)
 
-def replay(spark: SparkSession, follow: Callable[..., StreamingQuery], *feeds: Feed, slices: int = SLICES) -> Store:
-    """Run ``follow(spark, *inboxes, output_dir)`` once per slice of the feeds, and return its output.
 
-    The stream is stopped while files are moved, so it always sees whole slices, in order.
+def replay_in_order(follow: Follow, rows: DataFrame, order: str) -> Store:
+    """Run ``follow(spark, inbox, output_dir)`` over ``rows``, in batches that ascend in a numeric column.
+
+    A stream takes waiting files in no reliable order, so each slice is delivered once the last one is done.
     """
-    root = new_folder(spark, "replay")
-    files = Files(spark, root)
-    folders = [(f"{root}/slices-{number}", f"{root}/inbox-{number}") for number in range(len(feeds))]
-    for feed, (waiting, inbox) in zip(feeds, folders):
-        feed.write_slices(waiting, slices)
-        files.make_folder(inbox)
-
-    for band in range(slices):
-        for waiting, inbox in folders:
-            if files.exists(f"{waiting}/band={band}"):
-                files.move(f"{waiting}/band={band}", f"{inbox}/slice-{band}")
-        follow(spark, *[inbox for _, inbox in folders], f"{root}/output").awaitTermination()
-    return Store(spark, f"{root}/output")
+    spark = rows.sparkSession
+    (limits,) = rows.agg(F.percentile_approx(order, [batch / BATCHES for batch in range(1, BATCHES)], 100)).first()
+    slices = []
+    for limit in limits or []:
+        slices.append(rows.where(F.col(order) < limit))
+        rows = rows.where(F.col(order) >= limit)
+
+    output_dir = new_folder(spark, "stream")
+    with cleaned_up():
+        inbox = new_folder(spark, "inbox")
+        for number, delivered in enumerate([*slices, rows]):
+            delivered.write.parquet(f"{inbox}/slice-{number}")
+            follow(spark, inbox, output_dir).awaitTermination()
+    return Store(spark, output_dir)
+
+
+def _fill_inbox(rows: DataFrame, file_format: str) -> str:
+    inbox = new_folder(rows.sparkSession, "inbox")
+    rows_per_file = min(math.ceil(rows.count() / BATCHES), MAX_ROWS_PER_INBOX_FILE)
+    rows.write.save(inbox, file_format, maxRecordsPerFile=rows_per_file)
+    return inbox
+
+
+def _catch_up(spark: SparkSession, follow: Follow, inboxes: list[str], output_dir: str) -> Store:
+    files = max(len(spark.read.text(inbox, recursiveFileLookup=True).inputFiles()) for inbox in inboxes)
+    follow(spark, *inboxes, output_dir, pace=Pace(max_files=max(round(files / BATCHES), 1))).awaitTermination()
+    return Store(spark, output_dir)

@@ -55,9 +55,9 @@ def publish_batches(stream: DataFrame, output_dir: str, apply: ApplyBatch, pace:
     unfinished batch; if its commit had gone through, the repeat is skipped.
     """
 
+    @scratch.cleaned_up()
     def take(batch: DataFrame, batch_id: int) -> None:
-        with scratch.cleaned_up(batch.sparkSession):
-            _apply_once(batch, batch_id, output_dir, apply)
+        _apply_once(batch, batch_id, output_dir, apply)
 
     return _start(stream, "append", take, output_dir, pace)
 
@@ -66,11 +66,11 @@ def publish_updates(aggregate: DataFrame, output_dir: str, apply: ApplyBatch, pa
     """Like ``publish_batches``, for a streaming aggregate: ``apply`` gets the groups that a batch touched."""
     spark = aggregate.sparkSession
 
+    @scratch.cleaned_up()
     def take(updates: DataFrame, batch_id: int) -> None:
         # Reading a batch advances the state, so it is read exactly once, even if it is then skipped.
         # Work continues in the caller's session, as adaptive execution is off in that of the stream.
-        with scratch.cleaned_up(spark):
-            _apply_once(scratch.materialize(updates, spark), batch_id, output_dir, apply)
+        _apply_once(scratch.materialize(updates, spark), batch_id, output_dir, apply)
 
     with _state_defaults(spark):
         return _start(aggregate, "update", take, output_dir, pace)
