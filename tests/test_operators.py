@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tests.helpers import bag, frame, rows_of
 from tillbeat.operators.components import connected_components
-from tillbeat.operators.cooccurrence import top_partners
+from tillbeat.operators.cooccurrence import Baskets
+from tillbeat.operators.itemsets import frequent_itemsets
 from tillbeat.operators.membership import build_bitmap, build_filter, certainly_absent, not_in_bitmaps, word_count
 from tillbeat.operators.near_text import one_edit_pairs
 from tillbeat.operators.ordered import along, band_limits, with_band
@@ -76,7 +77,10 @@ def test_spans_merge_across_a_span_that_they_contain(spark):
     assert bag(merged) == bag([(1, 0, 53, 4), (1, 57, 57, 1), (2, 55, 55, 1)])
 
 
-def test_components_of_a_long_chain_a_hub_and_scattered_links(spark):
+@pytest.mark.parametrize("batch_rows", [1, 10_000], ids=["many chunks", "one chunk"])
+def test_components_of_a_long_chain_a_hub_and_scattered_links(spark, batch_rows):
+    spark = spark.newSession()
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
     dice = random.Random(5)
     links = [(n, n + 1) for n in range(600)] + [(-1, -n) for n in range(2, 5000)] + [(7000, 7000), (-(2**63), 2**63 - 1)]
     links += [(dice.randrange(1000, 1400), dice.randrange(1400, 1800)) for _ in range(400)]
@@ -116,9 +120,9 @@ def test_one_edit_pairs_at_every_length_and_block_boundary(spark):
 
     dice = random.Random(2)
     texts = {""}
-    for length in (1, 2, 5, 63, 64, 65, 128, 129, 700):
+    for length in (1, 2, 5, 7, 8, 9, 63, 64, 65, 80, 81, 128, 129, 700):
         base = "".join(dice.choices("aab𝒜é", k=length))
-        for at in {0, length // 2, 63, 64, length - 1, length}:
+        for at in {0, 7, 8, length // 2, 63, 64, length - 1, length}:
             texts |= {base, base[:at] + base[at + 1 :], base[:at] + "Z" + base[at:], base[:at] + "𝒵" + base[at + 1 :]}
     rows = [(key, "here" if key % 7 else "there", text) for key, text in enumerate(sorted(texts))]
     expected = [(a[0], b[0]) for a, b in combinations(rows, 2) if a[1] == b[1] and one_edit_apart(a[2], b[2])]
@@ -127,6 +131,11 @@ def test_one_edit_pairs_at_every_length_and_block_boundary(spark):
     assert bag(pairs.select(F.least("key", "other_key"), F.greatest("key", "other_key"))) == bag(expected)
 
 
+def contents_of(spark, baskets):
+    rows = [(basket, item) for basket, items in enumerate(baskets) for item in items]
+    return frame(spark, rows, "basket bigint, item bigint")
+
+
 def brute_force_partners(baskets, n):
     together = defaultdict(Counter)
     for items in baskets:
@@ -144,17 +153,31 @@ def test_top_partners_do_not_depend_on_which_baskets_count_as_long(spark, long_b
     dice = random.Random(4)
     baskets = [dice.sample(range(120), dice.choice([1, 2, 3, 5])) for _ in range(200)]
     baskets += [dice.sample(range(60, 200), 50) for _ in range(3)] + [range(190, 230)] * 2
-    contents = frame(spark, [(b, item) for b, items in enumerate(baskets) for item in items], "basket bigint, item bigint")
-    top = top_partners(contents, 3, long_basket)
+    contents = contents_of(spark, baskets)
+    top = Baskets.gather(contents.union(contents.where("basket < 50")), long_basket).top_partners(3)
     assert bag(top.select("item", "partner", "together", "place")) == bag(brute_force_partners(baskets, 3))
 
 
 def test_a_basket_of_a_hundred_thousand_items_is_not_expanded(spark):
     contents = spark.range(100_000).selectExpr("1L AS basket", "id AS item")
-    partners = dict(rows_of(top_partners(contents, 2).groupBy("partner").count()))
+    partners = dict(rows_of(Baskets.gather(contents).top_partners(2).groupBy("partner").count()))
     assert partners == {0: 99_999, 1: 99_999, 2: 2}
 
 
+@pytest.mark.parametrize("min_baskets", [1, 4, 1000])
+def test_frequent_itemsets_equal_counting_every_subset(spark, min_baskets):
+    dice = random.Random(6)
+    baskets = [dice.choices([-(2**63), *range(-3, 12), 2**40], k=dice.choice([1, 2, 3, 6])) for _ in range(200)]
+    baskets += [[*range(5, 12), extra] for extra in range(4)]
+    subsets = Counter(
+        subset for items in baskets for size in range(1, 9) for subset in combinations(sorted(set(items)), size)
+    )
+    found = rows_of(frequent_itemsets(contents_of(spark, baskets), min_baskets))
+    assert bag([(tuple(items), count) for items, count in found]) == bag(
+        [(subset, count) for subset, count in subsets.items() if count >= min_baskets]
+    )
+
+
 def test_bitmaps_hold_exactly_their_ids(spark):
     ids = [*range(-200, 200), -(2**63), -(2**63) + 63, 2**63 - 1, 2**63 - 64, 2**32, 2**38]
     first, second = (build_bitmap(frame(spark, zip(some), "id bigint"), "id") for some in (ids[::2], ids[::3]))

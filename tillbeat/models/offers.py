@@ -41,41 +41,55 @@ def purchase_counts(orders: DataFrame, items: DataFrame, products: DataFrame, cu
     )
 
 
-def best_offers(owned: DataFrame, products: DataFrame, n: int = OFFERS, prior: float = PRIOR_PURCHASES) -> DataFrame:
-    """For each customer of the purchase counts ``owned``, the ``n`` likeliest products not yet bought."""
-    shelf = F.coalesce(digits_as_id("product_category_id"), F.lit(_UNCATEGORISED))
-    catalogue = products.select("product_id", shelf.alias("shelf"))
-    on_both_shelves = F.explode(F.array("shelf", F.lit(_WHOLE_CATALOGUE)))
-    owned = materialize(owned)
+def _shelves(products: DataFrame) -> DataFrame:
+    """Each product twice: on the ``shelf`` of its category and on that of the whole catalogue."""
+    category = F.coalesce(digits_as_id("product_category_id"), F.lit(_UNCATEGORISED))
+    return products.select("product_id", F.explode(F.array(category, F.lit(_WHOLE_CATALOGUE))).alias("shelf"))
+
 
+def _best_sellers(owned: DataFrame, shelves: DataFrame) -> DataFrame:
+    """Each product's ``position`` on its shelves by how often it was ``sold``, with each shelf's total."""
     popularity = owned.groupBy("product_id").agg(F.sum("purchases").alias("sold"))
-    in_shelf = Window.partitionBy("shelf")
-    best_sellers = materialize(
-        catalogue.join(popularity, "product_id", "left")
+    on_shelf = Window.partitionBy("shelf")
+    return (
+        shelves.join(popularity, "product_id", "left")
         .fillna(0, "sold")
-        .withColumn("shelf", on_both_shelves)
-        .select(
-            "product_id",
-            "shelf",
-            "sold",
-            F.row_number().over(in_shelf.orderBy(F.desc("sold"), "product_id")).cast("bigint").alias("position"),
-            F.greatest(F.sum("sold").over(in_shelf), F.lit(1)).alias("shelf_sold"),
-        )
+        .withColumn("position", F.row_number().over(on_shelf.orderBy(F.desc("sold"), "product_id")))
+        .withColumn("shelf_sold", F.greatest(F.sum("sold").over(on_shelf), F.lit(1)))
     )
-    all_sold = best_sellers.agg(F.max("shelf_sold")).scalar()
 
-    # Reading a list n places further than the customer's own products always finds n new ones.
-    own_taste = F.when(F.col("shelf") != _WHOLE_CATALOGUE, F.col("purchases") / F.col("shelf_sold")).otherwise(0)
-    candidates = (
-        owned.join(catalogue, "product_id")
-        .withColumn("shelf", on_both_shelves)
+
+def best_offers(owned: DataFrame, products: DataFrame, n: int = OFFERS, prior: float = PRIOR_PURCHASES) -> DataFrame:
+    """For each customer of the purchase counts ``owned``, the ``n`` likeliest products not yet bought.
+
+    A customer has at most one row per catalogue product, so one shuffle by customer serves all steps.
+    """
+    owned, shelves = materialize(owned), _shelves(products)
+    best_sellers = materialize(_best_sellers(owned, shelves))
+    (all_sold,) = best_sellers.agg(F.max("shelf_sold")).first()
+
+    own_taste = F.when(F.col("shelf") != _WHOLE_CATALOGUE, F.sum("purchases") / F.max("shelf_sold")).otherwise(0)
+    tastes = (
+        owned.join(best_sellers.select("product_id", "shelf", "shelf_sold"), "product_id")
+        .repartition("customer_id")
         .groupBy("customer_id", "shelf")
-        .agg(F.sum("purchases").alias("purchases"), (F.count("*") + n).alias("depth"))
+        .agg((own_taste + prior / (all_sold or 1)).alias("taste"), F.collect_list("product_id").alias("owned"))
+        .withColumn("depth", F.size("owned") + n)
+    )
+
+    # Reading a shelf n places further than the customer's own products finds n new ones, so the
+    # score at that depth is one that every offer, from whichever shelf, has to reach.
+    at_depth = best_sellers.selectExpr("shelf", "position AS depth", "sold AS sold_at_depth")
+    bar = F.max(F.col("taste") * F.coalesce("sold_at_depth", F.lit(0))).over(Window.partitionBy("customer_id"))
+    score = F.col("taste") * F.col("sold")
+    candidates = (
+        tastes.join(at_depth, ["shelf", "depth"], "left")
+        .withColumn("bar", bar)
         .withColumn("position", F.explode(F.sequence(F.lit(1), "depth")))
         .join(best_sellers, ["shelf", "position"])
+        .where((score >= F.col("bar")) & ~F.array_contains("owned", F.col("product_id")))
         .groupBy("customer_id", "product_id")
-        .agg(F.max(F.col("sold") * (own_taste + prior / all_sold)).alias("score"))
-        .join(owned, ["customer_id", "product_id"], "left_anti")
+        .agg(F.max(score).alias("score"))
     )
     offers = first_per_group(candidates, ["customer_id"], "score", n, tie_break="product_id")
     return offers.select("customer_id", F.col("place").alias("offer_rank"), "product_id")

@@ -1,31 +1,38 @@
 """Connected components by repeated contraction.
 
-In each pass every node joins whichever of itself and its neighbours has the lowest hash, and the
-links are rewritten between the groups so formed. A fresh hash in each pass removes a constant share
-of the nodes on average, so even a chain takes a logarithmic number of passes over ever fewer links
-(Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
+In each pass every node joins the node with the lowest hash that it can reach within one chunk of
+the links, and the links are rewritten between the groups so formed. Even if a node reaches only its
+neighbours, a fresh hash in each pass removes a constant share of the nodes on average, so a chain
+takes a logarithmic number of passes over ever fewer links (Bögeholz, Brand and Todor, "In-database
+connected component analysis", 2020). Following whole chunks saves most of those passes.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from itertools import islice
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbeat.operators.skew import Crowding
 from tillbeat.sources.scratch import materialize
 
+# With Arrow's usual 10,000 rows to a batch, a task holds half a million links at a time.
+BATCHES_PER_CHUNK = 50
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Label the nodes of the undirected ``links`` (``node``, ``other``) as ``node``, ``component``.
 
-    ``component`` is one of the component's nodes. Nodes without a link to another node are left out.
+    Nodes are 64-bit numbers, and ``component`` is one of the component's nodes. Nodes without a
+    link to another node are left out.
     """
     links = _tidied(links)
     passes: list[tuple[DataFrame, Crowding]] = []
-    while True:
-        ends = links.union(links.select("other", "node"))
-        hubs = Crowding.measure(ends, ["node"])
-        if not hubs.row_count:
-            break
-        leaders = _leaders(ends, seed=len(passes))
+    while not links.isEmpty():
+        leaders = materialize(_leaders(links, seed=len(passes)))
+        hubs = Crowding.measure(links.union(leaders).select(F.explode(F.array(links.columns)).alias("node")), ["node"])
         one_end_moved = hubs.join(links, leaders, ["node"]).selectExpr("other AS node", "leader AS other")
         links = _tidied(hubs.join(one_end_moved, leaders, ["node"]).selectExpr("leader AS node", "other"))
         passes.append((leaders, hubs))
@@ -48,7 +55,26 @@ def _tidied(links: DataFrame) -> DataFrame:
     return materialize(ordered.where("node != other").distinct())
 
 
-def _leaders(ends: DataFrame, seed: int) -> DataFrame:
-    own_hash, other_hash = (F.xxhash64(F.lit(seed), column) for column in ("node", "other"))
-    lowest = ends.groupBy("node").agg(F.min_by("other", other_hash).alias("other"))
-    return lowest.select("node", F.when(other_hash < own_hash, F.col("other")).otherwise(F.col("node")).alias("leader"))
+def _leaders(links: DataFrame, seed: int) -> DataFrame:
+    """Each ``node`` with its ``leader``. The hash of a 64-bit number is one to one, so it can stand for the node."""
+
+    def hashed(column: str) -> Column:
+        return F.xxhash64(F.lit(seed), column)
+
+    def lowest_in_reach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while chunk := list(islice(batches, BATCHES_PER_CHUNK)):
+            node, other, node_hash, other_hash = (column.to_numpy() for column in pa.Table.from_batches(chunk).columns)
+            _, first, ends = np.unique(np.append(node_hash, other_hash), return_index=True, return_inverse=True)
+            nodes, ends, roots = np.append(node, other)[first], ends.reshape(2, -1), np.arange(len(first))
+            while ends.size:
+                np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+                while (roots != roots[roots]).any():
+                    roots = roots[roots]
+                ends = roots[ends]
+                ends = ends[:, ends[0] != ends[1]]
+            yield pa.record_batch([nodes, nodes[roots]], names=["node", "reached"])
+
+    reached = links.withColumns({f"{end}_hash": hashed(end) for end in links.columns}).mapInArrow(
+        lowest_in_reach, "node bigint, reached bigint"
+    )
+    return reached.groupBy("node").agg(F.min_by("reached", hashed("reached")).alias("leader"))

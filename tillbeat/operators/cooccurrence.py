@@ -7,6 +7,8 @@ counted between groups of twins, and of each group only the lowest few ids can w
 count alone. One basket that holds a million otherwise rare items is thus a single group.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,25 +20,42 @@ from tillbeat.sources.scratch import materialize
 LONG_BASKET = 256
 
 
-def top_partners(contents: DataFrame, n: int, long_basket: int = LONG_BASKET) -> DataFrame:
-    """``item``, ``partner``, ``together`` and ``place`` for each item's ``n`` commonest partners.
+@dataclass(frozen=True)
+class Baskets:
+    """The ``short`` baskets as ascending ``items``, and the ``long`` ones as distinct ``basket``, ``item`` rows."""
+
+    short: DataFrame
+    long: DataFrame
+
+    @classmethod
+    def gather(cls, contents: DataFrame, long_basket: int = LONG_BASKET) -> "Baskets":
+        """Gather ``basket``, ``item`` rows, which may repeat and are read several times.
+
+        ``long_basket`` is the most rows of a short basket. It changes the way of counting, never a result.
+        """
+        long_ids = materialize(contents.groupBy("basket").count().where(F.col("count") > long_basket).drop("count"))
+        in_short, in_long = contents, contents.limit(0)
+        if not long_ids.isEmpty():
+            crowding = Crowding.measure(contents, ["basket"])
+            in_short = crowding.join(contents, long_ids, ["basket"], "left_anti")
+            in_long = materialize(crowding.join(contents, long_ids, ["basket"], "left_semi").distinct())
+        short = in_short.groupBy("basket").agg(F.sort_array(F.collect_set("item")).alias("items"))
+        return cls(materialize(short.select("items")), in_long)
+
+    def item_counts(self) -> DataFrame:
+        """Each ``item`` with the number of ``baskets`` that hold it."""
+        held = self.short.select(F.explode("items").alias("item")).union(self.long.select("item"))
+        return held.groupBy("item").agg(F.count("*").alias("baskets"))
 
-    ``contents`` holds distinct ``basket``, ``item`` rows and is read several times. Ties go to the
-    lower partner. ``long_basket`` chooses between the two ways of counting and never alters the result.
-    """
-    long_baskets = materialize(contents.groupBy("basket").count().where(F.col("count") > long_basket).drop("count"))
-    if long_baskets.isEmpty():
-        counts = _short_counts(contents)
-    else:
-        crowding = Crowding.measure(contents, ["basket"])
-        in_short = crowding.join(contents, long_baskets, ["basket"], "left_anti")
-        in_long = crowding.join(contents, long_baskets, ["basket"], "left_semi")
-        counts = _with_long_counts(_short_counts(in_short), materialize(in_long), n)
-    return first_per_group(counts, ["item"], "together", n, tie_break="partner")
+    def top_partners(self, n: int) -> DataFrame:
+        """``item``, ``partner``, ``together`` and ``place`` of each item's top ``n``; ties go to the lower id."""
+        counts = _short_counts(self.short)
+        if not self.long.isEmpty():
+            counts = _with_long_counts(counts, self.long, n)
+        return first_per_group(counts, ["item"], "together", n, tie_break="partner")
 
 
-def _short_counts(contents: DataFrame) -> DataFrame:
-    baskets = contents.groupBy("basket").agg(F.sort_array(F.collect_list("item")).alias("items"))
+def _short_counts(baskets: DataFrame) -> DataFrame:
     lower_items = F.slice("items", 1, F.col("pos"))
     counts = (
         baskets.select("items", F.posexplode("items").alias("pos", "item"))

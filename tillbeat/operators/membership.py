@@ -21,6 +21,11 @@ def build_bitmap(rows: DataFrame, key: str) -> DataFrame:
     return rows.groupBy(F.shiftright(key, 6).alias("word")).agg(F.bit_or(_bit(F.col(key))).alias("bits"))
 
 
+def distinct_count(rows: DataFrame, key: str) -> int:
+    """The exact number of distinct ids, which shuffles a bitmap's words and not the ids."""
+    return build_bitmap(rows, key).agg(F.sum(F.bit_count("bits"))).first()[0] or 0
+
+
 def not_in_bitmaps(rows: DataFrame, key: str, bitmaps: DataFrame) -> DataFrame:
     """The rows whose ``key`` is in none of the bitmaps whose words make up ``bitmaps``."""
     is_set = (F.shiftright(key, 6) == F.col("word")) & (_bit(F.col(key)).bitwiseAND(F.col("bits")) != 0)

@@ -1,17 +1,19 @@
 """All pairs of texts that differ by one inserted, deleted or replaced character.
 
-Each text is hashed once for every character, with that character left out. Two texts meet in a
-join only if they are equal apart from such a gap, so the work follows the number of characters and
-of true matches, and not the square of the number of texts.
-
-Hashing a whole text once per character would be quadratic in its length. The text is therefore cut
-into blocks: what surrounds a block is hashed once, and only the block itself is hashed per character.
+Each text is cut into blocks, and what surrounds a block is hashed. Texts one edit apart have the same
+surroundings around the block with the edit, so only blocks that share theirs are looked into. Such a
+block is hashed once for every character, with that character left out. Two texts then meet in a join
+only if they are equal apart from such a gap, so the work follows the number of characters and of true
+matches, and not the square of the number of texts.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BLOCK_LENGTH = 64
+from tillbeat.operators.skew import spread_join
+from tillbeat.sources.scratch import materialize
+
+MIN_BLOCK_LENGTH = 8
 
 
 def one_edit_pairs(texts: DataFrame, key: str, scope: str, text: str) -> DataFrame:
@@ -20,13 +22,18 @@ def one_edit_pairs(texts: DataFrame, key: str, scope: str, text: str) -> DataFra
     ``key`` identifies a row, and no two rows have the same scope and text. The result has the
     columns of ``texts`` twice, the second time with the prefix ``other_``.
     """
+    blocks = materialize(_blocks(texts, key, scope, text))
+    shared = materialize(blocks.groupBy("surroundings").count().where("count > 1").drop("count"))
+    blocks = materialize(spread_join(blocks, shared, ["surroundings"], "left_semi"))
+
+    shorter = blocks.where("missing = 1").select(key, F.xxhash64("surroundings", "block").alias("rest"))
+    # Size estimates ignore the rows that an explode adds, so without the hint the gaps could be broadcast.
     gaps = (
-        _blocks(texts, key, scope, text, missing=0)
+        blocks.where("missing = 0")
         .withColumn("gap", F.explode(F.sequence(F.lit(1), F.length("block"))))
         .select(key, "gap", F.xxhash64("surroundings", F.overlay("block", F.lit(""), "gap", 1)).alias("rest"))
+        .hint("merge")
     )
-    shorter = _blocks(texts, key, scope, text, missing=1).select(key, F.xxhash64("surroundings", "block").alias("rest"))
-
     other_key = f"other_{key}"
     replaced = gaps.join(gaps.withColumnRenamed(key, other_key), ["rest", "gap"]).where(F.col(key) < F.col(other_key))
     deleted = gaps.join(shorter.withColumnRenamed(key, other_key), "rest")
@@ -38,18 +45,23 @@ def one_edit_pairs(texts: DataFrame, key: str, scope: str, text: str) -> DataFra
     return candidates.join(texts, key).join(others, other_key).where(confirmed)
 
 
-def _blocks(texts: DataFrame, key: str, scope: str, text: str, missing: int) -> DataFrame:
-    """Cut each text as if it were ``missing`` characters longer; the block is short by as many."""
-    full_length = F.length(text) + missing
-    start = F.col("start")
-    block_length = F.least(full_length - start, F.lit(BLOCK_LENGTH)) - missing
+def _blocks(texts: DataFrame, key: str, scope: str, text: str) -> DataFrame:
+    """Cut each text as it is, and as if a character were ``missing`` from the block.
+
+    Blocks of the square root of the length keep the hashing of a very long text far below quadratic.
+    """
+    full_length, start = F.length(text) + F.col("missing"), F.col("start")
+    step = F.greatest(F.sqrt(full_length).cast("int"), F.lit(MIN_BLOCK_LENGTH))
+    block_length = F.least(full_length - start, step) - F.col("missing")
     before = F.left(text, start)
     after = F.substr(text, start + block_length + 1)
     return (
-        texts.where(full_length > 0)
-        .withColumn("start", F.explode(F.sequence(F.lit(0), full_length - 1, F.lit(BLOCK_LENGTH))))
+        texts.withColumn("missing", F.explode(F.lit([0, 1])))
+        .where(full_length > 0)
+        .withColumn("start", F.explode(F.sequence(F.lit(0), full_length - 1, step)))
         .select(
             key,
+            "missing",
             F.xxhash64(scope, full_length, start, before, after).alias("surroundings"),
             F.substr(text, start + 1, block_length).alias("block"),
         )

@@ -2,13 +2,12 @@
 
 import math
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbeat.operators.cooccurrence import top_partners
-from tillbeat.operators.skew import spread_join
-from tillbeat.sources.scratch import materialize
+from tillbeat.operators.cooccurrence import Baskets
+from tillbeat.operators.itemsets import frequent_itemsets
+from tillbeat.operators.membership import distinct_count
 from tillbeat.sources.tables import read_table
 
 TOP_PARTNERS = 5
@@ -17,18 +16,19 @@ FREQUENT_ONE_IN = 500
 
 
 def basket_contents(items: DataFrame) -> DataFrame:
-    """Distinct ``basket``, ``item`` rows, stored so that they can be read several times."""
-    return materialize(items.selectExpr("order_item_order_id AS basket", "order_item_product_id AS item").distinct())
+    """The items as ``basket``, ``item`` rows, which may repeat."""
+    return items.selectExpr("order_item_order_id AS basket", "order_item_product_id AS item")
 
 
 def bought_together(items: DataFrame, n: int = TOP_PARTNERS) -> DataFrame:
     """For each product, the ``n`` products that share the most baskets with it, with confidence and lift."""
     contents = basket_contents(items)
-    all_baskets = contents.agg(F.count_distinct("basket")).scalar()
-    holding = contents.groupBy("item").agg(F.count("*").alias("item_baskets"))
-    confidence = F.col("together") / F.col("item_baskets")
+    all_baskets = distinct_count(contents, "basket")
+    baskets = Baskets.gather(contents)
+    holding = baskets.item_counts()
+    confidence = F.col("together") / F.col("baskets")
     return (
-        top_partners(contents, n)
+        baskets.top_partners(n)
         .join(holding, "item")
         .join(holding.toDF("partner", "partner_baskets"), "partner")
         .select(
@@ -43,27 +43,14 @@ def bought_together(items: DataFrame, n: int = TOP_PARTNERS) -> DataFrame:
 
 
 def frequent_sets(items: DataFrame, at_least: int = FREQUENT_AT_LEAST, one_in: int = FREQUENT_ONE_IN) -> DataFrame:
-    """All sets of products that lie in ``at_least`` baskets, and in one of every ``one_in`` baskets.
-
-    Only frequent products can be in a frequent set, so the others go before the baskets are
-    gathered. No basket then holds more than ``one_in`` times the mean basket length.
-    """
+    """All sets of products that lie in ``at_least`` baskets, and in one of every ``one_in`` baskets."""
     contents = basket_contents(items)
-    all_baskets = contents.select("basket").distinct().count()
-    needed = max(at_least, math.ceil(all_baskets / one_in))
-    frequent = contents.groupBy("item").count().where(F.col("count") >= needed).select("item")
-    reduced = spread_join(contents, frequent, ["item"], "left_semi")
-    baskets = materialize(reduced.groupBy("basket").agg(F.collect_list("item").alias("items")).select("items"))
-
-    # The miner takes a share and multiplies it back; half a basket of slack keeps binary noise out.
-    share = (needed - 0.5) / max(baskets.count(), needed)
-    tasks = int(items.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    mined = FPGrowth(itemsCol="items", minSupport=share, numPartitions=tasks).fit(baskets)
-    return mined.freqItemsets.select(
-        F.array_join(F.sort_array("items").cast("array<string>"), ",").alias("product_ids"),
+    all_baskets = distinct_count(contents, "basket")
+    return frequent_itemsets(contents, max(at_least, math.ceil(all_baskets / one_in))).select(
+        F.array_join(F.col("items").cast("array<string>"), ",").alias("product_ids"),
         F.size("items").alias("set_size"),
-        F.col("freq").alias("basket_count"),
-        F.try_divide("freq", F.lit(all_baskets)).alias("support"),
+        F.col("baskets").alias("basket_count"),
+        F.try_divide("baskets", F.lit(all_baskets)).alias("support"),
     )
 
 

@@ -36,23 +36,24 @@ ORDER BY crime_count DESC, crime_type
 LIMIT :n
 """
 
+# Stored amounts are whole cents, so rounding them only removes binary noise.
 TOP_CUSTOMERS_BY_MONTH = """
 WITH order_totals AS (
-    SELECT order_item_order_id AS order_id, sum(CAST(order_item_subtotal AS DECIMAL(11, 2))) AS amount
+    SELECT order_item_order_id AS order_id, sum(CAST(rint(order_item_subtotal * 100) AS BIGINT)) AS cents
     FROM retail_order_items
     GROUP BY order_id
 ), monthly AS (
     SELECT concat(substr(order_date, 1, 4), substr(order_date, 6, 2)) AS month_key,
            order_customer_id AS customer_id,
-           sum(amount) AS revenue
+           sum(cents) AS cents
     FROM retail_orders JOIN order_totals USING (order_id)
     GROUP BY month_key, customer_id
 ), ranked AS (
-    SELECT month_key, customer_id, CAST(revenue AS DOUBLE) AS total_revenue, customer_fname, customer_lname,
+    SELECT month_key, customer_id, cents / 100 AS total_revenue, customer_fname, customer_lname,
            rank() OVER highest_first AS revenue_rank,
            dense_rank() OVER highest_first AS revenue_dense_rank
     FROM monthly JOIN retail_customers USING (customer_id)
-    WINDOW highest_first AS (PARTITION BY month_key ORDER BY revenue DESC)
+    WINDOW highest_first AS (PARTITION BY month_key ORDER BY cents DESC)
 )
 SELECT * FROM ranked
 WHERE revenue_rank <= :n

@@ -74,7 +74,7 @@ def compare_rules(orders: DataFrame, items: DataFrame, customers: DataFrame, n:
     """Every customer and month that any of the three forms selects, with a flag for each form."""
     daily = sales.order_revenue(orders, items).groupBy("order_date", "customer_id").agg(F.sum("cents").alias("cents"))
     daily = materialize(daily).withColumn("month_key", cut_order_month("order_date"))
-    monthly = sales.revenue_by_cut_month(daily)
+    monthly = materialize(sales.revenue_by_cut_month(daily))
     known = customers.select("customer_id")
 
     selections = {
