@@ -7,8 +7,10 @@ import random
 from datetime import datetime, timedelta
 
 WORDS = [None, "", " ", "Ann", "ann", " Ann ", "Anne", "Amn", "Zoë", "Zoë", "ZOË", "𝒜nn", 'say "hi", twice', "x" * 150]
-BAD_NUMBERS = ["", "12x", " 12", "+12", "0012", "-0", "12.0", "1e3", "$9.99", "١٢", "9" * 21, "2147483648", ".5", "1.234"]
-ORDER_DATES = [None, "", "2022", "2022-1", "2022-02-30 00:00:00.0", "0000-00-00", "03/01/2022", "２０２２-01-01", "2022-12-31x"]
+BAD_NUMBERS = ["", "12x", " 12", "+12", "0012", "-0", "12.0", "1e3", "$9.99", "١٢"]
+BAD_NUMBERS += ["9" * 21, "2147483648", ".5", "1.234"]
+ORDER_DATES = [None, "", "2022", "2022-1", "2022-02-30 00:00:00.0", "0000-00-00"]
+ORDER_DATES += ["03/01/2022", "２０２２-01-01", "2022-12-31x"]
 CRIME_DATES = [
     None,
     "",
@@ -24,6 +26,9 @@ CRIME_DATES = [
     "11/06/2022 01:30:00 AM",
     "1/1/2023 01:00:00 AM",
 ]
+STREETS = [None, "", "1 Main St", "1 MAIN ST ", '2 "High" St, Flat 3']
+ZIPCODES = [None, "", "007", "007", " 007"]
+COORDINATES = [None, -1, 0, 199, 200, -201, 2**31 - 1, -(2**31)]
 STATUSES = [None, "", "OPEN", "open", "SHIPPED", "SHIPPED"]
 CRIME_TYPES = [None, "", "THEFT", "THEFT", "THEFT", "theft", "ARSON", "OTHER, MINOR", "Ｚ", "𝒜", "Primary Type"]
 PLACES = [None, "", "RESIDENCE", "RESIDENCE", "RESIDENCE", "residence", "RESIDENCE YARD", "SHOP, SMALL"]
@@ -36,14 +41,15 @@ CRIME_HEADER = "Record,Case,Date,Block,Code,Primary Type,Details,Place,Arrest,Do
 class _Maker(random.Random):
     def customer(self, customer_id):
         email = self.choice([None, "", " ", "A@x.example", " a@x.example", f"{self.randrange(25)}@x.example"])
-        street = self.choice([None, "", "1 Main St", "1 MAIN ST ", '2 "High" St, Flat 3', f"{self.randrange(9)} Side St"])
-        place = self.choice([None, "", "Town"]), self.choice([None, "", "ZZ"]), self.choice([None, "", "007", "007", " 007"])
+        street = self.choice([*STREETS, f"{self.randrange(9)} Side St"])
+        place = self.choice([None, "", "Town"]), self.choice([None, "", "ZZ"]), self.choice(ZIPCODES)
         return customer_id, self.choice(WORDS), self.choice(WORDS[2:7]), email, "(withheld)", street, *place
 
     def order(self, order_id):
         day = datetime(2022, 11, 1) + timedelta(days=self.choice([0, 1, 30, 31, 61, 62, 120, 241, 242, 425, 426]))
         date = self.choice([f"{day:%Y-%m-%d} 00:00:00.0"] * 4 + [f"{day:%Y-%m-%d}", self.choice(ORDER_DATES)])
-        return order_id, date, self.choice([1, self.choice(CUSTOMER_IDS[::2]), self.randrange(30, 45)]), self.choice(STATUSES)
+        customer_id = self.choice([1, self.choice(CUSTOMER_IDS[::2]), self.randrange(30, 45)])
+        return order_id, date, customer_id, self.choice(STATUSES)
 
     def item(self, item_id):
         price, quantity = self.choice(AMOUNTS), self.choice([1, 1, 1, 3, 0, -2, 2**31 - 1])
@@ -51,10 +57,11 @@ class _Maker(random.Random):
         return item_id, order_id, self.randrange(14), quantity, self.choice([price, price, self.choice(AMOUNTS)]), price
 
     def crime(self):
-        time = datetime(2022, 2, 1) + timedelta(days=self.choice([0, 300, 340, *range(360, 410)]), hours=self.randrange(24))
+        days = self.choice([0, 300, 340, *range(360, 410)])
+        time = datetime(2022, 2, 1) + timedelta(days=days, hours=self.randrange(24))
         when = self.choice([time.strftime(TIME_LAYOUT)] * 3 + ["03/01/2023 09:00:00 PM", self.choice(CRIME_DATES)])
         flags = self.choice([None, True, False]), self.choice([None, True, False])
-        spot = [self.choice([None, -1, 0, 199, 200, -201, 2**31 - 1, -(2**31), self.randrange(-900, 900)]) for _ in "xy"]
+        spot = [self.choice([*COORDINATES, self.randrange(-900, 900)]) for _ in "xy"]
         updated = self.choice([datetime(2023, 3, 12, 2, 30), time + timedelta(hours=168, seconds=self.randrange(2))])
         kind = self.choice(CRIME_TYPES), self.choice(WORDS), self.choice(PLACES)
         block = self.choice([None, "", "A", "A", "a", "B"])
@@ -96,7 +103,9 @@ def awkward_tables(seed=1):
     items += make.sample(items, 40) + [items[0]] * 60
     crimes = [make.crime() for _ in range(700)]
     category_ids = ["1", "1", "1", "01", "2", "3", "4", " 2", "+2", "9", "n/a", "", None, "9" * 30]
-    products = [(n + 2, category, make.choice(WORDS), None, n % 4 * 2.5, "p.jpg") for n, category in enumerate(category_ids)]
+    products = [
+        (n + 2, category, make.choice(WORDS), None, n % 4 * 2.5, "p.jpg") for n, category in enumerate(category_ids)
+    ]
     categories = [(1, 1, "Kites"), (2, 1, None), (3, 9, "Kites"), (4, 2, ""), (5, 2, "Unused")]
     departments = [(1, "Yard"), (2, None), (3, "Empty")]
     catalogue = {"products.txt": products, "categories.txt": categories, "departments.txt": departments}
@@ -111,7 +120,9 @@ def awkward_tables(seed=1):
         "crimes": crimes + crimes[:30],
         "customer_text": make.line_table(make.customer(make.choice([1, 2, make.randrange(60)])) for _ in range(160)),
         "order_text": make.line_table(make.order(make.choice([3, make.randrange(200)])) for _ in range(220)),
-        "order_item_text": make.line_table([make.item(2**33 + make.randrange(380, 560)) for _ in range(300)] + items[:20]),
+        "order_item_text": make.line_table(
+            [make.item(2**33 + make.randrange(380, 560)) for _ in range(300)] + items[:20]
+        ),
         "crime_text": make.line_table((make.crime() for _ in range(400)), extra=[CRIME_HEADER] * 3),
         "catalog_text": [(line_id, *line) for line_id, line in enumerate(catalogue_lines)],
     }

@@ -1,3 +1,5 @@
+"""The command line. All input lines, the broken ones too, are made up for the tests."""
+
 import json
 
 import pytest
@@ -33,6 +35,16 @@ def test_a_job_publishes_and_its_output_can_be_described(spark, capsys, text_fol
     assert spark.read.parquet(*described["tables"]["quarantine"]).count() == described["commit"] == 1
 
 
+def test_sql_runs_on_text_files(spark, capsys, text_folder):
+    statement = """SELECT upper(c.customer_fname) FROM customers c
+                   LEFT OUTER JOIN orders o ON c.customer_id = o.order_customer_id WHERE o.order_id IS NULL"""
+    customers = text_folder([f"{n},name{n},b,c,d,e,f,g,h" for n in (1, 2)])
+    orders = text_folder(["1,2021-01-01,1,OPEN", "2,2021-01-01,2"])
+    assert main(["sql-on-text", "--statement", statement, "--customers-dir", customers, "--orders-dir", orders]) == 0
+    shown = capsys.readouterr().out
+    assert "NAME2" in shown and "NAME1" not in shown
+
+
 def test_a_stream_catches_up_and_stops(spark, capsys, text_folder, output_dir):
     inbox = text_folder([CRIME_LINE], [CRIME_LINE])
     assert main(["follow-monthly-crimes", "--crimes-inbox", inbox, "--output-dir", output_dir, "--max-files", "1"]) == 0

@@ -29,7 +29,8 @@ def results(request, spark, data_dir):
             result = QUERIES[name](session, data_dir)
             return result.columns, rows_of(result)
 
-    names = dict.fromkeys(test.callspec.params["name"] for test in request.session.items if test.module is request.module)
+    selected = [test for test in request.session.items if test.module is request.module]
+    names = dict.fromkeys(test.callspec.params["name"] for test in selected)
     pool = ThreadPoolExecutor(max_workers=5)
     yield {name: pool.submit(run, name) for name in names}
     pool.shutdown(cancel_futures=True)

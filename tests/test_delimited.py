@@ -11,7 +11,8 @@ from tillbeat.sources.delimited import PlainReading, QuotedReading, integer_patt
 from tillbeat.sources.deliveries import PLAIN_ORDERS
 from tillbeat.sources.layouts import BOOLEAN, DOUBLE, INT, LONG, TEXT, record
 
-PIECES = ["", "", "7", "7", "7", "-007", "+1", "2147483648", "9" * 19, "1.5", "1.", " 1", "x", "true", '"', '""', '"7"', '"a,""b"']
+PIECES = ["", "", "7", "7", "7", "-007", "+1", "2147483648", "9" * 19, "1.5", "1.", " 1", "x", "true"]
+PIECES += ['"', '""', '"7"', '"a,""b"']
 
 
 def lines_of(spark, lines):
@@ -45,10 +46,11 @@ def test_plain_reading_agrees_with_python(spark):
     lines, records, rejects = random_lines(30_000), [], []
     for line in lines:
         fields = line.rstrip(",").split(",")
-        values = (integer(fields[0], 64), integer(fields[1], 32), amount(fields[2]), fields[3]) if len(fields) > 3 else None
-        if values is None:
+        if len(fields) < 4:
             rejects.append((line, "missing_field", None))
-        elif None in values:
+            continue
+        values = integer(fields[0], 64), integer(fields[1], 32), amount(fields[2]), fields[3]
+        if None in values:
             rejects.append((line, "bad_number", reading.layout.names[values.index(None)]))
         else:
             records.append((line, *values))
@@ -69,7 +71,8 @@ def test_quoted_reading_agrees_with_python(spark):
         elif integer(fields[0], 64) is None:
             rejects.append((line, "bad_number", "id"))
         else:
-            records.append((line, int(fields[0]), fields[1] or None, fields[2] == "true" or None, integer(fields[3], 32)))
+            key, note, flag, number = fields
+            records.append((line, int(key), note or None, flag == "true" or None, integer(number, 32)))
     assert len(records) > 100
     assert bag(reading.records(lines_of(spark, lines), keep=["raw_line"])) == bag(records)
     assert bag(reading.rejects(lines_of(spark, lines))) == bag(rejects)

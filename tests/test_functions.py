@@ -12,7 +12,8 @@ def evaluate(spark, function, values, value_type="string"):
 
 
 def test_cut_months_take_what_is_there(spark):
-    orders = {"2021-01-05 00:00:00.0": "202101", "2021-1": "20211", "21": "21", "03/01/2022": "03/0/2", "": "", None: None}
+    orders = {"2021-01-05 00:00:00.0": "202101", "2021-1": "20211", "21": "21", "03/01/2022": "03/0/2"}
+    orders |= {"": "", None: None}
     crimes = {"01/05/2021 10:00:00 AM": "202101", "unknown": "nun", "𝒜𝒜/05/2021": "2021𝒜𝒜", "": "", None: None}
     assert evaluate(spark, dates.cut_order_month, orders) == orders
     assert evaluate(spark, dates.cut_crime_month, crimes) == crimes
@@ -33,7 +34,8 @@ def test_real_day_follows_the_calendar(spark):
         "1582-10-10": date(1582, 10, 10),
         "9999-12-31": date(9999, 12, 31),
     }
-    unreal = ["2023-02-29", "1900-02-29", "0000-01-01", "2023-04-31", "2023-13-01", "2023-1-1", " 2023-01-01", "2023-01-1 "]
+    unreal = ["2023-02-29", "1900-02-29", "0000-01-01", "2023-04-31", "2023-13-01"]
+    unreal += ["2023-1-1", " 2023-01-01", "2023-01-1 "]
     expected = real | dict.fromkeys([*unreal, "+2023-01-1", "2023-1-1T0", "２０２３-01-01", "2023", "", None])
     assert evaluate(spark, dates.real_day, expected) == expected
 
@@ -47,7 +49,8 @@ def test_real_time_has_no_zone_and_a_twelve_hour_clock(spark):
         "03/12/2023 02:30:00 AM": datetime(2023, 3, 12, 2, 30),
     }
     days = [f"{day} 01:00:00 AM" for day in ("02/29/2023", "02/29/1900", "04/31/2023", "01/01/0000", "1/2/2023")]
-    clocks = [f"01/02/2023 {clock}" for clock in ("00:00:00 AM", "13:00:00 PM", "01:00:60 AM", "01:00:00 am", "01:00:00 AM\n")]
+    bad_clocks = "00:00:00 AM", "13:00:00 PM", "01:00:60 AM", "01:00:00 am", "01:00:00 AM\n"
+    clocks = [f"01/02/2023 {clock}" for clock in bad_clocks]
     expected = real | dict.fromkeys([*days, *clocks, "01/02/2023", "", None])
     assert evaluate(spark, dates.real_time, expected) == expected
 
@@ -66,7 +69,8 @@ def test_month_keys_of_dates(spark):
 
 
 def test_cents_take_halves_away_from_zero(spark):
-    expected = {0.1 + 0.2: 30, 0.125: 13, -0.125: -13, 1.005: 101, 0.004: 0, 19.99: 1999, -999_999_999.99: -99_999_999_999}
+    expected = {0.1 + 0.2: 30, 0.125: 13, -0.125: -13, 1.005: 101, 0.004: 0, 19.99: 1999}
+    expected[-999_999_999.99] = -99_999_999_999
     assert evaluate(spark, money.to_cents, expected, "double") == expected
 
 

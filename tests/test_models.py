@@ -43,7 +43,8 @@ def test_lapse_beats_recency_and_any_constant(spark, data_dir):
     )
     assert sorted(scored.iloc[:, :3].itertuples(index=False, name=None)) == sorted(expected)
     assert scored.lapse_probability.between(0, 1).all()
-    assert area_under_curve(scored.lapse_probability, scored.lapsed) > area_under_curve(scored.days_inactive, scored.lapsed)
+    by_recency = area_under_curve(scored.days_inactive, scored.lapsed)
+    assert area_under_curve(scored.lapse_probability, scored.lapsed) > by_recency
     assert ((scored.lapse_probability - scored.lapsed) ** 2).mean() < 0.7 * scored.lapsed.var()
 
 
@@ -128,13 +129,17 @@ def test_only_earlier_purchases_of_known_products_are_learned_from(spark, tables
 
 def test_the_forecast_beats_last_years_counts(spark, data_dir):
     months = table_of(crime_forecast.forecast_monthly_crimes(spark, data_dir))
-    counts = Counter({row[:2]: row[2] for row in select(data_dir, "SELECT crime_type, month_key, count(*) FROM timed_crimes GROUP BY ALL")})
+    counted = select(data_dir, "SELECT crime_type, month_key, count(*) FROM timed_crimes GROUP BY ALL")
+    counts = Counter({row[:2]: row[2] for row in counted})
     types = {kind for kind, month in counts if kind is not None and month < "2023"}
     assert sorted(months.iloc[:, :4].itertuples(index=False, name=None)) == sorted(
-        (kind, f"2023{m:02}", counts[kind, f"2023{m:02}"], counts[kind, f"2022{m:02}"]) for kind in types for m in range(1, 13)
+        (kind, f"2023{m:02}", counts[kind, f"2023{m:02}"], counts[kind, f"2022{m:02}"])
+        for kind in types
+        for m in range(1, 13)
     )
     assert (months.forecast_count >= 0).all()
-    assert (months.forecast_count - months.actual_count).abs().sum() < 0.9 * (months.year_ago_count - months.actual_count).abs().sum()
+    last_years_error = (months.year_ago_count - months.actual_count).abs().sum()
+    assert (months.forecast_count - months.actual_count).abs().sum() < 0.9 * last_years_error
 
 
 def test_the_forecast_follows_trend_and_season_and_ignores_strays_and_the_future(spark):
@@ -171,7 +176,8 @@ def test_arrest_scores_ignore_the_scored_outcome_and_accept_unseen_values(spark)
         crime(102, later, kind=None, place="MOON"),
         crime(103, later, kind="ARSON"),
     ]
-    theft, same_theft, unseen, arson = [row[-1] for row in sorted(rows_of(arrests.arrest_probabilities(frame(spark, training + scored, CRIMES))))]
+    result = arrests.arrest_probabilities(frame(spark, training + scored, CRIMES))
+    theft, same_theft, unseen, arson = [row[-1] for row in sorted(rows_of(result))]
     assert theft == same_theft < unseen < arson
 
 
@@ -182,7 +188,8 @@ def test_held_out_types_are_predicted_as_well_as_by_whole_descriptions(spark, da
     assert_same_rows(rows_of(result.drop("predicted_type")), select(data_dir, expected))
     ((simple,),) = select(
         data_dir,
-        """WITH typed AS (SELECT *, crime_date[7:10] IS NOT DISTINCT FROM '2023' AS held FROM crimes WHERE primary_type <> '')
+        """WITH typed AS (SELECT *, crime_date[7:10] IS NOT DISTINCT FROM '2023' AS held
+                          FROM crimes WHERE primary_type <> '')
            SELECT avg((guess IS NOT DISTINCT FROM primary_type)::INT) FROM typed
            LEFT JOIN (SELECT crime_description, mode(primary_type) AS guess FROM typed WHERE NOT held GROUP BY ALL)
            USING (crime_description) WHERE held""",

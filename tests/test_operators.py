@@ -21,7 +21,7 @@ from tillbeat.operators.spans import merge_spans
 
 
 def test_the_tie_rules_differ(spark):
-    rows = frame(spark, [("g", name, score) for name, score in zip("abcde", [9, 9, 7, 7, 1])], "g string, name string, score int")
+    rows = frame(spark, zip("ggggg", "abcde", [9, 9, 7, 7, 1]), "g string, name string, score int")
 
     def names(top):
         return "".join(sorted(row[1] for row in rows_of(top)))
@@ -36,7 +36,8 @@ def test_the_tie_rules_differ(spark):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_spread_join_equals_a_plain_join(spark, how):
-    rows = spark.range(30_000).selectExpr("id", "CASE id % 5 WHEN 0 THEN 4 WHEN 1 THEN 7 WHEN 2 THEN NULL ELSE id END AS key")
+    key = F.expr("CASE id % 5 WHEN 0 THEN 4 WHEN 1 THEN 7 WHEN 2 THEN NULL ELSE id END")
+    rows = spark.range(30_000).withColumn("key", key)
     lookup = spark.range(0, 30_000, 2).selectExpr("id AS key", "-id AS value")
     assert len(Crowding.measure(rows, ["key"]).pieces) == 3
     assert bag(spread_join(rows, lookup, ["key"], how)) == bag(rows.join(lookup, "key", how))
@@ -67,7 +68,9 @@ def test_along_equals_a_walk_through_each_group(spark, bands):
 
     table = frame(spark, rows, "key string, position bigint, value int")
     banded = with_band(table, "position", band_limits(table, "position", bands))
-    result = along(banded, ["key"], "position", sum_before={"s": "value"}, previous={"p": "value"}, following={"f": "value"})
+    result = along(
+        banded, ["key"], "position", sum_before={"s": "value"}, previous={"p": "value"}, following={"f": "value"}
+    )
     assert bag(result.select("position", "s", "p", "f")) == bag(expected)
 
 
@@ -82,7 +85,8 @@ def test_components_of_a_long_chain_a_hub_and_scattered_links(spark, batch_rows)
     spark = spark.newSession()
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
     dice = random.Random(5)
-    links = [(n, n + 1) for n in range(600)] + [(-1, -n) for n in range(2, 5000)] + [(7000, 7000), (-(2**63), 2**63 - 1)]
+    links = [(n, n + 1) for n in range(600)] + [(-1, -n) for n in range(2, 5000)]
+    links += [(7000, 7000), (-(2**63), 2**63 - 1)]
     links += [(dice.randrange(1000, 1400), dice.randrange(1400, 1800)) for _ in range(400)]
     groups = {node: {node} for a, b in links if a != b for node in (a, b)}
     for a, b in links:

@@ -60,7 +60,11 @@ STREAMS = {
     "stream_monthly_crime_count": (crimes.follow_monthly_crime_count, ["crime_text"], crimes.MONTHLY_CRIMES),
     "stream_top_three_residence_crimes": (crimes.follow_residence_crimes, ["crimes"], crimes.RESIDENCE_CRIMES),
     "stream_district_crime_windows": (crimes.follow_district_windows, ["crimes"], crimes.DISTRICT_WINDOWS),
-    "stream_top_customers": (customers.follow_top_customers, ["retail_orders", "retail_order_items"], customers.TOP_CUSTOMERS),
+    "stream_top_customers": (
+        customers.follow_top_customers,
+        ["retail_orders", "retail_order_items"],
+        customers.TOP_CUSTOMERS,
+    ),
     "stream_inactive_customers": (
         customers.follow_inactive_customers,
         ["retail_customers", "retail_orders"],
@@ -110,7 +114,8 @@ def test_a_correction_takes_back_its_report_and_a_stale_version_does_not(spark,
 
     later = datetime(2022, 1, 1)
     assert top_after(crime(1), crime(2)) == [("THEFT", 2)]
-    assert top_after(crime(1, kind="ARSON", updated_on=later), crime(2, place="STREET", updated_on=later)) == [("ARSON", 1)]
+    corrections = crime(1, kind="ARSON", updated_on=later), crime(2, place="STREET", updated_on=later)
+    assert top_after(*corrections) == [("ARSON", 1)]
     assert top_after(crime(1), crime(2)) == [("ARSON", 1)]
 
 
@@ -128,7 +133,8 @@ def test_items_wait_for_their_order_and_returns_change_the_ranking(spark, tables
 
 def test_a_late_order_joins_two_spells(spark, tmp_path):
     inboxes = Inboxes(tmp_path, ["retail_orders"])
-    apart = inboxes.run(spark, customers.follow_customer_spells, retail_orders=[(1, "2021-01-01", 1), (2, "2021-03-02", 1)])
+    first_orders = [(1, "2021-01-01", 1), (2, "2021-03-02", 1)]
+    apart = inboxes.run(spark, customers.follow_customer_spells, retail_orders=first_orders)
     assert apart.read(customers.SPELLS).count() == 2
     joined = inboxes.run(spark, customers.follow_customer_spells, retail_orders=[(3, "2021-01-31", 1)])
     assert rows_of(joined.read(customers.SPELLS)) == [(1, date(2021, 1, 1), date(2021, 3, 2), 3)]

@@ -89,7 +89,8 @@ def test_address_history_is_the_same_in_one_delivery_or_several_overlapping(spar
     streets = [(1, "B"), (2, "X"), (1, "B"), (1, "A"), (2, "Y"), (1, "C"), (1, "A")]
     lines = numbered([f"{customer},Pat,Doe,,,{street},,," for customer, street in streets] + ["broken"])
     stored = [{"customer_id": 1, "customer_street": "A", "customer_city": ""}]
-    whole = address_history.run_address_history(spark, tables(retail_customers=stored, customer_text=lines), tmp_path / "a")
+    data_dir = tables(retail_customers=stored, customer_text=lines)
+    whole = address_history.run_address_history(spark, data_dir, tmp_path / "a")
     versions = whole.select("customer_id", "version_no", "customer_street", "from_line_id", "to_line_id")
     assert sorted(rows_of(versions)) == [
         (1, 1, "A", None, 1),
@@ -113,7 +114,11 @@ def test_a_refresh_moves_corrected_reports_and_rewrites_only_their_months(spark,
         return f"{crime_id},K,{month}/15/2021 10:00:00 AM,,,THEFT,,,,,,,,{updated}"
 
     stored = [crime(n, f"0{n}/15/2021 10:00:00 AM", updated_on=datetime(2021, 6, 1)) for n in (1, 2, 3)]
-    lines = [version(1, "02", "07/01/2021 01:00:00 AM"), version(3, "04", "05/01/2021 01:00:00 AM"), version(4, "04", "?")]
+    lines = [
+        version(1, "02", "07/01/2021 01:00:00 AM"),
+        version(3, "04", "05/01/2021 01:00:00 AM"),
+        version(4, "04", "?"),
+    ]
     data_dir = tables(crimes=stored, crime_text=numbered(lines))
     with stopped_at_commit(after=1):
         crime_versions.run_crime_count_refresh(spark, data_dir, output_dir)
@@ -128,11 +133,13 @@ def test_a_refresh_moves_corrected_reports_and_rewrites_only_their_months(spark,
 
 def test_rerunning_one_month_of_revenue_replaces_that_month_only(spark, tables, output_dir):
     orders = [(1, "2021-01-01", 1), (2, "2021-02-01", 1), (3, "", 1), (4, None, 1)]
-    marts.run_customer_revenue(spark, tables(retail_orders=orders, retail_order_items=[item(n, n) for n in range(5)]), output_dir)
+    first = tables(retail_orders=orders, retail_order_items=[item(n, n) for n in range(5)])
+    marts.run_customer_revenue(spark, first, output_dir)
     corrected = tables(retail_orders=orders, retail_order_items=[item(n, n, 2.0) for n in (1, 3, 4)])
 
     def rerun(month):
-        return dict(rows_of(marts.run_customer_revenue(spark, corrected, output_dir, month).select("month_key", "total_revenue")))
+        revenue = marts.run_customer_revenue(spark, corrected, output_dir, month)
+        return dict(rows_of(revenue.select("month_key", "total_revenue")))
 
     assert rerun("202101") == {"202101": 2.0, "202102": 1.0, "": 1.0, None: 1.0}
     assert rerun("") == {"202101": 2.0, "202102": 1.0, "": 2.0, None: 1.0}
@@ -140,7 +147,8 @@ def test_rerunning_one_month_of_revenue_replaces_that_month_only(spark, tables,
 
 
 def test_rerunning_the_item_facts_replaces_the_table(spark, tables, output_dir):
+    items = [item(1, 1), item(1, 1), item(2, 9)]
     for month in ("2021-01", "2021-02"):
-        data_dir = tables(retail_orders=[(1, f"{month}-01", 1)], retail_order_items=[item(1, 1), item(1, 1), item(2, 9)])
+        data_dir = tables(retail_orders=[(1, f"{month}-01", 1)], retail_order_items=items)
         facts = marts.run_item_facts(spark, data_dir, output_dir)
     assert bag(facts.select("order_item_id", "month_key")) == bag([(1, "202102"), (2, None)])

@@ -10,8 +10,10 @@ from tests.awkward_tables import CRIME_HEADER
 from tests.helpers import bag, frame, numbered, rows_of
 from tillbeat.jobs import archive, crime_reports, export, loads, retail_reports, screening
 from tillbeat.sources.deliveries import QUARANTINE, MalformedLineError
+from tillbeat.sources.layouts import LINES
 from tillbeat.sources.store import Store
 from tillbeat.sources.tables import read_table
+from tillbeat.sources.textfiles import read_lines, unpack
 
 CUSTOMERS = [f"{n},First{n},Last{n},mail,hidden,street,city,ZZ,00{n}" for n in (1, 2, 3, 4)]
 # Customer 9 is unknown, and customer 3 orders on two days of January.
@@ -23,7 +25,8 @@ ORDERS = [
     "5,2021-01-06,3,OPEN",
     "6,2020-12-31,2,OPEN",
 ]
-ITEMS = [f"1,{order},1,1,{amount},1" for order, amount in [(1, 50), (2, 0.1), (2, 0.2), (3, 0.3), (4, 0.15), (5, 0.1), (6, -1)]]
+SUBTOTALS = [(1, 50), (2, 0.1), (2, 0.2), (3, 0.3), (4, 0.15), (5, 0.1), (6, -1)]
+ITEMS = [f"1,{order},1,1,{amount},1" for order, amount in SUBTOTALS]
 
 
 def crime_line(when, kind, place="RESIDENCE"):
@@ -63,8 +66,9 @@ def test_inactive_customers_with_counts_and_quarantine(spark, text_folder, outpu
 def test_a_strict_run_fails_on_a_malformed_line_and_keeps_the_last_report(spark, shop, text_folder, output_dir):
     orders, items, customers = shop
     retail_reports.run_top_customers(spark, orders, items, customers, output_dir, strict=True)
+    damaged_items = text_folder(["1,1,1,1,1,$1"])
     with pytest.raises(MalformedLineError, match="bad_number in order_item_product_price"):
-        retail_reports.run_top_customers(spark, orders, text_folder(["1,1,1,1,1,$1"]), customers, output_dir, strict=True)
+        retail_reports.run_top_customers(spark, orders, damaged_items, customers, output_dir, strict=True)
     assert Store(spark, output_dir).read(retail_reports.TOP_CUSTOMER_RANKS).count() == 4
 
 
@@ -103,7 +107,8 @@ def test_monthly_crimes_are_sorted_and_counted(spark, text_folder, output_dir):
 
 
 def test_unpadded_labels_sort_as_text_and_need_a_numbered_month(spark, text_folder, output_dir):
-    report = crime_reports.run_monthly_crime_lines(spark, text_folder(CRIMES, [crime_line("1/1/2021", "X")]), output_dir)
+    crimes = text_folder(CRIMES, [crime_line("1/1/2021", "X")])
+    report = crime_reports.run_monthly_crime_lines(spark, crimes, output_dir)
     lines = ["202110,2,THEFT", "202110,1,ARSON", "202110,1,BRIBERY", "20212,2,THEFT", "20212,1,FRAUD"]
     assert [line for (line,) in rows_of(report)] == lines
     assert quarantined(spark, output_dir, "reason", "bad_column") == bag([("bad_value", "crime_date")])
@@ -111,7 +116,8 @@ def test_unpadded_labels_sort_as_text_and_need_a_numbered_month(spark, text_fold
 
 def test_top_crime_types_break_ties_by_name(spark, text_folder, output_dir):
     crimes = text_folder(CRIMES)
-    assert rows_of(crime_reports.run_top_crime_types(spark, crimes, output_dir)) == [("THEFT", 2), ("ARSON", 1), ("BRIBERY", 1)]
+    in_residences = crime_reports.run_top_crime_types(spark, crimes, output_dir)
+    assert rows_of(in_residences) == [("THEFT", 2), ("ARSON", 1), ("BRIBERY", 1)]
     assert rows_of(crime_reports.run_top_crime_types(spark, crimes, output_dir, location="STREET")) == [("THEFT", 2)]
 
 
@@ -157,11 +163,19 @@ def test_archiving_numbers_lines_in_file_order_and_takes_each_file_once(spark, t
     assert sorted(rows_of(archived)) == list(enumerate(sum(files, []), 1))
 
 
+def test_unpacked_lines_read_back_as_they_were_archived(spark):
+    lines = ["\ufeff1,first", "\ufeff2,second", "", " ", '"', "𝒜\x00"]
+    (folder,) = unpack(frame(spark, numbered(lines), LINES).coalesce(1))
+    assert [line for (line,) in rows_of(read_lines(spark, folder).select("raw_line"))] == lines
+
+
 def test_an_export_reads_back_and_replaces_the_one_before(spark, output_dir):
-    values = [None, "", " ", '"', '""', ",", "a\r\nb", "\n", "\r", "\\", '\\"', "#", "﻿", "𝒜", "null", "x" * 50_000]
+    values = [None, "", " ", '"', '""', ",", "a\r\nb", "\n", "\r", "\\", '\\"', "#"]
+    values += ["\ufeff", "𝒜", "null", "x" * 50_000]
     rows = [(n, a, b) for n, (a, b) in enumerate(zip(values, reversed(values)))]
     for exported in (rows, rows[:3]):
-        assert bag(export.export_rows(frame(spark, exported, "id bigint, a string, b string"), output_dir)) == bag(exported)
+        table = frame(spark, exported, "id bigint, a string, b string")
+        assert bag(export.export_rows(table, output_dir)) == bag(exported)
 
 
 def test_an_export_that_loses_text_is_not_published(spark, output_dir):

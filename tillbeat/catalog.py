@@ -18,6 +18,7 @@ from tillbeat.plans import (
     accounts,
     audits,
     baskets,
+    crime_corrections,
     crime_counts,
     crime_trends,
     customer_value,
@@ -25,6 +26,7 @@ from tillbeat.plans import (
     hotspots,
     inactivity,
     products,
+    returns,
     revenue,
     sql_reports,
     top_customers,
@@ -64,8 +66,11 @@ _QUERIES = (
     audits.subtotal_mismatches,
     audits.month_key_audit,
     audits.crime_split_audit,
+    audits.label_spelling_variants,
     baskets.products_bought_together,
     baskets.frequent_product_sets,
+    crime_corrections.monthly_crime_restatements,
+    crime_corrections.crime_type_corrections,
     crime_counts.top_three_crimes_per_location,
     crime_counts.arrest_rate_totals,
     crime_trends.crime_month_change,
@@ -83,8 +88,10 @@ _QUERIES = (
     products.department_revenue_totals,
     products.top_products_per_category,
     products.unsold_products_by_month,
+    returns.returns_with_purchases,
     revenue.monthly_orders_by_status,
     revenue.daily_revenue_trend,
+    revenue.monthly_revenue_bridge,
     sql_reports.inactive_customers_sql,
     sql_reports.monthly_crime_count_sql,
     sql_reports.top_three_residence_crimes_sql,

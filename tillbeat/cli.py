@@ -25,9 +25,10 @@ from tillbeat.jobs import (
     retail_reports,
     screening,
 )
-from tillbeat.sources import scratch
+from tillbeat.sources import deliveries, scratch
 from tillbeat.sources.store import Store, Table
 from tillbeat.sources.tables import register_views, tables_in
+from tillbeat.sources.textfiles import read_lines
 from tillbeat.streaming import crimes, customers, orders
 from tillbeat.streaming.runner import Pace
 
@@ -45,6 +46,32 @@ def run_sql(spark: SparkSession, statement: str, data_dir: str, output_dir: str
     return _published(spark.sql(statement), "result", output_dir)
 
 
+def run_sql_on_text(
+    spark: SparkSession,
+    statement: str,
+    orders_dir: str | None = None,
+    items_dir: str | None = None,
+    customers_dir: str | None = None,
+    crimes_dir: str | None = None,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Run a Spark SQL statement on the well-formed lines of text files.
+
+    The given folders are available as orders, order_items and customers, by the plain reading, and as
+    crimes, by the quoted reading.
+    """
+    views = {
+        "orders": (orders_dir, deliveries.PLAIN_ORDERS),
+        "order_items": (items_dir, deliveries.PLAIN_ORDER_ITEMS),
+        "customers": (customers_dir, deliveries.PLAIN_CUSTOMERS),
+        "crimes": (crimes_dir, deliveries.QUOTED_CRIMES),
+    }
+    for name, (folder, reading) in views.items():
+        if folder is not None:
+            reading.records(read_lines(spark, folder)).createOrReplaceTempView(name)
+    return _published(spark.sql(statement), "result", output_dir)
+
+
 def describe_output(spark: SparkSession, output_dir: str) -> dict:
     """Show an output folder's latest commit: the folders of each table, its counts, and what is no longer used."""
     store = Store(spark, output_dir)
@@ -98,6 +125,7 @@ COMMANDS: dict[str, Callable] = {
     "follow-order-statuses": orders.follow_order_statuses,
     "query": run_query,
     "sql": run_sql,
+    "sql-on-text": run_sql_on_text,
     "describe": describe_output,
 }
 
@@ -124,6 +152,7 @@ def build_parser() -> argparse.ArgumentParser:
     """A parser with one sub-command for each of ``COMMANDS``, and ``list``."""
     parser = argparse.ArgumentParser(prog="tillbeat", description="Retail and crime reports on Spark.")
     parser.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows of the result to print; 0 for none")
+    parser.add_argument("--spark-ui", action="store_true", help="serve Spark's web page, which is off by default")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     commands.add_parser("list", help="List the queries that the command 'query' can run.")
     for name, function in COMMANDS.items():
@@ -136,7 +165,7 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status. Master and settings come from ``spark-submit``."""
     options = vars(build_parser().parse_args(argv))
-    command, rows_to_show = options.pop("command"), options.pop("show")
+    command, rows_to_show, spark_ui = options.pop("command"), options.pop("show"), options.pop("spark_ui")
     if command == "list":
         print("\n".join(f"{name}: {_summary(query)}" for name, query in sorted(QUERIES.items())))
         return 0
@@ -145,7 +174,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("tillbeat").setLevel(logging.INFO)
-    spark = SparkSession.builder.appName(f"tillbeat {command}").getOrCreate()
+    spark = SparkSession.builder.appName(f"tillbeat {command}").config("spark.ui.enabled", spark_ui).getOrCreate()
     with scratch.cleaned_up():
         try:
             result = COMMANDS[command](spark, **options)

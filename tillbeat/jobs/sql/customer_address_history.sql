@@ -1,6 +1,7 @@
 WITH records AS (
     SELECT customer_id, NULL::BIGINT AS line_id,
-           list_transform([customer_street, customer_city, customer_state, customer_zipcode], lambda x: nullif(x, '')) AS a
+           list_transform([customer_street, customer_city, customer_state, customer_zipcode],
+                          lambda x: nullif(x, '')) AS a
     FROM retail_customers
     UNION ALL
     SELECT ids[1], line_id, f[6:9] FROM quoted_customers

@@ -53,7 +53,8 @@ def forecast(counts: DataFrame, year: int = FORECAST_YEAR) -> DataFrame:
         .withColumn("month", F.explode(F.lit(sorted({*covered, *range(first - 12, first + 12)}))))
         .join(counts, ["crime_type", "month"], "left")
         .fillna(0, "crime_count")
-        .withColumns({"learned": F.when(month.isin(covered), F.col("crime_count")), "common": F.lit(factors)[month % 12]})
+        .withColumn("learned", F.when(month.isin(covered), F.col("crime_count")))
+        .withColumn("common", F.lit(factors)[month % 12])
     )
 
     in_order = Window.partitionBy("crime_type").orderBy("month")
@@ -69,7 +70,8 @@ def forecast(counts: DataFrame, year: int = FORECAST_YEAR) -> DataFrame:
     )
     # For counts, the variance of the slope is about level / span.
     trusted_slope = F.expr("coalesce(try_divide(pow(slope, 3), pow(slope, 2) + try_divide(level, span)), 0)")
-    trended = fitted.withColumn("trend", F.greatest(F.col("level") + trusted_slope * (month - F.col("middle")), F.lit(0.0)))
+    trend = F.col("level") + trusted_slope * (month - F.col("middle"))
+    trended = fitted.withColumn("trend", F.greatest(trend, F.lit(0.0)))
 
     same_month_so_far = Window.partitionBy("crime_type", month % 12).orderBy("month")
     seen = F.sum(F.coalesce("learned", F.lit(0))).over(same_month_so_far)

@@ -12,6 +12,7 @@ from tillbeat.operators.skew import spread_join
 from tillbeat.sources.scratch import materialize
 from tillbeat.sources.tables import read_table
 
+WORDING = ("crime_description", "location_description")
 HELD_OUT_YEAR = "2023"
 WELL_KNOWN_REPORTS = 3
 # A clue's reliability is worked out as if it had also failed this many times.
@@ -19,17 +20,21 @@ ASSUMED_MISSES = 2
 
 
 def _clues() -> Column:
-    """The clues in a report's ``wording``. The clue ``any`` fits every report and learns the commonest type."""
-    description, location = "wording.crime_description", "wording.location_description"
-    words = F.array_distinct(F.regexp_extract_all(F.lower(F.coalesce(description, F.lit(""))), F.lit(r"[\p{L}\p{N}]+"), 0))
-    whole = F.array(F.concat(F.lit("description:"), description), F.concat(F.lit("location:"), location), F.lit("any"))
-    return F.explode(F.concat(F.array_compact(whole), F.transform(words, lambda word: F.concat(F.lit("word:"), word))))
+    """The clues in a report's wording. The clue ``any`` fits every report and learns the commonest type."""
+
+    def clue(kind: str, value: Column | str) -> Column:
+        return F.concat(F.lit(f"{kind}:"), value)
+
+    description, location = WORDING
+    whole = F.array_compact(F.array(clue("description", description), clue("location", location), F.lit("any")))
+    words = F.regexp_extract_all(F.lower(F.coalesce(description, F.lit(""))), F.lit(r"[\p{L}\p{N}]+"), 0)
+    return F.explode(F.concat(whole, F.transform(F.array_distinct(words), lambda word: clue("word", word))))
 
 
 def learn_rules(training: DataFrame) -> DataFrame:
     """Each ``clue`` with its ``rule``, a struct that ends in the predicted type; the lower rule is the better."""
     votes = (
-        training.groupBy("wording", "primary_type")
+        training.groupBy(*WORDING, "primary_type")
         .count()
         .withColumn("clue", _clues())
         .groupBy("clue", "primary_type")
@@ -47,23 +52,20 @@ def learn_rules(training: DataFrame) -> DataFrame:
 def predicted_types(crimes: DataFrame, held_out_year: str = HELD_OUT_YEAR) -> DataFrame:
     """Predict a type for the reports without one and, as a check, for the typed ones of ``held_out_year``."""
     is_typed = F.coalesce(F.col("primary_type") != "", F.lit(False))
-    reports = crimes.select(
-        "crime_id",
-        "updated_on",
-        "primary_type",
-        (is_typed & F.substring("crime_date", 7, 4).eqNullSafe(held_out_year)).alias("held_out"),
-        F.struct("crime_description", "location_description").alias("wording"),
-    )
-    is_training = is_typed & ~F.col("held_out")
-    scored = reports.where(~is_training)
+    held_out = is_typed & F.substring("crime_date", 7, 4).eqNullSafe(held_out_year)
+    is_training = is_typed & ~held_out
 
-    clues = materialize(scored.select("wording").distinct()).withColumn("clue", _clues())
+    # Each wording is scored once. A digest stands for it, so that a long text isn't copied for each of its words.
+    digest = F.xxhash64(*WORDING, *map(F.isnull, WORDING))
+    scored = crimes.where(~is_training).withColumns({"held_out": held_out, "wording": digest})
+    clues = materialize(scored.select("wording", *WORDING).distinct().select("wording", _clues().alias("clue")))
     predictions = (
-        spread_join(clues, learn_rules(reports.where(is_training)), ["clue"])
+        spread_join(clues, learn_rules(crimes.where(is_training)), ["clue"])
         .groupBy("wording")
         .agg(F.min("rule")["predicted_type"].alias("predicted_type"))
     )
-    return spread_join(scored, predictions, ["wording"], "left").drop("wording")
+    reports = scored.select("crime_id", "updated_on", "primary_type", "held_out", "wording")
+    return spread_join(reports, predictions, ["wording"], "left").drop("wording")
 
 
 def fill_missing_crime_types(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,10 +52,11 @@ def _with_features(histories: DataFrame, moment: str) -> DataFrame:
 def lapse_probabilities(orders: DataFrame, items: DataFrame, cutoff: date = CUTOFF) -> DataFrame:
     """For each customer with an order before ``cutoff``, the predicted and the actual lapse."""
     at_cutoff = F.lit(cutoff.isoformat()).cast("date")
+    before_cutoff = F.add_months(at_cutoff, -HORIZON_MONTHS)
     histories = materialize(
         sales.with_totals(sales.dated_orders(orders), items)
         .groupBy("customer_id")
-        .agg(_history_at(F.add_months(at_cutoff, -HORIZON_MONTHS)).alias("earlier"), _history_at(at_cutoff).alias("now"))
+        .agg(_history_at(before_cutoff).alias("earlier"), _history_at(at_cutoff).alias("now"))
     )
     training = _with_features(histories, "earlier").selectExpr("features", "int(lapsed) AS label", "1 AS weight")
     scored = with_probability(training, _with_features(histories, "now"), "lapse_probability")

@@ -57,7 +57,10 @@ def score_orders(traits: DataFrame, threshold: float = UNUSUAL_DEVIATIONS) -> Da
     """Score every order by its most deviant trait, with the total that was to be expected of it."""
     traits = materialize(traits)
     measured = traits.agg(*[F.array(F.avg(trait), F.stddev_pop(trait)) for trait in TRAITS]).first()
-    scales = {trait: (mean or 0.0, max(spread or 0.0, TRAITS[trait])) for trait, (mean, spread) in zip(TRAITS, measured)}
+    scales = {
+        trait: (mean or 0.0, max(spread or 0.0, least_spread))
+        for (trait, least_spread), (mean, spread) in zip(TRAITS.items(), measured)
+    }
     standard = traits.withColumns({trait: (F.col(trait) - mean) / spread for trait, (mean, spread) in scales.items()})
     habits = standard.groupBy("customer_id").agg(
         F.count("*").alias("orders"),

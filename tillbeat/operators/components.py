@@ -32,7 +32,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     passes: list[tuple[DataFrame, Crowding]] = []
     while not links.isEmpty():
         leaders = materialize(_leaders(links, seed=len(passes)))
-        hubs = Crowding.measure(links.union(leaders).select(F.explode(F.array(links.columns)).alias("node")), ["node"])
+        # A node is a hub if it has many links or leads many others; one measurement serves both kinds of join.
+        mentions = links.union(leaders).select(F.explode(F.array("node", "other")).alias("node"))
+        hubs = Crowding.measure(mentions, ["node"])
         one_end_moved = hubs.join(links, leaders, ["node"]).selectExpr("other AS node", "leader AS other")
         links = _tidied(hubs.join(one_end_moved, leaders, ["node"]).selectExpr("leader AS node", "other"))
         passes.append((leaders, hubs))

@@ -53,7 +53,9 @@ def similar_names(customers: DataFrame) -> DataFrame:
         F.col("customer_id").alias("member"), folded("customer_zipcode").alias("zipcode"), full_name.alias("name")
     )
     named = materialize(named.dropna())
-    groups = materialize(named.groupBy("zipcode", "name").agg(F.min("member").alias("group"), F.count("*").alias("size")))
+    groups = materialize(
+        named.groupBy("zipcode", "name").agg(F.min("member").alias("group"), F.count("*").alias("size"))
+    )
 
     equal = groups.where("size > 1").selectExpr("group", "size", "group AS other_group", "size AS other_size")
     near = one_edit_pairs(groups, key="group", scope="zipcode", text="name").select(equal.columns)

@@ -1,5 +1,6 @@
 """Checks on the data behind the reports: what their joins drop and what their shortcuts misread."""
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -7,7 +8,8 @@ from pyspark.sql import functions as F
 
 from tillbeat.functions.dates import cut_crime_month, cut_order_month, month_number, real_day, real_time_day
 from tillbeat.functions.money import from_cents, to_cents
-from tillbeat.functions.text import digits_as_id, empty_as_null
+from tillbeat.functions.text import digits_as_id, empty_as_null, folded
+from tillbeat.operators.filtering import with_required
 from tillbeat.plans.crime_counts import RESIDENCE
 from tillbeat.sources import layouts
 from tillbeat.sources.delimited import QuotedReading
@@ -22,6 +24,13 @@ FOREIGN_KEYS = (
     ("retail_categories", "category_department_id", "retail_departments", "department_id"),
 )
 
+# The text columns that the reports group or filter by.
+LABEL_COLUMNS = {
+    "retail_orders": ["order_status"],
+    "retail_customers": ["customer_state", "customer_city"],
+    "crimes": ["primary_type", "location_description"],
+}
+
 
 def unmatched_values(rows: DataFrame, column: str, targets: DataFrame, key: str) -> DataFrame:
     """Each value of ``column`` that is no ``key`` of ``targets``, with the number of rows that hold it."""
@@ -91,6 +100,21 @@ def split_misreadings(lines: DataFrame) -> DataFrame:
     )
 
 
+def spelling_variants(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The values that differ from a more usual one only in ASCII case and outer spaces; ties go to the lower."""
+    spellings = (
+        rows.unpivot([], list(columns), "column_name", "spelling")
+        .groupBy("column_name", "spelling")
+        .agg(F.count("*").alias("row_count"))
+    )
+    spellings = with_required(spellings, "label", folded("spelling"))
+    usual = spellings.groupBy("column_name", "label").agg(
+        F.min_by("spelling", F.struct(-F.col("row_count"), "spelling")).alias("usual_spelling"),
+        F.max("row_count").alias("usual_count"),
+    )
+    return spellings.join(usual, ["column_name", "label"]).where("spelling != usual_spelling").drop("label")
+
+
 def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """The references that match no record, which an inner join would silently drop."""
     orphans = (
@@ -113,3 +137,9 @@ def month_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def crime_split_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many crime lines the text reports misread by splitting at commas inside quotes."""
     return split_misreadings(read_table(spark, data_dir, "crime_text"))
+
+
+def label_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stray spellings of statuses, places and crime types, which the reports count as groups of their own."""
+    found = (spelling_variants(read_table(spark, data_dir, name), columns) for name, columns in LABEL_COLUMNS.items())
+    return reduce(DataFrame.union, found)

@@ -101,7 +101,8 @@ def repeat_targets(crimes: DataFrame, days: int = REPEAT_DAYS) -> DataFrame:
     )
     second = F.col("second")
     happens = F.struct(second, F.lit(1).alias("change"), second.alias("hit"))
-    expires = F.struct((second + days * SECONDS_PER_DAY).alias("second"), F.lit(-1).alias("change"), F.lit(None).alias("hit"))
+    expiry = (second + days * SECONDS_PER_DAY).alias("second")
+    expires = F.struct(expiry, F.lit(-1).alias("change"), F.lit(None).alias("hit"))
     timeline = (
         incidents.select("block_name", F.inline(F.array(happens, expires)))
         .groupBy("block_name", "second")

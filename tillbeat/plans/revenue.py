@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillbeat.functions.dates import calendar_days, month_key, month_start
+from tillbeat.functions.dates import calendar_days, month_index, month_index_key, month_key, month_start
 from tillbeat.functions.money import from_cents
 from tillbeat.plans import sales
 from tillbeat.sources.scratch import materialize
@@ -65,6 +65,44 @@ def daily_trend(orders: DataFrame, items: DataFrame) -> DataFrame:
     )
 
 
+def revenue_bridge(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """From each calendar month's revenue to the next one's, in five parts that add up to the change.
+
+    A customer with revenue is new the first time, returning after a gap, and otherwise growing or
+    shrinking; in the month after the last of a run the customer is absent.
+    """
+    month, cents, previous = F.col("month"), F.col("cents"), F.col("previous")
+    in_order = Window.partitionBy("customer_id").orderBy("month")
+    compared = (
+        sales.revenue_by_calendar_month(orders, items)
+        .withColumn("month", month_index("month"))
+        .select(
+            month,
+            cents,
+            F.isnull(F.lag(month).over(in_order)).alias("is_first"),
+            F.when(F.lag(month).over(in_order) == month - 1, F.lag(cents).over(in_order)).alias("previous"),
+        )
+    )
+    changes = {
+        "from_new": F.when(F.col("is_first"), cents),
+        "from_returning": F.when(~F.col("is_first") & previous.isNull(), cents),
+        "from_growing": F.when(cents > previous, cents - previous),
+        "from_shrinking": F.when(cents < previous, cents - previous),
+    }
+    sums = [F.sum(value).alias(name) for name, value in {**changes, "continued": previous, "revenue": cents}.items()]
+    by_month = materialize(compared.groupBy("month").agg(*sums))
+    return (
+        by_month.join(by_month.selectExpr("month + 1 AS month", "revenue AS previous_revenue"), "month", "full")
+        .where(month <= by_month.agg(F.max("month")).scalar())
+        .fillna(0)
+        .withColumn("from_absent", F.col("continued") - F.col("previous_revenue"))
+        .select(
+            month_index_key("month").alias("month_key"),
+            *[from_cents(name).alias(name) for name in ("previous_revenue", *changes, "from_absent", "revenue")],
+        )
+    )
+
+
 def monthly_orders_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each month's reported revenue is still open, by order status."""
     return orders_by_status(*read_sales(spark, data_dir))
@@ -73,3 +111,8 @@ def monthly_orders_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily revenue without gaps, with month-to-date and trailing seven-day totals."""
     return daily_trend(*read_sales(spark, data_dir))
+
+
+def monthly_revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why revenue changed from month to month: new, returning, growing, shrinking and absent customers."""
+    return revenue_bridge(*read_sales(spark, data_dir))

@@ -4,16 +4,20 @@ WITH RECURSIVE contacts AS (
            ) AS contact
     FROM (SELECT customer_id, unnest([[customer_email], [customer_street, customer_zipcode]]) AS contact
           FROM retail_customers)
-), links AS (
-    SELECT a.customer_id, b.customer_id AS other_id
-    FROM contacts a JOIN contacts b USING (contact)
+), holders AS (
+    SELECT customer_id, min(customer_id) OVER (PARTITION BY contact) AS first_id
+    FROM contacts
     WHERE len(list_filter(contact, lambda x: x <> '')) = len(contact)
-), reached(customer_id, member) AS (
-    SELECT customer_id, customer_id FROM retail_customers
+    QUALIFY first_id < customer_id
+), links(customer_id, other_id) AS (
+    SELECT customer_id, first_id FROM holders UNION SELECT first_id, customer_id FROM holders
+), reached(origin, customer_id) AS (
+    -- A group's lowest account shares no contact with a lower one, so only such accounts start a walk.
+    SELECT customer_id, customer_id FROM retail_customers ANTI JOIN holders USING (customer_id)
     UNION
-    SELECT r.customer_id, l.other_id FROM reached r JOIN links l ON l.customer_id = r.member
+    SELECT origin, other_id FROM reached JOIN links USING (customer_id)
 )
-SELECT customer_id, min(member) AS group_id, count(*) AS group_size,
-       bool_and(member NOT IN (SELECT order_customer_id FROM retail_orders)) AS group_inactive
-FROM reached
-GROUP BY customer_id
+SELECT customer_id, group_id, count(*) OVER whole_group AS group_size,
+       bool_and(customer_id NOT IN (SELECT order_customer_id FROM retail_orders)) OVER whole_group AS group_inactive
+FROM (SELECT customer_id, min(origin) AS group_id FROM reached GROUP BY customer_id)
+WINDOW whole_group AS (PARTITION BY group_id)

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 from tillbeat.concurrency import side_by_side
 from tillbeat.sources.scratch import cleaned_up, new_folder
 
+BYTE_ORDER_MARK = "\ufeff"
+_IDS_PER_TASK = 2**33
+
 
 def as_lines(text: DataFrame) -> DataFrame:
     """A batch or streaming text scan in the shape of a line table; the lines have no ids yet."""
@@ -28,8 +31,7 @@ def unpack(*line_tables: DataFrame) -> list[str]:
     """Turn archived lines back into text files, in one new working folder for each table."""
     spark = line_tables[0].sparkSession
     folders = [new_folder(spark, "delivery") for _ in line_tables]
-    writes = [partial(lines.select("raw_line").write.text, folder) for lines, folder in zip(line_tables, folders)]
-    side_by_side(spark, *writes)
+    side_by_side(spark, *[partial(_write_text, lines, folder) for lines, folder in zip(line_tables, folders)])
     return folders
 
 
@@ -39,3 +41,11 @@ def run_on_archived(job: Callable[..., DataFrame], *line_tables: DataFrame) -> D
     output_dir = new_folder(spark, job.__name__)
     with cleaned_up():
         return job(spark, *unpack(*line_tables), output_dir)
+
+
+def _write_text(lines: DataFrame, folder: str) -> None:
+    """Readers drop a byte order mark at the start of a file, so a first line that begins with one gets another."""
+    line = F.col("raw_line")
+    starts_file = F.monotonically_increasing_id() % _IDS_PER_TASK == 0
+    guarded = F.when(F.col("starts_file") & line.startswith(BYTE_ORDER_MARK), F.concat(F.lit(BYTE_ORDER_MARK), line))
+    lines.withColumn("starts_file", starts_file).select(guarded.otherwise(line)).write.text(folder)

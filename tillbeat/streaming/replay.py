@@ -72,5 +72,6 @@ def _fill_inbox(rows: DataFrame, file_format: str) -> str:
 
 def _catch_up(spark: SparkSession, follow: Follow, inboxes: list[str], output_dir: str) -> Store:
     files = max(len(spark.read.text(inbox, recursiveFileLookup=True).inputFiles()) for inbox in inboxes)
-    follow(spark, *inboxes, output_dir, pace=Pace(max_files=max(round(files / BATCHES), 1))).awaitTermination()
+    files_per_batch = math.ceil(files / BATCHES) if files > BATCHES + 1 else 1
+    follow(spark, *inboxes, output_dir, pace=Pace(max_files=files_per_batch)).awaitTermination()
     return Store(spark, output_dir)
