@@ -1,6 +1,7 @@
 """The command line. All input lines, the broken ones too, are made up for the tests."""
 
 import json
+from pathlib import Path
 
 import pytest
 
@@ -11,10 +12,10 @@ from tillbeat.cli import COMMANDS, main
 CRIME_LINE = "1,K,01/01/2021,BLOCK,01,THEFT,DETAILS,STREET"
 
 
-@pytest.mark.parametrize("command", COMMANDS)
+@pytest.mark.parametrize("command", [*COMMANDS, "query recommend_products"])
 def test_every_command_explains_itself(capsys, command):
     with pytest.raises(SystemExit) as stop:
-        main([command, "--help"])
+        main([*command.split(), "--help"])
     assert stop.value.code == 0 and "-dir" in capsys.readouterr().out
 
 
@@ -23,6 +24,11 @@ def test_list_describes_every_query(capsys):
     assert [line.split(": ")[0] for line in capsys.readouterr().out.splitlines()] == sorted(QUERIES)
 
 
+def test_the_readme_describes_every_query():
+    readme = (Path(__file__).parents[1] / "README.md").read_text()
+    assert [name for name in QUERIES if f"| `{name}` |" not in readme] == []
+
+
 def test_a_job_publishes_and_its_output_can_be_described(spark, capsys, text_folder, output_dir):
     crimes = text_folder([CRIME_LINE, "broken"])
     job = ["top-crime-types", "--crimes-dir", crimes, "--output-dir", output_dir, "--location", "STREET", "--n", "1"]
@@ -33,6 +39,7 @@ def test_a_job_publishes_and_its_output_can_be_described(spark, capsys, text_fol
     assert main(["describe", "--output-dir", output_dir]) == 0
     described = json.loads(capsys.readouterr().out)
     assert spark.read.parquet(*described["tables"]["quarantine"]).count() == described["commit"] == 1
+    assert described["quarantined"] == {"missing_field": 1}
 
 
 def test_sql_runs_on_text_files(spark, capsys, text_folder):
@@ -54,8 +61,19 @@ def test_a_stream_catches_up_and_stops(spark, capsys, text_folder, output_dir):
 
 def test_queries_and_sql_run_on_a_folder_of_tables(spark, capsys, tables, output_dir):
     data_dir = tables(crimes=[crime(1, kind="ARSON")])
-    assert main(["query", "--name", "arrest_rate_totals", "--data-dir", data_dir, "--output-dir", output_dir]) == 0
+    assert main(["query", "arrest_rate_totals", "--data-dir", data_dir, "--output-dir", output_dir]) == 0
     assert "ARSON" in capsys.readouterr().out
     assert main(["sql", "--statement", "SELECT lower(primary_type) FROM crimes", "--data-dir", data_dir]) == 0
     assert "arson" in capsys.readouterr().out
-    assert main(["query", "--name", "weather", "--data-dir", data_dir]) == 1
+    with pytest.raises(SystemExit) as stop:
+        main(["query", "weather", "--data-dir", data_dir])
+    assert stop.value.code != 0 and "invalid choice: 'weather'" in capsys.readouterr().err
+
+
+def test_a_query_takes_its_parameters_as_options(spark, capsys, tables):
+    data_dir = tables(retail_customers=[(1, "Pat")], retail_orders=[(1, "2021-01-15", 1)])
+    win_back = ["query", "customers_inactive_in_period", "--data-dir", data_dir, "--last", "2021-01-31"]
+    for first, is_listed in [("2021-01-15", False), ("2021-01-16", True)]:
+        assert main([*win_back, "--first", first]) == 0
+        assert ("Pat" in capsys.readouterr().out) == is_listed
+    assert main(["query", "top_customers_sql", "--data-dir", data_dir, "--n", "0"]) == 1

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from datetime import date, datetime
 from functools import partial
 from pathlib import Path
+from unittest import mock
 
 import pytest
 
@@ -25,6 +26,7 @@ from tillbeat.sources.deliveries import QUARANTINE
 from tillbeat.sources.store import Store
 from tillbeat.sources.tables import SCHEMAS, read_table
 from tillbeat.streaming import crimes, customers, orders
+from tillbeat.streaming.replay import BATCHES, replay_tables
 from tillbeat.streaming.runner import STATE_DEFAULTS, Pace
 
 
@@ -106,6 +108,25 @@ def test_stops_before_and_after_a_commit_neither_lose_nor_double(spark, tmp_path
     assert all(spark.conf.get(setting, None) is None for setting in STATE_DEFAULTS)
 
 
+def test_a_table_of_many_files_is_streamed_where_it_lies(spark, tmp_path):
+    folder = tmp_path / "retail_order_items.parquet"
+    folder.mkdir()
+    for number in range(6):
+        write_parquet(folder / f"part-{number}.parquet", [item(number, 1), item(99, 1)], SCHEMAS["retail_order_items"])
+    files = sorted(folder.iterdir())
+    follow = mock.Mock(wraps=orders.follow_product_totals)
+    store = replay_tables(spark, follow, tmp_path, retail_order_items=orders.SOLD_ITEMS)
+    assert follow.call_args.args[1] == str(folder)
+    assert (store.version, rows_of(store.read(orders.PRODUCT_TOTALS))) == (BATCHES, [(1, 7, 7, 700)])
+    assert sorted(folder.iterdir()) == files
+
+
+def test_a_table_of_one_file_still_arrives_in_several_batches(spark, tables):
+    data_dir = tables(retail_order_items=[item(number % 5, 1) for number in range(9)])
+    store = replay_tables(spark, orders.follow_product_totals, data_dir, retail_order_items=orders.SOLD_ITEMS)
+    assert (store.version, rows_of(store.read(orders.PRODUCT_TOTALS))) == (BATCHES, [(1, 5, 5, 500)])
+
+
 def test_a_correction_takes_back_its_report_and_a_stale_version_does_not(spark, tmp_path):
     inboxes = Inboxes(tmp_path, ["crimes"])
 

@@ -6,6 +6,7 @@ import pytest
 
 from tests.helpers import bag, crime, frame, item, numbered, rows_of, stopped_at_commit
 from tillbeat.jobs import address_history, crime_versions, marts, order_merges, publishing
+from tillbeat.plans.top_customers import top_customers_dense
 from tillbeat.sources.deliveries import QUARANTINE
 from tillbeat.sources.layouts import LINES
 from tillbeat.sources.store import ID_RUN_BITS, Store
@@ -85,6 +86,19 @@ def test_a_restarted_append_neither_loses_nor_doubles(spark, tables, output_dir,
     assert quarantined_ids(spark, output_dir) == [6]
 
 
+def test_reports_see_what_has_been_merged_into_their_data_folder(spark, tables):
+    data_dir = tables(
+        retail_customers=[(1,)],
+        retail_orders=[(1, "2021-01-01", 1)],
+        retail_order_items=[item(1, 1, 5.0)],
+        order_text=numbered(["2,2021-01-02,1,OPEN"]),
+        order_item_text=numbered(["2,2,1,1,2.50,2.50"]),
+    )
+    order_merges.run_order_upsert(spark, data_dir, f"{data_dir}/retail_orders")
+    order_merges.run_order_item_append(spark, data_dir, f"{data_dir}/retail_order_items")
+    assert [row[:3] for row in rows_of(top_customers_dense(spark, data_dir))] == [("202101", 1, 7.5)]
+
+
 def test_address_history_is_the_same_in_one_delivery_or_several_overlapping(spark, tables, tmp_path):
     streets = [(1, "B"), (2, "X"), (1, "B"), (1, "A"), (2, "Y"), (1, "C"), (1, "A")]
     lines = numbered([f"{customer},Pat,Doe,,,{street},,," for customer, street in streets] + ["broken"])

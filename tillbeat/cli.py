@@ -6,6 +6,7 @@ import json
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -28,16 +29,13 @@ from tillbeat.jobs import (
 from tillbeat.sources import deliveries, scratch
 from tillbeat.sources.store import Store, Table
 from tillbeat.sources.tables import register_views, tables_in
-from tillbeat.sources.textfiles import read_lines
 from tillbeat.streaming import crimes, customers, orders
 from tillbeat.streaming.runner import Pace
 
 
-def run_query(spark: SparkSession, name: str, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def run_query(spark: SparkSession, name: str, output_dir: str | None = None, **parameters: object) -> DataFrame:
     """Run a query by name on a folder of input tables, and publish its result if an output folder is given."""
-    if name not in QUERIES:
-        raise ValueError(f"unknown query {name!r}; the command 'list' shows them all")
-    return _published(QUERIES[name](spark, data_dir), name, output_dir)
+    return _published(QUERIES[name](spark, **parameters), name, output_dir)
 
 
 def run_sql(spark: SparkSession, statement: str, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -61,21 +59,27 @@ def run_sql_on_text(
     crimes, by the quoted reading.
     """
     views = {
-        "orders": (orders_dir, deliveries.PLAIN_ORDERS),
-        "order_items": (items_dir, deliveries.PLAIN_ORDER_ITEMS),
-        "customers": (customers_dir, deliveries.PLAIN_CUSTOMERS),
-        "crimes": (crimes_dir, deliveries.QUOTED_CRIMES),
+        "orders": (deliveries.order_files, orders_dir),
+        "order_items": (deliveries.item_files, items_dir),
+        "customers": (deliveries.customer_files, customers_dir),
+        "crimes": (deliveries.crime_files, crimes_dir),
     }
-    for name, (folder, reading) in views.items():
+    for name, (delivery_in, folder) in views.items():
         if folder is not None:
-            reading.records(read_lines(spark, folder)).createOrReplaceTempView(name)
+            delivery_in(spark, folder).records().createOrReplaceTempView(name)
     return _published(spark.sql(statement), "result", output_dir)
 
 
 def describe_output(spark: SparkSession, output_dir: str) -> dict:
-    """Show an output folder's latest commit: the folders of each table, its counts, and what is no longer used."""
+    """Show an output folder's latest commit: its counts, rejects by reason, and current and superseded folders."""
     store = Store(spark, output_dir)
-    return {"commit": store.version, **store.marks, "tables": store.listing(), "superseded": store.superseded()}
+    return {
+        "commit": store.version,
+        **store.marks,
+        "quarantined": dict(store.read(deliveries.QUARANTINE).groupBy("reason").count().collect()),
+        "tables": store.listing(),
+        "superseded": store.superseded(),
+    }
 
 
 def _published(rows: DataFrame, name: str, output_dir: str | None) -> DataFrame:
@@ -123,7 +127,6 @@ COMMANDS: dict[str, Callable] = {
     "follow-customer-spells": customers.follow_customer_spells,
     "follow-product-totals": orders.follow_product_totals,
     "follow-order-statuses": orders.follow_order_statuses,
-    "query": run_query,
     "sql": run_sql,
     "sql-on-text": run_sql_on_text,
     "describe": describe_output,
@@ -144,21 +147,32 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
     elif parameter.default is parameter.empty:
         parser.add_argument(option, required=True)
     else:
-        value_type = int if parameter.annotation is int else str
+        value_type = {int: int, float: float, date: date.fromisoformat}.get(parameter.annotation, str)
         parser.add_argument(option, type=value_type, default=parameter.default, help="default: %(default)s")
 
 
+def _add_options(parser: argparse.ArgumentParser, function: Callable) -> None:
+    parser.description = inspect.getdoc(function)
+    for parameter in list(inspect.signature(function).parameters.values())[1:]:
+        _add_option(parser, parameter)
+
+
 def build_parser() -> argparse.ArgumentParser:
-    """A parser with one sub-command for each of ``COMMANDS``, and ``list``."""
+    """A parser with one sub-command for each of ``COMMANDS``, one under ``query`` for each query, and ``list``."""
     parser = argparse.ArgumentParser(prog="tillbeat", description="Retail and crime reports on Spark.")
     parser.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows of the result to print; 0 for none")
     parser.add_argument("--spark-ui", action="store_true", help="serve Spark's web page, which is off by default")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     commands.add_parser("list", help="List the queries that the command 'query' can run.")
     for name, function in COMMANDS.items():
-        command = commands.add_parser(name, help=_summary(function), description=inspect.getdoc(function))
-        for parameter in list(inspect.signature(function).parameters.values())[1:]:
-            _add_option(command, parameter)
+        _add_options(commands.add_parser(name, help=_summary(function)), function)
+
+    query_command = commands.add_parser("query", help=_summary(run_query))
+    queries = query_command.add_subparsers(dest="name", required=True, metavar="QUERY")
+    for name, function in QUERIES.items():
+        query = queries.add_parser(name, help=_summary(function))
+        _add_options(query, function)
+        query.add_argument("--output-dir", help="publish the result there")
     return parser
 
 
@@ -177,7 +191,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = SparkSession.builder.appName(f"tillbeat {command}").config("spark.ui.enabled", spark_ui).getOrCreate()
     with scratch.cleaned_up():
         try:
-            result = COMMANDS[command](spark, **options)
+            result = (run_query if command == "query" else COMMANDS[command])(spark, **options)
         except ValueError as error:
             print(f"tillbeat {command}: {error}", file=sys.stderr)
             return 1

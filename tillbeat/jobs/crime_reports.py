@@ -21,13 +21,13 @@ from tillbeat.plans.crime_counts import (
     month_and_type,
     monthly_counts,
 )
-from tillbeat.sources.delimited import PlainReading, Reading
-from tillbeat.sources.deliveries import DATE_HEADER, TYPE_HEADER, Delivery, write_with_quarantine
+from tillbeat.sources.delimited import PlainReading
+from tillbeat.sources.deliveries import DATE_HEADER, TYPE_HEADER, crime_files, write_with_quarantine
 from tillbeat.sources.layouts import CRIMES, LONG, TEXT, record
 from tillbeat.sources.scratch import cleaned_up
 from tillbeat.sources.store import Table
 from tillbeat.sources.tables import read_table
-from tillbeat.sources.textfiles import read_lines, run_on_archived
+from tillbeat.sources.textfiles import run_on_archived
 
 log = logging.getLogger(__name__)
 
@@ -49,10 +49,6 @@ NUMBERED_MONTH_AND_TYPE = PlainReading(
 )
 
 
-def crime_files(spark: SparkSession, folder: str, reading: Reading) -> Delivery:
-    return Delivery("crime_text", read_lines(spark, folder), reading)
-
-
 @cleaned_up()
 def run_monthly_crime_count(spark: SparkSession, crimes_dir: str, output_dir: str, strict: bool = False) -> DataFrame:
     """Count the crimes of each type in each month."""

@@ -9,10 +9,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from tillbeat.functions.dates import month_key, real_day, real_time
-from tillbeat.jobs.crime_reports import crime_files
-from tillbeat.jobs.retail_reports import item_files, order_files
 from tillbeat.sources import deliveries, layouts
-from tillbeat.sources.deliveries import Delivery, write_with_quarantine
+from tillbeat.sources.deliveries import (
+    Delivery,
+    crime_files,
+    customer_files,
+    item_files,
+    order_files,
+    write_with_quarantine,
+)
 from tillbeat.sources.layouts import DATE, TEXT, TIME, record
 from tillbeat.sources.store import Table, by_month
 from tillbeat.sources.tables import read_table
@@ -50,13 +55,13 @@ def run_order_item_load(spark: SparkSession, input_dir: str, output_dir: str, st
 
 def run_customer_load(spark: SparkSession, input_dir: str, output_dir: str, strict: bool = False) -> DataFrame:
     """Load customer files, keeping quoted addresses whole."""
-    delivery = Delivery("customer_text", read_lines(spark, input_dir), deliveries.QUOTED_CUSTOMERS)
+    delivery = customer_files(spark, input_dir, deliveries.QUOTED_CUSTOMERS)
     return _publish(delivery, CUSTOMERS, delivery.records(), output_dir, strict)
 
 
 def run_crime_load(spark: SparkSession, input_dir: str, output_dir: str, strict: bool = False) -> DataFrame:
     """Load crime files by month, honouring quotes and dropping headers; a value that doesn't fit is null."""
-    delivery = crime_files(spark, input_dir, deliveries.QUOTED_CRIMES)
+    delivery = crime_files(spark, input_dir)
     timed = delivery.records().withColumn("occurred_at", real_time("crime_date"))
     return _publish(delivery, CRIMES, timed.withColumn("month_key", month_key("occurred_at")), output_dir, strict)
 

@@ -16,19 +16,12 @@ from tillbeat.operators.ranking import check_top
 from tillbeat.plans import sales
 from tillbeat.plans.inactivity import never_ordered
 from tillbeat.plans.top_customers import TOP_CUSTOMERS, in_report_order, top_by_dense_rank, top_by_rank
-from tillbeat.sources.deliveries import (
-    PLAIN_CUSTOMERS,
-    PLAIN_ORDER_ITEMS,
-    PLAIN_ORDERS,
-    Delivery,
-    Sifted,
-    write_with_quarantine,
-)
+from tillbeat.sources.deliveries import Sifted, customer_files, item_files, order_files, write_with_quarantine
 from tillbeat.sources.layouts import DOUBLE, INT, LONG, TEXT, record
 from tillbeat.sources.scratch import cleaned_up, new_folder
 from tillbeat.sources.store import Table
 from tillbeat.sources.tables import read_tables
-from tillbeat.sources.textfiles import read_lines, run_on_archived, unpack
+from tillbeat.sources.textfiles import run_on_archived, unpack
 
 log = logging.getLogger(__name__)
 
@@ -77,18 +70,6 @@ ORDER BY month_key, total_revenue DESC, customer_id
 """
 
 
-def customer_files(spark: SparkSession, folder: str) -> Delivery:
-    return Delivery("customer_text", read_lines(spark, folder), PLAIN_CUSTOMERS)
-
-
-def order_files(spark: SparkSession, folder: str) -> Delivery:
-    return Delivery("order_text", read_lines(spark, folder), PLAIN_ORDERS)
-
-
-def item_files(spark: SparkSession, folder: str) -> Delivery:
-    return Delivery("order_item_text", read_lines(spark, folder), PLAIN_ORDER_ITEMS)
-
-
 def _sift_shop(spark: SparkSession, orders_dir: str, items_dir: str, customers_dir: str) -> list[Sifted]:
     return side_by_side(
         spark,

@@ -36,6 +36,6 @@ def arrest_probabilities(crimes: DataFrame, first_scored_year: int = FIRST_SCORE
     )
 
 
-def predict_arrest(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_arrest(spark: SparkSession, data_dir: str, *, year: int = FIRST_SCORED_YEAR) -> DataFrame:
     """The probability of an arrest for every report from 2023 on, learned from the years before."""
-    return arrest_probabilities(read_table(spark, data_dir, "crimes"))
+    return arrest_probabilities(read_table(spark, data_dir, "crimes"), year)

@@ -92,6 +92,6 @@ def forecast(counts: DataFrame, year: int = FORECAST_YEAR) -> DataFrame:
     )
 
 
-def forecast_monthly_crimes(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_monthly_crimes(spark: SparkSession, data_dir: str, *, year: int = FORECAST_YEAR) -> DataFrame:
     """Each crime type's forecast for the months of 2023, beside what happened and the year before."""
-    return forecast(counts_by_calendar_month(read_table(spark, data_dir, "crimes")))
+    return forecast(counts_by_calendar_month(read_table(spark, data_dir, "crimes")), year)

@@ -68,6 +68,6 @@ def predicted_types(crimes: DataFrame, held_out_year: str = HELD_OUT_YEAR) -> Da
     return spread_join(reports, predictions, ["wording"], "left").drop("wording")
 
 
-def fill_missing_crime_types(spark: SparkSession, data_dir: str) -> DataFrame:
+def fill_missing_crime_types(spark: SparkSession, data_dir: str, *, year: str = HELD_OUT_YEAR) -> DataFrame:
     """A predicted type for every untyped report, and for the typed reports of 2023 as a check."""
-    return predicted_types(read_table(spark, data_dir, "crimes"))
+    return predicted_types(read_table(spark, data_dir, "crimes"), year)

@@ -63,6 +63,6 @@ def lapse_probabilities(orders: DataFrame, items: DataFrame, cutoff: date = CUTO
     return scored.select("customer_id", "days_inactive", "lapsed", "lapse_probability")
 
 
-def predict_customer_lapse(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_customer_lapse(spark: SparkSession, data_dir: str, *, cutoff: date = CUTOFF) -> DataFrame:
     """Each customer's probability of placing no order in the second half of 2023."""
-    return lapse_probabilities(*read_sales(spark, data_dir))
+    return lapse_probabilities(*read_sales(spark, data_dir), cutoff)

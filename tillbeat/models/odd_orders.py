@@ -90,7 +90,7 @@ def score_orders(traits: DataFrame, threshold: float = UNUSUAL_DEVIATIONS) -> Da
     )
 
 
-def unusual_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def unusual_orders(spark: SparkSession, data_dir: str, *, threshold: float = UNUSUAL_DEVIATIONS) -> DataFrame:
     """Every order with items, scored against its customer's habits and flagged if it is odd."""
     tables = read_tables(spark, data_dir, "retail_orders", "retail_order_items", "retail_products")
-    return score_orders(order_traits(*tables))
+    return score_orders(order_traits(*tables), threshold)

@@ -95,7 +95,7 @@ def best_offers(owned: DataFrame, products: DataFrame, n: int = OFFERS, prior: f
     return offers.select("customer_id", F.col("place").alias("offer_rank"), "product_id")
 
 
-def recommend_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def recommend_products(spark: SparkSession, data_dir: str, *, cutoff: date = CUTOFF, n: int = OFFERS) -> DataFrame:
     """Ten products to offer each customer, learned from the purchases before July 2023."""
     orders, items, products = read_tables(spark, data_dir, "retail_orders", "retail_order_items", "retail_products")
-    return best_offers(purchase_counts(orders, items, products, CUTOFF), products)
+    return best_offers(purchase_counts(orders, items, products, cutoff), products, n)

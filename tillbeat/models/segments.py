@@ -31,6 +31,6 @@ def with_segment(buyers: DataFrame, segments: int = SEGMENTS, seed: int = 1) ->
     return model.transform(points).select(*buyers.columns, segment.alias("segment"))
 
 
-def segment_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_customers(spark: SparkSession, data_dir: str, *, segments: int = SEGMENTS) -> DataFrame:
     """Every buyer in one of five learned segments."""
-    return with_segment(recency_frequency_revenue(*read_sales(spark, data_dir)))
+    return with_segment(recency_frequency_revenue(*read_sales(spark, data_dir)), segments)

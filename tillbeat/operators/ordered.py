@@ -1,7 +1,8 @@
 """Running totals and neighbouring values along an order, for groups too large for one task.
 
 A plain window sorts a whole group in one task. Here the order is cut into bands: a window covers
-one band of one group, and what lies beyond it comes from one summary row per band.
+one band of one group, and what lies beyond it comes from one summary row per band. Only those rows,
+a few thousand at most, are sorted together for a group.
 """
 
 from collections.abc import Mapping, Sequence

@@ -54,11 +54,11 @@ def frequent_sets(items: DataFrame, at_least: int = FREQUENT_AT_LEAST, one_in: i
     )
 
 
-def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+def products_bought_together(spark: SparkSession, data_dir: str, *, n: int = TOP_PARTNERS) -> DataFrame:
     """For each product, the five products most often in the same order."""
-    return bought_together(read_table(spark, data_dir, "retail_order_items"))
+    return bought_together(read_table(spark, data_dir, "retail_order_items"), n)
 
 
-def frequent_product_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+def frequent_product_sets(spark: SparkSession, data_dir: str, *, one_in: int = FREQUENT_ONE_IN) -> DataFrame:
     """All sets of products, of any size, that are often ordered together."""
-    return frequent_sets(read_table(spark, data_dir, "retail_order_items"))
+    return frequent_sets(read_table(spark, data_dir, "retail_order_items"), one_in=one_in)

@@ -89,9 +89,9 @@ def arrest_rates(crimes: DataFrame) -> DataFrame:
     return totals.withColumn("arrest_rate", F.try_divide("arrest_count", "known_count"))
 
 
-def top_three_crimes_per_location(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_three_crimes_per_location(spark: SparkSession, data_dir: str, *, n: int = TOP_TYPES) -> DataFrame:
     """The three most frequent crime types at every kind of location in every month, with ties."""
-    return commonest_types_everywhere(read_table(spark, data_dir, "crimes"))
+    return commonest_types_everywhere(read_table(spark, data_dir, "crimes"), n)
 
 
 def arrest_rate_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -129,16 +129,18 @@ def crime_month_change(spark: SparkSession, data_dir: str) -> DataFrame:
     return month_changes(read_table(spark, data_dir, "crimes"))
 
 
-def residence_crime_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+def residence_crime_hours(spark: SparkSession, data_dir: str, *, location: str = RESIDENCE) -> DataFrame:
     """When crimes happen in residences: hour of the day against weekday, for each type."""
-    return hours_of_week(at_location(read_table(spark, data_dir, "crimes"), RESIDENCE))
+    return hours_of_week(at_location(read_table(spark, data_dir, "crimes"), location))
 
 
-def daily_crime_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_crime_spikes(spark: SparkSession, data_dir: str, *, days: int = BASELINE_DAYS) -> DataFrame:
     """The days on which a crime type stands far above its previous four weeks."""
-    return daily_spikes(read_table(spark, data_dir, "crimes"))
+    return daily_spikes(read_table(spark, data_dir, "crimes"), days)
 
 
-def repeat_residence_crimes(spark: SparkSession, data_dir: str) -> DataFrame:
+def repeat_residence_crimes(
+    spark: SparkSession, data_dir: str, *, location: str = RESIDENCE, days: int = REPEAT_DAYS
+) -> DataFrame:
     """For each crime in a residence, how many others hit the same block in the 30 days before."""
-    return repeat_targets(at_location(read_table(spark, data_dir, "crimes"), RESIDENCE))
+    return repeat_targets(at_location(read_table(spark, data_dir, "crimes"), location), days)

@@ -45,6 +45,6 @@ def hotspot_regions(crimes: DataFrame, cell_metres: int = CELL_METRES) -> DataFr
     )
 
 
-def crime_hotspot_regions(spark: SparkSession, data_dir: str) -> DataFrame:
+def crime_hotspot_regions(spark: SparkSession, data_dir: str, *, cell_metres: int = CELL_METRES) -> DataFrame:
     """Neighbouring high-crime cells of 200 metres, joined into regions with their totals."""
-    return hotspot_regions(read_table(spark, data_dir, "crimes"))
+    return hotspot_regions(read_table(spark, data_dir, "crimes"), cell_metres)

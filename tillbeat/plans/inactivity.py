@@ -11,7 +11,8 @@ from tillbeat.operators.subtotals import subtotals
 from tillbeat.plans import sales
 from tillbeat.sources.tables import read_sales, read_table, read_tables
 
-WIN_BACK_PERIOD = (date(2023, 7, 1), date(2023, 12, 31))
+WIN_BACK_FROM = date(2023, 7, 1)
+WIN_BACK_THROUGH = date(2023, 12, 31)
 
 
 def never_ordered(customers: DataFrame, orders: DataFrame) -> DataFrame:
@@ -68,10 +69,12 @@ def retention(orders: DataFrame) -> DataFrame:
     )
 
 
-def customers_inactive_in_period(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A win-back list: the customers with no order in the second half of 2023."""
+def customers_inactive_in_period(
+    spark: SparkSession, data_dir: str, *, first: date = WIN_BACK_FROM, last: date = WIN_BACK_THROUGH
+) -> DataFrame:
+    """A win-back list: the customers with no order in a period, with what they ordered and spent before it."""
     customers = read_table(spark, data_dir, "retail_customers")
-    return win_back_list(customers, *read_sales(spark, data_dir), *WIN_BACK_PERIOD)
+    return win_back_list(customers, *read_sales(spark, data_dir), first, last)
 
 
 def inactive_share_by_place(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -91,10 +91,10 @@ def department_revenue_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return department_totals(sales.product_sales_by_month(*read_sales(spark, data_dir)), *catalogue)
 
 
-def top_products_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_products_per_category(spark: SparkSession, data_dir: str, *, n: int = TOP_PRODUCTS) -> DataFrame:
     """Each category's best-selling products in each month, under both tie rules."""
     catalogue = read_tables(spark, data_dir, "retail_products", "retail_categories")
-    return best_sellers(sales.product_sales_by_month(*read_sales(spark, data_dir)), *catalogue)
+    return best_sellers(sales.product_sales_by_month(*read_sales(spark, data_dir)), *catalogue, n)
 
 
 def unsold_products_by_month(spark: SparkSession, data_dir: str) -> DataFrame:

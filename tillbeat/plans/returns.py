@@ -24,7 +24,8 @@ def traced_returns(orders: DataFrame, items: DataFrame) -> DataFrame:
 
     holding = ["customer_id", "product_id"]
     day = [*holding, "order_day"]
-    purchase_days = bought.select(day).distinct().join(returned.select(holding).distinct(), holding, "left_semi")
+    # Spark would move a semi join in front of the distinct, where a crowded customer and product is still whole.
+    purchase_days = bought.select(day).distinct().join(returned.select(holding).distinct(), holding)
     so_far = Window.partitionBy(*holding).orderBy("order_day")
     timeline = (
         purchase_days.withColumn("bought_on", F.col("order_day"))

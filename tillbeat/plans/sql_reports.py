@@ -4,6 +4,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbeat.operators.ranking import check_top
 from tillbeat.plans.crime_counts import RESIDENCE, TOP_TYPES
 from tillbeat.plans.top_customers import TOP_CUSTOMERS
 from tillbeat.sources.scratch import materialize
@@ -75,13 +76,17 @@ def monthly_crime_count_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.sql(MONTHLY_CRIME_COUNTS)
 
 
-def top_three_residence_crimes_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_three_residence_crimes_sql(
+    spark: SparkSession, data_dir: str, *, location: str = RESIDENCE, n: int = TOP_TYPES
+) -> DataFrame:
     """The three most frequent crime types in residences."""
+    check_top(n)
     register_views(spark, data_dir, "crimes")
-    return spark.sql(COMMONEST_CRIME_TYPES, args={"location": RESIDENCE, "n": TOP_TYPES})
+    return spark.sql(COMMONEST_CRIME_TYPES, args={"location": location, "n": n})
 
 
-def top_customers_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_customers_sql(spark: SparkSession, data_dir: str, *, n: int = TOP_CUSTOMERS) -> DataFrame:
     """Each month's top five known customers by revenue, with their names and both ranks."""
+    check_top(n)
     register_views(spark, data_dir, "retail_customers", "retail_orders", "retail_order_items")
-    return spark.sql(TOP_CUSTOMERS_BY_MONTH, args={"n": TOP_CUSTOMERS})
+    return spark.sql(TOP_CUSTOMERS_BY_MONTH, args={"n": n})

@@ -25,7 +25,7 @@ TOP_CUSTOMERS = 5
 
 def in_report_order(ranked: DataFrame) -> DataFrame:
     """By month ascending, then revenue descending."""
-    return ranked.orderBy("month_key", F.desc("total_revenue"), "customer_id")
+    return ranked.orderBy("month_key", F.desc("total_revenue"), "customer_id", "customer_fname", "customer_lname")
 
 
 def top_by_rank(monthly: DataFrame, customers: DataFrame, n: int = TOP_CUSTOMERS) -> DataFrame:
@@ -104,17 +104,18 @@ def streaks(orders: DataFrame, items: DataFrame, n: int = TOP_CUSTOMERS) -> Data
     )
 
 
-def top_customers_dense(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_customers_dense(spark: SparkSession, data_dir: str, *, n: int = TOP_CUSTOMERS) -> DataFrame:
     """The customers holding each month's five highest revenues, with all ties and their names."""
     monthly = sales.revenue_by_cut_month(sales.order_revenue(*read_sales(spark, data_dir)))
-    return in_report_order(top_by_dense_rank(monthly, read_table(spark, data_dir, "retail_customers")).drop("cents"))
+    top = top_by_dense_rank(monthly, read_table(spark, data_dir, "retail_customers"), n)
+    return in_report_order(top.drop("cents"))
 
 
-def top_customers_rule_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_customers_rule_comparison(spark: SparkSession, data_dir: str, *, n: int = TOP_CUSTOMERS) -> DataFrame:
     """Which customers each of the three forms of the monthly top five selects."""
-    return compare_rules(*read_sales(spark, data_dir), read_table(spark, data_dir, "retail_customers"))
+    return compare_rules(*read_sales(spark, data_dir), read_table(spark, data_dir, "retail_customers"), n)
 
 
-def top_customer_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_customer_streaks(spark: SparkSession, data_dir: str, *, n: int = TOP_CUSTOMERS) -> DataFrame:
     """How long customers stay in the monthly top five."""
-    return streaks(*read_sales(spark, data_dir))
+    return streaks(*read_sales(spark, data_dir), n)

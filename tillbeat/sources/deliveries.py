@@ -4,7 +4,7 @@ from dataclasses import dataclass, replace
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbeat.concurrency import side_by_side
@@ -12,6 +12,7 @@ from tillbeat.sources import layouts
 from tillbeat.sources.delimited import PlainReading, QuotedReading, Reading
 from tillbeat.sources.scratch import materialize
 from tillbeat.sources.store import Store, Table
+from tillbeat.sources.textfiles import read_lines
 
 QUARANTINE = Table("quarantine", layouts.REJECTED_LINES)
 
@@ -48,10 +49,12 @@ class Delivery:
     lines: DataFrame
     reading: Reading
 
-    def records(self, *keep: str) -> DataFrame:
-        return self.reading.records(self.lines, keep)
+    def records(self) -> DataFrame:
+        """The well-formed lines, typed."""
+        return self.reading.records(self.lines)
 
     def rejects(self) -> DataFrame:
+        """The malformed lines, as rows of the quarantine."""
         return self.reading.rejects(self.lines).withColumn("source_table", F.lit(self.source))
 
     def sift(self, *columns: Column | str) -> Sifted:
@@ -62,6 +65,26 @@ class Delivery:
         return Sifted(kept.where(F.isnull("malformed")).drop("malformed"), replace(self, lines=bad_lines).rejects())
 
 
+def customer_files(spark: SparkSession, folder: str, reading: Reading = PLAIN_CUSTOMERS) -> Delivery:
+    """The delivery in a folder of customer text files."""
+    return Delivery("customer_text", read_lines(spark, folder), reading)
+
+
+def order_files(spark: SparkSession, folder: str) -> Delivery:
+    """The delivery in a folder of order text files."""
+    return Delivery("order_text", read_lines(spark, folder), PLAIN_ORDERS)
+
+
+def item_files(spark: SparkSession, folder: str) -> Delivery:
+    """The delivery in a folder of order item text files."""
+    return Delivery("order_item_text", read_lines(spark, folder), PLAIN_ORDER_ITEMS)
+
+
+def crime_files(spark: SparkSession, folder: str, reading: Reading = QUOTED_CRIMES) -> Delivery:
+    """The delivery in a folder of crime text files."""
+    return Delivery("crime_text", read_lines(spark, folder), reading)
+
+
 def quarantine(store: Store, *rejects: DataFrame, strict: bool = False) -> None:
     """Make the rejects of some deliveries the store's quarantine; if ``strict``, fail on the first one."""
     lines = reduce(DataFrame.unionByName, rejects)

@@ -1,9 +1,13 @@
-"""The input tables: a folder that holds ``<name>.parquet``, a file or a folder, for each of them."""
+"""The input tables: a folder that holds ``<name>.parquet``, a file or a folder, for each of them.
+
+If orders or items are merged into the output folder ``<name>`` beside it, that takes the table's place.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbeat.sources import layouts
 from tillbeat.sources.files import Files
+from tillbeat.sources.store import Store, Table
 
 SCHEMAS = {
     "retail_customers": layouts.CUSTOMERS,
@@ -20,14 +24,27 @@ SCHEMAS = {
     "catalog_text": layouts.LINES,
 }
 
+# The input tables that a merge can keep current, as they lie in its output folder.
+MERGED = {
+    "retail_orders": Table("orders", layouts.ORDERS),
+    "retail_order_items": Table("order_items", layouts.ORDER_ITEMS),
+}
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where an input table lies."""
     return f"{data_dir}/{name}.parquet"
 
 
+def is_merged(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether a merge has published its version of the table in the data folder."""
+    return name in MERGED and bool(Store(spark, f"{data_dir}/{name}").folders(MERGED[name]))
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One input table, read by its declared schema; its files may lie in sub-folders."""
+    if is_merged(spark, data_dir, name):
+        return Store(spark, f"{data_dir}/{name}").read(MERGED[name])
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name), recursiveFileLookup=True)
 
 

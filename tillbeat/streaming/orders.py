@@ -39,7 +39,7 @@ def follow_product_totals(
 
     def apply(store: Store, items: DataFrame) -> None:
         _, seen = append_to_log(store, SEEN_ITEMS, build_bitmap(items, "order_item_id"), "word")
-        added = not_in_bitmaps(items.dropDuplicates(["order_item_id"]), "order_item_id", seen).select(
+        added = not_in_bitmaps(items.dropDuplicates(["order_item_id"]), "order_item_id", materialize(seen)).select(
             F.col("order_item_product_id").alias("product_id"),
             F.lit(1).alias("item_count"),
             F.col("order_item_quantity").alias("units"),

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from tillbeat.sources.scratch import cleaned_up, new_folder
 from tillbeat.sources.store import Store
-from tillbeat.sources.tables import read_table, table_path
+from tillbeat.sources.tables import is_merged, read_table, table_path
 from tillbeat.streaming.runner import Pace
 
 BATCHES = 3
@@ -22,14 +22,14 @@ Follow = Callable[..., StreamingQuery]
 def replay_tables(spark: SparkSession, follow: Follow, data_dir: str, **tables: StructType) -> Store:
     """Run ``follow(spark, *inboxes, output_dir)`` over the named tables, of which it reads the given columns.
 
-    A table is its own inbox. Only one with too few files for several batches is first copied into more.
+    A table's folder is its own inbox. A merged table, or one with too few files for several batches, is copied.
     """
     output_dir = new_folder(spark, "stream")
     with cleaned_up():
         inboxes = []
         for name, schema in tables.items():
             rows = read_table(spark, data_dir, name).select(schema.names)
-            in_place = len(rows.inputFiles()) >= BATCHES
+            in_place = len(rows.inputFiles()) >= BATCHES and not is_merged(spark, data_dir, name)
             inboxes.append(table_path(data_dir, name) if in_place else _fill_inbox(rows, "parquet"))
         return _catch_up(spark, follow, inboxes, output_dir)
 
