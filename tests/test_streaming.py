@@ -27,7 +27,7 @@ from tillbeat.sources.store import Store
 from tillbeat.sources.tables import SCHEMAS, read_table
 from tillbeat.streaming import crimes, customers, orders
 from tillbeat.streaming.replay import BATCHES, replay_tables
-from tillbeat.streaming.runner import STATE_DEFAULTS, Pace
+from tillbeat.streaming.runner import GROWING_STATE, Pace
 
 
 @dataclass
@@ -105,7 +105,8 @@ def test_stops_before_and_after_a_commit_neither_lose_nor_double(spark, tmp_path
         result = orders.named_product_totals(store, read_table(spark, data_dir, "retail_products"))
     assert store.version == 3
     assert_same_rows(rows_of(result), duckdb_over(data_dir).execute(duckdb_statement(name)).fetchall())
-    assert all(spark.conf.get(setting, None) is None for setting in STATE_DEFAULTS)
+    assert all(spark.conf.get(setting, None) is None for setting in GROWING_STATE)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
 
 def test_a_table_of_many_files_is_streamed_where_it_lies(spark, tmp_path):

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbeat.concurrency import side_by_side
 from tillbeat.functions.text import empty_as_null
 from tillbeat.operators.changes import changes_only
 from tillbeat.operators.merging import stored_rows, upsert
@@ -54,8 +55,11 @@ def merge_addresses(lines: DataFrame, output_dir: str) -> DataFrame:
         following={"to_line_id": "from_line_id"},
     )
     changed = linked.where("NOT is_start OR to_line_id IS NOT NULL").withColumn("version_no", F.expr("earlier + steps"))
-    upsert(store, HISTORY, materialize(changed.to(HISTORY.schema)), ["customer_id", "version_no"])
-    extend_quarantine(store, rejects)
+    side_by_side(
+        store.spark,
+        lambda: upsert(store, HISTORY, materialize(changed.to(HISTORY.schema)), ["customer_id", "version_no"]),
+        lambda: extend_quarantine(store, rejects),
+    )
     store.commit()
     return store.read(HISTORY)
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbeat.concurrency import side_by_side
 from tillbeat.functions.dates import month_key, real_time_day
 from tillbeat.functions.text import empty_as_null, unquoted_field
 from tillbeat.operators.merging import add_to_totals, append_to_log
@@ -86,8 +87,11 @@ def refresh_counts(lines: DataFrame, output_dir: str) -> DataFrame:
     reports, rejects = delivery.sift("crime_id", *_COUNTED_VERSION.names)
     arrived, earlier = append_to_log(store, VERSION_LOG, _counted_versions(reports), "crime_id")
     changes = materialize(_count_changes(version_moves(arrived, earlier, "crime_id")))
-    add_to_totals(store, MONTHLY_COUNTS, changes, ["month_key", "crime_type"], "crime_count")
-    extend_quarantine(store, rejects)
+    side_by_side(
+        store.spark,
+        lambda: add_to_totals(store, MONTHLY_COUNTS, changes, ["month_key", "crime_type"], "crime_count"),
+        lambda: extend_quarantine(store, rejects),
+    )
     store.commit()
     return store.read(MONTHLY_COUNTS)
 

@@ -1,14 +1,16 @@
 """Merging delivered lines into the stored orders and order items.
 
-Both tables are sharded by runs of ids, and a merge reads only the shards of the delivered ids. Each
-row carries the number of the commit that wrote it, which tells the latest merge's rows from the rest.
+A merge skips the lines that an earlier one has taken, so an old delivery cannot undo a newer one. Both
+tables are sharded by runs of ids, and a merge reads only the shards of the delivered ids. Each row
+carries the number of the commit that wrote it, which tells the latest merge's rows from the rest.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbeat.concurrency import side_by_side
 from tillbeat.functions.money import from_cents, to_cents
-from tillbeat.operators.merging import stored_rows, upsert
+from tillbeat.operators.merging import add_to_totals, stored_rows, upsert
 from tillbeat.sources import layouts
 from tillbeat.sources.deliveries import PLAIN_ORDER_ITEMS, PLAIN_ORDERS, Delivery, extend_quarantine, take_new_lines
 from tillbeat.sources.layouts import INT, LONG, TEXT, record
@@ -32,10 +34,7 @@ def start_orders(orders: DataFrame, output_dir: str) -> None:
 
 @cleaned_up()
 def merge_orders(lines: DataFrame, output_dir: str) -> DataFrame:
-    """Let each order's last new line replace the stored row; return all orders with their ``change_kind``.
-
-    Lines that an earlier merge has taken are skipped, so an old delivery cannot undo a newer one.
-    """
+    """Let each order's last new line replace the stored row; return all orders with their ``change_kind``."""
     store = Store(lines.sparkSession, output_dir)
     delivery = Delivery("order_text", lines.where(take_new_lines(store, lines)), PLAIN_ORDERS)
     delivered, rejects = delivery.sift("line_id", *layouts.ORDERS.names)
@@ -52,8 +51,11 @@ def merge_orders(lines: DataFrame, output_dir: str) -> DataFrame:
             F.lit(store.version + 1).alias("commit_no"),
         )
     )
-    upsert(store, ORDERS, materialize(changes), ["order_id"])
-    extend_quarantine(store, rejects)
+    side_by_side(
+        store.spark,
+        lambda: upsert(store, ORDERS, materialize(changes), ["order_id"]),
+        lambda: extend_quarantine(store, rejects),
+    )
     store.commit()
     change_kind = F.when(F.col("commit_no") == store.version, F.col("change_kind")).otherwise("unchanged")
     return store.read(ORDERS).select(*layouts.ORDERS.names, change_kind.alias("change_kind"))
@@ -76,7 +78,8 @@ def append_order_items(lines: DataFrame, output_dir: str) -> DataFrame:
     """
     store = Store(lines.sparkSession, output_dir)
     columns = layouts.ORDER_ITEMS.names
-    delivered, rejects = Delivery("order_item_text", lines, PLAIN_ORDER_ITEMS).sift("line_id", *columns)
+    delivery = Delivery("order_item_text", lines.where(take_new_lines(store, lines)), PLAIN_ORDER_ITEMS)
+    delivered, rejects = delivery.sift("line_id", *columns)
     variants = (
         delivered.unionByName(stored_rows(store, ORDER_ITEMS, delivered, "order_item_id"), allowMissingColumns=True)
         .withColumns({column: to_cents(column) for column in _MONEY})
@@ -95,9 +98,13 @@ def append_order_items(lines: DataFrame, output_dir: str) -> DataFrame:
     )
 
     unseen = decided.where("is_new").withColumns({column: from_cents(column) for column in _MONEY})
-    store.append(ORDER_ITEMS, unseen.withColumn("commit_no", F.lit(store.version + 1)))
-    store.replace(ITEM_CONFLICTS, decided.where("conflicting_lines > 0"))
-    extend_quarantine(store, rejects)
+    contradicted = decided.where("conflicting_lines > 0")
+    side_by_side(
+        store.spark,
+        lambda: store.append(ORDER_ITEMS, unseen.withColumn("commit_no", F.lit(store.version + 1))),
+        lambda: add_to_totals(store, ITEM_CONFLICTS, contradicted, ["order_item_id"], "conflicting_lines"),
+        lambda: extend_quarantine(store, rejects),
+    )
     store.commit()
     return (
         store.read(ORDER_ITEMS)

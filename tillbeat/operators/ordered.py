@@ -18,7 +18,7 @@ def band_limits(rows: DataFrame, column: str, bands: int | None = None) -> list[
     """Values of a numeric column that cut ``rows`` into bands of about equal size."""
     bands = bands or piece_count(rows.sparkSession)
     shares = [band / bands for band in range(1, bands)]
-    return sorted(set(rows.approxQuantile(column, shares, 0.1 / bands)))
+    return sorted(set(rows.approxQuantile(column, shares, 0.25 / bands)))
 
 
 def with_band(rows: DataFrame, column: str, limits: Sequence[float]) -> DataFrame:

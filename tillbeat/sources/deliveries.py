@@ -93,7 +93,7 @@ def quarantine(store: Store, *rejects: DataFrame, strict: bool = False) -> None:
             fault = f"{bad.reason} in {bad.bad_column}" if bad.bad_column else bad.reason
             raise MalformedLineError(f"{bad.source_table}, file {bad.file_name}: {fault}: {bad.raw_line!r}")
         lines = lines.limit(0)
-    store.replace(QUARANTINE, lines)
+    store.replace(QUARANTINE, _gathered(lines))
 
 
 def write_with_quarantine(output_dir: str, table: Table, rows: DataFrame, *rejects: DataFrame, strict: bool) -> Store:
@@ -108,8 +108,8 @@ def write_with_quarantine(output_dir: str, table: Table, rows: DataFrame, *rejec
 
 
 def extend_quarantine(store: Store, rejects: DataFrame) -> None:
-    """Add the rejects of an archived delivery, except those that are in quarantine already."""
-    store.append(QUARANTINE, rejects.join(store.read(QUARANTINE), ["source_table", "line_id"], "left_anti"))
+    """Add the rejects of lines that the store hasn't taken before."""
+    store.append(QUARANTINE, _gathered(rejects))
 
 
 def take_new_lines(store: Store, lines: DataFrame) -> Column:
@@ -118,3 +118,8 @@ def take_new_lines(store: Store, lines: DataFrame) -> Column:
     is_new = F.lit(True) if taken is None else F.col("line_id") > taken
     (store.marks["last_line_id"],) = lines.where(is_new).agg(F.coalesce(F.max("line_id"), F.lit(taken))).first()
     return is_new
+
+
+def _gathered(rejects: DataFrame) -> DataFrame:
+    """Each task finds only a few rejects, and would otherwise write a tiny file of its own."""
+    return rejects.hint("rebalance")

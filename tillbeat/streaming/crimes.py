@@ -18,7 +18,7 @@ from tillbeat.plans.crime_counts import (
     timed_crimes,
     typed,
 )
-from tillbeat.sources.deliveries import QUARANTINE, Delivery
+from tillbeat.sources.deliveries import Delivery, extend_quarantine
 from tillbeat.sources.layouts import CRIMES, DATE, INT, LONG, TEXT, only, record
 from tillbeat.sources.store import Store, Table, by_id, by_year
 from tillbeat.sources.tables import read_table
@@ -52,7 +52,7 @@ def follow_monthly_crime_count(
         side_by_side(
             store.spark,
             lambda: add_to_totals(store, MONTHLY_CRIMES, monthly_counts(reports), reports.columns, "crime_count"),
-            lambda: store.append(QUARANTINE, rejects),
+            lambda: extend_quarantine(store, rejects),
         )
 
     return publish_batches(watch_text(spark, crimes_inbox, pace), output_dir, apply, pace)
@@ -105,7 +105,7 @@ def follow_district_windows(
         upsert(store, DISTRICT_WINDOWS, windows, ["window_start", "district"])
 
     reports = watch_tables(spark, crimes_inbox, DISTRICT_REPORTS, pace)
-    return publish_updates(district_windows(reports), output_dir, apply, pace)
+    return publish_updates(district_windows(reports), output_dir, apply, pace, state_grows=False)
 
 
 def stream_monthly_crime_count(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -112,7 +112,7 @@ def follow_inactive_customers(
         inactive = touched.where("registered AND ordered IS NULL")
         upsert(store, INACTIVE_LIST, inactive, ["customer_id"], instead_of=touched)
 
-    return publish_updates(standing.where("registered"), output_dir, apply, pace)
+    return publish_updates(standing.where("registered"), output_dir, apply, pace, state_grows=True)
 
 
 def follow_customer_spells(

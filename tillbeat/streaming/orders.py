@@ -11,7 +11,7 @@ from tillbeat.functions.money import from_cents, to_cents
 from tillbeat.operators.changes import changes_only
 from tillbeat.operators.membership import build_bitmap, not_in_bitmaps
 from tillbeat.operators.merging import add_to_totals, append_to_log, stored_rows
-from tillbeat.sources.deliveries import PLAIN_ORDERS, QUARANTINE, Delivery, take_new_lines
+from tillbeat.sources.deliveries import PLAIN_ORDERS, Delivery, extend_quarantine, take_new_lines
 from tillbeat.sources.layouts import LINES, LONG, ORDER_ITEMS, TEXT, only, record
 from tillbeat.sources.scratch import materialize
 from tillbeat.sources.store import Store, Table, by_id
@@ -88,7 +88,7 @@ def follow_order_statuses(
         side_by_side(
             store.spark,
             lambda: store.append(STATUS_CHANGES, status_changes(updates, logged, loaded_orders)),
-            lambda: store.append(QUARANTINE, rejects.unionByName(overtaken, allowMissingColumns=True)),
+            lambda: extend_quarantine(store, rejects.unionByName(overtaken, allowMissingColumns=True)),
         )
 
     return publish_batches(watch_tables(spark, lines_inbox, LINES, pace), output_dir, apply, pace)

@@ -1,6 +1,6 @@
 """Running a stream so that each micro-batch changes the published tables exactly once."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -14,13 +14,15 @@ from tillbeat.sources.textfiles import as_lines
 
 ApplyBatch = Callable[[Store, DataFrame], None]
 
-# State that is never evicted belongs on disk and not on the heap. A session's own settings win.
-STATE_DEFAULTS = {
+# State that grows with the data and is never evicted belongs on disk and not on the heap.
+GROWING_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# Every shuffle partition has a state store that commits in every batch, so small state should have few.
+MAX_SMALL_STATE_PARTITIONS = 32
 
 
 @dataclass(frozen=True)
@@ -62,7 +64,9 @@ def publish_batches(stream: DataFrame, output_dir: str, apply: ApplyBatch, pace:
     return _start(stream, "append", take, output_dir, pace)
 
 
-def publish_updates(aggregate: DataFrame, output_dir: str, apply: ApplyBatch, pace: Pace) -> StreamingQuery:
+def publish_updates(
+    aggregate: DataFrame, output_dir: str, apply: ApplyBatch, pace: Pace, *, state_grows: bool
+) -> StreamingQuery:
     """Like ``publish_batches``, for a streaming aggregate: ``apply`` gets the groups that a batch touched."""
     spark = aggregate.sparkSession
 
@@ -72,7 +76,8 @@ def publish_updates(aggregate: DataFrame, output_dir: str, apply: ApplyBatch, pa
         # Work continues in the caller's session, as adaptive execution is off in that of the stream.
         _apply_once(scratch.materialize(updates, spark), batch_id, output_dir, apply)
 
-    with _state_defaults(spark):
+    few_partitions = min(int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_SMALL_STATE_PARTITIONS)
+    with _settings(spark, GROWING_STATE if state_grows else {"spark.sql.shuffle.partitions": str(few_partitions)}):
         return _start(aggregate, "update", take, output_dir, pace)
 
 
@@ -102,13 +107,16 @@ def _start(
 
 
 @contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
+def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """A stream copies the session's settings when it starts, so they are changed only for that moment."""
-    unset = [name for name in STATE_DEFAULTS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, STATE_DEFAULTS[name])
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
