@@ -13,13 +13,25 @@ from tillbeat.operators.cooccurrence import Baskets
 from tillbeat.operators.itemsets import frequent_itemsets
 from tillbeat.operators.membership import build_bitmap, build_filter, certainly_absent, not_in_bitmaps, word_count
 from tillbeat.operators.near_text import one_edit_pairs
-from tillbeat.operators.ordered import along, band_limits, with_band
+from tillbeat.operators.ordered import Bands
 from tillbeat.operators.pairs import member_pairs
 from tillbeat.operators.ranking import first_per_group, top_overall, top_per_group
 from tillbeat.operators.skew import Crowding, spread_join
 from tillbeat.operators.spans import merge_spans
 
 
+@pytest.fixture(scope="module")
+def many_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "32")
+    return session
+
+
+def rows_per_task(rows):
+    return [count for _, count in rows_of(rows.groupBy(F.spark_partition_id()).count())]
+
+
 def test_the_tie_rules_differ(spark):
     rows = frame(spark, zip("ggggg", "abcde", [9, 9, 7, 7, 1]), "g string, name string, score int")
 
@@ -44,18 +56,15 @@ def test_spread_join_equals_a_plain_join(spark, how):
 
 
 @pytest.mark.parametrize("payload", ["id", "0"], ids=["different rows", "exact copies"])
-def test_a_key_with_a_third_of_the_rows_is_joined_by_many_tasks(spark, payload):
-    session = spark.newSession()
-    session.conf.set("spark.sql.adaptive.enabled", "false")
-    session.conf.set("spark.sql.shuffle.partitions", "32")
-    rows = session.range(90_000, numPartitions=32).selectExpr("if(id % 3 = 0, 0, id) AS key", f"{payload} AS payload")
-    joined = spread_join(rows, session.range(90_000).toDF("key").hint("merge"), ["key"])
-    task_rows = dict(rows_of(joined.groupBy(F.spark_partition_id()).count()))
-    assert sum(task_rows.values()) == 90_000
-    assert max(task_rows.values()) < 9_000
+def test_a_key_with_a_third_of_the_rows_is_joined_by_many_tasks(many_tasks, payload):
+    ids = many_tasks.range(90_000, numPartitions=32)
+    rows = ids.selectExpr("if(id % 3 = 0, 0, id) AS key", f"{payload} AS payload")
+    task_rows = rows_per_task(spread_join(rows, ids.toDF("key").hint("merge"), ["key"]))
+    assert sum(task_rows) == 90_000
+    assert max(task_rows) < 9_000
 
 
-@pytest.mark.parametrize("bands", [2, 7, 500])
+@pytest.mark.parametrize("bands", [1, 2, 7, 500])
 def test_along_equals_a_walk_through_each_group(spark, bands):
     dice = random.Random(bands)
     orders = [*range(300), *range(2**62, 2**62 + 20)]
@@ -67,13 +76,21 @@ def test_along_equals_a_walk_through_each_group(spark, bands):
         expected.append((order, sum(earlier), earlier[-1] if earlier else None, later[0] if later else None))
 
     table = frame(spark, rows, "key string, position bigint, value int")
-    banded = with_band(table, "position", band_limits(table, "position", bands))
-    result = along(
-        banded, ["key"], "position", sum_before={"s": "value"}, previous={"p": "value"}, following={"f": "value"}
+    limits = sorted({float(orders[len(orders) * band // bands]) for band in range(1, bands)})
+    result = Bands(["key"], "position", F.col("key") != "c", limits).along(
+        table, sum_before={"s": "value"}, previous={"p": "value"}, following={"f": "value"}
     )
     assert bag(result.select("position", "s", "p", "f")) == bag(expected)
 
 
+def test_a_group_with_a_third_of_the_rows_is_walked_by_many_tasks(many_tasks):
+    rows = many_tasks.range(90_000).selectExpr("if(id % 3 = 0, 0, id) AS key", "nullif(id, 0) AS position", "1 AS one")
+    walked = Bands.where_crowded(rows, ["key"], "position").along(rows, sum_before={"earlier": "one"})
+    assert walked.where("earlier != if(key = 0, coalesce(position, 0) / 3, 0)").isEmpty()
+    assert max(rows_per_task(walked.where("earlier >= 0"))) < 9_000
+    assert not Bands.where_crowded(rows.where("key > 0"), ["key"], "position").limits
+
+
 def test_spans_merge_across_a_span_that_they_contain(spark):
     spans = [(1, 0, 50, 1), (1, 5, 6, 1), (1, 53, 53, 1), (1, 53, 53, 1), (1, 57, 57, 1), (2, 55, 55, 1)]
     merged = merge_spans(frame(spark, spans, "k int, a int, b int, n int"), "k", "a", "b", max_gap=3, sums=["n"])

@@ -7,7 +7,7 @@ from tillbeat.concurrency import side_by_side
 from tillbeat.functions.text import empty_as_null
 from tillbeat.operators.changes import changes_only
 from tillbeat.operators.merging import stored_rows, upsert
-from tillbeat.operators.ordered import along
+from tillbeat.operators.ordered import Bands
 from tillbeat.sources.deliveries import QUOTED_CUSTOMERS, Delivery, extend_quarantine, take_new_lines
 from tillbeat.sources.layouts import INT, LONG, TEXT, record
 from tillbeat.sources.scratch import cleaned_up, materialize, new_folder
@@ -43,17 +43,12 @@ def merge_addresses(lines: DataFrame, output_dir: str) -> DataFrame:
     delivery = Delivery("customer_text", lines.where(take_new_lines(store, lines)), QUOTED_CUSTOMERS)
     delivered, rejects = delivery.sift("customer_id", *ADDRESS, F.col("line_id").alias("from_line_id"))
     current = stored_rows(store, HISTORY, delivered, "customer_id").where(F.isnull("to_line_id")).drop("to_line_id")
-    versions = materialize(changes_only(current, delivered, "customer_id", "from_line_id", ADDRESS).drop("before"))
+    bands = Bands.where_crowded(delivered, ["customer_id"], "from_line_id")
+    versions = materialize(changes_only(current, delivered, bands, ADDRESS).drop("before"))
 
     # A stored version stands for itself and all before it, so it counts as many steps as its number.
     stepped = versions.withColumn("steps", F.coalesce("version_no", F.lit(1)))
-    linked = along(
-        stepped,
-        keys=["customer_id"],
-        order="from_line_id",
-        sum_before={"earlier": "steps"},
-        following={"to_line_id": "from_line_id"},
-    )
+    linked = bands.along(stepped, sum_before={"earlier": "steps"}, following={"to_line_id": "from_line_id"})
     changed = linked.where("NOT is_start OR to_line_id IS NOT NULL").withColumn("version_no", F.expr("earlier + steps"))
     side_by_side(
         store.spark,

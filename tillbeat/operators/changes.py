@@ -5,18 +5,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbeat.operators.ordered import along, band_limits, with_band
+from tillbeat.operators.ordered import Bands
 
 
-def changes_only(starts: DataFrame, updates: DataFrame, key: str, order: str, state: Sequence[str]) -> DataFrame:
+def changes_only(starts: DataFrame, updates: DataFrame, bands: Bands, state: Sequence[str]) -> DataFrame:
     """The ``starts``, and the ``updates`` whose ``state`` columns differ from those just before them.
 
-    ``starts`` has at most one row per key and precedes all its updates; ``is_start`` marks these rows.
-    ``before`` is the earlier state as a struct, null for a key's first row. Columns that only one
-    input has are null in the other's rows. The result has a ``band`` column for further work along
-    the same order. ``updates`` is read several times.
+    ``bands`` names the keys and the order. ``starts`` has at most one row per key, which comes before
+    all its updates in that order; ``is_start`` marks these rows. ``before`` is the earlier state as a
+    struct, null for a key's first row. Columns that only one input has are null in the other's rows.
     """
-    updates = with_band(updates, order, band_limits(updates, order))
-    rows = starts.withColumn("band", F.lit(-1)).unionByName(updates, allowMissingColumns=True)
-    compared = along(rows.withColumn("_state", F.struct(*state)), [key], order, previous={"before": "_state"})
-    return compared.where(~F.equal_null("_state", "before")).drop("_state").withColumn("is_start", F.col("band") < 0)
+    rows = starts.withColumn("is_start", F.lit(True)).unionByName(
+        updates.withColumn("is_start", F.lit(False)), allowMissingColumns=True
+    )
+    compared = bands.along(rows.withColumn("_state", F.struct(*state)), previous={"before": "_state"})
+    return compared.where(~F.equal_null("_state", "before")).drop("_state")

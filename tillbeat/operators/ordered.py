@@ -1,69 +1,97 @@
-"""Running totals and neighbouring values along an order, for groups too large for one task.
+"""Running totals and neighbouring values along an order, also for groups too large for one task.
 
-A plain window sorts a whole group in one task. Here the order is cut into bands: a window covers
-one band of one group, and what lies beyond it comes from one summary row per band. Only those rows,
-a few thousand at most, are sorted together for a group.
+A plain window sorts a whole group in one task. Here the order of a crowded group is cut into bands: a
+window covers one band, and what lies beyond it comes from one summary row per band. Only those rows,
+a few thousand at most, are sorted together. Every other group is a single band and needs no summary.
 """
 
+import math
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillbeat.operators.skew import piece_count
+from tillbeat.operators.skew import Crowding, piece_count
 
 
-def band_limits(rows: DataFrame, column: str, bands: int | None = None) -> list[float]:
-    """Values of a numeric column that cut ``rows`` into bands of about equal size."""
-    bands = bands or piece_count(rows.sparkSession)
-    shares = [band / bands for band in range(1, bands)]
-    return sorted(set(rows.approxQuantile(column, shares, 0.25 / bands)))
-
-
-def with_band(rows: DataFrame, column: str, limits: Sequence[float]) -> DataFrame:
-    """Add ``band``, the number of ``limits`` at or below the value of ``column``."""
-    if not limits:
-        return rows.withColumn("band", F.lit(0))
-    banded = Bucketizer(splits=[-float("inf"), *limits, float("inf")], inputCol=column, outputCol="_band")
-    return banded.transform(rows).withColumn("band", F.col("_band").cast("int")).drop("_band")
-
-
-def along(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: str,
-    *,
-    sum_before: Mapping[str, str] | None = None,
-    previous: Mapping[str, str] | None = None,
-    following: Mapping[str, str] | None = None,
-) -> DataFrame:
-    """Add to each row what precedes or follows it in its group. Each mapping is new name to column.
-
-    ``sum_before`` adds up the earlier rows (0 if none). ``previous`` and ``following`` give the
-    nearest earlier or later value that isn't null. ``rows`` needs a ``band`` column that never falls
-    as ``order`` rises; ``keys`` must not be null, and ``order`` must not repeat within a group.
+@dataclass(frozen=True)
+class Bands:
+    """The ``limits`` at which the ``crowded`` groups of ``keys`` are cut along the numeric column ``order``.
+
+    Keys must not be null, and ``order`` must not repeat within a group; a null comes first. The cuts
+    only share out the work, so bands measured on one table give right results on any other.
     """
-    cell = [*keys, "band"]
-    rows_before, rows_after = _before(cell, F.asc(order)), _before(cell, F.desc(order))
-    bands_before, bands_after = _before(keys, F.asc("band")), _before(keys, F.desc("band"))
-
-    summaries, carried, results = [], {}, {}
-    for name, column in (sum_before or {}).items():
-        summaries.append(F.sum(column).alias(name))
-        carried[name] = F.coalesce(F.sum(name).over(bands_before), F.lit(0))
-        results[name] = F.coalesce(F.sum(column).over(rows_before), F.lit(0)) + F.col(name)
-    for wanted, outermost, near_rows, near_bands in (
-        (previous, F.max_by, rows_before, bands_before),
-        (following, F.min_by, rows_after, bands_after),
-    ):
-        for name, column in (wanted or {}).items():
-            summaries.append(outermost(column, F.when(F.isnotnull(column), F.struct(order))).alias(name))
-            carried[name] = F.last(name, ignorenulls=True).over(near_bands)
-            results[name] = F.coalesce(F.last(column, ignorenulls=True).over(near_rows), name)
-
-    from_other_bands = rows.groupBy(*cell).agg(*summaries).withColumns(carried)
-    return rows.join(from_other_bands, cell).withColumns(results)
+
+    keys: Sequence[str]
+    order: str
+    crowded: Column
+    limits: Sequence[float]
+
+    @classmethod
+    def where_crowded(cls, rows: DataFrame, keys: Sequence[str], order: str) -> "Bands":
+        """Bands for the groups that hold more than their share of ``rows``, if there are any."""
+        crowding = Crowding.measure(rows, keys)
+        crowded = crowding.is_crowded(keys)
+        return cls(keys, order, crowded, _even_limits(rows.where(crowded), order) if crowding.pieces else [])
+
+    @classmethod
+    def everywhere(cls, rows: DataFrame, keys: Sequence[str], order: str) -> "Bands":
+        """Bands for all groups, when these are known to be few and large."""
+        return cls(keys, order, F.lit(True), _even_limits(rows, order))
+
+    def along(
+        self,
+        rows: DataFrame,
+        *,
+        sum_before: Mapping[str, str] | None = None,
+        previous: Mapping[str, str] | None = None,
+        following: Mapping[str, str] | None = None,
+    ) -> DataFrame:
+        """Add to each row what precedes or follows it in its group. Each mapping is new name to column.
+
+        ``sum_before`` adds up the earlier rows (0 if none). ``previous`` and ``following`` give the
+        nearest earlier or later value that isn't null. ``rows`` may be read twice.
+        """
+        cell = [*self.keys, "_band"]
+        rows_before, rows_after = _before(cell, F.asc(self.order)), _before(cell, F.desc(self.order))
+        bands_before, bands_after = _before(self.keys, F.asc("_band")), _before(self.keys, F.desc("_band"))
+
+        # For each new column: a band's summary, what the other bands' summaries carry into it, and the result.
+        summaries, carried, results = [], {}, {}
+        for name, column in (sum_before or {}).items():
+            summaries.append(F.sum(column).alias(name))
+            carried[name] = F.sum(name).over(bands_before)
+            results[name] = F.coalesce(F.sum(column).over(rows_before), F.lit(0)) + F.coalesce(name, F.lit(0))
+        for wanted, outermost, near_rows, near_bands in (
+            (previous, F.max_by, rows_before, bands_before),
+            (following, F.min_by, rows_after, bands_after),
+        ):
+            for name, column in (wanted or {}).items():
+                summaries.append(outermost(column, F.when(F.isnotnull(column), F.struct(self.order))).alias(name))
+                carried[name] = F.last(name, ignorenulls=True).over(near_bands)
+                results[name] = F.coalesce(F.last(column, ignorenulls=True).over(near_rows), name)
+
+        if self.limits:
+            banded = self._with_band(rows)
+            from_other_bands = banded.where(self.crowded).groupBy(*cell).agg(*summaries).withColumns(carried)
+            banded = banded.join(from_other_bands, cell, "left")
+        else:
+            banded = rows.withColumns({"_band": F.lit(0), **dict.fromkeys(carried, F.lit(None))})
+        return banded.withColumns(results).drop("_band")
+
+    def _with_band(self, rows: DataFrame) -> DataFrame:
+        place = F.coalesce(F.when(self.crowded, F.col(self.order).cast("double")), F.lit(-math.inf))
+        bucketizer = Bucketizer(splits=[-math.inf, *self.limits, math.inf], inputCol="_place", outputCol="_bucket")
+        banded = bucketizer.transform(rows.withColumn("_place", place))
+        return banded.select(*rows.columns, F.col("_bucket").cast("int").alias("_band"))
+
+
+def _even_limits(rows: DataFrame, column: str) -> list[float]:
+    """Values of a numeric column that cut ``rows`` into bands of about equal size."""
+    bands = piece_count(rows.sparkSession)
+    return sorted(set(rows.approxQuantile(column, [band / bands for band in range(1, bands)], 0.25 / bands)))
 
 
 def _before(partition: Sequence[str], order: Column) -> WindowSpec:

@@ -54,13 +54,16 @@ class Crowding:
         crowded = {bucket: math.ceil(count / fair_share) for bucket, count in fullest.items() if count > fair_share}
         return cls(row_count, crowded)
 
+    def is_crowded(self, keys: Sequence[str]) -> Column:
+        """Whether a row's ``keys`` lie in a crowded bucket."""
+        return bucket_of(keys).isin(list(self.pieces))
+
     def join(self, rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
         """An inner, left, semi or anti join that deals crowded rows out and copies their ``lookup`` rows."""
         if not self.pieces:
             return rows.join(lookup, list(keys), how)
         pieces_by_bucket = F.map_from_arrays(F.lit(list(self.pieces)), F.lit(list(self.pieces.values())))
-        bucket = bucket_of(keys).cast("int")
-        pieces = F.when(bucket.isin(*self.pieces), pieces_by_bucket[bucket]).otherwise(1)
+        pieces = F.when(self.is_crowded(keys), pieces_by_bucket[bucket_of(keys).cast("int")]).otherwise(1)
         # Content spreads the rows of one task and the task's number spreads exact copies. Neither
         # depends on the order of rows, so a task that is run again deals the same way.
         dealt = rows.withColumn("_piece", F.pmod(F.hash(F.spark_partition_id(), *rows.columns), pieces))

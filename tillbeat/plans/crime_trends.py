@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillbeat.functions.dates import SECONDS_PER_DAY, clock_seconds, month_index, month_index_key
-from tillbeat.operators.ordered import along, band_limits, with_band
+from tillbeat.operators.ordered import Bands
 from tillbeat.operators.skew import spread_join
 from tillbeat.plans.crime_counts import RESIDENCE, at_location, dated_crimes, timed_crimes
 from tillbeat.sources.scratch import materialize
@@ -108,13 +108,8 @@ def repeat_targets(crimes: DataFrame, days: int = REPEAT_DAYS) -> DataFrame:
         .groupBy("block_name", "second")
         .agg(F.sum("change").alias("change"), F.max("hit").alias("hit"))
     )
-    history = along(
-        with_band(timeline, "second", band_limits(incidents, "second")),
-        keys=["block_name"],
-        order="second",
-        sum_before={"earlier_incidents": "change"},
-        previous={"previous_hit": "hit"},
-    )
+    bands = Bands.where_crowded(incidents, ["block_name"], "second")
+    history = bands.along(timeline, sum_before={"earlier_incidents": "change"}, previous={"previous_hit": "hit"})
     return spread_join(incidents, history.where(F.isnotnull("hit")), ["block_name", "second"]).select(
         "crime_id",
         "block_name",

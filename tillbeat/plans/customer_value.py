@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbeat.functions.money import from_cents
-from tillbeat.operators.ordered import along, band_limits, with_band
+from tillbeat.operators.ordered import Bands
 from tillbeat.operators.skew import spread_join
 from tillbeat.plans import sales
 from tillbeat.sources.scratch import materialize
@@ -18,12 +18,8 @@ def revenue_concentration(orders: DataFrame, items: DataFrame) -> DataFrame:
     lifetime = sales.order_revenue(orders, items).groupBy("customer_id").agg(F.sum("cents").alias("cents"))
     lifetime = materialize(lifetime.where("cents > 0")).withColumn("highest_first", -F.col("cents"))
     levels = lifetime.groupBy("highest_first").agg(F.count("*").alias("holders"), F.sum("cents").alias("held"))
-    standings = along(
-        with_band(levels, "highest_first", band_limits(lifetime, "highest_first")),
-        keys=[],
-        order="highest_first",
-        sum_before={"holders_above": "holders", "held_above": "held"},
-    )
+    bands = Bands.everywhere(lifetime, keys=[], order="highest_first")
+    standings = bands.along(levels, sum_before={"holders_above": "holders", "held_above": "held"})
     all_revenue = lifetime.agg(F.sum("cents")).scalar()
     return spread_join(lifetime, standings, ["highest_first"]).select(
         "customer_id",
@@ -59,8 +55,8 @@ def value_scores(orders: DataFrame, items: DataFrame) -> DataFrame:
         "revenue_score": F.col("total_revenue"),
     }
     values = buyers.withColumns(merits).unpivot([], list(merits), "measure", "merit")
-    levels = with_band(values.groupBy("measure", "merit").count(), "merit", band_limits(values, "merit"))
-    standings = along(levels, ["measure"], "merit", sum_before={"worse": "count"})
+    levels = values.groupBy("measure", "merit").count()
+    standings = Bands.everywhere(values, ["measure"], "merit").along(levels, sum_before={"worse": "count"})
     score = F.expr(f"1 + {SCORE_STEPS} * worse DIV {max(buyers.count(), 1)}").alias("score")
     thresholds = standings.groupBy("measure", score).agg(F.min("merit")).collect()
 

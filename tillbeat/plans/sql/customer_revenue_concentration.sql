@@ -1,4 +1,4 @@
-SELECT customer_id, revenue::DOUBLE AS total_revenue, rank() OVER (ORDER BY revenue DESC) AS revenue_rank,
-       sum(revenue) OVER (ORDER BY revenue DESC) / sum(revenue) OVER () AS cumulative_share
-FROM (SELECT customer_id, sum(amount) AS revenue FROM all_orders GROUP BY ALL)
-WHERE revenue > 0
+SELECT customer_id, cents / 100 AS total_revenue, rank() OVER highest_first AS revenue_rank,
+       sum(cents) OVER highest_first / sum(cents) OVER () AS cumulative_share
+FROM (SELECT customer_id, (sum(amount) * 100)::BIGINT AS cents FROM all_orders GROUP BY ALL HAVING cents > 0)
+WINDOW highest_first AS (ORDER BY cents DESC)

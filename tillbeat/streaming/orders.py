@@ -11,6 +11,7 @@ from tillbeat.functions.money import from_cents, to_cents
 from tillbeat.operators.changes import changes_only
 from tillbeat.operators.membership import build_bitmap, not_in_bitmaps
 from tillbeat.operators.merging import add_to_totals, append_to_log, stored_rows
+from tillbeat.operators.ordered import Bands
 from tillbeat.sources.deliveries import PLAIN_ORDERS, Delivery, extend_quarantine, take_new_lines
 from tillbeat.sources.layouts import LINES, LONG, ORDER_ITEMS, TEXT, only, record
 from tillbeat.sources.scratch import materialize
@@ -65,7 +66,8 @@ def status_changes(updates: DataFrame, logged: DataFrame, loaded_orders: DataFra
         .groupBy("order_id")
         .agg(F.max_by("order_status", F.struct("line_id")).alias("order_status"))
     )
-    changes = changes_only(materialize(starts), updates, "order_id", "line_id", ["order_status"]).where("NOT is_start")
+    bands = Bands.where_crowded(updates, ["order_id"], "line_id")
+    changes = changes_only(materialize(starts), updates, bands, ["order_status"]).where("NOT is_start")
     return changes.selectExpr("line_id", "order_id", "before.order_status AS old_status", "order_status AS new_status")
 
 

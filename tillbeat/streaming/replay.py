@@ -14,7 +14,7 @@ from tillbeat.sources.tables import is_merged, read_table, table_path
 from tillbeat.streaming.runner import Pace
 
 BATCHES = 3
-MAX_ROWS_PER_INBOX_FILE = 250_000
+MIN_ROWS_PER_TASK = 50_000
 
 Follow = Callable[..., StreamingQuery]
 
@@ -48,7 +48,8 @@ def replay_in_order(follow: Follow, rows: DataFrame, order: str) -> Store:
     A stream takes waiting files in no reliable order, so each slice is delivered once the last one is done.
     """
     spark = rows.sparkSession
-    (limits,) = rows.agg(F.percentile_approx(order, [batch / BATCHES for batch in range(1, BATCHES)], 100)).first()
+    shares = [batch / BATCHES for batch in range(1, BATCHES)]
+    row_count, limits = rows.agg(F.count("*"), F.percentile_approx(order, shares, accuracy=100)).first()
     slices = []
     for limit in limits or []:
         slices.append(rows.where(F.col(order) < limit))
@@ -58,15 +59,21 @@ def replay_in_order(follow: Follow, rows: DataFrame, order: str) -> Store:
     with cleaned_up():
         inbox = new_folder(spark, "inbox")
         for number, delivered in enumerate([*slices, rows]):
-            delivered.write.parquet(f"{inbox}/slice-{number}")
+            writer = delivered.write.option("maxRecordsPerFile", _rows_per_file(spark, row_count))
+            writer.parquet(f"{inbox}/slice-{number}")
             follow(spark, inbox, output_dir).awaitTermination()
     return Store(spark, output_dir)
 
 
+def _rows_per_file(spark: SparkSession, row_count: int) -> int:
+    """A file size that gives every batch a file, and a large batch one for each core."""
+    batch_rows = math.ceil(row_count / BATCHES)
+    return max(math.ceil(batch_rows / spark.sparkContext.defaultParallelism), min(batch_rows, MIN_ROWS_PER_TASK))
+
+
 def _fill_inbox(rows: DataFrame, file_format: str) -> str:
     inbox = new_folder(rows.sparkSession, "inbox")
-    rows_per_file = min(math.ceil(rows.count() / BATCHES), MAX_ROWS_PER_INBOX_FILE)
-    rows.write.save(inbox, file_format, maxRecordsPerFile=rows_per_file)
+    rows.write.save(inbox, file_format, maxRecordsPerFile=_rows_per_file(rows.sparkSession, rows.count()))
     return inbox
 
 
