@@ -42,6 +42,12 @@ def test_a_job_publishes_and_its_output_can_be_described(spark, capsys, text_fol
     assert described["quarantined"] == {"missing_field": 1}
 
 
+def test_a_missing_folder_is_reported_in_one_line(spark, capsys, tmp_path, output_dir):
+    assert main(["monthly-crimes", "--crimes-dir", str(tmp_path / "nowhere"), "--output-dir", output_dir]) == 1
+    (message,) = capsys.readouterr().err.splitlines()
+    assert "nowhere" in message
+
+
 def test_sql_runs_on_text_files(spark, capsys, text_folder):
     statement = """SELECT upper(c.customer_fname) FROM customers c
                    LEFT OUTER JOIN orders o ON c.customer_id = o.order_customer_id WHERE o.order_id IS NULL"""

@@ -1,6 +1,7 @@
 """Every query on three sets of tables, compared with its DuckDB statement where it has one."""
 
 from concurrent.futures import ThreadPoolExecutor
+from unittest import mock
 
 import pytest
 
@@ -8,15 +9,19 @@ from tests.awkward_tables import awkward_tables
 from tests.helpers import assert_same_rows, duckdb_over, rows_of, write_tables
 from tillbeat.catalog import QUERIES
 from tillbeat.crosscheck import duckdb_statement, statement_names
+from tillbeat.operators import skew
 from tillbeat.sources import scratch
 
 
 @pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
 def data_dir(request, data_root, tmp_path_factory):
     if request.param == "sample":
-        return str(data_root / "sf0.01")
+        yield str(data_root / "sf0.01")
+        return
     rows = awkward_tables() if request.param == "awkward" else {}
-    return write_tables(tmp_path_factory.mktemp(request.param), **rows)
+    # Let a few rows make a key crowded, so that these small tables go through the salted joins and the bands.
+    with mock.patch.object(skew, "MIN_PIECE_ROWS", 3):
+        yield write_tables(tmp_path_factory.mktemp(request.param), **rows)
 
 
 @pytest.fixture(scope="module")

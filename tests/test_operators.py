@@ -18,6 +18,7 @@ from tillbeat.operators.pairs import member_pairs
 from tillbeat.operators.ranking import first_per_group, top_overall, top_per_group
 from tillbeat.operators.skew import Crowding, spread_join
 from tillbeat.operators.spans import merge_spans
+from tillbeat.sources.scratch import materialize
 
 
 @pytest.fixture(scope="module")
@@ -132,6 +133,14 @@ def test_member_pairs_are_complete_across_tiles(spark):
     assert bag(pairs.select("member", "other_member")) == bag(expected)
 
 
+def test_the_pairs_of_a_large_group_are_formed_by_many_tasks(spark):
+    members = spark.range(3000, numPartitions=1).selectExpr("1 AS group", "3000 AS size", "id AS member")
+    matches = frame(spark, [(1, 3000, 1, 3000)], "group int, size int, other_group int, other_size int")
+    task_rows = rows_per_task(member_pairs(matches, materialize(members)))
+    assert sum(task_rows) == 3000 * 2999 // 2
+    assert max(task_rows) < sum(task_rows) / 3
+
+
 def test_one_edit_pairs_at_every_length_and_block_boundary(spark):
     def one_edit_apart(a, b):
         if len(a) == len(b):

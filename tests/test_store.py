@@ -84,10 +84,11 @@ def test_many_appends_are_gathered_into_few_folders(spark, output_dir, table):
 def test_upsert_matches_null_keys_and_leaves_other_partitions(spark, output_dir):
     store = Store(spark, output_dir)
     store.replace(COUNTS, counts(spark, ("202101", 1), (None, 2), ("", 3)))
-    january = store.folders(COUNTS, ["202101"])
+    january, other = store.folders(COUNTS, ["202101"]), store.folders(COUNTS, ["other"])
     upsert(store, COUNTS, counts(spark, (None, 9), ("202102", 4)), ["month_key"])
     assert bag(store.read(COUNTS)) == bag([("202101", 1), (None, 9), ("", 3), ("202102", 4)])
     assert store.folders(COUNTS, ["202101"]) == january
+    assert store.superseded() == other
 
 
 def test_totals_that_fall_to_zero_empty_their_partition(spark, output_dir):

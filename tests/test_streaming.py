@@ -79,6 +79,7 @@ STREAMS = {
 
 
 @pytest.mark.parametrize("name", STREAMS)
+@mock.patch("tillbeat.sources.store.MAX_FOLDERS_PER_PARTITION", 1)
 def test_stops_before_and_after_a_commit_neither_lose_nor_double(spark, tmp_path, name):
     follow, names, table = STREAMS[name]
     rows = awkward_tables(seed=2)

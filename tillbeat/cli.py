@@ -8,6 +8,7 @@ import sys
 from collections.abc import Callable, Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -192,7 +193,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     with scratch.cleaned_up():
         try:
             result = (run_query if command == "query" else COMMANDS[command])(spark, **options)
-        except ValueError as error:
+        except (ValueError, AnalysisException) as error:
             print(f"tillbeat {command}: {error}", file=sys.stderr)
             return 1
         if isinstance(result, StreamingQuery):

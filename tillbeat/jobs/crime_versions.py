@@ -7,6 +7,7 @@ from tillbeat.concurrency import side_by_side
 from tillbeat.functions.dates import month_key, real_time_day
 from tillbeat.functions.text import empty_as_null, unquoted_field
 from tillbeat.operators.merging import add_to_totals, append_to_log
+from tillbeat.operators.skew import Crowding
 from tillbeat.operators.versions import current_versions, version_moves
 from tillbeat.sources.delimited import QuotedReading
 from tillbeat.sources.deliveries import DATE_HEADER, Delivery, extend_quarantine, take_new_lines
@@ -45,7 +46,9 @@ TIMED_VERSIONS = QuotedReading(
 def latest_versions(crimes: DataFrame) -> DataFrame:
     """Each report's current row, with the number of its distinct update times and of all its rows."""
     return (
-        crimes.groupBy("crime_id", "updated_on")
+        Crowding.measure(crimes, ["crime_id"])
+        .gathered(crimes, ["crime_id"])
+        .groupBy("crime_id", "updated_on")
         .agg(F.max(F.struct(*PRECEDENCE)).alias("version"), F.count("*").alias("rows"))
         .groupBy("crime_id")
         .agg(F.max("version").alias("version"), F.count("*").alias("version_count"), F.sum("rows").alias("row_count"))

@@ -75,7 +75,8 @@ def item_facts(
         "order_item_quantity AS quantity",
         "order_item_subtotal AS subtotal",
     )
-    ordered = Crowding.measure(lines, ["order_id"]).join(lines.distinct(), heads, ["order_id"], "left")
+    crowding = Crowding.measure(lines, ["order_id"])
+    ordered = crowding.join(crowding.gathered(lines, ["order_id"]).distinct(), heads, ["order_id"], "left")
     return (
         with_category(ordered, products, categories, "left")
         .join(departments, "department_id", "left")

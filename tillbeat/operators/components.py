@@ -64,6 +64,7 @@ def _leaders(links: DataFrame, seed: int) -> DataFrame:
         return F.xxhash64(F.lit(seed), column)
 
     def lowest_in_reach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Number a chunk's nodes by hash, then hang each link's higher root on its lower until none differ."""
         while chunk := list(islice(batches, BATCHES_PER_CHUNK)):
             node, other, node_hash, other_hash = (column.to_numpy() for column in pa.Table.from_batches(chunk).columns)
             _, first, ends = np.unique(np.append(node_hash, other_hash), return_index=True, return_inverse=True)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-TILE_SIZE = 512
+TILE_SIZE = 128
 
 
 def member_pairs(matches: DataFrame, members: DataFrame, tile_size: int = TILE_SIZE) -> DataFrame:
@@ -17,11 +17,14 @@ def member_pairs(matches: DataFrame, members: DataFrame, tile_size: int = TILE_S
     sides = F.struct("size", "group"), F.struct(F.col("other_size").alias("size"), F.col("other_group").alias("group"))
     pairs = matches.withColumns({"_smaller": F.least(*sides), "_larger": F.greatest(*sides)})
     own_tile = F.pmod(F.xxhash64("member"), F.ceil(F.col("size") / tile_size))
+    # Few rows go in and many come out. A fixed number of tasks keeps Spark from sizing them by their input.
+    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tile = ["_group", "_tile"]
     for side in ("_smaller", "_larger"):
         all_tiles = F.sequence(F.lit(0), F.ceil(F.col(f"{side}.size") / tile_size) - 1)
         wanted = pairs.withColumn("_group", F.col(f"{side}.group")).withColumn("_tile", F.explode(all_tiles))
         tiled = members.select(F.col("group").alias("_group"), own_tile.alias("_tile"), F.col("member").alias(side))
-        pairs = wanted.drop(side).join(tiled, ["_group", "_tile"]).drop("_group", "_tile")
+        pairs = wanted.drop(side).repartition(tasks, *tile).join(tiled.hint("merge"), tile).drop(*tile)
     return pairs.where("group != other_group OR _smaller < _larger").select(
         *matches.columns,
         F.least("_smaller", "_larger").alias("member"),

@@ -58,6 +58,13 @@ class Crowding:
         """Whether a row's ``keys`` lie in a crowded bucket."""
         return bucket_of(keys).isin(list(self.pieces))
 
+    def gathered(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """``rows`` shuffled by ``keys``, so that all later steps within a key share that one shuffle.
+
+        If any key is crowded the rows stay as they are, and each step reduces them before its own shuffle.
+        """
+        return rows if self.pieces else rows.repartition(*keys)
+
     def join(self, rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
         """An inner, left, semi or anti join that deals crowded rows out and copies their ``lookup`` rows."""
         if not self.pieces:

@@ -74,15 +74,18 @@ class Reading(ABC):
     rules: Mapping[str, Callable[[Column], Column]] = field(default_factory=dict)
 
     def is_header(self) -> Column:
+        """Whether the line holds the header's label in the header's field."""
         if self.header is None:
             return F.lit(False)
         name, label = self.header
         return _line_starts(f"(?:{_PLAIN_FIELD},){{{self._position(name)}}}{re.escape(label)}{_FIELD_END}")
 
     def is_record(self) -> Column:
+        """Whether the line is well-formed and no header."""
         return self._passes() & ~self.is_header()
 
     def is_malformed(self) -> Column:
+        """Whether the line is neither well-formed nor a header."""
         return ~self._passes() & ~self.is_header()
 
     def records(self, lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

@@ -116,10 +116,14 @@ class Store:
         """The written folders that no table uses any more, which can go once no job is reading or writing."""
         unused = []
         for name, folders in self._tables.items():
-            in_use = {folder.split("/")[1] for folder in folders}
-            written = self._files.names_in(f"{self.folder}/{name}")
-            unused += [f"{self.folder}/{name}/{folder}" for folder in written if folder not in in_use]
-        return unused
+            in_use = set(folders)
+            for write in self._children(name):
+                partitions = [folder for folder in self._children(write) if _partition_of(folder)]
+                if in_use.isdisjoint([write, *partitions]):
+                    unused.append(write)
+                else:
+                    unused += [folder for folder in partitions if folder not in in_use]
+        return [f"{self.folder}/{folder}" for folder in unused]
 
     def read(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
         """The table's rows; later writes don't affect the result. An unwritten table is empty."""
@@ -172,7 +176,10 @@ class Store:
         placed = rows.withColumns({label: table.partitioning.value(), "_lane": table.partitioning.lane()})
         rows = placed.hint("rebalance", label, "_lane").drop("_lane")
         rows.write.save(path, table.format, partitionBy=label, maxRecordsPerFile=MAX_ROWS_PER_FILE)
-        return [f"{folder}/{name}" for name in self._files.names_in(path) if name.startswith(f"{label}=")]
+        return [child for child in self._children(folder) if _partition_of(child)]
+
+    def _children(self, folder: str) -> list[str]:
+        return [f"{folder}/{name}" for name in self._files.names_in(f"{self.folder}/{folder}")]
 
     def _commit_file(self, version: int) -> str:
         return f"{self.folder}/_commits/{version:08d}.json"
