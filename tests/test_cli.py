@@ -58,6 +58,13 @@ def test_sql_runs_on_text_files(spark, capsys, text_folder):
     assert "NAME2" in shown and "NAME1" not in shown
 
 
+def test_sql_sees_the_leading_fields_of_crime_lines_of_any_width(spark, capsys, text_folder):
+    statement = "SELECT concat(primary_type, '=', count(*)) FROM crime_fields GROUP BY primary_type"
+    crimes = text_folder([CRIME_LINE, CRIME_LINE + ",more" * 20])
+    assert main(["sql-on-text", "--statement", statement, "--crimes-dir", crimes]) == 0
+    assert "THEFT=2" in capsys.readouterr().out
+
+
 def test_a_stream_catches_up_and_stops(spark, capsys, text_folder, output_dir):
     inbox = text_folder([CRIME_LINE], [CRIME_LINE])
     assert main(["follow-monthly-crimes", "--crimes-inbox", inbox, "--output-dir", output_dir, "--max-files", "1"]) == 0

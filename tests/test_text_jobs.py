@@ -138,6 +138,14 @@ def test_loading_again_adds_no_rows(spark, text_folder, output_dir, load, lines,
     assert quarantined(spark, output_dir, "raw_line") == bag([("broken",)])
 
 
+def test_a_single_file_or_a_tree_of_folders_can_be_loaded(spark, tmp_path, output_dir):
+    for day, lines in {"monday": ORDERS[:2], "tuesday": ORDERS[2:]}.items():
+        (tmp_path / "in" / day).mkdir(parents=True)
+        (tmp_path / "in" / day / "orders.txt").write_text("\r\n".join(lines))
+    assert loads.run_order_load(spark, tmp_path / "in" / "monday" / "orders.txt", output_dir).count() == 2
+    assert bag(loads.run_order_load(spark, tmp_path / "in", output_dir).select("order_status")) == {("OPEN",): 6}
+
+
 def test_orders_are_stored_by_month(spark, text_folder, output_dir):
     loads.run_order_load(spark, text_folder(ORDERS, ["7,2021-02-30,1,OPEN"]), output_dir)
     folders = Store(spark, output_dir).folders(loads.ORDERS)

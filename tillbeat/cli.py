@@ -7,6 +7,7 @@ import logging
 import sys
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -57,13 +58,15 @@ def run_sql_on_text(
     """Run a Spark SQL statement on the well-formed lines of text files.
 
     The given folders are available as orders, order_items and customers, by the plain reading, and as
-    crimes, by the quoted reading.
+    crimes, by the quoted reading. crime_fields has the leading fields of each crime line as the text
+    reports split them, however many more the line has.
     """
     views = {
         "orders": (deliveries.order_files, orders_dir),
         "order_items": (deliveries.item_files, items_dir),
         "customers": (deliveries.customer_files, customers_dir),
         "crimes": (deliveries.crime_files, crimes_dir),
+        "crime_fields": (partial(deliveries.crime_files, reading=crime_reports.TYPE_AND_LOCATION), crimes_dir),
     }
     for name, (delivery_in, folder) in views.items():
         if folder is not None:

@@ -23,8 +23,8 @@ def as_lines(text: DataFrame) -> DataFrame:
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every line, blank ones too, of a UTF-8 text file or a folder of them."""
-    return as_lines(spark.read.text(str(path)))
+    """Every line, blank ones too, of a UTF-8 text file, or of the files in and below a folder."""
+    return as_lines(spark.read.text(str(path), recursiveFileLookup=True))
 
 
 def unpack(*line_tables: DataFrame) -> list[str]:
