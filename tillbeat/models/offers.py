@@ -70,8 +70,8 @@ def best_offers(owned: DataFrame, products: DataFrame, n: int = OFFERS, prior: f
 
     own_taste = F.when(F.col("shelf") != _WHOLE_CATALOGUE, F.sum("purchases") / F.max("shelf_sold")).otherwise(0)
     tastes = (
-        owned.join(best_sellers.select("product_id", "shelf", "shelf_sold"), "product_id")
-        .repartition("customer_id")
+        owned.repartition("customer_id")
+        .join(best_sellers.select("product_id", "shelf", "shelf_sold"), "product_id")
         .groupBy("customer_id", "shelf")
         .agg((own_taste + prior / (all_sold or 1)).alias("taste"), F.collect_list("product_id").alias("owned"))
         .withColumn("depth", F.size("owned") + n)

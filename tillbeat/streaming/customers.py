@@ -87,7 +87,9 @@ def follow_top_customers(
         months = add_to_totals(store, MONTHLY_REVENUE, credited, ["month_key", "customer_id"], "credits")
         if months:
             customers = read_table(store.spark, data_dir, "retail_customers")
-            ranked = top_by_rank(store.read(MONTHLY_REVENUE, months), customers).to(TOP_CUSTOMERS.schema)
+            # The revenues compress so well that millions of them would pass for small enough to broadcast.
+            revenue = store.read(MONTHLY_REVENUE, months).hint("merge")
+            ranked = top_by_rank(revenue, customers).to(TOP_CUSTOMERS.schema)
             other_months = store.read(TOP_CUSTOMERS).where(~MONTHLY_REVENUE.partitioning.value().isin(months))
             store.replace(TOP_CUSTOMERS, other_months.union(ranked))
 
