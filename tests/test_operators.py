@@ -114,7 +114,8 @@ def test_components_of_a_long_chain_a_hub_and_scattered_links(spark, batch_rows)
             groups.update(dict.fromkeys(smaller, larger))
 
     found = defaultdict(list)
-    for node, component in rows_of(connected_components(frame(spark, links, "node bigint, other bigint"))):
+    labels = connected_components(frame(spark, links, "node bigint, other bigint"), chunk_links=50 * batch_rows)
+    for node, component in rows_of(labels):
         found[component].append(node)
     assert sum(map(len, found.values())) == len(groups)
     assert all(set(nodes) == groups[component] for component, nodes in found.items())

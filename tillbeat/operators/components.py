@@ -8,7 +8,6 @@ connected component analysis", 2020). Following whole chunks saves most of those
 """
 
 from collections.abc import Iterator
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -16,68 +15,88 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbeat.operators.skew import Crowding
-from tillbeat.sources.scratch import materialize
+from tillbeat.sources.scratch import WorkingTables, materialize
 
-# With Arrow's usual 10,000 rows to a batch, a task holds half a million links at a time.
-BATCHES_PER_CHUNK = 50
 
-
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, chunk_links: int = 500_000) -> DataFrame:
     """Label the nodes of the undirected ``links`` (``node``, ``other``) as ``node``, ``component``.
 
     Nodes are 64-bit numbers, and ``component`` is one of the component's nodes. Nodes without a
-    link to another node are left out.
+    link to another node are left out. A task holds about ``chunk_links`` links at a time.
     """
-    links = _tidied(links)
+    with WorkingTables() as work:
+        return materialize(component_labels(links, work, chunk_links))
+
+
+def with_component(rows: DataFrame, key: str, links: DataFrame) -> DataFrame:
+    """``rows``, stored with the ``component`` of their ``key``; an unlinked row is its own component."""
+    with WorkingTables() as work:
+        labels = component_labels(links, work).withColumnRenamed("node", key)
+        return materialize(rows.join(labels, key, "left").withColumn("component", F.coalesce("component", key)))
+
+
+def component_labels(links: DataFrame, work: WorkingTables, chunk_links: int = 500_000) -> DataFrame:
+    """The result of ``connected_components`` as a plan that reads tables of ``work``."""
+    links = work.store(_tidied(links))
     passes: list[tuple[DataFrame, Crowding]] = []
-    while not links.isEmpty():
-        leaders = materialize(_leaders(links, seed=len(passes)))
+    while links.count() > chunk_links:
+        seed = len(passes)
+        reached = _lowest_in_reach(links, seed, chunk_links)
+        leaders = work.store(reached.groupBy("node").agg(F.min_by("reached", _hashed("reached", seed)).alias("leader")))
         # A node is a hub if it has many links or leads many others; one measurement serves both kinds of join.
         mentions = links.union(leaders).select(F.explode(F.array("node", "other")).alias("node"))
         hubs = Crowding.measure(mentions, ["node"])
         one_end_moved = hubs.join(links, leaders, ["node"]).selectExpr("other AS node", "leader AS other")
-        links = _tidied(hubs.join(one_end_moved, leaders, ["node"]).selectExpr("leader AS node", "other"))
+        both_ends_moved = hubs.join(one_end_moved, leaders, ["node"]).selectExpr("leader AS node", "other")
+        contracted = work.store(_tidied(both_ends_moved))
+        work.discard(links)
+        links = contracted
         passes.append((leaders, hubs))
 
-    labels = links.selectExpr("node", "other AS component").limit(0)
+    # The links that are left fit one chunk, in which every node reaches its whole component.
+    labels = _lowest_in_reach(links.coalesce(1), len(passes), chunk_links).withColumnRenamed("reached", "component")
     for leaders, hubs in reversed(passes):
         found = hubs.join(leaders, labels.withColumnRenamed("node", "leader"), ["leader"], "left")
         labels = found.select("node", F.coalesce("component", "leader").alias("component"))
     return labels
 
 
-def with_component(rows: DataFrame, key: str, links: DataFrame) -> DataFrame:
-    """``rows``, stored with the ``component`` of their ``key``; an unlinked row is its own component."""
-    labels = connected_components(links).withColumnRenamed("node", key)
-    return materialize(rows.join(labels, key, "left").withColumn("component", F.coalesce("component", key)))
-
-
 def _tidied(links: DataFrame) -> DataFrame:
     ordered = links.select(F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other"))
-    return materialize(ordered.where("node != other").distinct())
+    return ordered.where("node != other").distinct()
+
 
+def _hashed(column: str, seed: int) -> Column:
+    """The hash of a 64-bit number is one to one, so it can stand for the node."""
+    return F.xxhash64(F.lit(seed), column)
 
-def _leaders(links: DataFrame, seed: int) -> DataFrame:
-    """Each ``node`` with its ``leader``. The hash of a 64-bit number is one to one, so it can stand for the node."""
 
-    def hashed(column: str) -> Column:
-        return F.xxhash64(F.lit(seed), column)
+def _lowest_in_reach(links: DataFrame, seed: int, chunk_links: int) -> DataFrame:
+    """For each chunk of links, each ``node`` with the node of lowest hash that it ``reached`` there."""
 
-    def lowest_in_reach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def follow(chunk: list[pa.RecordBatch]) -> pa.RecordBatch:
         """Number a chunk's nodes by hash, then hang each link's higher root on its lower until none differ."""
-        while chunk := list(islice(batches, BATCHES_PER_CHUNK)):
-            node, other, node_hash, other_hash = (column.to_numpy() for column in pa.Table.from_batches(chunk).columns)
-            _, first, ends = np.unique(np.append(node_hash, other_hash), return_index=True, return_inverse=True)
-            nodes, ends, roots = np.append(node, other)[first], ends.reshape(2, -1), np.arange(len(first))
-            while ends.size:
-                np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
-                while (roots != roots[roots]).any():
-                    roots = roots[roots]
-                ends = roots[ends]
-                ends = ends[:, ends[0] != ends[1]]
-            yield pa.record_batch([nodes, nodes[roots]], names=["node", "reached"])
-
-    reached = links.withColumns({f"{end}_hash": hashed(end) for end in links.columns}).mapInArrow(
-        lowest_in_reach, "node bigint, reached bigint"
-    )
-    return reached.groupBy("node").agg(F.min_by("reached", hashed("reached")).alias("leader"))
+        node, other, node_hash, other_hash = (column.to_numpy() for column in pa.Table.from_batches(chunk).columns)
+        _, first, ends = np.unique(np.append(node_hash, other_hash), return_index=True, return_inverse=True)
+        nodes, ends, roots = np.append(node, other)[first], ends.reshape(2, -1), np.arange(len(first))
+        while ends.size:
+            np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+            while (roots != roots[roots]).any():
+                roots = roots[roots]
+            ends = roots[ends]
+            ends = ends[:, ends[0] != ends[1]]
+        return pa.record_batch([nodes, nodes[roots]], names=["node", "reached"])
+
+    def by_chunk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chunk, held = [], 0
+        for batch in batches:
+            chunk.append(batch)
+            held += batch.num_rows
+            if held >= chunk_links:
+                yield follow(chunk)
+                chunk, held = [], 0
+        if held:
+            yield follow(chunk)
+
+    with_hashes = links.withColumns({f"{end}_hash": _hashed(end, seed) for end in links.columns})
+    return with_hashes.mapInArrow(by_chunk, "node bigint, reached bigint")

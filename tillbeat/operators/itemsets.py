@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbeat.sources.scratch import materialize
+from tillbeat.sources.scratch import WorkingTables, materialize
 
 
 def frequent_itemsets(contents: DataFrame, min_baskets: int) -> DataFrame:
@@ -21,20 +21,23 @@ def frequent_itemsets(contents: DataFrame, min_baskets: int) -> DataFrame:
     ``contents`` holds ``basket``, ``item`` rows, which may repeat, and is read twice. Items with too
     few rows go before the baskets are gathered, so none is longer than all rows over ``min_baskets``.
     """
-    common = materialize(contents.groupBy("item").count().where(F.col("count") >= min_baskets))
-    baskets = contents.join(common, "item", "left_semi").groupBy("basket").agg(F.collect_set("item").alias("items"))
-    branches = _merged(baskets.selectExpr("slice(items, 1, 0) AS prefix", "sort_array(items) AS rest", "1 AS baskets"))
-
-    levels = [_frequent_extensions(branches, min_baskets)]
-    while not branches.isEmpty():
-        branches = _grown(branches)
-        levels.append(_frequent_extensions(branches, min_baskets))
-        branches = _merged(_trimmed(branches, levels[-1]))
+    with WorkingTables() as work:
+        common = work.store(contents.groupBy("item").count().where(F.col("count") >= min_baskets))
+        baskets = contents.join(common, "item", "left_semi").groupBy("basket").agg(F.collect_set("item").alias("items"))
+        roots = baskets.selectExpr("slice(items, 1, 0) AS prefix", "sort_array(items) AS rest", "1 AS baskets")
+        branches = work.store(_merged(roots))
+
+        levels = [_frequent_extensions(branches, min_baskets)]
+        while not branches.isEmpty():
+            grown = _grown(branches)
+            levels.append(_frequent_extensions(grown, min_baskets))
+            outgrown, branches = branches, work.store(_merged(_trimmed(grown, levels[-1])))
+            work.discard(outgrown)
     return reduce(DataFrame.union, levels).select(F.array_append("prefix", F.col("item")).alias("items"), "baskets")
 
 
 def _merged(branches: DataFrame) -> DataFrame:
-    return materialize(branches.groupBy("prefix", "rest").agg(F.sum("baskets").alias("baskets")))
+    return branches.groupBy("prefix", "rest").agg(F.sum("baskets").alias("baskets"))
 
 
 def _frequent_extensions(branches: DataFrame, min_baskets: int) -> DataFrame:

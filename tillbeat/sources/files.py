@@ -15,6 +15,10 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
+    def qualified(self, path: str) -> str:
+        """``path`` in full, with its scheme."""
+        return self._system.makeQualified(self._path(path)).toString()
+
     def names_in(self, folder: str) -> list[str]:
         return sorted(status.getPath().getName() for status in self._system.listStatus(self._path(folder)))
 
@@ -33,11 +37,14 @@ class Files:
             stream.close()
 
     def create_text(self, path: str, text: str) -> None:
+        self.create_bytes(path, text.encode())
+
+    def create_bytes(self, path: str, content: bytes) -> None:
         """Create a small file that appears complete or not at all."""
         draft = f"{path}.{uuid.uuid4().hex}.draft"
         stream = self._system.create(self._path(draft), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         self.move(draft, path)

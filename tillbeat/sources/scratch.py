@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbeat.sources.files import Files
 
+BULKY_OPTIONS = {"compression": "zstd", "parquet.block.size": str(16 << 20)}
+
 _made_in_scope: ContextVar[dict[str, SparkSession] | None] = ContextVar("made_in_scope", default=None)
 
 
@@ -34,18 +36,56 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return folder
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def materialize(rows: DataFrame, spark: SparkSession | None = None, *, bulky: bool = False) -> DataFrame:
     """Compute ``rows`` once, into a table in the shared folder, and continue from that table.
 
     The result outlives any executor, has no lineage, and shows the planner its true size. It
-    belongs to ``spark`` if that is given, else to the session of ``rows``.
+    belongs to ``spark`` if that is given, else to the session of ``rows``. A ``bulky`` table has long
+    values: it is written in small, tightly packed row groups, and the shuffle files behind it are let go.
     """
     spark = spark or rows.sparkSession
-    folder = new_folder(spark, "step")
-    rows.write.parquet(folder)
+    return _stored(rows, spark, new_folder(spark, "step"), bulky)
+
+
+def _stored(rows: DataFrame, spark: SparkSession, folder: str, bulky: bool) -> DataFrame:
+    rows.write.options(**(BULKY_OPTIONS if bulky else {})).parquet(folder)
+    if bulky:
+        # Spark removes a shuffle's files only once the garbage collector has taken the plan that made them.
+        spark._jvm.System.gc()
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+class WorkingTables:
+    """The intermediate tables of one computation. Those still there are removed at the end of the ``with`` block."""
+
+    def __init__(self) -> None:
+        self._folders: dict[DataFrame, str] = {}
+
+    def __enter__(self) -> "WorkingTables":
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self.discard(*self._folders)
+
+    def store(self, rows: DataFrame, *, bulky: bool = False) -> DataFrame:
+        """Like ``materialize``, for a table that the computation's result will not read."""
+        folder = new_folder(rows.sparkSession, "step")
+        table = _stored(rows, rows.sparkSession, folder, bulky)
+        self._folders[table] = folder
+        return table
+
+    def keep(self, table: DataFrame) -> DataFrame:
+        """Let a stored table outlast the block."""
+        self._folders.pop(table, None)
+        return table
+
+    def discard(self, *tables: DataFrame) -> None:
+        """Remove stored tables ahead of time. Any other DataFrame is ignored."""
+        for table in tables:
+            if folder := self._folders.pop(table, None):
+                Files(table.sparkSession, folder).remove_folder(folder)
+
+
 @contextmanager
 def cleaned_up() -> Iterator[None]:
     """On leaving the block or decorated function, remove the working folders made inside it, and no others."""
