@@ -12,6 +12,8 @@ SCHEMAS = {
     "labels": "doc_id bigint, quality int, toxic int",
 }
 
+IDENTITY_TYPE = "struct<doc_id: bigint, text_hash: bigint>"
+
 _DRAW_RANGE = 1 << 52
 
 
@@ -35,6 +37,11 @@ def identity_of(docs: DataFrame) -> Column:
     return F.struct(docs["doc_id"].cast("bigint").alias("doc_id"), F.xxhash64(docs["text"]).alias("text_hash"))
 
 
+def identities_and_texts(docs: DataFrame) -> DataFrame:
+    """Only ``identity`` and ``text``."""
+    return docs.select(identity_of(docs).alias("identity"), text_of().alias("text"))
+
+
 def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """``docs``, unchanged, but for the rows whose ``identity`` is listed in ``unwanted``."""
     unwanted = unwanted.select("identity")
