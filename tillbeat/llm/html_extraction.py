@@ -29,6 +29,8 @@ HEADLINE_WEIGHT = 4
 # A further part of the article, if no class shows it to be one, needs this share of the highest density sum.
 PART_SHARE = 0.3
 
+BOXES = ("div", "section", "ul", "ol", "table")
+
 
 @dataclass(slots=True)
 class Measure:
@@ -39,6 +41,7 @@ class Measure:
     tags: int = 0
     links: int = 0
     headline_chars: int = 0
+    paragraph_chars: int = 0
     density: float = 0.0
     density_sum: float = 0.0
 
@@ -79,11 +82,13 @@ class Page:
             own.chars += sum(_own_texts(element))
             own.link_chars = own.chars if element in linked else own.link_chars
             own.headline_chars = own.chars if element.tag == "h1" else own.headline_chars
+            own.paragraph_chars = own.chars if element.tag in PARAGRAPHS else own.paragraph_chars
             if parent := self.measures.get(element.parent):
                 is_link = element.tag == "a" and element in linked
                 parent.chars += own.chars
                 parent.link_chars += own.link_chars
                 parent.headline_chars += own.headline_chars
+                parent.paragraph_chars += own.paragraph_chars
                 parent.tags += own.tags + (is_link or element.tag in BLOCKS)
                 parent.links += own.links + is_link
 
@@ -119,13 +124,17 @@ class Page:
         """The blocks of the article, one to a line."""
         best = self.densest()
         threshold = min(self.measures[element].density for element in best.ancestry())
+        in_paragraphs = 2 * self.measures[best].paragraph_chars > self.measures[best].chars
 
         def is_dropped(element: Element) -> bool:
             own = self.measures.get(element)
             if own is None:
                 return True
-            is_box = element is not best and element.tag in ("div", "section", "ul", "ol", "table")
-            return is_box and 2 * own.link_chars > own.chars and own.density < threshold
+            if element is best or element.tag not in BOXES:
+                return False
+            # Among marked-up paragraphs, a box of bare text with a link is an advert or a teaser.
+            is_inset = in_paragraphs and element.tag == "div" and own.links > 0 and not own.paragraph_chars
+            return is_inset or 2 * own.link_chars > own.chars and own.density < threshold
 
         return "\n".join(block for part in self._parts(best, threshold) for block in blocks_of(part, is_dropped))
 
@@ -140,15 +149,16 @@ class Page:
             own = self.measures[element]
             if self._is_headline(element):
                 return not own.link_chars and not self.measures[best].headline_chars
-            if best.tag == "article" or own.density < threshold and element.tag not in HEADINGS:
+            if best.tag == "article":
                 return False
             if element.tag in PARAGRAPHS:
-                return wrapper.parent is not self.body and (element.tag not in HEADINGS or element is before)
-            if _kind(element) != _kind(wrapper):
+                is_dense = element is before if element.tag in HEADINGS else own.density >= threshold
+                return is_dense and wrapper.parent is not self.body
+            if _kind(element) != _kind(wrapper) or any(child.tag not in PARAGRAPHS for child in self._children(element)):
                 return False
-            is_prose = all(child.tag in PARAGRAPHS for child in self._children(element)) and own.tags > 1
-            is_marked = element.tag == "section" or bool(element.attributes.get("class"))
-            return is_prose and (is_marked or own.density_sum >= PART_SHARE * self.measures[best].density_sum)
+            if element.tag == "section" or element.attributes.get("class"):
+                return own.paragraph_chars > 2 * own.link_chars
+            return own.tags > 1 and own.density >= threshold and own.density_sum >= PART_SHARE * self.measures[best].density_sum
 
         neighbours = self._children(wrapper.parent)
         before = dict(zip(neighbours[1:], neighbours)).get(wrapper)
