@@ -9,14 +9,16 @@ while a new host of a thoroughly bad domain is blocked from its first page.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from statistics import NormalDist
 from string import ascii_lowercase, ascii_uppercase
 from typing import Literal, NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbeat.llm.corpus import read_corpus
+from tillbeat.llm.tasks import supply_library
 from tillbeat.operators.skew import Crowding, spread_join
 from tillbeat.sources.scratch import WorkingTables, materialize
 
@@ -168,10 +170,32 @@ def _through(strength: float | Column, priors: Sequence[float]) -> float | Colum
     return strength
 
 
-def upper_bound(mean: Column, strength: Column, confidence: float) -> Column:
-    """The share that a beta belief exceeds with probability ``1 - confidence``, in Wilson's closed form."""
-    width = NormalDist().inv_cdf(confidence) ** 2 / (strength + 1)
-    return (mean + width / 2 + F.sqrt(width * mean * (1 - mean) + width * width / 4)) / (1 + width)
+def beta_quantile(good: np.ndarray, bad: np.ndarray, probability: float) -> np.ndarray:
+    """That quantile of each Beta(good, bad), to about three decimals.
+
+    The density of the log-odds has one peak for all parameters. It is summed on a grid that is fine around that peak
+    and widens exponentially, which serves a narrow posterior as well as one that is piled up at 0 or 1.
+    """
+    good, bad = good[:, None], bad[:, None]
+    edges = np.log(good / bad) + np.minimum(np.sqrt(1 / good + 1 / bad), 1) * np.sinh(np.linspace(-12, 12, 601))
+    middles, widths = (edges[:, :-1] + edges[:, 1:]) / 2, np.diff(edges)
+    log_density = good * middles - (good + bad) * np.logaddexp(0, middles)
+    masses = np.exp(log_density - log_density.max(axis=1, keepdims=True)) * widths
+    missing = probability * masses.sum(axis=1, keepdims=True) - (masses.cumsum(axis=1) - masses)
+    log_odds = edges[:, 0] + (widths * np.clip(missing / np.maximum(masses, 1e-100), 0, 1)).sum(axis=1)
+    return 0.5 + 0.5 * np.tanh(log_odds / 2)
+
+
+def _with_upper_bound(hosts: DataFrame, confidence: float) -> DataFrame:
+    supply_library(hosts.sparkSession)
+
+    @F.arrow_udf("double")
+    def upper_bound(means: pa.Array, strengths: pa.Array) -> pa.Array:
+        mean, strength = np.clip(means.to_numpy(), 1e-9, 1 - 1e-9), strengths.to_numpy()
+        parts = np.array_split([mean * strength, (1 - mean) * strength], len(mean) // 1000 + 1, axis=1)
+        return pa.array(np.concatenate([beta_quantile(*part, confidence) for part in parts]))
+
+    return hosts.withColumn("bound", upper_bound("belief.mean", "belief.strength"))
 
 
 def judge_urls(
@@ -194,10 +218,10 @@ def judge_urls(
     urls = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
     urls = urls.withColumn("hostname", _hostname_of(F.col("host")))
     with WorkingTables() as work:
-        beliefs = materialize(reputation.of_hosts(work.store(urls.select("hostname").distinct())))
+        hosts = reputation.of_hosts(work.store(urls.select("hostname").distinct()))
+        beliefs = materialize(_with_upper_bound(hosts, confidence))
 
-    deciding = _deciding_rule(rules)
-    bound = upper_bound(F.col("belief.mean"), F.col("belief.strength"), confidence)
+    deciding, bound = _deciding_rule(rules), F.col("bound")
     return spread_join(urls, beliefs, ["hostname"]).select(
         "page_id",
         "host",
