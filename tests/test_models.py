@@ -10,6 +10,7 @@ import pytest
 from tests.helpers import assert_same_rows, crime, duckdb_over, frame, item, rows_of
 from tillbeat.crosscheck import with_readings
 from tillbeat.models import arrests, crime_forecast, crime_types, lapse, odd_orders, offers, segments
+from tillbeat.plans.crime_trends import counts_by_calendar_month
 from tillbeat.sources.layouts import CRIMES, PRODUCTS
 from tillbeat.sources.tables import read_sales, read_table
 
@@ -142,6 +143,23 @@ def test_the_forecast_beats_last_years_counts(spark, data_dir):
     assert (months.forecast_count - months.actual_count).abs().sum() < 0.9 * last_years_error
 
 
+@pytest.mark.parametrize("share", [0.05, 1 / 3, 0.5])
+def test_one_flooded_month_neither_bends_the_forecast_nor_displaces_other_months(spark, data_dir, share):
+    rows = rows_of(counts_by_calendar_month(read_table(spark, data_dir, "crimes")).select("crime_type", "month", "crime_count"))
+    june = 2021 * 12 + 5
+    usual = sum(count for _, month, count in rows if month == june)
+    factor = share / (1 - share) * (sum(row[2] for row in rows) - usual) / usual
+    flooded = [(kind, month, round(count * factor) if month == june else count) for kind, month, count in rows]
+    months = table_of(crime_forecast.forecast(frame(spark, flooded, "crime_type string, month int, crime_count bigint")))
+    last_years_error = (months.year_ago_count - months.actual_count).abs().sum()
+    assert (months.forecast_count - months.actual_count).abs().sum() < 0.9 * last_years_error
+
+    def weights(counts):
+        return crime_forecast.common_season(sum((Counter({month: count}) for _, month, count in counts), Counter()))[0]
+
+    assert weights(flooded) == pytest.approx(weights(rows) | {june: 0}, abs=0.02) and min(weights(rows).values()) > 0
+
+
 def test_the_forecast_follows_trend_and_season_and_ignores_strays_and_the_future(spark):
     def count(month):
         return (10_000 + 100 * (month - 2019 * 12)) * (2 if month % 12 == 6 else 1)

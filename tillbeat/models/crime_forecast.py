@@ -1,13 +1,15 @@
 """Monthly crime counts a year ahead, as a straight trend times a seasonal factor for each type.
 
 Rare types are noisy, so a type's slope is shrunk towards zero by its uncertainty, and its season
-towards the season of all types together.
+towards the season of all types together. Every month enters the fit, under a robust loss: it weighs less the further
+its own total lies from the common trend and season. So a flood of reports in one month, or a few stray dates, cannot
+bend the forecast, and neither changes what the other months weigh.
 """
 
 from collections.abc import Mapping
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillbeat.functions.dates import month_index_key
@@ -18,25 +20,42 @@ from tillbeat.sources.tables import read_table
 FORECAST_YEAR = 2023
 # The common season weighs as much as this many of a type's own reports in one month of the year.
 PRIOR_REPORTS = 200
-# A month with less than this share of a usual month's reports holds strays, and is not learned from.
-COVERED_SHARE = 0.25
+# A month's total scatters by about this share of what is expected, on top of the chance variation of a count.
+MONTHLY_SCATTER = 0.1
+# Tukey's biweight falls to zero at this many standard deviations.
+BIWEIGHT_REACH = 4.685
+REWEIGHTINGS = 50
 
 
-def common_season(totals: Mapping[int, int]) -> tuple[list[int], list[float]]:
-    """From the reports per month index: the months that the records cover, and twelve seasonal factors."""
+def _weighted_median(values: np.ndarray, weights: np.ndarray) -> float:
+    return np.quantile(values, 0.5, weights=weights, method="inverted_cdf") if len(values) else 0.0
+
+
+def common_season(totals: Mapping[int, int], scatter: float = MONTHLY_SCATTER) -> tuple[dict[int, float], list[float]]:
+    """From the reports per month index: each month's weight from 0 to 1, and twelve seasonal factors.
+
+    A level, a slope and the season are fitted to the logarithms by reweighted least squares, starting from medians.
+    """
     if not totals:
-        return [], [1.0] * 12
+        return {}, [1.0] * 12
     months, counts = np.array(sorted(totals.items())).T
-    covered = counts >= COVERED_SHARE * np.quantile(counts, 0.5, weights=counts, method="inverted_cdf")
-    months, counts = months[covered], counts[covered]
-    # With less than two years, a trend cannot be told from a season.
-    trend = np.polyval(np.polyfit(months, np.log(counts), 1 if len(months) >= 24 else 0), months)
-    ratios = counts / np.exp(trend)
-    by_month = (ratios[months % 12 == month] for month in range(12))
-    return months.tolist(), [float(np.median(seen)) if len(seen) else 1.0 for seen in by_month]
+    logs, in_month = np.log(counts), months[:, None] % 12 == np.arange(12)
+    design = np.column_stack([np.ones(len(months)), (months - months[-1]) / 12, in_month])
+    # The slope is held back harder than the season, so that a single year is read as a season and not as a trend.
+    penalty = np.diag([1e-9, 0.1, *[1e-3] * 12])
 
+    # At the start a month counts by its logarithm: a flood hardly more than a usual month, a stray hardly at all.
+    level = _weighted_median(logs, logs + 0.01)
+    fit = np.array([level, 0, *(_weighted_median(logs[chosen] - level, logs[chosen] + 0.01) for chosen in in_month.T)])
+    for _ in range(REWEIGHTINGS):
+        expected = design @ fit
+        deviations = (logs - expected) / np.sqrt(scatter**2 + np.exp(-np.maximum(expected, level)))
+        weights = np.maximum(1 - (deviations / BIWEIGHT_REACH) ** 2, 0) ** 2
+        fit = np.linalg.solve(design.T * weights @ design + penalty, design.T * weights @ logs)
+    return dict(zip(months.tolist(), weights.round(4).tolist())), np.exp(fit[2:]).round(4).tolist()
 
-def forecast(counts: DataFrame, year: int = FORECAST_YEAR) -> DataFrame:
+
+def forecast(counts: DataFrame, year: int = FORECAST_YEAR, scatter: float = MONTHLY_SCATTER) -> DataFrame:
     """Forecast each month of ``year`` for every type of ``counts`` that occurs before it.
 
     ``counts`` has ``crime_type``, a ``month`` index and ``crime_count``. Only the monthly totals, one
@@ -46,36 +65,37 @@ def forecast(counts: DataFrame, year: int = FORECAST_YEAR) -> DataFrame:
     first = year * 12
     month = F.col("month")
     past = counts.where(month < first)
-    covered, factors = common_season(dict(past.groupBy("month").sum("crime_count").collect()))
+    weights, factors = common_season(dict(past.groupBy("month").sum("crime_count").collect()), scatter)
+    weights = dict.fromkeys(range(first - 12, first + 12), 0.0) | weights
     grid = (
         past.select("crime_type")
         .distinct()
-        .withColumn("month", F.explode(F.lit(sorted({*covered, *range(first - 12, first + 12)}))))
+        .select("*", F.explode(F.map_from_arrays(F.lit(list(weights)), F.lit(list(weights.values())))).alias("month", "weight"))
         .join(counts, ["crime_type", "month"], "left")
         .fillna(0, "crime_count")
-        .withColumn("learned", F.when(month.isin(covered), F.col("crime_count")))
         .withColumn("common", F.lit(factors)[month % 12])
     )
 
     in_order = Window.partitionBy("crime_type").orderBy("month")
     all_months = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    adjusted = F.col("learned") / F.col("common")
-    fitted = grid.withColumns(
-        {
-            "level": F.avg(adjusted).over(all_months),
-            "middle": F.regr_avgx(adjusted, month).over(all_months),
-            "slope": F.regr_slope(adjusted, month).over(all_months),
-            "span": F.regr_sxx(adjusted, month).over(all_months),
-        }
+
+    def weighted_sum(value: Column | int, over: WindowSpec = all_months) -> Column:
+        return F.sum(F.col("weight") * value).over(over)
+
+    adjusted, from_middle = F.col("crime_count") / F.col("common"), month - F.col("middle")
+    fitted = (
+        grid.withColumn("level", F.try_divide(weighted_sum(adjusted), weighted_sum(1)))
+        .withColumn("middle", F.try_divide(weighted_sum(month), weighted_sum(1)))
+        .withColumn("span", weighted_sum(from_middle**2))
+        .withColumn("slope", F.try_divide(weighted_sum(from_middle * (adjusted - F.col("level"))), "span"))
     )
     # For counts, the variance of the slope is about level / span.
     trusted_slope = F.expr("coalesce(try_divide(pow(slope, 3), pow(slope, 2) + try_divide(level, span)), 0)")
-    trend = F.col("level") + trusted_slope * (month - F.col("middle"))
+    trend = F.col("level") + trusted_slope * from_middle
     trended = fitted.withColumn("trend", F.greatest(trend, F.lit(0.0)))
 
     same_month_so_far = Window.partitionBy("crime_type", month % 12).orderBy("month")
-    seen = F.sum(F.coalesce("learned", F.lit(0))).over(same_month_so_far)
-    on_trend = F.sum(F.when(F.isnotnull("learned"), F.col("trend")).otherwise(0)).over(same_month_so_far)
+    seen, on_trend = (weighted_sum(F.col(name), same_month_so_far) for name in ("crime_count", "trend"))
     season = (seen + PRIOR_REPORTS * F.col("common")) / (on_trend + PRIOR_REPORTS)
     return (
         trended.withColumns(
@@ -92,6 +112,8 @@ def forecast(counts: DataFrame, year: int = FORECAST_YEAR) -> DataFrame:
     )
 
 
-def forecast_monthly_crimes(spark: SparkSession, data_dir: str, *, year: int = FORECAST_YEAR) -> DataFrame:
+def forecast_monthly_crimes(
+    spark: SparkSession, data_dir: str, *, year: int = FORECAST_YEAR, scatter: float = MONTHLY_SCATTER
+) -> DataFrame:
     """Each crime type's forecast for the months of 2023, beside what happened and the year before."""
-    return forecast(counts_by_calendar_month(read_table(spark, data_dir, "crimes")), year)
+    return forecast(counts_by_calendar_month(read_table(spark, data_dir, "crimes")), year, scatter)
