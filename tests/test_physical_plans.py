@@ -6,9 +6,11 @@ import pytest
 
 from tests.helpers import final_plan
 from tillbeat.catalog import QUERIES
+from tillbeat.plans import sales
 from tillbeat.plans.inactivity import never_ordered
+from tillbeat.plans.top_customers import top_known
 from tillbeat.sources.deliveries import PLAIN_ORDER_ITEMS
-from tillbeat.sources.tables import read_table, read_tables
+from tillbeat.sources.tables import read_sales, read_table, read_tables
 
 
 @pytest.fixture(scope="module")
@@ -53,6 +55,21 @@ def test_rankings_sum_items_before_the_join_and_drop_losers_before_the_shuffle(p
     assert {c for c in columns_read(plan) if "item" in c} == {"order_item_order_id", "order_item_subtotal"}
 
 
+def test_repeated_orders_are_shuffled_once_for_their_copies_and_their_items(session, data_dir):
+    plan = final_plan(sales.repeated_order_revenue(*read_sales(session, data_dir)))
+    assert plan.count("Exchange hashpartitioning") == 2
+
+
+def test_unique_customers_are_scanned_once_for_a_ranking(session, data_dir):
+    monthly = sales.revenue_by_cut_month(sales.order_revenue(*read_sales(session, data_dir)))
+    assert final_plan(top_known(monthly, read_table(session, data_dir, "retail_customers"))).count("FileScan") == 3
+
+
+@pytest.mark.parametrize(("name", "key"), [("cohort_retention", "customer_id"), ("monthly_crime_restatements", "crime_id")])
+def test_all_steps_within_a_key_share_one_shuffle(plan_of, name, key):
+    assert plan_of(name).count(f"Exchange hashpartitioning({key}") == 1
+
+
 def test_a_date_is_parsed_once_and_other_filters_still_reach_the_scan(plan_of):
     plan = plan_of("residence_crime_hours")
     assert plan.count("RLIKE(") == 1

@@ -37,7 +37,7 @@ def _monthly_crimes(crimes: DataFrame) -> DataFrame:
 
 def _top_customers(orders: DataFrame, items: DataFrame, customers: DataFrame) -> DataFrame:
     monthly = sales.revenue_by_cut_month(sales.order_revenue(orders, items))
-    return top_customers.in_report_order(top_customers.top_by_rank(monthly, customers))
+    return top_customers.in_report_order(top_customers.top_known(monthly, customers))
 
 
 REPORTS = {

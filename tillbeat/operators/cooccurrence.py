@@ -26,6 +26,7 @@ class Baskets:
 
     short: DataFrame
     long: DataFrame
+    count: int
 
     @classmethod
     def gather(cls, contents: DataFrame, long_basket: int = LONG_BASKET) -> "Baskets":
@@ -35,12 +36,13 @@ class Baskets:
         """
         long_ids = materialize(contents.groupBy("basket").count().where(F.col("count") > long_basket).drop("count"))
         in_short, in_long = contents, contents.limit(0)
-        if not long_ids.isEmpty():
+        if long_count := long_ids.count():
             crowding = Crowding.measure(contents, ["basket"])
             in_short = crowding.join(contents, long_ids, ["basket"], "left_anti")
             in_long = materialize(crowding.join(contents, long_ids, ["basket"], "left_semi").distinct())
         short = in_short.groupBy("basket").agg(F.sort_array(F.collect_set("item")).alias("items"))
-        return cls(materialize(short.select("items")), in_long)
+        short = materialize(short.select("items"))
+        return cls(short, in_long, short.count() + long_count)
 
     def item_counts(self) -> DataFrame:
         """Each ``item`` with the number of ``baskets`` that hold it."""

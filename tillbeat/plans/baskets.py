@@ -22,9 +22,7 @@ def basket_contents(items: DataFrame) -> DataFrame:
 
 def bought_together(items: DataFrame, n: int = TOP_PARTNERS) -> DataFrame:
     """For each product, the ``n`` products that share the most baskets with it, with confidence and lift."""
-    contents = basket_contents(items)
-    all_baskets = distinct_count(contents, "basket")
-    baskets = Baskets.gather(contents)
+    baskets = Baskets.gather(basket_contents(items))
     holding = baskets.item_counts()
     confidence = F.col("together") / F.col("baskets")
     return (
@@ -37,7 +35,7 @@ def bought_together(items: DataFrame, n: int = TOP_PARTNERS) -> DataFrame:
             F.col("place").alias("pair_rank"),
             F.col("together").alias("together_count"),
             confidence.alias("confidence"),
-            (confidence * all_baskets / F.col("partner_baskets")).alias("lift"),
+            (confidence * baskets.count / F.col("partner_baskets")).alias("lift"),
         )
     )
 

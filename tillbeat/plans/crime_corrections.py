@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillbeat.functions.dates import month_index, month_index_key, real_time_day
 from tillbeat.operators.filtering import with_required
+from tillbeat.operators.skew import Crowding
 from tillbeat.sources.tables import read_table
 
 # Among a report's rows the latest wins; the other columns settle ties, in this order.
@@ -19,7 +20,9 @@ def restatements(crimes: DataFrame) -> DataFrame:
     """
     in_order = Window.partitionBy("crime_id").orderBy("recorded")
     versions = (
-        crimes.groupBy("crime_id", month_index("updated_on").alias("recorded"))
+        Crowding.measure(crimes, ["crime_id"])
+        .gathered(crimes, ["crime_id"])
+        .groupBy("crime_id", month_index("updated_on").alias("recorded"))
         .agg(F.max(F.struct(*PRECEDENCE)).alias("version"))
         .select("crime_id", "version.*", "recorded", F.lead("recorded").over(in_order).alias("replaced"))
     )

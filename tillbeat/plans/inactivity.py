@@ -53,9 +53,11 @@ def inactive_shares(customers: DataFrame, orders: DataFrame) -> DataFrame:
 
 def retention(orders: DataFrame) -> DataFrame:
     """For the customers who first ordered in the same month, the share that orders in each later one."""
-    active_months = sales.dated_orders(orders).select("customer_id", month_index("order_day").alias("month")).distinct()
+    # The calendar bounds a customer's set of months, however many orders there are.
+    months = sales.dated_orders(orders).groupBy("customer_id").agg(F.collect_set(month_index("order_day")).alias("months"))
     active = (
-        active_months.withColumn("cohort", F.min("month").over(Window.partitionBy("customer_id")))
+        months.select(F.array_min("months").alias("cohort"), "months")
+        .select("cohort", F.explode("months").alias("month"))
         .groupBy("cohort", "month")
         .agg(F.count("*").alias("active_customers"))
     )

@@ -56,8 +56,10 @@ def repeated_order_revenue(orders: DataFrame, items: DataFrame) -> DataFrame:
 
     Every order row earns the total of its id. Copies of a row are counted and multiplied, not joined.
     """
-    distinct = order_heads(orders).groupBy("order_id", "order_date", "customer_id").agg(F.count("*").alias("copies"))
-    priced = Crowding.measure(orders, ["order_id"]).join(distinct, order_totals(items), ["order_id"])
+    crowding = Crowding.measure(orders, ["order_id"])
+    gathered = crowding.gathered(order_heads(orders), ["order_id"])
+    distinct = gathered.groupBy("order_id", "order_date", "customer_id").agg(F.count("*").alias("copies"))
+    priced = crowding.join(distinct, order_totals(items), ["order_id"])
     return priced.select("order_id", "order_date", "customer_id", (F.col("cents") * F.col("copies")).alias("cents"))
 
 

@@ -28,6 +28,12 @@ def in_report_order(ranked: DataFrame) -> DataFrame:
     return ranked.orderBy("month_key", F.desc("total_revenue"), "customer_id", "customer_fname", "customer_lname")
 
 
+def top_known(monthly: DataFrame, customers: DataFrame, n: int = TOP_CUSTOMERS) -> DataFrame:
+    """``top_by_rank`` for customers whose ids don't repeat, who then need to be read only once."""
+    named = monthly.join(sales.customer_names(customers), "customer_id")
+    return _ranking(top_per_group(named, ["month_key"], "cents", n, ties="rank"))
+
+
 def top_by_rank(monthly: DataFrame, customers: DataFrame, n: int = TOP_CUSTOMERS) -> DataFrame:
     """Rank the known customers of each month; a customer listed twice takes two places.
 
@@ -37,19 +43,19 @@ def top_by_rank(monthly: DataFrame, customers: DataFrame, n: int = TOP_CUSTOMERS
     listings = customers.groupBy("customer_id").agg(F.count("*").alias("listings"))
     contenders = top_per_group(monthly.join(listings, "customer_id"), ["month_key"], "cents", n, ties="rank")
     higher = Window.partitionBy("month_key").orderBy(F.desc("cents")).rangeBetween(Window.unboundedPreceding, -1)
-    return (
-        contenders.withColumn("rank", F.coalesce(F.sum("listings").over(higher), F.lit(0)) + 1)
-        .where(F.col("rank") <= n)
-        .join(sales.customer_names(customers), "customer_id")
-        .select(
-            "month_key",
-            "customer_id",
-            from_cents("cents").alias("total_revenue"),
-            "customer_fname",
-            "customer_lname",
-            F.col("rank").cast("int").alias("revenue_rank"),
-            F.col("dense_rank").alias("revenue_dense_rank"),
-        )
+    ranked = contenders.withColumn("rank", F.coalesce(F.sum("listings").over(higher), F.lit(0)) + 1)
+    return _ranking(ranked.where(F.col("rank") <= n).join(sales.customer_names(customers), "customer_id"))
+
+
+def _ranking(winners: DataFrame) -> DataFrame:
+    return winners.select(
+        "month_key",
+        "customer_id",
+        from_cents("cents").alias("total_revenue"),
+        "customer_fname",
+        "customer_lname",
+        F.col("rank").cast("int").alias("revenue_rank"),
+        F.col("dense_rank").alias("revenue_dense_rank"),
     )
 
 
