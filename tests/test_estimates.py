@@ -3,10 +3,16 @@
 from bisect import bisect_left, bisect_right
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.helpers import duckdb_over, rows_of
 from tillbeat.crosscheck import duckdb_statement, with_readings
-from tillbeat.jobs.buyer_summaries import approx_active_customers, approx_inactive_customers
+from tillbeat.jobs.buyer_summaries import (
+    approx_active_customers,
+    approx_inactive_customers,
+    screen_customers,
+    store_buyer_filter,
+)
 from tillbeat.plans.estimates import approx_customer_revenue_quantiles, approx_frequent_crime_spots
 
 
@@ -55,5 +61,19 @@ def test_the_screen_lists_only_and_nearly_all_inactive_customers(spark, data_dir
     assert set(listed) <= inactive
 
 
+@pytest.mark.parametrize(("spread", "share"), [(F.col, 0.1), (F.xxhash64, 0.45)], ids=["dense ids", "scattered ids"])
+def test_the_summary_is_far_smaller_than_the_ids(spark, tmp_path, spread, share):
+    everyone = spark.range(300_000).select(spread("id").alias("customer_id"), F.expr("hash(id) % 3 != 0 AS buys"))
+    orders = everyone.where("buys").selectExpr("customer_id AS order_customer_id")
+    orders.write.parquet(str(tmp_path / "ids"))
+    store_buyer_filter(orders, tmp_path / "summary")
+    ids, summary = (sum(file.stat().st_size for file in (tmp_path / name).rglob("*.parquet")) for name in ("ids", "summary"))
+    assert summary < share * ids
+
+    listed = screen_customers(everyone.selectExpr("*", "'' AS customer_fname", "'' AS customer_lname"), tmp_path / "summary")
+    found = dict(rows_of(listed.join(everyone, "customer_id").groupBy("buys").count()))
+    assert list(found) == [False] and found[False] > 0.99 * everyone.where("NOT buys").count()
+
+
 def test_without_orders_the_screen_lists_everyone(spark, tables):
     assert approx_inactive_customers(spark, tables(retail_customers=[(n,) for n in range(50)])).count() == 50

@@ -11,7 +11,7 @@ from tests.helpers import bag, frame, rows_of
 from tillbeat.operators.components import connected_components
 from tillbeat.operators.cooccurrence import Baskets
 from tillbeat.operators.itemsets import frequent_itemsets
-from tillbeat.operators.membership import build_bitmap, build_filter, certainly_absent, not_in_bitmaps, word_count
+from tillbeat.operators.membership import build_bitmap, build_filter, certainly_absent, filter_words_if_smaller, not_in_bitmaps
 from tillbeat.operators.near_text import one_edit_pairs
 from tillbeat.operators.ordered import Bands
 from tillbeat.operators.pairs import member_pairs
@@ -219,7 +219,7 @@ def test_bitmaps_hold_exactly_their_ids(spark):
 def test_the_bloom_filter_errs_rarely_and_on_one_side(spark):
     ids = spark.range(200_000).select("id", F.xxhash64("id").alias("key"))
     present = ids.where("id < 100000")
-    words = word_count(present, "key")
+    words = filter_words_if_smaller(present, "key")
     absent = certainly_absent(ids, "key", build_filter(present, "key", words), words)
     lowest, found = absent.agg(F.min("id"), F.count("*")).first()
     assert lowest >= 100_000 and found > 99_000

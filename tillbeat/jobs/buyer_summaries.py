@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbeat.functions.dates import month_key
-from tillbeat.operators.membership import build_filter, certainly_absent, word_count
+from tillbeat.operators.membership import build_bitmap, build_filter, certainly_absent, filter_words_if_smaller, not_in_bitmaps
 from tillbeat.plans import sales
 from tillbeat.sources.layouts import BINARY, LONG, TEXT, record
 from tillbeat.sources.scratch import new_folder
@@ -46,18 +46,21 @@ def active_customers(spark: SparkSession, summary_dir: str) -> DataFrame:
 
 
 def store_buyer_filter(orders: DataFrame, output_dir: str) -> None:
-    """Store a Bloom filter of the ids on all orders, sized to their number."""
-    store = Store(orders.sparkSession, output_dir)
-    words = word_count(orders, "order_customer_id")
-    store.replace(BUYER_FILTER, build_filter(orders, "order_customer_id", words))
+    """Store the ids on all orders in the fewest words: as an exact bitmap, or if they lie far apart as a Bloom filter."""
+    store, key = Store(orders.sparkSession, output_dir), "order_customer_id"
+    words = filter_words_if_smaller(orders, key)
+    summary = build_filter(orders, key, words) if words else build_bitmap(orders, key)
+    store.replace(BUYER_FILTER, summary.sortWithinPartitions("word"))
     store.commit(filter_words=words)
 
 
 def screen_customers(customers: DataFrame, summary_dir: str) -> DataFrame:
-    """Nearly all customers without orders, and never one with orders, from the stored filter alone."""
+    """All or nearly all customers without orders, and never one with orders, from the stored summary alone."""
     store = Store(customers.sparkSession, summary_dir)
-    names = sales.customer_names(customers)
-    return certainly_absent(names, "customer_id", store.read(BUYER_FILTER), store.marks["filter_words"])
+    names, summary, words = sales.customer_names(customers), store.read(BUYER_FILTER), store.marks["filter_words"]
+    if words:
+        return certainly_absent(names, "customer_id", summary, words)
+    return not_in_bitmaps(names, "customer_id", summary)
 
 
 def run_active_customer_estimate(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:

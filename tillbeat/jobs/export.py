@@ -27,7 +27,9 @@ def text_line(schema: StructType) -> Column:
 def read_export(spark: SparkSession, folders: list[str], schema: StructType) -> DataFrame:
     """Decode exported files with Spark's CSV reader, keeping nulls and empty strings apart."""
     # By default the reader takes a quoted empty string for null; a marker that never occurs prevents that.
-    return spark.read.csv(folders, schema, escape='"', multiLine=True, lineSep="\n", nullValue=uuid.uuid4().hex)
+    options = {"nullValue": uuid.uuid4().hex, "multiLine": True, "lineSep": "\n"}
+    # Unless told otherwise, it also takes a NUL before a quote for an escape.
+    return spark.read.csv(folders, schema, escape='"', charToEscapeQuoteEscaping='"', **options)
 
 
 def _checksum(rows: DataFrame) -> DataFrame:

@@ -10,8 +10,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# With three ids to a word and six bits each, about one absent id in 500 looks present.
-IDS_PER_WORD = 3
+IDS_PER_BITMAP_WORD = 64
+
+# With four ids to a word and six bits each, about one absent id in 250 looks present.
+IDS_PER_WORD = 4
 BITS_PER_ID = 6
 MIN_WORDS = 1024
 
@@ -26,16 +28,27 @@ def distinct_count(rows: DataFrame, key: str) -> int:
     return build_bitmap(rows, key).agg(F.sum(F.bit_count("bits"))).first()[0] or 0
 
 
+def bitmap_without(bitmap: DataFrame, bitmaps: DataFrame) -> DataFrame:
+    """The ids of ``bitmap`` that are in none of the bitmaps whose words make up ``bitmaps``."""
+    known = bitmaps.groupBy("word").agg(F.bit_or("bits").alias("known"))
+    return bitmap.join(known, "word", "left").selectExpr("word", "bits & ~coalesce(known, 0) AS bits").where("bits != 0")
+
+
+def in_bitmap(rows: DataFrame, key: str, bitmap: DataFrame) -> DataFrame:
+    """The rows whose ``key`` is in the bitmap."""
+    return rows.join(bitmap, _is_set(key), "left_semi")
+
+
 def not_in_bitmaps(rows: DataFrame, key: str, bitmaps: DataFrame) -> DataFrame:
     """The rows whose ``key`` is in none of the bitmaps whose words make up ``bitmaps``."""
-    is_set = (F.shiftright(key, 6) == F.col("word")) & (_bit(F.col(key)).bitwiseAND(F.col("bits")) != 0)
-    return rows.join(bitmaps, is_set, "left_anti")
+    return rows.join(bitmaps, _is_set(key), "left_anti")
 
 
-def word_count(rows: DataFrame, key: str) -> int:
-    """The number of words for a Bloom filter of the distinct values of ``key``."""
-    (distinct,) = rows.agg(F.approx_count_distinct(key)).first()
-    return max(distinct // IDS_PER_WORD, MIN_WORDS)
+def filter_words_if_smaller(rows: DataFrame, key: str) -> int | None:
+    """The number of words for a Bloom filter of the values of ``key``, unless their bitmap takes no more."""
+    distinct, bitmap_words = rows.agg(F.approx_count_distinct(key), F.approx_count_distinct(F.shiftright(key, 6))).first()
+    words = max(distinct // IDS_PER_WORD, MIN_WORDS)
+    return words if words < bitmap_words else None
 
 
 def build_filter(rows: DataFrame, key: str, words: int) -> DataFrame:
@@ -49,6 +62,10 @@ def certainly_absent(rows: DataFrame, key: str, bloom_filter: DataFrame, words:
     return rows.join(bloom_filter, _word(key, words) == F.col("word"), "left").where(lacking != 0).select(rows.columns)
 
 
+def _is_set(key: str) -> Column:
+    return (F.shiftright(key, 6) == F.col("word")) & (_bit(F.col(key)).bitwiseAND(F.col("bits")) != 0)
+
+
 def _word(key: str, words: int) -> Column:
     return F.pmod(F.xxhash64(key), words)
 
