@@ -3,6 +3,7 @@
 from collections import Counter
 from contextlib import contextmanager
 from datetime import datetime
+from pathlib import Path
 from threading import Lock
 from unittest import mock
 
@@ -81,6 +82,11 @@ def duckdb_over(data_dir):
     return connection
 
 
+def rows_on_disk(folder):
+    """The rows in all Parquet files below a folder, superseded ones too."""
+    return sum(pq.read_metadata(file).num_rows for file in Path(folder).rglob("*.parquet"))
+
+
 def final_plan(result):
     """The physical plan as it was run."""
     result.collect()

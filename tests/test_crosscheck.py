@@ -1,4 +1,4 @@
-"""Every query on three sets of tables, compared with its DuckDB statement where it has one."""
+"""Every query on four sets of tables, compared with its DuckDB statement where it has one."""
 
 from concurrent.futures import ThreadPoolExecutor
 from unittest import mock
@@ -13,10 +13,12 @@ from tillbeat.operators import skew
 from tillbeat.sources import scratch
 
 
-@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
+@pytest.fixture(scope="module", params=["sf0.01", "odd", "awkward", "empty"])
 def data_dir(request, data_root, tmp_path_factory):
-    if request.param == "sample":
-        yield str(data_root / "sf0.01")
+    if request.param == "odd" and not (data_root / "odd").is_dir():
+        pytest.skip("there is no folder odd beside the samples")
+    if request.param in ("sf0.01", "odd"):
+        yield str(data_root / request.param)
         return
     rows = awkward_tables() if request.param == "awkward" else {}
     # Let a few rows make a key crowded, so that these small tables go through the salted joins and the bands.

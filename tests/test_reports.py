@@ -1,10 +1,11 @@
 """Reports on a few rows whose results can be worked out by hand. All records are made up for the tests."""
 
+import logging
 from datetime import date, datetime
 
-from tests.helpers import bag, crime, item, rows_of
+from tests.helpers import bag, crime, frame, item, rows_of
 from tillbeat.jobs.publishing import REPORTS
-from tillbeat.plans import audits, crime_corrections, returns, revenue, sql_reports, top_customers
+from tillbeat.plans import audits, crime_corrections, profiling, returns, revenue, sql_reports, top_customers
 from tillbeat.sources.tables import read_tables
 
 
@@ -21,6 +22,27 @@ def test_the_sql_forms_agree_with_the_dataframe_forms(spark, data_root):
     assert rows_of(sql_reports.top_customers_sql(spark, data_dir)) == rows_of(built("top_customers"))
 
 
+def test_reports_come_by_month_and_then_from_the_highest_down(spark, data_root):
+    for query, measure in ((top_customers.top_customers_dense, "total_revenue"), (sql_reports.monthly_crime_count_sql, "type_count")):
+        keys = [(row.month_key is not None, row.month_key, -row[measure]) for row in query(spark, data_root / "sf0.01").collect()]
+        assert keys == sorted(keys) and len(set(keys)) > 100
+
+
+def test_the_number_of_inactive_customers_is_reported(spark, tables, caplog):
+    with caplog.at_level(logging.INFO, "tillbeat"):
+        sql_reports.inactive_customers_sql(spark, tables(retail_customers=[(1,), (2,), (3,)], retail_orders=[(1, "d", 2)]))
+    assert "inactive customers: 2" in caplog.messages
+
+
+def test_a_profile_compares_numbers_by_value_and_text_exactly(spark):
+    rows = zip([0.0, -0.0, float("nan"), -float("nan"), float("nan"), None], ["", "  ", "\t", "é", "e\u0301", "𝒜𝒜𝒜"])
+    assert sorted(rows_of(profiling.profile(frame(spark, rows, "amount float, label string, unused string")))) == [
+        ("amount", 6, 1, 2, 3, None, None),
+        ("label", 6, 0, 6, 1, 2, 3),
+        ("unused", 6, 6, 0, 0, 0, None),
+    ]
+
+
 def test_the_three_forms_of_the_top_list_each_pick_other_customers(spark, tables):
     # Customer 9 is unknown and has the best month; customer 2 has the best single day.
     sales = [(9, "01", 4.0), (9, "02", 4.0), (1, "01", 3.0), (1, "02", 3.0), (2, "01", 5.0)]

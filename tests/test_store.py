@@ -2,13 +2,14 @@ from pathlib import Path
 from unittest import mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.helpers import bag, frame, rows_of
 from tillbeat.concurrency import side_by_side
-from tillbeat.operators.merging import add_to_totals, upsert
+from tillbeat.operators.merging import add_to_totals, revise, upsert
 from tillbeat.sources import scratch
 from tillbeat.sources.layouts import LONG, TEXT, record
-from tillbeat.sources.store import Store, Table, by_month
+from tillbeat.sources.store import Store, Table, by_id, by_month
 
 COUNTS = Table("counts", record(month_key=TEXT, n=LONG), by_month())
 NUMBERS = Table("numbers", record(id=LONG))
@@ -81,6 +82,18 @@ def test_many_appends_are_gathered_into_few_folders(spark, output_dir, table):
     assert bag(store.read(table)) == bag([("202102", 9), *[("202101", n) for n in range(5)]])
 
 
+@mock.patch("tillbeat.sources.store.MAX_FOLDERS_PER_PARTITION", 2)
+def test_revisions_are_merged_among_themselves_until_they_outweigh_the_table(spark, output_dir):
+    table, store = Table("revised", record(id=LONG, n=LONG), by_id("id"), revised_by="id"), Store(spark, output_dir)
+    store.replace(table, spark.range(20_000).withColumn("n", F.lit(0)))
+    (base,) = store.folders(table)
+    for rows in ([(1, 5), (1, 6), (2, None)], [(1, 7), (3, None)], [(2, 8), (-1, None)]):
+        revise(store, table, frame(spark, rows, table.schema), removed=F.isnull("n"))
+    assert sorted(rows_of(store.read(table).where("id < 4"))) == [(0, 0), (1, 7), (2, 8)] and base in store.folders(table)
+    store.append(table, spark.range(4, 30_000).withColumn("n", F.lit(1)))
+    assert store.read(table).agg(F.count("*"), F.sum("n")).first() == (29_999, 30_011) and len(store.folders(table, ["0"])) == 1
+
+
 def test_upsert_matches_null_keys_and_leaves_other_partitions(spark, output_dir):
     store = Store(spark, output_dir)
     store.replace(COUNTS, counts(spark, ("202101", 1), (None, 2), ("", 3)))
@@ -110,6 +123,16 @@ def test_cleaning_up_removes_only_what_the_block_made(spark):
     assert outside.exists() and not inside.exists() and not in_thread.exists()
 
 
+def test_working_tables_go_when_discarded_or_at_the_end_unless_kept(spark):
+    with scratch.WorkingTables() as work:
+        tables = [work.store(spark.range(1)) for _ in range(3)]
+        files = [Path(table.inputFiles()[0].removeprefix("file:")) for table in tables]
+        work.discard(tables[0], spark.range(1))
+        work.keep(tables[2])
+        assert [file.exists() for file in files] == [False, True, True]
+    assert [file.exists() for file in files] == [False, False, True]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = mock.Mock(**{"sparkContext.master": "yarn", "sparkContext.getCheckpointDir.return_value": None})
     cluster.conf = {"spark.checkpoint.dir": "hdfs:///shared"}

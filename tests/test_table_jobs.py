@@ -4,8 +4,8 @@ from datetime import datetime
 
 import pytest
 
-from tests.helpers import bag, crime, frame, item, numbered, rows_of, stopped_at_commit
-from tillbeat.jobs import address_history, crime_versions, marts, order_merges, publishing
+from tests.helpers import bag, crime, frame, item, numbered, rows_of, rows_on_disk, stopped_at_commit
+from tillbeat.jobs import address_history, crime_versions, daily_retail, marts, order_merges, publishing
 from tillbeat.plans.top_customers import top_customers_dense
 from tillbeat.sources.deliveries import QUARANTINE
 from tillbeat.sources.layouts import LINES
@@ -75,6 +75,72 @@ def test_an_old_delivery_does_not_undo_a_newer_one(spark, tables, output_dir):
     assert rows_of(merged) == [(1, "d", 1, "SENT", "unchanged")]
 
 
+@pytest.mark.parametrize(
+    ("merge", "line"),
+    [
+        (order_merges.merge_orders, "{},d,1,OPEN"),
+        (order_merges.append_order_items, "{},1,1,1,1,1"),
+        (address_history.merge_addresses, "{},Pat,Doe,,,Main St,,,"),
+        (crime_versions.refresh_counts, "{0},K,0{0}/15/2021 10:00:00 AM,,,THEFT,,,,,,,,07/01/2021 01:00:00 AM"),
+    ],
+)
+def test_a_late_line_with_a_lower_id_is_applied_once(spark, output_dir, merge, line):
+    first = [(10, "a", line.format(1)), (1000, "a", line.format(2))]
+    late = [(3, "b", line.format(3)), (-(2**63), "b", line.format(4)), (4, "b", "broken"), (2**63 - 1, "c", line.format(5))]
+    assert merge(frame(spark, first, LINES), output_dir).count() == 2
+    assert merge(frame(spark, first + late, LINES), output_dir).count() == 5
+    written = rows_on_disk(output_dir)
+    assert merge(frame(spark, first + late, LINES), output_dir).count() == 5
+    assert rows_on_disk(output_dir) == written and quarantined_ids(spark, output_dir) == [4]
+
+
+def test_a_late_line_loses_to_a_higher_one_even_if_that_changed_nothing(spark, tables, output_dir):
+    data_dir = tables(retail_orders=[(1, "d", 1, "OPEN")], order_text=numbered(["1,d,1,OPEN"], 9))
+    order_merges.run_order_upsert(spark, data_dir, output_dir)
+    merged = order_merges.merge_orders(frame(spark, numbered(["1,d,1,HELD"], 2), LINES), output_dir)
+    assert rows_of(merged) == [(1, "d", 1, "OPEN", "unchanged")]
+
+
+@pytest.mark.parametrize(
+    ("run", "merge", "table", "line"),
+    [
+        (order_merges.run_order_upsert, order_merges.merge_orders, "retail_orders", "{},d,1,SENT"),
+        (address_history.run_address_history, address_history.merge_addresses, "retail_customers", "{},P,D,,,New St,,,"),
+    ],
+)
+def test_an_update_and_an_insert_rewrite_no_stored_row(spark, tables, output_dir, run, merge, table, line):
+    run(spark, tables(**{table: [(n,) for n in range(20_000)]}), output_dir)
+    merged = merge(frame(spark, numbered([line.format(7), line.format(20_000)]), LINES), output_dir)
+    assert merged.count() > 20_000 and rows_on_disk(output_dir) < 20_010
+
+
+def test_the_daily_run_gives_one_result_in_any_order_of_files_and_after_a_stop(spark, tables, tmp_path):
+    loaded = tables(
+        retail_customers=[(1,), (2,), (3,)], retail_orders=[(1, "2021-01-01", 1)], retail_order_items=[item(1, 1, 5.0)] * 2
+    )
+    early = tables(
+        order_text=numbered(["1,2021-01-01,3,OPEN", "broken"], 1, "monday.txt"),
+        order_item_text=numbered(["1,1,1,1,99,99", "2,1,1,1,2,2"]),
+    )
+    late = tables(
+        customer_text=numbered(['4,"Doe, Jr",,,,,,,']),
+        order_text=numbered(["1,2021-01-01,2,OPEN"], 3, "tuesday.txt"),
+        order_item_text=numbered(["2,1,1,1,30,30"], 3),
+    )
+    for name, deliveries in {"in order": (early, late), "late": (late, early)}.items():
+        store_dir = tmp_path / name
+        with stopped_at_commit(after=1, committed=name == "late"):
+            daily_retail.run_daily_retail(spark, deliveries[0], store_dir, loaded)
+        for delivery in deliveries:
+            changes = daily_retail.run_daily_retail(spark, delivery, store_dir)
+        listed = [("top_customers", "202101", 2, 7.0), *[("inactive_customers", None, n, None) for n in (1, 3, 4)]]
+        assert bag(daily_retail.listed_customers(Store(spark, store_dir))) == bag(listed)
+        assert rows_of(Store(spark, store_dir).read(QUARANTINE).select("file_name", "line_id")) == [("monday.txt", 2)]
+    assert ("top_customers", "202101", 2, True, True, 35.0, 7.0) in rows_of(changes)
+    with pytest.raises(ValueError, match="no archived retail lines"):
+        daily_retail.run_daily_retail(spark, tmp_path / "nowhere", store_dir)
+
+
 @pytest.mark.parametrize("committed", [False, True])
 def test_a_restarted_append_neither_loses_nor_doubles(spark, tables, output_dir, committed):
     lines = ["1,1,1,1,1.00,1", "1,1,1,1,2,1", "2,1,1,1,5,5", "2,1,1,1,6,6", "2,1,1,1,6,6", "broken"]
@@ -122,6 +188,9 @@ def test_address_history_is_the_same_in_one_delivery_or_several_overlapping(spar
     assert bag(stepwise) == bag(whole)
     assert quarantined_ids(spark, tmp_path / "b") == [8]
 
+    address_history.run_address_history(spark, tables(retail_customers=stored, customer_text=lines[3:]), tmp_path / "c")
+    assert bag(address_history.merge_addresses(frame(spark, lines[:3], LINES), tmp_path / "c")) == bag(whole)
+
 
 def test_a_refresh_moves_corrected_reports_and_rewrites_only_their_months(spark, tables, output_dir):
     def version(crime_id, month, updated):
@@ -152,12 +221,13 @@ def test_rerunning_one_month_of_revenue_replaces_that_month_only(spark, tables,
     corrected = tables(retail_orders=orders, retail_order_items=[item(n, n, 2.0) for n in (1, 3, 4)])
 
     def rerun(month):
-        revenue = marts.run_customer_revenue(spark, corrected, output_dir, month)
+        revenue = marts.run_customer_revenue(spark, corrected, output_dir, month, undated=month is None)
         return dict(rows_of(revenue.select("month_key", "total_revenue")))
 
     assert rerun("202101") == {"202101": 2.0, "202102": 1.0, "": 1.0, None: 1.0}
     assert rerun("") == {"202101": 2.0, "202102": 1.0, "": 2.0, None: 1.0}
     assert rerun("202102") == {"202101": 2.0, "": 2.0, None: 1.0}
+    assert rerun(None) == {"202101": 2.0, "": 2.0, None: 2.0}
 
 
 def test_rerunning_the_item_facts_replaces_the_table(spark, tables, output_dir):

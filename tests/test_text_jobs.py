@@ -1,5 +1,6 @@
 """Jobs that start from text files. All people, crimes and damaged lines are made up for the tests."""
 
+from itertools import product
 from pathlib import Path
 from unittest import mock
 
@@ -8,12 +9,15 @@ from pyspark.sql import functions as F
 
 from tests.awkward_tables import CRIME_HEADER
 from tests.helpers import bag, frame, numbered, rows_of
-from tillbeat.jobs import archive, crime_reports, export, loads, retail_reports, screening
+from tillbeat.jobs import archive, crime_reports, export, loads, retail_reports, screening, text_sql
+from tillbeat.plans import text_reports
+from tillbeat.sources import textfiles
 from tillbeat.sources.deliveries import QUARANTINE, MalformedLineError
+from tillbeat.sources.files import Files
 from tillbeat.sources.layouts import LINES
 from tillbeat.sources.store import Store
 from tillbeat.sources.tables import read_table
-from tillbeat.sources.textfiles import read_lines, unpack
+from tillbeat.sources.textfiles import TextFiles, unpack
 
 CUSTOMERS = [f"{n},First{n},Last{n},mail,hidden,street,city,ZZ,00{n}" for n in (1, 2, 3, 4)]
 # Customer 9 is unknown, and customer 3 orders on two days of January.
@@ -58,8 +62,8 @@ def test_inactive_customers_with_counts_and_quarantine(spark, text_folder, outpu
     report = retail_reports.run_inactive_customers(spark, text_folder(CUSTOMERS), orders, output_dir)
     assert rows_of(report) == [(4, "First4", "Last4")]
     assert Store(spark, output_dir).marks["counts"] == {"orders": 6, "customers": 4, "inactive_customers": 1}
-    assert quarantined(spark, output_dir, "file_name", "bad_column", "raw_line") == bag(
-        [("part-1.txt", "order_customer_id", "7,2021-01-01, 4,OPEN"), ("part-1.txt", None, "")]
+    assert quarantined(spark, output_dir, "file_name", "line_no", "bad_column", "raw_line") == bag(
+        [("part-1.txt", 1, "order_customer_id", "7,2021-01-01, 4,OPEN"), ("part-1.txt", 2, None, "")]
     )
 
 
@@ -92,7 +96,80 @@ def test_the_date_form_ranks_single_days_and_leaves_views(spark, shop, output_di
     report = rows_of(retail_reports.run_top_customer_days(spark, *shop[:2], output_dir))
     assert report[:2] == [(202012, 2, -1.0, 1), (202101, 9, 50.0, 1)]
     assert report[-2:] == [(202101, 3, 0.15, 3), (202101, 3, 0.1, 4)]
-    assert (spark.table("delivered_orders").count(), spark.table("delivered_order_items").count()) == (6, 7)
+    assert (spark.table("orders").count(), spark.table("orderItems").count()) == (6, 7)
+    assert rows_of(spark.sql(text_reports.TOP_CUSTOMER_DAYS)) == report
+
+
+@pytest.mark.parametrize(
+    ("job", "inputs"),
+    [
+        (retail_reports.run_inactive_customers, (CUSTOMERS, ORDERS)),
+        (retail_reports.run_top_customers, (ORDERS, ITEMS, CUSTOMERS)),
+        (retail_reports.run_top_customer_lines, (ORDERS, ITEMS, CUSTOMERS)),
+        (retail_reports.run_top_customer_days, (ORDERS, ITEMS)),
+        (crime_reports.run_monthly_crime_count, (CRIMES,)),
+        (crime_reports.run_monthly_crime_lines, (CRIMES,)),
+        (crime_reports.run_top_crime_types, (CRIMES,)),
+        (text_sql.run_text_reports, (CUSTOMERS, ORDERS, ITEMS, CRIMES)),
+    ],
+)
+def test_every_strict_report_names_the_bad_line_and_publishes_nothing(spark, text_folder, output_dir, job, inputs):
+    folders = [*map(text_folder, inputs[:-1]), text_folder([*inputs[-1][:2], "broken"])]
+    with pytest.raises(MalformedLineError, match="file part-0.txt, line 3: missing_field"):
+        job(spark, *folders, output_dir, strict=True)
+    assert Store(spark, output_dir).version == 0
+
+
+def test_the_text_form_quarantines_a_date_without_a_whole_month(spark, shop, text_folder, output_dir):
+    inputs = text_folder([*ORDERS, "7,2021-1,1,OPEN"]), *shop[1:], output_dir
+    retail_reports.run_top_customer_lines(spark, *inputs)
+    assert quarantined(spark, output_dir, "line_no", "reason", "bad_column") == bag([(7, "bad_value", "order_date")])
+    with pytest.raises(MalformedLineError, match="bad_value in order_date"):
+        retail_reports.run_top_customer_lines(spark, *inputs, strict=True)
+
+
+@pytest.mark.parametrize("job", [crime_reports.run_monthly_crime_count, loads.run_crime_load])
+def test_rejects_are_traced_through_sub_folders_headers_and_splits(spark, tmp_path, output_dir, job):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "3000")
+    broken = {"mon day/a+b 100%.txt": (1, 77, 200), "tuesday/a+b 100%.txt": (150,)}
+    for name, places in broken.items():
+        (tmp_path / "in box" / name).parent.mkdir(parents=True)
+        lines = ("broken" if place in places else CRIMES[place % 9] for place in range(1, 201))
+        (tmp_path / "in box" / name).write_text("\n".join(lines))
+    job(session, tmp_path / "in box", output_dir)
+    expected = [(name, place) for name, places in broken.items() for place in places]
+    assert quarantined(spark, output_dir, "file_name", "line_no") == bag(expected)
+
+
+def test_rejects_of_archived_lines_keep_the_sender_s_file_name(spark, output_dir):
+    long_name = "née/=%" * 200
+    lines = [(-7 * n, long_name, "broken" if n in (5, 2500) else ORDERS[0]) for n in range(1, 4001)]
+    with mock.patch.object(textfiles, "_FEW_LINES", 10):
+        (folder,) = unpack(frame(spark, [*lines, (1, "", ORDERS[0]), (2, "", "")], LINES).repartition(3))
+    assert len(list(Path(folder).glob("files/*/band=*"))) > 4
+    loads.run_order_load(spark, folder, output_dir)
+    assert quarantined(spark, output_dir, "file_name", "line_no") == bag([(long_name, 3996), (long_name, 1501), ("", 2)])
+
+
+def test_the_category_tree_quarantines_lines_of_both_files(spark, text_folder, output_dir):
+    tree = loads.run_category_tree_load(spark, text_folder(["1,2,Kites", "x,2,Toys"]), text_folder(["2,Out", "3"]), output_dir)
+    assert rows_of(tree) == [(2, "Out", 1, "Kites")]
+    rejects = [("category_text", 2, "bad_number"), ("department_text", 2, "missing_field")]
+    assert quarantined(spark, output_dir, "source_table", "line_no", "reason") == bag(rejects)
+
+
+def test_sql_on_text_counts_the_rejects_of_the_reading_that_it_uses(spark, text_folder, output_dir, caplog):
+    crimes = text_folder(CRIMES, ["1,K,03/01/2021,BLOCK,01,SIX FIELDS", "ID,Case Number,Date"])
+    for report, rows, rejected in (("monthly_crimes", 6, 1), ("residence_crimes", 3, 2)):
+        assert text_sql.run_sql_on_text(spark, report, crimes_dir=crimes, output_dir=output_dir).count() == rows
+        assert Store(spark, output_dir).marks["counts"] == {"rejected_lines": rejected}
+        assert f"leaves out {rejected} malformed lines" in caplog.text
+
+
+def test_strict_sql_on_text_fails_on_a_field_that_it_does_not_use(spark, text_folder):
+    with pytest.raises(MalformedLineError, match="order_item_product_price"):
+        text_sql.run_sql_on_text(spark, "SELECT count(*) FROM order_items", items_dir=text_folder(["1,1,1,1,1,$1"]), strict=True)
 
 
 def test_fewer_than_one_place_is_refused_before_anything_is_read(spark, output_dir):
@@ -171,15 +248,37 @@ def test_archiving_numbers_lines_in_file_order_and_takes_each_file_once(spark, t
     assert sorted(rows_of(archived)) == list(enumerate(sum(files, []), 1))
 
 
+def test_the_archive_takes_new_content_under_an_old_name_and_files_in_sub_folders(spark, tmp_path):
+    def archived(**files):
+        for name, text in files.items():
+            (tmp_path / "in" / "order_text" / name).parent.mkdir(parents=True, exist_ok=True)
+            (tmp_path / "in" / "order_text" / name).write_text(text)
+        return bag(archive.run_delivery_archive(spark, tmp_path / "in", tmp_path / "archive").drop("source_table"))
+
+    monday = bag([("part", 1, "a"), ("part", 2, "b"), ("late/part", 1, "a"), ("late/part", 2, "b")])
+    assert archived(**{"part": "a\nb\n", "late/part": "a\nb\n"}) == archived() == monday
+    with mock.patch.object(Files, "move", side_effect=InterruptedError), pytest.raises(InterruptedError):
+        archived(part="b\na\n")
+    assert archived() == monday + bag([("part", 1, "b"), ("part", 2, "a")])
+    assert sorted(rows_of(read_table(spark, tmp_path / "archive", "order_text").select("line_id"))) == [(n,) for n in range(1, 7)]
+
+
+def test_the_archive_refuses_a_name_whose_content_it_cannot_compare(spark, text_folder, tmp_path):
+    frame(spark, numbered(["old"], file_name="part-0.txt"), LINES).write.parquet(str(tmp_path / "order_text.parquet"))
+    with pytest.raises(ValueError, match="part-0.txt is in the table without a digest"):
+        archive.run_archive(spark, text_folder(["new"]), tmp_path, "order_text")
+
+
 def test_unpacked_lines_read_back_as_they_were_archived(spark):
     lines = ["\ufeff1,first", "\ufeff2,second", "", " ", '"', "𝒜\x00"]
     (folder,) = unpack(frame(spark, numbered(lines), LINES).coalesce(1))
-    assert [line for (line,) in rows_of(read_lines(spark, folder).select("raw_line"))] == lines
+    assert [line for (line,) in rows_of(TextFiles.read(spark, folder).lines.select("raw_line"))] == lines
 
 
 def test_an_export_reads_back_and_replaces_the_one_before(spark, output_dir):
     values = [None, "", " ", '"', '""', ",", "a\r\nb", "\n", "\r", "\\", '\\"', "#"]
     values += ["\ufeff", "𝒜", "null", "x" * 50_000]
+    values += ["".join(characters) for length in (1, 2, 3) for characters in product('\x00",a', repeat=length)]
     rows = [(n, a, b) for n, (a, b) in enumerate(zip(values, reversed(values)))]
     for exported in (rows, rows[:3]):
         table = frame(spark, exported, "id bigint, a string, b string")

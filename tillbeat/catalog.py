@@ -2,9 +2,11 @@
 
 from tillbeat.jobs import (
     address_history,
+    archive,
     buyer_summaries,
     crime_reports,
     crime_versions,
+    daily_retail,
     export,
     loads,
     marts,
@@ -12,6 +14,7 @@ from tillbeat.jobs import (
     publishing,
     retail_reports,
     screening,
+    text_sql,
 )
 from tillbeat.models import arrests, crime_forecast, crime_types, lapse, odd_orders, offers, segments
 from tillbeat.plans import (
@@ -26,6 +29,7 @@ from tillbeat.plans import (
     hotspots,
     inactivity,
     products,
+    profiling,
     returns,
     revenue,
     sql_reports,
@@ -60,6 +64,10 @@ _QUERIES = (
     retail_reports.top_customer_days_job,
     screening.rejected_retail_lines,
     screening.strict_file_gate,
+    archive.archive_deliveries,
+    daily_retail.daily_retail_job,
+    text_sql.sql_on_text_job,
+    profiling.profile_loaded_tables,
     accounts.linked_customer_accounts,
     accounts.similar_customer_names,
     audits.orphan_references,

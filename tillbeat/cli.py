@@ -7,7 +7,6 @@ import logging
 import sys
 from collections.abc import Callable, Sequence
 from datetime import date
-from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +19,7 @@ from tillbeat.jobs import (
     buyer_summaries,
     crime_reports,
     crime_versions,
+    daily_retail,
     export,
     loads,
     marts,
@@ -27,6 +27,7 @@ from tillbeat.jobs import (
     publishing,
     retail_reports,
     screening,
+    text_sql,
 )
 from tillbeat.sources import deliveries, scratch
 from tillbeat.sources.store import Store, Table
@@ -46,34 +47,6 @@ def run_sql(spark: SparkSession, statement: str, data_dir: str, output_dir: str
     return _published(spark.sql(statement), "result", output_dir)
 
 
-def run_sql_on_text(
-    spark: SparkSession,
-    statement: str,
-    orders_dir: str | None = None,
-    items_dir: str | None = None,
-    customers_dir: str | None = None,
-    crimes_dir: str | None = None,
-    output_dir: str | None = None,
-) -> DataFrame:
-    """Run a Spark SQL statement on the well-formed lines of text files.
-
-    The given folders are available as orders, order_items and customers, by the plain reading, and as
-    crimes, by the quoted reading. crime_fields has the leading fields of each crime line as the text
-    reports split them, however many more the line has.
-    """
-    views = {
-        "orders": (deliveries.order_files, orders_dir),
-        "order_items": (deliveries.item_files, items_dir),
-        "customers": (deliveries.customer_files, customers_dir),
-        "crimes": (deliveries.crime_files, crimes_dir),
-        "crime_fields": (partial(deliveries.crime_files, reading=crime_reports.TYPE_AND_LOCATION), crimes_dir),
-    }
-    for name, (delivery_in, folder) in views.items():
-        if folder is not None:
-            delivery_in(spark, folder).records().createOrReplaceTempView(name)
-    return _published(spark.sql(statement), "result", output_dir)
-
-
 def describe_output(spark: SparkSession, output_dir: str) -> dict:
     """Show an output folder's latest commit: its counts, rejects by reason, and current and superseded folders."""
     store = Store(spark, output_dir)
@@ -111,6 +84,8 @@ COMMANDS: dict[str, Callable] = {
     "load-products": loads.run_product_load,
     "load-category-tree": loads.run_category_tree_load,
     "archive": archive.run_archive,
+    "archive-delivery": archive.run_delivery_archive,
+    "daily-retail": daily_retail.run_daily_retail,
     "check-lines": screening.run_line_check,
     "gate-files": screening.run_file_gate,
     "export-customers": export.run_customer_export,
@@ -132,7 +107,8 @@ COMMANDS: dict[str, Callable] = {
     "follow-product-totals": orders.follow_product_totals,
     "follow-order-statuses": orders.follow_order_statuses,
     "sql": run_sql,
-    "sql-on-text": run_sql_on_text,
+    "sql-on-text": text_sql.run_sql_on_text,
+    "reports-on-text": text_sql.run_text_reports,
     "describe": describe_output,
 }
 

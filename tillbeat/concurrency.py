@@ -13,6 +13,6 @@ def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
 
     The steps run in the caller's job group, so cancelling that cancels them too.
     """
-    with ThreadPoolExecutor(len(steps)) as pool:
+    with ThreadPoolExecutor(len(steps) or 1) as pool:
         running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]

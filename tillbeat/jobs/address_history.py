@@ -6,20 +6,23 @@ from pyspark.sql import functions as F
 from tillbeat.concurrency import side_by_side
 from tillbeat.functions.text import empty_as_null
 from tillbeat.operators.changes import changes_only
-from tillbeat.operators.merging import stored_rows, upsert
+from tillbeat.operators.merging import append_to_log, stored_rows
 from tillbeat.operators.ordered import Bands
-from tillbeat.sources.deliveries import QUOTED_CUSTOMERS, Delivery, extend_quarantine, take_new_lines
-from tillbeat.sources.layouts import INT, LONG, TEXT, record
+from tillbeat.sources.deliveries import QUOTED_CUSTOMERS, Delivery, extend_quarantine
+from tillbeat.sources.layouts import INT, LONG, TEXT, only, record
 from tillbeat.sources.scratch import cleaned_up, materialize, new_folder
 from tillbeat.sources.store import Store, Table, by_id
 from tillbeat.sources.tables import read_table
+from tillbeat.sources.taken_lines import take_new_lines
 
 ADDRESS = ("customer_street", "customer_city", "customer_state", "customer_zipcode")
 HISTORY = Table(
     "address_history",
     record(customer_id=LONG, version_no=INT, **dict.fromkeys(ADDRESS, TEXT), from_line_id=LONG, to_line_id=LONG),
     by_id("customer_id"),
+    revised_by="customer_id",
 )
+ADDRESS_LOG = Table("address_log", only(HISTORY.schema, "customer_id", *ADDRESS, "from_line_id"), by_id("customer_id"))
 
 
 def start_history(customers: DataFrame, output_dir: str) -> None:
@@ -36,23 +39,21 @@ def start_history(customers: DataFrame, output_dir: str) -> None:
 def merge_addresses(lines: DataFrame, output_dir: str) -> DataFrame:
     """Start a version at each delivered line that changes its customer's address, and return the history.
 
-    The history remembers the highest line id that it has taken and skips lines up to it. Otherwise a
-    move from one address to another and back would add two more versions each time it is merged.
+    Every line is logged, even one that changes nothing, because a late line before it can turn it into a change. The
+    versions of the delivered customers are worked out anew from that log and appended; no other row is touched.
     """
     store = Store(lines.sparkSession, output_dir)
-    delivery = Delivery("customer_text", lines.where(take_new_lines(store, lines)), QUOTED_CUSTOMERS)
+    delivery = Delivery("customer_text", take_new_lines(store, "customer_text", lines), QUOTED_CUSTOMERS)
     delivered, rejects = delivery.sift("customer_id", *ADDRESS, F.col("line_id").alias("from_line_id"))
-    current = stored_rows(store, HISTORY, delivered, "customer_id").where(F.isnull("to_line_id")).drop("to_line_id")
-    bands = Bands.where_crowded(delivered, ["customer_id"], "from_line_id")
-    versions = materialize(changes_only(current, delivered, bands, ADDRESS).drop("before"))
-
-    # A stored version stands for itself and all before it, so it counts as many steps as its number.
-    stepped = versions.withColumn("steps", F.coalesce("version_no", F.lit(1)))
-    linked = bands.along(stepped, sum_before={"earlier": "steps"}, following={"to_line_id": "from_line_id"})
-    changed = linked.where("NOT is_start OR to_line_id IS NOT NULL").withColumn("version_no", F.expr("earlier + steps"))
+    arrived, earlier = append_to_log(store, ADDRESS_LOG, delivered, "customer_id")
+    logged = arrived.unionByName(earlier)
+    loaded = stored_rows(store, HISTORY, arrived, "customer_id").where(F.isnull("from_line_id")).select(logged.columns)
+    bands = Bands.where_crowded(logged, ["customer_id"], "from_line_id")
+    starts = materialize(changes_only(loaded, logged, bands, ADDRESS).drop("before")).withColumn("one", F.lit(1))
+    versions = bands.along(starts, sum_before={"earlier": "one"}, following={"to_line_id": "from_line_id"})
     side_by_side(
         store.spark,
-        lambda: upsert(store, HISTORY, materialize(changed.to(HISTORY.schema)), ["customer_id", "version_no"]),
+        lambda: store.append(HISTORY, versions.withColumn("version_no", F.col("earlier") + 1)),
         lambda: extend_quarantine(store, rejects),
     )
     store.commit()

@@ -1,50 +1,76 @@
-"""Archiving delivered text files in a line table, which the merges and audits work from."""
+"""Archiving delivered text files in line tables, from which any load can be traced and replayed.
+
+Nothing is parsed or dropped. A file is known by its name together with a digest of its lines: sending it again adds
+nothing, while new content under an old name, as with a daily ``part-00000.txt``, is archived as a file of its own.
+"""
 
 import uuid
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillbeat.concurrency import side_by_side
 from tillbeat.sources.files import Files
-from tillbeat.sources.layouts import LINES
-from tillbeat.sources.scratch import materialize
-from tillbeat.sources.tables import SCHEMAS, read_table, table_path
+from tillbeat.sources.layouts import ARCHIVED_LINES, LINES
+from tillbeat.sources.scratch import WorkingTables, cleaned_up, new_folder
+from tillbeat.sources.tables import SCHEMAS, read_archived, read_tables, table_path
+from tillbeat.sources.textfiles import PIECE, TextFiles, in_two_deliveries, line_shifts, unpack
 
-# The part of a file that one task reads.
-_PIECE = ["file_name", "file_path", "file_block_start"]
+LINE_TABLES = [name for name, schema in SCHEMAS.items() if schema == LINES]
 
 
-def placed_lines(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The lines of a folder, each with a ``place`` that rises by one within its piece of a file."""
-    place = F.monotonically_increasing_id().alias("place")
-    text = spark.read.text(str(input_dir))
-    return text.select(*[f"_metadata.{name}" for name in _PIECE], place, F.col("value").alias("raw_line"))
+def _new_lines(files: TextFiles, archived: DataFrame, work: WorkingTables) -> DataFrame:
+    """The lines of the files that aren't archived yet, with ids that go on by file name and position."""
+    placed = work.store(files.lines)
+    shifts = work.store(line_shifts(placed.withColumn("lines", F.lit(1))))
+    line_no = F.col("place") + F.col("shift")
+    checksum = F.sum(F.xxhash64(line_no, "raw_line").cast("decimal(19,0)"))
+    by_file = placed.join(shifts, PIECE).groupBy(*placed.drop("piece", "place", "raw_line").columns)
+    delivered = by_file.agg(F.count("*").alias("lines"), F.concat_ws(":", F.count("*"), checksum).alias("file_digest"))
+    delivered = work.store(files.named(delivered))
 
+    known = work.store(archived.groupBy("file_name", "file_digest").agg(F.max("line_id").alias("last_id")))
+    last_id, undigested = known.agg(F.max("last_id"), F.count_if(F.isnull("file_digest"))).first()
+    if undigested and (clash := delivered.join(known.where(F.isnull("file_digest")), "file_name", "left_semi").first()):
+        raise ValueError(f"{clash.file_name} is in the table without a digest, so a repeat can't be told from new content")
 
-def numbered_lines(placed: DataFrame, first_id: int) -> DataFrame:
-    """Number lines from ``first_id`` by file name and position. Only the pieces, one row each, are sorted."""
-    placed = materialize(placed)
-    pieces = placed.groupBy(*_PIECE).agg(F.count("*").alias("lines"), F.max("place").alias("last_place"))
-    last_id = first_id - 1 + F.sum("lines").over(Window.orderBy(*_PIECE))
-    shifts = pieces.select(*_PIECE, (last_id - F.col("last_place")).alias("shift"))
-    return placed.join(shifts, _PIECE).withColumn("line_id", F.col("place") + F.col("shift")).select(LINES.names)
+    # This sorts one row for each new file, a list that Spark already had to hold in order to read them.
+    earlier_lines = F.sum("lines").over(Window.orderBy("file_name", "file")) - F.col("lines")
+    new = delivered.join(known, ["file_name", "file_digest"], "left_anti").withColumn("base", (last_id or 0) + earlier_lines)
+    numbered = placed.join(shifts.join(new, "file"), PIECE).withColumn("line_no", line_no)
+    return numbered.withColumn("line_id", F.col("base") + F.col("line_no")).select(ARCHIVED_LINES.names)
 
 
 def run_archive(spark: SparkSession, input_dir: str, data_dir: str, table: str) -> DataFrame:
-    """Add the text files of a folder to a line table, except files whose names it holds already."""
-    if SCHEMAS.get(table) != LINES:
+    """Add the text files in and below a folder to a line table, except those that it holds already."""
+    if table not in LINE_TABLES:
         raise ValueError(f"{table!r} is not a line table")
-    path = table_path(data_dir, table)
-    files = Files(spark, path)
-    lines, last_id = placed_lines(spark, input_dir), 0
-    if files.exists(path):
-        archived = read_table(spark, data_dir, table).groupBy("file_name").agg(F.max("line_id").alias("last_id"))
-        archived = materialize(archived)
-        lines = lines.join(archived, "file_name", "left_anti")
-        last_id = archived.agg(F.max("last_id")).first()[0] or 0
-
-    # Readers skip a folder whose name starts with an underscore, so the delivery appears in one step.
-    delivery = uuid.uuid4().hex
-    numbered_lines(lines, last_id + 1).write.parquet(f"{path}/_incoming-{delivery}")
-    files.move(f"{path}/_incoming-{delivery}", f"{path}/delivery-{delivery}")
-    return spark.read.schema(LINES).parquet(f"{path}/delivery-{delivery}")
+    path, delivery = table_path(data_dir, table), uuid.uuid4().hex
+    # Readers skip a folder whose name starts with an underscore, so the delivery appears in one step or not at all.
+    with WorkingTables() as work:
+        lines = _new_lines(TextFiles.read(spark, input_dir), read_archived(spark, data_dir, table), work)
+        lines.write.parquet(f"{path}/_incoming-{delivery}")
+    Files(spark, path).move(f"{path}/_incoming-{delivery}", f"{path}/delivery-{delivery}")
+    return spark.read.schema(ARCHIVED_LINES).parquet(f"{path}/delivery-{delivery}")
+
+
+def run_delivery_archive(spark: SparkSession, delivery_dir: str, archive_dir: str) -> DataFrame:
+    """Archive a whole delivery, which has a sub-folder for each kind of line, such as order_text; show the archive."""
+    sent = [name for name in Files(spark, str(delivery_dir)).names_in(str(delivery_dir)) if name[0] not in "._"]
+    if unknown := sorted(set(sent) - set(LINE_TABLES)):
+        raise ValueError(f"a delivery may hold only {', '.join(LINE_TABLES)}, and not {', '.join(unknown)}")
+    side_by_side(spark, *[partial(run_archive, spark, f"{delivery_dir}/{table}", archive_dir, table) for table in sent])
+    tables = (read_archived(spark, archive_dir, table).withColumn("source_table", F.lit(table)) for table in LINE_TABLES)
+    return reduce(DataFrame.union, tables).select("source_table", "file_name", "line_no", "raw_line")
+
+
+def archive_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every delivered line with its file and position, after all text files have been archived in two runs."""
+    archive_dir = new_folder(spark, "archive")
+    for delivery in in_two_deliveries(*read_tables(spark, data_dir, *LINE_TABLES)):
+        with cleaned_up():
+            delivery_dir = new_folder(spark, "delivery")
+            unpack(*delivery, folders=[f"{delivery_dir}/{table}" for table in LINE_TABLES])
+            archived = run_delivery_archive(spark, delivery_dir, archive_dir)
+    return archived

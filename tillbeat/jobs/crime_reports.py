@@ -52,8 +52,8 @@ NUMBERED_MONTH_AND_TYPE = PlainReading(
 @cleaned_up()
 def run_monthly_crime_count(spark: SparkSession, crimes_dir: str, output_dir: str, strict: bool = False) -> DataFrame:
     """Count the crimes of each type in each month."""
-    crimes = crime_files(spark, crimes_dir, DATE_AND_TYPE).sift(*month_and_type())
-    counts = in_report_order(monthly_counts(crimes.records))
+    crimes = crime_files(spark, crimes_dir, DATE_AND_TYPE).tally(*month_and_type())
+    counts = in_report_order(monthly_counts(crimes.records, "lines"))
     store = write_with_quarantine(output_dir, MONTHLY_CRIMES, counts, crimes.rejects, strict=strict)
     result_rows = store.read(MONTHLY_CRIMES).count()
     store.commit(counts={"result_rows": result_rows})
@@ -64,8 +64,8 @@ def run_monthly_crime_count(spark: SparkSession, crimes_dir: str, output_dir: st
 @cleaned_up()
 def run_monthly_crime_lines(spark: SparkSession, crimes_dir: str, output_dir: str, strict: bool = False) -> DataFrame:
     """Write "month,count,type" lines, with January 2021 labelled 20211."""
-    crimes = crime_files(spark, crimes_dir, NUMBERED_MONTH_AND_TYPE).sift(*month_and_type())
-    labelled = monthly_counts(crimes.records).withColumn("month_key", unpadded_month("month_key"))
+    crimes = crime_files(spark, crimes_dir, NUMBERED_MONTH_AND_TYPE).tally(*month_and_type())
+    labelled = monthly_counts(crimes.records, "lines").withColumn("month_key", unpadded_month("month_key"))
     line = F.concat_ws(",", "month_key", "crime_count", "crime_type")
     lines = in_report_order(labelled).select(line.alias("report_line"))
     store = write_with_quarantine(output_dir, MONTHLY_CRIME_LINES, lines, crimes.rejects, strict=strict)
@@ -84,8 +84,8 @@ def run_top_crime_types(
 ) -> DataFrame:
     """Find the n most frequent crime types at one kind of place, by default in residences."""
     check_top(n)
-    crimes = crime_files(spark, crimes_dir, TYPE_AND_LOCATION).sift("primary_type", "location_description")
-    top = commonest_types(crimes.records, location, n)
+    crimes = crime_files(spark, crimes_dir, TYPE_AND_LOCATION).tally("primary_type", "location_description")
+    top = commonest_types(crimes.records, location, n, "lines")
     store = write_with_quarantine(output_dir, RESIDENCE_CRIMES, top, crimes.rejects, strict=strict)
     store.commit()
     return store.read_in_order(RESIDENCE_CRIMES)

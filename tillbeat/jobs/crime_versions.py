@@ -10,11 +10,12 @@ from tillbeat.operators.merging import add_to_totals, append_to_log
 from tillbeat.operators.skew import Crowding
 from tillbeat.operators.versions import current_versions, version_moves
 from tillbeat.sources.delimited import QuotedReading
-from tillbeat.sources.deliveries import DATE_HEADER, Delivery, extend_quarantine, take_new_lines
+from tillbeat.sources.deliveries import DATE_HEADER, Delivery, extend_quarantine
 from tillbeat.sources.layouts import BOOLEAN, CRIMES, LONG, TEXT, TIME, record
 from tillbeat.sources.scratch import cleaned_up, materialize, new_folder
 from tillbeat.sources.store import Store, Table, by_id, by_month
 from tillbeat.sources.tables import read_table
+from tillbeat.sources.taken_lines import take_new_lines
 
 CURRENT_CRIMES = Table(
     "current_crimes",
@@ -86,7 +87,7 @@ def refresh_counts(lines: DataFrame, output_dir: str) -> DataFrame:
     stale, or has been applied before, changes nothing.
     """
     store = Store(lines.sparkSession, output_dir)
-    delivery = Delivery("crime_text", lines.where(take_new_lines(store, lines)), TIMED_VERSIONS)
+    delivery = Delivery("crime_text", take_new_lines(store, "crime_text", lines), TIMED_VERSIONS)
     reports, rejects = delivery.sift("crime_id", *_COUNTED_VERSION.names)
     arrived, earlier = append_to_log(store, VERSION_LOG, _counted_versions(reports), "crime_id")
     changes = materialize(_count_changes(version_moves(arrived, earlier, "crime_id")))

@@ -1,7 +1,7 @@
 """Loading folders of text files into typed tables.
 
 A load publishes the table and its quarantine together, in place of those of any earlier load into
-the same output folder, so running it again adds no rows.
+the same output folder, so running it again adds no rows. The text is read and judged once.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,9 +19,10 @@ from tillbeat.sources.deliveries import (
     write_with_quarantine,
 )
 from tillbeat.sources.layouts import DATE, TEXT, TIME, record
+from tillbeat.sources.scratch import cleaned_up
 from tillbeat.sources.store import Table, by_month
 from tillbeat.sources.tables import read_table
-from tillbeat.sources.textfiles import read_lines, run_on_archived
+from tillbeat.sources.textfiles import TextFiles, run_on_archived
 
 _TIMED_CRIMES = StructType([StructField("occurred_at", TIME) if c.name == "crime_date" else c for c in layouts.CRIMES])
 
@@ -34,53 +35,63 @@ CATEGORIES = Table("categories", layouts.CATEGORIES)
 DEPARTMENTS = Table("departments", layouts.DEPARTMENTS)
 
 
-def _publish(delivery: Delivery, table: Table, rows: DataFrame, output_dir: str, strict: bool) -> DataFrame:
-    store = write_with_quarantine(output_dir, table, rows, delivery.rejects(), strict=strict)
+def _publish(table: Table, rows: DataFrame, rejects: DataFrame, output_dir: str, strict: bool) -> DataFrame:
+    store = write_with_quarantine(output_dir, table, rows, rejects, strict=strict)
     store.commit()
     return store.read(table)
 
 
+@cleaned_up()
 def run_order_load(spark: SparkSession, input_dir: str, output_dir: str, strict: bool = False) -> DataFrame:
     """Load order files by month; an order without a real date stays, with a null day and month."""
-    delivery = order_files(spark, input_dir)
-    dated = delivery.records().withColumn("order_day", real_day("order_date"))
-    return _publish(delivery, ORDERS, dated.withColumn("month_key", month_key("order_day")), output_dir, strict)
+    orders, rejects = order_files(spark, input_dir).sift()
+    dated = orders.withColumn("order_day", real_day("order_date"))
+    return _publish(ORDERS, dated.withColumn("month_key", month_key("order_day")), rejects, output_dir, strict)
 
 
+@cleaned_up()
 def run_order_item_load(spark: SparkSession, input_dir: str, output_dir: str, strict: bool = False) -> DataFrame:
-    """Load order item files, the largest delivery, without any shuffle."""
-    delivery = item_files(spark, input_dir)
-    return _publish(delivery, ORDER_ITEMS, delivery.records(), output_dir, strict)
+    """Load order item files, the largest delivery, without shuffling a record."""
+    return _publish(ORDER_ITEMS, *item_files(spark, input_dir).sift(), output_dir, strict)
 
 
+@cleaned_up()
 def run_customer_load(spark: SparkSession, input_dir: str, output_dir: str, strict: bool = False) -> DataFrame:
     """Load customer files, keeping quoted addresses whole."""
     delivery = customer_files(spark, input_dir, deliveries.QUOTED_CUSTOMERS)
-    return _publish(delivery, CUSTOMERS, delivery.records(), output_dir, strict)
+    return _publish(CUSTOMERS, *delivery.sift(), output_dir, strict)
 
 
+@cleaned_up()
 def run_crime_load(spark: SparkSession, input_dir: str, output_dir: str, strict: bool = False) -> DataFrame:
     """Load crime files by month, honouring quotes and dropping headers; a value that doesn't fit is null."""
-    delivery = crime_files(spark, input_dir)
-    timed = delivery.records().withColumn("occurred_at", real_time("crime_date"))
-    return _publish(delivery, CRIMES, timed.withColumn("month_key", month_key("occurred_at")), output_dir, strict)
+    crimes, rejects = crime_files(spark, input_dir).sift()
+    timed = crimes.withColumn("occurred_at", real_time("crime_date"))
+    return _publish(CRIMES, timed.withColumn("month_key", month_key("occurred_at")), rejects, output_dir, strict)
 
 
+@cleaned_up()
 def run_product_load(spark: SparkSession, input_dir: str, output_dir: str, strict: bool = False) -> DataFrame:
     """Load the product file."""
-    delivery = Delivery("product_text", read_lines(spark, input_dir), deliveries.PLAIN_PRODUCTS)
-    return _publish(delivery, PRODUCTS, delivery.records(), output_dir, strict)
+    delivery = Delivery.of_files("product_text", TextFiles.read(spark, input_dir), deliveries.PLAIN_PRODUCTS)
+    return _publish(PRODUCTS, *delivery.sift(), output_dir, strict)
 
 
+@cleaned_up()
 def run_category_tree_load(
     spark: SparkSession, categories_dir: str, departments_dir: str, output_dir: str, strict: bool = False
 ) -> DataFrame:
     """Load the category and department files, and return their tree with unmatched rows of both."""
-    categories = Delivery("category_text", read_lines(spark, categories_dir), deliveries.PLAIN_CATEGORIES)
-    departments = Delivery("department_text", read_lines(spark, departments_dir), deliveries.PLAIN_DEPARTMENTS)
-    rejects = categories.rejects(), departments.rejects()
-    store = write_with_quarantine(output_dir, CATEGORIES, categories.records(), *rejects, strict=strict)
-    store.replace(DEPARTMENTS, departments.records())
+    categories, departments = (
+        Delivery.of_files(source, TextFiles.read(spark, folder), reading).sift()
+        for source, folder, reading in (
+            ("category_text", categories_dir, deliveries.PLAIN_CATEGORIES),
+            ("department_text", departments_dir, deliveries.PLAIN_DEPARTMENTS),
+        )
+    )
+    rejects = categories.rejects, departments.rejects
+    store = write_with_quarantine(output_dir, CATEGORIES, categories.records, *rejects, strict=strict)
+    store.replace(DEPARTMENTS, departments.records)
     store.commit()
     placed = store.read(CATEGORIES).withColumnRenamed("category_department_id", "department_id")
     return store.read(DEPARTMENTS).join(placed, "department_id", "full")

@@ -85,15 +85,20 @@ def item_facts(
     )
 
 
-def run_customer_revenue(spark: SparkSession, data_dir: str, output_dir: str, month: str | None = None) -> DataFrame:
-    """Store every customer's revenue per month; given a month key, replace that month only."""
+def run_customer_revenue(
+    spark: SparkSession, data_dir: str, output_dir: str, month: str | None = None, undated: bool = False
+) -> DataFrame:
+    """Store every customer's revenue per month; replace only one month, given its key, or with undated the null month."""
+    if undated and month is not None:
+        raise ValueError("choose either a month or the undated orders")
     orders, items = read_sales(spark, data_dir)
     store = Store(spark, output_dir)
-    if month is None:
+    if month is None and not undated:
         store.replace(CUSTOMER_REVENUE, customer_revenue(orders, items))
     else:
-        revenue = customer_revenue(orders.where(cut_order_month("order_date") == month), items)
-        chosen = spark.range(1).select(F.lit(month).alias("month_key"))
+        key = F.lit(month).cast(TEXT)
+        revenue = customer_revenue(orders.where(F.equal_null(cut_order_month("order_date"), key)), items)
+        chosen = spark.range(1).select(key.alias("month_key"))
         upsert(store, CUSTOMER_REVENUE, revenue, ["month_key"], instead_of=chosen)
     store.commit()
     return store.read(CUSTOMER_REVENUE)

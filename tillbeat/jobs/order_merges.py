@@ -1,8 +1,9 @@
 """Merging delivered lines into the stored orders and order items.
 
-A merge skips the lines that an earlier one has taken, so an old delivery cannot undo a newer one. Both
-tables are sharded by runs of ids, and a merge reads only the shards of the delivered ids. Each row
-carries the number of the commit that wrote it, which tells the latest merge's rows from the rest.
+A merge skips the lines that an earlier one has taken and applies all others, however late they come. It only appends:
+a changed order is stored as a new revision of its row. Both tables are sharded by runs of ids, and a merge reads
+only the shards of the delivered ids. Each row carries the number of the commit that wrote it, which tells the latest
+merge's rows from the rest.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,15 +11,19 @@ from pyspark.sql import functions as F
 
 from tillbeat.concurrency import side_by_side
 from tillbeat.functions.money import from_cents, to_cents
-from tillbeat.operators.merging import add_to_totals, stored_rows, upsert
+from tillbeat.operators.merging import add_to_totals, stored_rows
 from tillbeat.sources import layouts
-from tillbeat.sources.deliveries import PLAIN_ORDER_ITEMS, PLAIN_ORDERS, Delivery, extend_quarantine, take_new_lines
+from tillbeat.sources.deliveries import PLAIN_ORDER_ITEMS, PLAIN_ORDERS, Delivery, extend_quarantine
 from tillbeat.sources.layouts import INT, LONG, TEXT, record
 from tillbeat.sources.scratch import cleaned_up, materialize, new_folder
 from tillbeat.sources.store import Store, Table, by_id
 from tillbeat.sources.tables import read_table
+from tillbeat.sources.taken_lines import take_new_lines
 
-ORDERS = Table("orders", record(layouts.ORDERS, change_kind=TEXT, commit_no=INT), by_id("order_id"))
+# An order remembers its line, so that an earlier line that arrives late cannot undo it.
+ORDERS = Table(
+    "orders", record(layouts.ORDERS, line_id=LONG, change_kind=TEXT, commit_no=INT), by_id("order_id"), revised_by="order_id"
+)
 ORDER_ITEMS = Table("order_items", record(layouts.ORDER_ITEMS, commit_no=INT), by_id("order_item_id"))
 ITEM_CONFLICTS = Table("item_conflicts", record(order_item_id=LONG, conflicting_lines=LONG))
 
@@ -34,28 +39,20 @@ def start_orders(orders: DataFrame, output_dir: str) -> None:
 
 @cleaned_up()
 def merge_orders(lines: DataFrame, output_dir: str) -> DataFrame:
-    """Let each order's last new line replace the stored row; return all orders with their ``change_kind``."""
+    """Let each order's highest line replace the stored row; return all orders with their ``change_kind``."""
     store = Store(lines.sparkSession, output_dir)
-    delivery = Delivery("order_text", lines.where(take_new_lines(store, lines)), PLAIN_ORDERS)
+    delivery = Delivery("order_text", take_new_lines(store, "order_text", lines), PLAIN_ORDERS)
     delivered, rejects = delivery.sift("line_id", *layouts.ORDERS.names)
     values = F.struct(*layouts.ORDERS.names[1:])
-    latest = delivered.groupBy("order_id").agg(F.max_by(values, "line_id").alias("new"))
-    stored = stored_rows(store, ORDERS, delivered, "order_id").select("order_id", values.alias("old"))
+    latest = delivered.groupBy("order_id").agg(F.max_by(values, "line_id").alias("new"), F.max("line_id").alias("line_id"))
+    stored = stored_rows(store, ORDERS, delivered, "order_id")
+    kind = F.when(F.isnull("old"), "inserted").when(F.equal_null("new", "old"), "unchanged").otherwise("updated")
     changes = (
-        latest.join(stored, "order_id", "left")
-        .where(~F.equal_null("new", "old"))
-        .select(
-            "order_id",
-            "new.*",
-            F.when(F.isnull("old"), "inserted").otherwise("updated").alias("change_kind"),
-            F.lit(store.version + 1).alias("commit_no"),
-        )
-    )
-    side_by_side(
-        store.spark,
-        lambda: upsert(store, ORDERS, materialize(changes), ["order_id"]),
-        lambda: extend_quarantine(store, rejects),
+        latest.join(stored.select("order_id", values.alias("old"), F.col("line_id").alias("old_line_id")), "order_id", "left")
+        .where("old_line_id IS NULL OR line_id > old_line_id")
+        .select("order_id", "new.*", "line_id", kind.alias("change_kind"), F.lit(store.version + 1).alias("commit_no"))
     )
+    side_by_side(store.spark, lambda: store.append(ORDERS, changes), lambda: extend_quarantine(store, rejects))
     store.commit()
     change_kind = F.when(F.col("commit_no") == store.version, F.col("change_kind")).otherwise("unchanged")
     return store.read(ORDERS).select(*layouts.ORDERS.names, change_kind.alias("change_kind"))
@@ -78,7 +75,7 @@ def append_order_items(lines: DataFrame, output_dir: str) -> DataFrame:
     """
     store = Store(lines.sparkSession, output_dir)
     columns = layouts.ORDER_ITEMS.names
-    delivery = Delivery("order_item_text", lines.where(take_new_lines(store, lines)), PLAIN_ORDER_ITEMS)
+    delivery = Delivery("order_item_text", take_new_lines(store, "order_item_text", lines), PLAIN_ORDER_ITEMS)
     delivered, rejects = delivery.sift("line_id", *columns)
     variants = (
         delivered.unionByName(stored_rows(store, ORDER_ITEMS, delivered, "order_item_id"), allowMissingColumns=True)

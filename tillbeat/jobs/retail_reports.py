@@ -13,11 +13,20 @@ from pyspark.sql import functions as F
 from tillbeat.concurrency import side_by_side
 from tillbeat.functions.money import cents_as_text
 from tillbeat.operators.ranking import check_top
-from tillbeat.plans import sales
+from tillbeat.plans import sales, text_reports
 from tillbeat.plans.inactivity import never_ordered
 from tillbeat.plans.top_customers import TOP_CUSTOMERS, in_report_order, top_by_dense_rank, top_by_rank
-from tillbeat.sources.deliveries import Sifted, customer_files, item_files, order_files, write_with_quarantine
-from tillbeat.sources.layouts import DOUBLE, INT, LONG, TEXT, record
+from tillbeat.sources.delimited import PlainReading
+from tillbeat.sources.deliveries import (
+    Delivery,
+    Sifted,
+    customer_files,
+    item_files,
+    offer_to_sql,
+    order_files,
+    write_with_quarantine,
+)
+from tillbeat.sources.layouts import DOUBLE, INT, LONG, ORDERS, TEXT, record
 from tillbeat.sources.scratch import cleaned_up, new_folder
 from tillbeat.sources.store import Table
 from tillbeat.sources.tables import read_tables
@@ -48,32 +57,14 @@ ORDER_FIELDS = ("order_id", "order_date", "order_customer_id")
 ITEM_FIELDS = ("order_item_order_id", "order_item_subtotal")
 NAME_FIELDS = ("customer_id", "customer_fname", "customer_lname")
 
-# The shortest order date from which a whole year and month can be cut.
-MONTH_TEXT_LENGTH = len("yyyy-MM")
-
-TOP_CUSTOMER_DAYS_SQL = """
-WITH daily AS (
-    SELECT concat(substr(order_date, 1, 4), substr(order_date, 6, 2)) AS cut_key, customer_id, sum(cents) AS cents
-    FROM {order_revenue}
-    GROUP BY order_date, customer_id
-), numbered AS (
-    SELECT CASE WHEN cut_key RLIKE r'\\A[0-9]{{6}}\\z' THEN CAST(cut_key AS INT) END AS month_key, customer_id, cents
-    FROM daily
-), ranked AS (
-    SELECT month_key, customer_id, cents / 100 AS total_revenue,
-           dense_rank() OVER (PARTITION BY month_key ORDER BY cents DESC) AS revenue_dense_rank
-    FROM numbered
-)
-SELECT * FROM ranked
-WHERE revenue_dense_rank <= :n
-ORDER BY month_key, total_revenue DESC, customer_id
-"""
+# The text form of the report needs a date from which a whole year and month can be cut.
+ORDERS_WITH_MONTH = PlainReading(ORDERS, rules={"order_date": lambda date: F.length(date) >= len("yyyy-MM")})
 
 
-def _sift_shop(spark: SparkSession, orders_dir: str, items_dir: str, customers_dir: str) -> list[Sifted]:
+def _sift_shop(spark: SparkSession, orders: Delivery, items_dir: str, customers_dir: str) -> list[Sifted]:
     return side_by_side(
         spark,
-        partial(order_files(spark, orders_dir).sift, *ORDER_FIELDS),
+        partial(orders.sift, *ORDER_FIELDS),
         partial(item_files(spark, items_dir).sift, *ITEM_FIELDS),
         partial(customer_files(spark, customers_dir).sift, *NAME_FIELDS),
     )
@@ -113,7 +104,7 @@ def run_top_customers(
 ) -> DataFrame:
     """Rank each month's top n known customers by revenue, with their names."""
     check_top(n)
-    orders, items, customers = _sift_shop(spark, orders_dir, items_dir, customers_dir)
+    orders, items, customers = _sift_shop(spark, order_files(spark, orders_dir), items_dir, customers_dir)
     monthly = sales.revenue_by_cut_month(sales.repeated_order_revenue(orders.records, items.records))
     top = in_report_order(top_by_rank(monthly, customers.records, n))
     rejects = orders.rejects, items.rejects, customers.rejects
@@ -134,9 +125,9 @@ def run_top_customer_lines(
 ) -> DataFrame:
     """Write "first name,last name,month,revenue" for the holders of each month's n highest revenues."""
     check_top(n)
-    orders, items, customers = _sift_shop(spark, orders_dir, items_dir, customers_dir)
-    with_month = orders.records.where(F.length("order_date") >= MONTH_TEXT_LENGTH)
-    monthly = sales.revenue_by_cut_month(sales.repeated_order_revenue(with_month, items.records))
+    order_text = order_files(spark, orders_dir, ORDERS_WITH_MONTH)
+    orders, items, customers = _sift_shop(spark, order_text, items_dir, customers_dir)
+    monthly = sales.revenue_by_cut_month(sales.repeated_order_revenue(orders.records, items.records))
     line = F.concat_ws(",", "customer_fname", "customer_lname", "month_key", cents_as_text("cents"))
     lines = in_report_order(top_by_dense_rank(monthly, customers.records, n)).select(line.alias("report_line"))
     rejects = orders.rejects, items.rejects, customers.rejects
@@ -145,23 +136,17 @@ def run_top_customer_lines(
     return store.read_in_order(TOP_CUSTOMER_LINES)
 
 
-@cleaned_up()
 def run_top_customer_days(
     spark: SparkSession, orders_dir: str, items_dir: str, output_dir: str, n: int = TOP_CUSTOMERS, strict: bool = False
 ) -> DataFrame:
     """Find each month's n highest revenues made by one customer on one order date.
 
-    The records stay available to SQL as ``delivered_orders`` and ``delivered_order_items``.
+    The report is SQL on the records, which stay available to further statements as orders and orderItems.
     """
     check_top(n)
-    order_text, item_text = order_files(spark, orders_dir), item_files(spark, items_dir)
-    order_text.records().createOrReplaceTempView("delivered_orders")
-    item_text.records().createOrReplaceTempView("delivered_order_items")
-
-    orders, items = side_by_side(spark, partial(order_text.sift, *ORDER_FIELDS), partial(item_text.sift, *ITEM_FIELDS))
-    order_revenue = sales.repeated_order_revenue(orders.records, items.records)
-    top = spark.sql(TOP_CUSTOMER_DAYS_SQL, args={"n": n}, order_revenue=order_revenue)
-    store = write_with_quarantine(output_dir, TOP_CUSTOMER_DAYS, top, orders.rejects, items.rejects, strict=strict)
+    rejects = offer_to_sql({"orders": order_files(spark, orders_dir), "orderItems": item_files(spark, items_dir)})
+    top = spark.sql(text_reports.top_customer_days(n))
+    store = write_with_quarantine(output_dir, TOP_CUSTOMER_DAYS, top, *rejects.values(), strict=strict)
     store.commit()
     return store.read_in_order(TOP_CUSTOMER_DAYS)
 
@@ -184,9 +169,6 @@ def top_customers_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_customer_days_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """From text files, each month's five highest revenues of one customer on one order date.
-
-    The unpacked files are kept, because the job's SQL views read them.
-    """
+    """From text files, each month's five highest revenues of one customer on one order date."""
     folders = unpack(*read_tables(spark, data_dir, "order_text", "order_item_text"))
     return run_top_customer_days(spark, *folders, new_folder(spark, "top-customer-days"))

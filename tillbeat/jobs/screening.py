@@ -62,7 +62,7 @@ def run_line_check(spark: SparkSession, data_dir: str, output_dir: str) -> DataF
     store = Store(spark, output_dir)
     quarantine(store, *[delivery.rejects() for delivery in _retail_deliveries(spark, data_dir)])
     store.commit()
-    return store.read(QUARANTINE)
+    return store.read(QUARANTINE).drop("line_no")
 
 
 def _load_accepted(store: Store, delivery: Delivery) -> DataFrame:

@@ -5,17 +5,29 @@ The changes are read more than once, so pass rows that are materialized or cheap
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillbeat.sources.revisions import REMOVED
 from tillbeat.sources.store import Store, Table
 
 
 def stored_rows(store: Store, table: Table, wanted: DataFrame, key: str) -> DataFrame:
-    """The table's rows whose ``key`` occurs in ``wanted``."""
+    """The rows whose ``key`` occurs in ``wanted``, of a table that is sharded by that id.
+
+    Only the wanted ids' shards are opened. Their files are sorted, so the range of ids in each lets Parquet skip the rest.
+    """
     if not store.folders(table):
         return store.read(table)
-    return store.read(table, table.partitions_of(wanted)).join(wanted.select(key).distinct(), key, "left_semi")
+    ranges = wanted.groupBy(table.partitioning.value()).agg(F.min(key), F.max(key)).collect()
+    within = " OR ".join(f"{key} >= {lowest} AND {key} <= {highest}" for _, lowest, highest in ranges) or "false"
+    near = store.read(table, [shard for shard, *_ in ranges]).where(within)
+    return near.join(wanted.select(key).distinct(), key, "left_semi")
+
+
+def revise(store: Store, table: Table, rows: DataFrame, removed: Column) -> None:
+    """Let ``rows`` replace those of their keys in a revised table, and remove the keys of rows where ``removed`` holds."""
+    store.append(table, rows.withColumn(REMOVED, F.when(removed, True)))
 
 
 def upsert(

@@ -74,14 +74,17 @@ class Bands:
                 results[name] = F.coalesce(F.last(column, ignorenulls=True).over(near_rows), name)
 
         if self.limits:
-            banded = self._with_band(rows)
+            banded = self.with_band(rows)
             from_other_bands = banded.where(self.crowded).groupBy(*cell).agg(*summaries).withColumns(carried)
             banded = banded.join(from_other_bands, cell, "left")
         else:
             banded = rows.withColumns({"_band": F.lit(0), **dict.fromkeys(carried, F.lit(None))})
         return banded.withColumns(results).drop("_band")
 
-    def _with_band(self, rows: DataFrame) -> DataFrame:
+    def with_band(self, rows: DataFrame) -> DataFrame:
+        """Add each row's ``_band``, which rises along the order."""
+        if not self.limits:
+            return rows.withColumn("_band", F.lit(0))
         place = F.coalesce(F.when(self.crowded, F.col(self.order).cast("double")), F.lit(-math.inf))
         bucketizer = Bucketizer(splits=[-math.inf, *self.limits, math.inf], inputCol="_place", outputCol="_bucket")
         banded = bucketizer.transform(rows.withColumn("_place", place))

@@ -39,9 +39,13 @@ def month_and_type() -> list[Column]:
     return [cut_crime_month("crime_date").alias("month_key"), F.col("primary_type").alias("crime_type")]
 
 
-def monthly_counts(reports: DataFrame) -> DataFrame:
-    """``crime_count`` per ``month_key`` and ``crime_type``; nulls form groups."""
-    return reports.groupBy("month_key", "crime_type").agg(F.count("*").alias("crime_count"))
+def _crime_count(weight: str | None) -> Column:
+    return (F.sum(weight) if weight else F.count("*")).alias("crime_count")
+
+
+def monthly_counts(reports: DataFrame, weight: str | None = None) -> DataFrame:
+    """``crime_count`` per ``month_key`` and ``crime_type``; nulls form groups. A row may stand for ``weight`` reports."""
+    return reports.groupBy("month_key", "crime_type").agg(_crime_count(weight))
 
 
 def in_report_order(counts: DataFrame) -> DataFrame:
@@ -49,10 +53,12 @@ def in_report_order(counts: DataFrame) -> DataFrame:
     return counts.orderBy("month_key", F.desc("crime_count"), "crime_type")
 
 
-def commonest_types(crimes: DataFrame, location: str = RESIDENCE, n: int = TOP_TYPES) -> DataFrame:
+def commonest_types(
+    crimes: DataFrame, location: str = RESIDENCE, n: int = TOP_TYPES, weight: str | None = None
+) -> DataFrame:
     """The ``n`` most frequent stated types at one kind of place, highest first; ties go to the lower type."""
     reports = typed(at_location(crimes, location)).where(F.isnotnull("crime_type"))
-    counts = reports.groupBy("crime_type").agg(F.count("*").alias("crime_count"))
+    counts = reports.groupBy("crime_type").agg(_crime_count(weight))
     return top_overall(counts, "crime_count", n, tie_break="crime_type")
 
 

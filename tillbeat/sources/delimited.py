@@ -94,9 +94,10 @@ class Reading(ABC):
         return split.select(*keep, *self._values("_fields"))
 
     def parsed(self, lines: DataFrame) -> DataFrame:
-        """All lines but headers, with ``is_malformed`` and the layout's columns, which are null if it is true."""
-        split = lines.where(~self.is_header()).withColumn("_fields", F.when(self._passes(), self._fields()))
-        return split.select(*lines.columns, F.isnull("_fields").alias("is_malformed"), *self._values("_fields"))
+        """All lines, with ``is_record``, ``is_malformed`` and the layout's columns, which only a record has filled."""
+        split = lines.withColumn("_fields", F.when(self.is_record(), self._fields()))
+        kinds = F.isnotnull("_fields").alias("is_record"), (F.isnull("_fields") & ~self.is_header()).alias("is_malformed")
+        return split.select(*lines.columns, *kinds, *self._values("_fields"))
 
     def rejects(self, lines: DataFrame) -> DataFrame:
         """The malformed lines as they are, with the ``reason`` and ``bad_column`` of their first fault."""
@@ -146,9 +147,15 @@ class Reading(ABC):
 class PlainReading(Reading):
     """Split at every comma, drop trailing empty fields, ignore surplus ones, trim nothing.
 
-    A line is malformed if a field of the layout is missing or holds a bad number.
+    A line is malformed if a field of the layout is missing or holds a bad number, and so is a header that is cut short.
     """
 
+    def is_header(self) -> Column:
+        return super().is_header() & self._is_complete()
+
+    def _is_complete(self) -> Column:
+        return _line_starts(f"(?:{_PLAIN_FIELD},){{{len(self.layout) - 1}}},*+[^,]")
+
     def _line_pattern(self) -> str:
         patterns = [_whole_field(_VALUE_PATTERNS.get(column.dataType, _PLAIN_FIELD)) for column in self.layout]
         # The last field exists only if the line doesn't end in empty fields from there on.
@@ -162,13 +169,12 @@ class PlainReading(Reading):
         return text if data_type == layouts.TEXT else text.try_cast(data_type)
 
     def _problems(self, fields: str) -> list[Column]:
-        complete = _line_starts(f"(?:{_PLAIN_FIELD},){{{len(self.layout) - 1}}},*+[^,]")
         bad_numbers = [
             F.when(~_is_value(F.get(fields, position), column.dataType), _problem("bad_number", column.name))
             for position, column in enumerate(self.layout)
             if column.dataType != layouts.TEXT
         ]
-        return [F.when(~complete, _problem("missing_field")), *bad_numbers]
+        return [F.when(~self._is_complete(), _problem("missing_field")), *bad_numbers]
 
 
 class QuotedReading(Reading):

@@ -1,7 +1,8 @@
 """Delivered lines together with the way they are read, and the quarantine for those that don't fit."""
 
-from dataclasses import dataclass, replace
-from functools import reduce
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,7 +13,7 @@ from tillbeat.sources import layouts
 from tillbeat.sources.delimited import PlainReading, QuotedReading, Reading
 from tillbeat.sources.scratch import materialize
 from tillbeat.sources.store import Store, Table
-from tillbeat.sources.textfiles import read_lines
+from tillbeat.sources.textfiles import PIECE, TextFiles, line_shifts
 
 QUARANTINE = Table("quarantine", layouts.REJECTED_LINES)
 
@@ -43,55 +44,94 @@ class Sifted(NamedTuple):
 
 @dataclass(frozen=True)
 class Delivery:
-    """Lines of one kind. ``source`` is the name under which their rejects are quarantined."""
+    """Lines of one kind, from a line table or from text ``files``. Their rejects are quarantined as ``source``."""
 
     source: str
     lines: DataFrame
     reading: Reading
+    files: TextFiles | None = None
 
-    def records(self) -> DataFrame:
-        """The well-formed lines, typed."""
-        return self.reading.records(self.lines)
+    @classmethod
+    def of_files(cls, source: str, files: TextFiles, reading: Reading) -> "Delivery":
+        return cls(source, files.lines, reading, files)
 
     def rejects(self) -> DataFrame:
         """The malformed lines, as rows of the quarantine."""
-        return self.reading.rejects(self.lines).withColumn("source_table", F.lit(self.source))
+        return self.tally().rejects if self.files else self._explained(self.lines)
 
     def sift(self, *columns: Column | str) -> Sifted:
-        """Read the text once, keeping ``columns`` of each record and each malformed line whole."""
+        """Read the text once, keeping ``columns`` of each record, by default all, and each malformed line whole."""
+        kept = materialize(self._judged(columns or self.reading.layout.names))
+        return Sifted(self._records(kept), self._rejects(kept.withColumn("lines", F.lit(1))))
+
+    def tally(self, *columns: Column | str) -> Sifted:
+        """Like ``sift``, for records that will only be counted: those with equal ``columns`` are kept as their ``lines``."""
+        judged = self._judged(columns)
+        first_place = [F.min("place").alias("place")] if self.files else []
+        kept = materialize(judged.groupBy(*judged.drop("place").columns).agg(F.count("*").alias("lines"), *first_place))
+        return Sifted(self._records(kept), self._rejects(kept))
+
+    def _judged(self, columns: Sequence[Column | str]) -> DataFrame:
         malformed = F.when(F.col("is_malformed"), F.struct(self.lines.columns)).alias("malformed")
-        kept = materialize(self.reading.parsed(self.lines).select(*columns, malformed))
-        bad_lines = kept.where(F.isnotnull("malformed")).select("malformed.*")
-        return Sifted(kept.where(F.isnull("malformed")).drop("malformed"), replace(self, lines=bad_lines).rejects())
+        whereabouts = [*PIECE, "place"] if self.files else []
+        return self.reading.parsed(self.lines).select(*columns, "is_record", malformed, *whereabouts)
+
+    def _records(self, kept: DataFrame) -> DataFrame:
+        return kept.where("is_record").drop("is_record", "malformed", *PIECE, "place")
+
+    def _rejects(self, kept: DataFrame) -> DataFrame:
+        lines = kept.where("NOT is_record AND malformed IS NOT NULL").select("malformed.*")
+        if self.files:
+            lines = self.files.named(lines.join(line_shifts(kept), PIECE)).withColumn("line_no", F.expr("place + shift"))
+        return self._explained(lines)
+
+    def _explained(self, lines: DataFrame) -> DataFrame:
+        return self.reading.rejects(lines).withColumn("source_table", F.lit(self.source)).to(QUARANTINE.schema)
 
 
 def customer_files(spark: SparkSession, folder: str, reading: Reading = PLAIN_CUSTOMERS) -> Delivery:
     """The delivery in a folder of customer text files."""
-    return Delivery("customer_text", read_lines(spark, folder), reading)
+    return Delivery.of_files("customer_text", TextFiles.read(spark, folder), reading)
 
 
-def order_files(spark: SparkSession, folder: str) -> Delivery:
+def order_files(spark: SparkSession, folder: str, reading: Reading = PLAIN_ORDERS) -> Delivery:
     """The delivery in a folder of order text files."""
-    return Delivery("order_text", read_lines(spark, folder), PLAIN_ORDERS)
+    return Delivery.of_files("order_text", TextFiles.read(spark, folder), reading)
 
 
 def item_files(spark: SparkSession, folder: str) -> Delivery:
     """The delivery in a folder of order item text files."""
-    return Delivery("order_item_text", read_lines(spark, folder), PLAIN_ORDER_ITEMS)
+    return Delivery.of_files("order_item_text", TextFiles.read(spark, folder), PLAIN_ORDER_ITEMS)
 
 
 def crime_files(spark: SparkSession, folder: str, reading: Reading = QUOTED_CRIMES) -> Delivery:
     """The delivery in a folder of crime text files."""
-    return Delivery("crime_text", read_lines(spark, folder), reading)
+    return Delivery.of_files("crime_text", TextFiles.read(spark, folder), reading)
+
+
+def offer_to_sql(deliveries: Mapping[str, Delivery]) -> dict[str, DataFrame]:
+    """Read each delivery once, offer its records to SQL under its name, and return its rejects by that name.
+
+    The views read working tables, so they last as long as those do.
+    """
+
+    def offer(name: str, delivery: Delivery) -> DataFrame:
+        records, rejects = delivery.sift()
+        records.createOrReplaceTempView(name)
+        return rejects
+
+    spark = next(iter(deliveries.values())).lines.sparkSession
+    return dict(zip(deliveries, side_by_side(spark, *[partial(offer, *entry) for entry in deliveries.items()])))
 
 
 def quarantine(store: Store, *rejects: DataFrame, strict: bool = False) -> None:
     """Make the rejects of some deliveries the store's quarantine; if ``strict``, fail on the first one."""
     lines = reduce(DataFrame.unionByName, rejects)
     if strict:
-        if bad := lines.first():
+        if bad := lines.orderBy("source_table", "file_name", "line_no", "line_id").first():
+            place = f"file {bad.file_name}, line {bad.line_no or bad.line_id}"
             fault = f"{bad.reason} in {bad.bad_column}" if bad.bad_column else bad.reason
-            raise MalformedLineError(f"{bad.source_table}, file {bad.file_name}: {fault}: {bad.raw_line!r}")
+            raise MalformedLineError(f"{bad.source_table}, {place}: {fault}: {bad.raw_line!r}")
         lines = lines.limit(0)
     store.replace(QUARANTINE, _gathered(lines))
 
@@ -112,14 +152,6 @@ def extend_quarantine(store: Store, rejects: DataFrame) -> None:
     store.append(QUARANTINE, _gathered(rejects))
 
 
-def take_new_lines(store: Store, lines: DataFrame) -> Column:
-    """The condition for the lines beyond the last one that the store took; its next commit marks them as taken."""
-    taken = store.marks.get("last_line_id")
-    is_new = F.lit(True) if taken is None else F.col("line_id") > taken
-    (store.marks["last_line_id"],) = lines.where(is_new).agg(F.coalesce(F.max("line_id"), F.lit(taken))).first()
-    return is_new
-
-
 def _gathered(rejects: DataFrame) -> DataFrame:
     """Each task finds only a few rejects, and would otherwise write a tiny file of its own."""
     return rejects.hint("rebalance")

@@ -19,6 +19,14 @@ class Files:
         """``path`` in full, with its scheme."""
         return self._system.makeQualified(self._path(path)).toString()
 
+    def depth(self, path: str) -> int:
+        """The number of names in ``path`` from the root on."""
+        return self._system.makeQualified(self._path(path)).depth()
+
+    def size(self, folder: str) -> int:
+        """The bytes of all files in and below a folder."""
+        return self._system.getContentSummary(self._path(folder)).getLength()
+
     def names_in(self, folder: str) -> list[str]:
         return sorted(status.getPath().getName() for status in self._system.listStatus(self._path(folder)))
 

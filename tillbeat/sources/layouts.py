@@ -80,4 +80,10 @@ CRIMES = record(
 # A delivery kept line by line; a higher line_id was delivered later.
 LINES = record(line_id=LONG, file_name=TEXT, raw_line=TEXT)
 
-REJECTED_LINES = record(source_table=TEXT, line_id=LONG, file_name=TEXT, reason=TEXT, bad_column=TEXT, raw_line=TEXT)
+# What the archive knows besides: a line's number in its file, counted from 1, and a digest of that file's content.
+ARCHIVED_LINES = record(LINES, line_no=LONG, file_digest=TEXT)
+
+# A line from a text file is found by file_name and line_no, one from a line table by its line_id.
+REJECTED_LINES = record(
+    source_table=TEXT, line_id=LONG, file_name=TEXT, line_no=LONG, reason=TEXT, bad_column=TEXT, raw_line=TEXT
+)

@@ -56,9 +56,13 @@ def _stored(rows: DataFrame, spark: SparkSession, folder: str, bulky: bool) -> D
 
 
 class WorkingTables:
-    """The intermediate tables of one computation. Those still there are removed at the end of the ``with`` block."""
+    """The intermediate tables of one computation. Those still there are removed at the end of the ``with`` block.
 
-    def __init__(self) -> None:
+    A computation that knows its size can set ``max_tasks``, so that a wide shuffle doesn't end in many tiny files.
+    """
+
+    def __init__(self, max_tasks: int | None = None):
+        self.max_tasks = max_tasks
         self._folders: dict[DataFrame, str] = {}
 
     def __enter__(self) -> "WorkingTables":
@@ -70,7 +74,7 @@ class WorkingTables:
     def store(self, rows: DataFrame, *, bulky: bool = False) -> DataFrame:
         """Like ``materialize``, for a table that the computation's result will not read."""
         folder = new_folder(rows.sparkSession, "step")
-        table = _stored(rows, rows.sparkSession, folder, bulky)
+        table = _stored(rows.coalesce(self.max_tasks) if self.max_tasks else rows, rows.sparkSession, folder, bulky)
         self._folders[table] = folder
         return table
 

@@ -17,29 +17,35 @@ from bisect import bisect_left
 from collections import Counter
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillbeat.sources.files import Files
+from tillbeat.sources.layouts import BOOLEAN, LONG, record
+from tillbeat.sources.revisions import REMOVED, REVISION, current_rows
 
 ID_RUN_BITS = 20
 ID_SHARDS = 256
 MAX_ROWS_PER_FILE = 10_000_000
 MAX_FOLDERS_PER_PARTITION = 32
+# Opening a folder costs as much as reading this many bytes, so all smaller folders weigh the same.
+MIN_FOLDER_BYTES = 16 << 10
 
 
 @dataclass(frozen=True)
 class Partitioning:
     """How rows are divided over sub-folders: a folder label and the expression for its value.
 
-    Rows of one folder that differ in ``lane`` may be written by different tasks.
+    Rows of one folder that differ in ``lane`` may be written by different tasks. Files are sorted by ``order``.
     """
 
     label: str
     value: Callable[[], Column]
     lane: Callable[[], Column] = lambda: F.lit(0)
+    order: tuple[str, ...] = ()
 
 
 def by_month(column: str = "month_key") -> Partitioning:
@@ -65,17 +71,27 @@ def by_id(column: str) -> Partitioning:
         "shard",
         value=lambda: F.pmod(F.shiftright(column, ID_RUN_BITS), ID_SHARDS).cast("string"),
         lane=lambda: F.pmod(F.shiftright(column, ID_RUN_BITS - 3), 8),
+        order=(column,),
     )
 
 
 @dataclass(frozen=True)
 class Table:
-    """The declaration of an output table."""
+    """The declaration of an output table.
+
+    If it is ``revised_by`` a key, the rows appended for a value of that key replace its earlier rows.
+    """
 
     name: str
     schema: StructType
     partitioning: Partitioning | None = None
     format: str = "parquet"
+    revised_by: str | None = None
+
+    @property
+    def file_schema(self) -> StructType:
+        """The columns of the table's files."""
+        return record(self.schema, **{REVISION: LONG, REMOVED: BOOLEAN}) if self.revised_by else self.schema
 
     def partitions_of(self, rows: DataFrame) -> list[str] | None:
         """The partitions that ``rows`` belong in; None, meaning everything, if the table has none."""
@@ -98,6 +114,7 @@ class Store:
         commit = json.loads(self._files.read_text(self._commit_file(self.version))) if self.version else {}
         self._tables: dict[str, list[str]] = commit.get("tables", {})
         self.marks: dict = commit.get("marks", {})
+        self._revisions = count((self.version + 1) << 20)
 
     def as_committed(self) -> "Store":
         """The same output folder as its readers see it, without the writes since the last commit."""
@@ -105,8 +122,7 @@ class Store:
 
     def folders(self, table: Table, partitions: Collection[str] | None = None) -> list[str]:
         """The paths that hold the table, or some of its partitions."""
-        listed = self._tables.get(table.name, [])
-        return [f"{self.folder}/{folder}" for folder in listed if _is_among(folder, partitions)]
+        return [f"{self.folder}/{folder}" for folder in self._listed(table, partitions)]
 
     def listing(self) -> dict[str, list[str]]:
         """The paths of every table, for readers that don't use this library."""
@@ -127,7 +143,13 @@ class Store:
 
     def read(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
         """The table's rows; later writes don't affect the result. An unwritten table is empty."""
-        return self._load(table, self.folders(table, partitions))
+        folders = self._listed(table, partitions)
+        if table.revised_by is None:
+            return self._load(table, folders)
+        oldest = {_partition_of(folder): folder for folder in reversed(folders)}
+        later = [folder for folder in folders if folder != oldest[_partition_of(folder)]]
+        revisions = self._load(table, later) if later else None
+        return current_rows(self._load(table, oldest.values()), revisions, table.revised_by).select(table.schema.names)
 
     def read_in_order(self, table: Table) -> DataFrame:
         """The rows of a table that was written sorted, in that order."""
@@ -137,15 +159,13 @@ class Store:
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows to the table, and return them as read back.
 
-        A partition that has gathered many folders is rewritten as one, so that a stream can append for ever.
+        A partition that has gathered many folders has its newest ones merged, so that a stream can append for ever.
         """
-        added = self._write(table, rows)
-        self._tables[table.name] = self._tables.get(table.name, []) + added
-        folder_counts = Counter(map(_partition_of, self._tables[table.name]))
-        scattered = {partition for partition, count in folder_counts.items() if count > MAX_FOLDERS_PER_PARTITION}
-        if scattered:
-            self.replace(table, self.read(table, scattered), scattered)
-        return self._load(table, [f"{self.folder}/{folder}" for folder in added])
+        added = self._write(table, rows.withColumn(REVISION, F.lit(next(self._revisions))))
+        self._tables[table.name] = self._listed(table) + added
+        folder_counts = Counter(map(_partition_of, self._listed(table)))
+        self._compact(table, [partition for partition, folders in folder_counts.items() if folders > MAX_FOLDERS_PER_PARTITION])
+        return self._load(table, added)
 
     def replace(self, table: Table, rows: DataFrame, partitions: Collection[str] | None = None) -> None:
         """Put ``rows`` in the place of the whole table, or of the given partitions only."""
@@ -159,22 +179,43 @@ class Store:
         self._files.create_text(self._commit_file(self.version + 1), content)
         self.version += 1
 
-    def _load(self, table: Table, paths: list[str]) -> DataFrame:
-        if not paths:
-            return self.spark.createDataFrame([], table.schema).limit(0)
-        return self.spark.read.schema(table.schema).format(table.format).load(paths)
+    def _listed(self, table: Table, partitions: Collection[str] | None = None) -> list[str]:
+        return [folder for folder in self._tables.get(table.name, []) if _is_among(folder, partitions)]
+
+    def _compact(self, table: Table, partitions: list[str]) -> None:
+        """Merge a folder only with later ones that together are as large, so a row is rewritten a few times in all."""
+        whole, newest = [], []
+        for partition in partitions:
+            folders = self._listed(table, [partition])
+            sizes = [max(self._files.size(f"{self.folder}/{folder}"), MIN_FOLDER_BYTES) for folder in folders]
+            outweighed = (place for place in range(len(sizes) - 2) if sizes[place] <= sum(sizes[place + 1 :]))
+            if first := next(outweighed, len(sizes) - 2):
+                newest += folders[first:]
+            else:
+                whole.append(partition)
+        if whole:
+            self.replace(table, self.read(table, whole), whole)
+        if newest:
+            merged, gone = self._write(table, self._load(table, newest)), set(newest)
+            self._tables[table.name] = [folder for folder in self._listed(table) if folder not in gone] + merged
+
+    def _load(self, table: Table, folders: Collection[str]) -> DataFrame:
+        if not folders:
+            return self.spark.createDataFrame([], table.file_schema).limit(0)
+        paths = [f"{self.folder}/{folder}" for folder in folders]
+        return self.spark.read.schema(table.file_schema).format(table.format).load(paths)
 
     def _write(self, table: Table, rows: DataFrame) -> list[str]:
         folder = f"{table.name}/{self.version + 1:08d}-{uuid.uuid4().hex[:8]}"
         path = f"{self.folder}/{folder}"
-        rows = rows.to(table.schema)
+        rows = rows.to(table.file_schema)
         if table.partitioning is None:
             rows.write.save(path, table.format, maxRecordsPerFile=MAX_ROWS_PER_FILE)
             return [folder]
         label = table.partitioning.label
         # Rebalancing gives a small partition one file and splits a large one over many tasks.
         placed = rows.withColumns({label: table.partitioning.value(), "_lane": table.partitioning.lane()})
-        rows = placed.hint("rebalance", label, "_lane").drop("_lane")
+        rows = placed.hint("rebalance", label, "_lane").drop("_lane").sortWithinPartitions(label, *table.partitioning.order)
         rows.write.save(path, table.format, partitionBy=label, maxRecordsPerFile=MAX_ROWS_PER_FILE)
         return [child for child in self._children(folder) if _partition_of(child)]
 

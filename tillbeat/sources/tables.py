@@ -26,7 +26,7 @@ SCHEMAS = {
 
 # The input tables that a merge can keep current, as they lie in its output folder.
 MERGED = {
-    "retail_orders": Table("orders", layouts.ORDERS),
+    "retail_orders": Table("orders", layouts.ORDERS, revised_by="order_id"),
     "retail_order_items": Table("order_items", layouts.ORDER_ITEMS),
 }
 
@@ -58,10 +58,21 @@ def read_sales(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return read_tables(spark, data_dir, "retail_orders", "retail_order_items")
 
 
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether the folder holds this input table."""
+    return Files(spark, str(data_dir)).exists(table_path(data_dir, name))
+
+
 def tables_in(spark: SparkSession, data_dir: str) -> list[str]:
     """The names of the input tables that the folder holds."""
-    files = Files(spark, str(data_dir))
-    return [name for name in SCHEMAS if files.exists(table_path(data_dir, name))]
+    return [name for name in SCHEMAS if has_table(spark, data_dir, name)]
+
+
+def read_archived(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A line table with the columns that the archive adds, null where it didn't write the table; empty if there is none."""
+    if not has_table(spark, data_dir, name):
+        return spark.createDataFrame([], layouts.ARCHIVED_LINES).limit(0)
+    return spark.read.schema(layouts.ARCHIVED_LINES).parquet(table_path(data_dir, name), recursiveFileLookup=True)
 
 
 def register_views(spark: SparkSession, data_dir: str, *names: str) -> None:

@@ -1,40 +1,100 @@
-"""Deliveries come as folders of text files and are archived as tables of lines."""
+"""Deliveries come as folders of text files and are archived as tables of lines.
+
+Spark reads a large file in pieces and tells no line's number. But a task counts the lines that it reads, so a line's
+number follows from its count and the sizes of the file's earlier pieces.
+"""
 
 from collections.abc import Callable
+from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillbeat.concurrency import side_by_side
+from tillbeat.operators.ordered import Bands
+from tillbeat.sources.files import Files
 from tillbeat.sources.scratch import cleaned_up, new_folder
 
-BYTE_ORDER_MARK = "\ufeff"
-_IDS_PER_TASK = 2**33
+BYTE_ORDER_MARK = "﻿"
+PIECE = ["file", "piece"]
+
+# A table of at most this many lines is unpacked without looking for a file that is too long for one task.
+_FEW_LINES = 1_000_000
+_OFFSET_BITS = 48
 
 
 def as_lines(text: DataFrame) -> DataFrame:
-    """A batch or streaming text scan in the shape of a line table; the lines have no ids yet."""
+    """A batch or streaming text scan as ``raw_line``, with the ``file_path``, ``file`` and ``piece`` that it is from."""
     return text.select(
-        F.lit(None).cast("bigint").alias("line_id"),
-        F.col("_metadata.file_name").alias("file_name"),
+        "_metadata.file_path",
+        F.xxhash64("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("piece"),
         F.col("value").alias("raw_line"),
     )
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every line, blank ones too, of a UTF-8 text file, or of the files in and below a folder."""
-    return as_lines(spark.read.text(str(path), recursiveFileLookup=True))
+@dataclass(frozen=True)
+class TextFiles:
+    """A ``scan`` of the text files at ``path``. Files made by ``unpack`` have their delivered ``names`` in a table."""
+
+    path: str
+    scan: DataFrame
+    names: DataFrame | None = None
+
+    @classmethod
+    def read(cls, spark: SparkSession, path: str) -> "TextFiles":
+        """A UTF-8 text file, or the files in and below a folder."""
+        path = str(path)
+        if not Files(spark, path).exists(f"{path}/_names"):
+            return cls(path, as_lines(spark.read.text(path, recursiveFileLookup=True)))
+        text = spark.read.schema("value string, file bigint, band bigint").text(f"{path}/files")
+        piece = F.shiftleft("band", _OFFSET_BITS) + F.col("_metadata.file_block_start")
+        scan = text.select("file", piece.alias("piece"), F.col("value").alias("raw_line"))
+        names = spark.read.schema("file bigint, file_name string").parquet(f"{path}/_names/table")
+        # Without a file, the reader wouldn't know that the folder names supply the further columns.
+        return cls(path, scan if text.inputFiles() else scan.limit(0), names)
+
+    @property
+    def lines(self) -> DataFrame:
+        """Every line, blank ones too, with a ``place`` that rises by one within its piece."""
+        return self.scan.withColumn("place", F.monotonically_increasing_id())
+
+    def named(self, rows: DataFrame) -> DataFrame:
+        """Add the delivered ``file_name``, which for a file in a sub-folder is its path below the delivery's folder."""
+        if self.names is not None:
+            return rows.join(self.names, "file")
+        depth = Files(rows.sparkSession, self.path).depth(self.path)
+        path = F.url_decode(F.replace(F.regexp_replace("file_path", r"^\w+:(//[^/]*)?/", ""), F.lit("+"), F.lit("%2B")))
+        below = F.regexp_replace(path, f"^([^/]*/){{0,{depth}}}", "")
+        return rows.withColumn("file_name", below)
+
 
+def line_shifts(counted: DataFrame) -> DataFrame:
+    """For each piece, the ``shift`` from a line's ``place`` to its number in the file, counted from 1.
 
-def unpack(*line_tables: DataFrame) -> list[str]:
-    """Turn archived lines back into text files, in one new working folder for each table."""
+    Each row of ``counted`` stands for some ``lines`` of a piece and has the ``place`` of the first of them.
+    """
+    pieces = counted.groupBy(*PIECE).agg(F.sum("lines").alias("lines"), F.min("place").alias("place"))
+    earlier_lines = F.sum("lines").over(Window.partitionBy("file").orderBy("piece")) - F.col("lines")
+    return pieces.select(*PIECE, (earlier_lines + 1 - F.col("place")).alias("shift"))
+
+
+def unpack(*line_tables: DataFrame, folders: list[str] | None = None) -> list[str]:
+    """Turn archived lines back into their text files, by default in one new working folder for each table."""
     spark = line_tables[0].sparkSession
-    folders = [new_folder(spark, "delivery") for _ in line_tables]
-    side_by_side(spark, *[partial(_write_text, lines, folder) for lines, folder in zip(line_tables, folders)])
+    folders = folders or [new_folder(spark, "delivery") for _ in line_tables]
+    steps = (partial(write, *pair) for pair in zip(line_tables, folders) for write in (_write_text, _write_names))
+    side_by_side(spark, *steps)
     return folders
 
 
+def in_two_deliveries(*line_tables: DataFrame) -> list[list[DataFrame]]:
+    """The tables' files dealt by name into two deliveries, so that some arrive after files with higher line ids."""
+    goes_first = F.xxhash64("file_name") < 0
+    return [[lines.where(goes_first == first) for lines in line_tables] for first in (True, False)]
+
+
 def run_on_archived(job: Callable[..., DataFrame], *line_tables: DataFrame) -> DataFrame:
     """Run ``job(spark, *input_dirs, output_dir)`` on the unpacked lines, publishing to a new working folder."""
     spark = line_tables[0].sparkSession
@@ -44,8 +104,17 @@ def run_on_archived(job: Callable[..., DataFrame], *line_tables: DataFrame) -> D
 
 
 def _write_text(lines: DataFrame, folder: str) -> None:
-    """Readers drop a byte order mark at the start of a file, so a first line that begins with one gets another."""
-    line = F.col("raw_line")
-    starts_file = F.monotonically_increasing_id() % _IDS_PER_TASK == 0
-    guarded = F.when(F.col("starts_file") & line.startswith(BYTE_ORDER_MARK), F.concat(F.lit(BYTE_ORDER_MARK), line))
-    lines.withColumn("starts_file", starts_file).select(guarded.otherwise(line)).write.text(folder)
+    """Write each file's lines in order, those of a very long file in several bands."""
+    file, order = ["file_name"], "line_id"
+    bands = Bands.where_crowded(lines, file, order) if lines.count() > _FEW_LINES else Bands(file, order, F.lit(False), [])
+    placed = bands.with_band(lines).select(F.xxhash64(*file).alias("file"), F.col("_band").alias("band"), order, "raw_line")
+    # Readers drop a byte order mark at the start of a file, so a first line that begins with one gets another.
+    is_first = F.row_number().over(Window.partitionBy("file", "band").orderBy(order)) == 1
+    guard = F.when(is_first & F.col("raw_line").startswith(BYTE_ORDER_MARK), BYTE_ORDER_MARK).otherwise("")
+    text = placed.withColumn("raw_line", F.concat(guard, "raw_line")).sortWithinPartitions("file", "band", order)
+    text.drop(order).write.partitionBy("file", "band").text(f"{folder}/files")
+
+
+def _write_names(lines: DataFrame, folder: str) -> None:
+    """Not every name can be that of a file on every file system."""
+    lines.select("file_name").distinct().withColumn("file", F.xxhash64("file_name")).write.parquet(f"{folder}/_names/table")

@@ -9,19 +9,12 @@ from tillbeat.jobs.crime_reports import DATE_AND_TYPE, MONTHLY_CRIMES, RESIDENCE
 from tillbeat.operators.merging import add_to_totals, append_to_log, upsert
 from tillbeat.operators.ranking import top_overall
 from tillbeat.operators.versions import current_versions, version_moves
-from tillbeat.plans.crime_counts import (
-    RESIDENCE,
-    TOP_TYPES,
-    at_location,
-    month_and_type,
-    monthly_counts,
-    timed_crimes,
-    typed,
-)
+from tillbeat.plans.crime_counts import RESIDENCE, TOP_TYPES, at_location, month_and_type, timed_crimes, typed
 from tillbeat.sources.deliveries import Delivery, extend_quarantine
 from tillbeat.sources.layouts import CRIMES, DATE, INT, LONG, TEXT, only, record
 from tillbeat.sources.store import Store, Table, by_id, by_year
 from tillbeat.sources.tables import read_table
+from tillbeat.sources.textfiles import TextFiles
 from tillbeat.streaming.replay import replay_tables, replay_text
 from tillbeat.streaming.runner import CATCH_UP, Pace, publish_batches, publish_updates, watch_tables, watch_text
 
@@ -48,10 +41,12 @@ def follow_monthly_crime_count(
     """Keep the counts per month and crime type current as text files arrive."""
 
     def apply(store: Store, lines: DataFrame) -> None:
-        reports, rejects = Delivery("crime_text", lines, DATE_AND_TYPE).sift(*month_and_type())
+        delivery = Delivery.of_files("crime_text", TextFiles(str(crimes_inbox), lines), DATE_AND_TYPE)
+        tallies, rejects = delivery.tally(*month_and_type())
+        added = tallies.withColumnRenamed("lines", "crime_count")
         side_by_side(
             store.spark,
-            lambda: add_to_totals(store, MONTHLY_CRIMES, monthly_counts(reports), reports.columns, "crime_count"),
+            lambda: add_to_totals(store, MONTHLY_CRIMES, added, ["month_key", "crime_type"], "crime_count"),
             lambda: extend_quarantine(store, rejects),
         )
 
@@ -104,8 +99,10 @@ def follow_district_windows(
     def apply(store: Store, windows: DataFrame) -> None:
         upsert(store, DISTRICT_WINDOWS, windows, ["window_start", "district"])
 
-    reports = watch_tables(spark, crimes_inbox, DISTRICT_REPORTS, pace)
-    return publish_updates(district_windows(reports), output_dir, apply, pace, state_grows=False)
+    def counted(session: SparkSession) -> DataFrame:
+        return district_windows(watch_tables(session, crimes_inbox, DISTRICT_REPORTS, pace))
+
+    return publish_updates(spark, counted, output_dir, apply, pace, state_grows=False)
 
 
 def stream_monthly_crime_count(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Live customer reports."""
+"""Live customer reports. What a batch writes is in proportion to the batch, and not to the stored state."""
 
 from functools import partial
 
@@ -7,16 +7,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillbeat.functions.dates import cut_order_month
-from tillbeat.functions.money import to_cents
+from tillbeat.functions.money import from_cents, to_cents
 from tillbeat.jobs.retail_reports import INACTIVE_CUSTOMERS
-from tillbeat.operators.merging import add_to_totals, append_to_log, stored_rows, upsert
+from tillbeat.operators.merging import append_to_log, revise, stored_rows
 from tillbeat.operators.spans import merge_spans
-from tillbeat.plans import sales
-from tillbeat.plans.top_customers import top_by_rank
+from tillbeat.plans import sales, top_customers
 from tillbeat.sources.layouts import CUSTOMERS, DATE, DOUBLE, INT, LONG, ORDER_ITEMS, ORDERS, TEXT, only, record
 from tillbeat.sources.scratch import materialize
-from tillbeat.sources.store import Store, Table, by_id, by_month
+from tillbeat.sources.store import Store, Table, by_id
 from tillbeat.sources.tables import read_table
+from tillbeat.streaming.contenders import update_contenders
 from tillbeat.streaming.replay import replay_tables
 from tillbeat.streaming.runner import CATCH_UP, Pace, publish_batches, publish_updates, watch_tables
 
@@ -29,9 +29,6 @@ ITEM_AMOUNTS = only(ORDER_ITEMS, "order_item_order_id", "order_item_subtotal")
 
 # An order is a row with a customer, and one batch's items of that order are a row with cents.
 ORDER_LOG = Table("order_log", record(order_id=LONG, month_key=TEXT, customer_id=LONG, cents=LONG), by_id("order_id"))
-MONTHLY_REVENUE = Table(
-    "monthly_revenue", record(month_key=TEXT, customer_id=LONG, cents=LONG, credits=LONG), by_month()
-)
 TOP_CUSTOMERS = Table(
     "top_customers",
     record(
@@ -43,9 +40,12 @@ TOP_CUSTOMERS = Table(
         customer_lname=TEXT,
     ),
 )
-INACTIVE_LIST = Table("inactive_customers", INACTIVE_CUSTOMERS.schema, by_id("customer_id"))
+INACTIVE_LIST = Table("inactive_customers", INACTIVE_CUSTOMERS.schema, by_id("customer_id"), revised_by="customer_id")
 SPELLS = Table(
-    "spells", record(customer_id=LONG, first_day=DATE, last_day=DATE, order_count=LONG), by_id("customer_id")
+    "spells",
+    record(customer_id=LONG, first_day=DATE, last_day=DATE, order_count=LONG),
+    by_id("customer_id"),
+    revised_by="customer_id",
 )
 
 SPELL_GAP_DAYS = 30
@@ -63,8 +63,8 @@ def credited_revenue(arrived: DataFrame, earlier: DataFrame) -> DataFrame:
         .select("order_id", "cents", "is_new")
         .join(orders, "order_id")
         .where("is_new OR order_is_new")
-        .groupBy("month_key", "customer_id")
-        .agg(F.sum("cents").alias("cents"), F.count("*").alias("credits"))
+        .groupBy(F.struct("month_key").alias("month"), "customer_id")
+        .agg(F.sum("cents").alias("cents"))
     )
 
 
@@ -73,7 +73,7 @@ def follow_top_customers(
 ) -> StreamingQuery:
     """Keep each month's top five customers current while orders and items arrive as separate streams.
 
-    The customers are those of ``data_dir``. A batch ranks again only the months whose revenue it changes.
+    The customers are those of ``data_dir``. A batch ranks only its own customers against the stored contenders.
     """
     heads = sales.order_heads(watch_tables(spark, orders_inbox, ORDER_HEADS, pace))
     orders = heads.select("order_id", cut_order_month("order_date").alias("month_key"), "customer_id")
@@ -83,15 +83,11 @@ def follow_top_customers(
 
     def apply(store: Store, batch: DataFrame) -> None:
         summed = batch.groupBy(*orders.columns).agg(F.sum("cents").alias("cents"))
-        credited = materialize(credited_revenue(*append_to_log(store, ORDER_LOG, summed, "order_id")))
-        months = add_to_totals(store, MONTHLY_REVENUE, credited, ["month_key", "customer_id"], "credits")
-        if months:
-            customers = read_table(store.spark, data_dir, "retail_customers")
-            # The revenues compress so well that millions of them would pass for small enough to broadcast.
-            revenue = store.read(MONTHLY_REVENUE, months).hint("merge")
-            ranked = top_by_rank(revenue, customers).to(TOP_CUSTOMERS.schema)
-            other_months = store.read(TOP_CUSTOMERS).where(~MONTHLY_REVENUE.partitioning.value().isin(months))
-            store.replace(TOP_CUSTOMERS, other_months.union(ranked))
+        credits = credited_revenue(*append_to_log(store, ORDER_LOG, summed, "order_id"))
+        customers = read_table(store.spark, data_dir, "retail_customers")
+        top = update_contenders(store, credits, customers, top_customers.TOP_CUSTOMERS)
+        shown = {"month_key": F.col("month.month_key"), "total_revenue": from_cents("cents"), "revenue_rank": F.col("rank")}
+        store.replace(TOP_CUSTOMERS, top.withColumns(shown))
 
     return publish_batches(orders.unionByName(items, allowMissingColumns=True), output_dir, apply, pace)
 
@@ -103,18 +99,20 @@ def follow_inactive_customers(
 
     The state is one row per customer id: whether it has registered, under which name, and whether it has ordered.
     """
-    registrations = watch_tables(spark, customers_inbox, REGISTRATIONS, pace)
-    orders = sales.order_heads(watch_tables(spark, orders_inbox, BUYERS, pace))
-    events = registrations.withColumn("registered", F.lit(True)).unionByName(
-        orders.withColumn("ordered", F.lit(True)), allowMissingColumns=True
-    )
-    standing = events.groupBy("customer_id").agg(*[F.max(column).alias(column) for column in events.columns[1:]])
+
+    def standing(session: SparkSession) -> DataFrame:
+        registrations = watch_tables(session, customers_inbox, REGISTRATIONS, pace)
+        orders = sales.order_heads(watch_tables(session, orders_inbox, BUYERS, pace))
+        events = registrations.withColumn("registered", F.lit(True)).unionByName(
+            orders.withColumn("ordered", F.lit(True)), allowMissingColumns=True
+        )
+        latest = [F.max(column).alias(column) for column in events.columns[1:]]
+        return events.groupBy("customer_id").agg(*latest).where("registered")
 
     def apply(store: Store, touched: DataFrame) -> None:
-        inactive = touched.where("registered AND ordered IS NULL")
-        upsert(store, INACTIVE_LIST, inactive, ["customer_id"], instead_of=touched)
+        revise(store, INACTIVE_LIST, touched, removed=F.col("ordered"))
 
-    return publish_updates(standing.where("registered"), output_dir, apply, pace, state_grows=True)
+    return publish_updates(spark, standing, output_dir, apply, pace, state_grows=True)
 
 
 def follow_customer_spells(
@@ -131,7 +129,7 @@ def follow_customer_spells(
         days = by_day.selectExpr("customer_id", "order_day AS first_day", "order_day AS last_day", "order_count")
         spans = stored_rows(store, SPELLS, days, "customer_id").unionByName(days)
         spells = merge_spans(spans, "customer_id", "first_day", "last_day", SPELL_GAP_DAYS, ["order_count"])
-        upsert(store, SPELLS, spells, ["customer_id"], instead_of=days)
+        store.append(SPELLS, spells)
 
     orders = sales.dated_orders(watch_tables(spark, orders_inbox, VISITS, pace)).select("customer_id", "order_day")
     return publish_batches(orders, output_dir, apply, pace)

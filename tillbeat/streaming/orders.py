@@ -12,11 +12,12 @@ from tillbeat.operators.changes import changes_only
 from tillbeat.operators.membership import build_bitmap, not_in_bitmaps
 from tillbeat.operators.merging import add_to_totals, append_to_log, stored_rows
 from tillbeat.operators.ordered import Bands
-from tillbeat.sources.deliveries import PLAIN_ORDERS, Delivery, extend_quarantine, take_new_lines
+from tillbeat.sources.deliveries import PLAIN_ORDERS, Delivery, extend_quarantine
 from tillbeat.sources.layouts import LINES, LONG, ORDER_ITEMS, TEXT, only, record
 from tillbeat.sources.scratch import materialize
 from tillbeat.sources.store import Store, Table, by_id
 from tillbeat.sources.tables import read_table
+from tillbeat.sources.taken_lines import follows_taken_lines
 from tillbeat.streaming.replay import replay_in_order, replay_tables
 from tillbeat.streaming.runner import CATCH_UP, Pace, publish_batches, watch_tables
 
@@ -81,7 +82,7 @@ def follow_order_statuses(
     """
 
     def apply(store: Store, lines: DataFrame) -> None:
-        in_order = take_new_lines(store, lines)
+        in_order = follows_taken_lines(store, lines)
         delivery = Delivery("order_text", lines.where(in_order), PLAIN_ORDERS)
         updates, rejects = delivery.sift("line_id", "order_id", "order_status")
         overtaken = lines.where(~in_order).selectExpr("*", "'order_text' AS source_table", "'out_of_order' AS reason")

@@ -1,7 +1,6 @@
 """Running a stream so that each micro-batch changes the published tables exactly once."""
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -65,10 +64,18 @@ def publish_batches(stream: DataFrame, output_dir: str, apply: ApplyBatch, pace:
 
 
 def publish_updates(
-    aggregate: DataFrame, output_dir: str, apply: ApplyBatch, pace: Pace, *, state_grows: bool
+    spark: SparkSession,
+    aggregate: Callable[[SparkSession], DataFrame],
+    output_dir: str,
+    apply: ApplyBatch,
+    pace: Pace,
+    *,
+    state_grows: bool,
 ) -> StreamingQuery:
-    """Like ``publish_batches``, for a streaming aggregate: ``apply`` gets the groups that a batch touched."""
-    spark = aggregate.sparkSession
+    """Like ``publish_batches``, for a streaming aggregate: ``apply`` gets the groups that a batch touched.
+
+    The state needs settings of its own, so ``aggregate`` builds the stream in a copy of the caller's session.
+    """
 
     @scratch.cleaned_up()
     def take(updates: DataFrame, batch_id: int) -> None:
@@ -77,8 +84,8 @@ def publish_updates(
         _apply_once(scratch.materialize(updates, spark), batch_id, output_dir, apply)
 
     few_partitions = min(int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_SMALL_STATE_PARTITIONS)
-    with _settings(spark, GROWING_STATE if state_grows else {"spark.sql.shuffle.partitions": str(few_partitions)}):
-        return _start(aggregate, "update", take, output_dir, pace)
+    session = _session_with(spark, GROWING_STATE if state_grows else {"spark.sql.shuffle.partitions": str(few_partitions)})
+    return _start(aggregate(session), "update", take, output_dir, pace)
 
 
 def _watch(spark: SparkSession, pace: Pace) -> DataStreamReader:
@@ -106,17 +113,9 @@ def _start(
     return writer.option("checkpointLocation", f"{output_dir}/_checkpoint").start()
 
 
-@contextmanager
-def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """A stream copies the session's settings when it starts, so they are changed only for that moment."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+def _session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    session = spark.newSession()
+    changed_by_caller = spark.conf.getAll.items() - session.conf.getAll.items()
+    for name, value in [*changed_by_caller, *settings.items()]:
+        session.conf.set(name, value)
+    return session
