@@ -5,7 +5,8 @@ import inspect
 import json
 import logging
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.errors import AnalysisException
@@ -36,9 +37,9 @@ from tillbeat.streaming import crimes, customers, orders
 from tillbeat.streaming.runner import Pace
 
 
-def run_query(spark: SparkSession, name: str, output_dir: str | None = None, **parameters: object) -> DataFrame:
+def run_query(spark: SparkSession, query: Callable, output_dir: str | None = None, **parameters: object) -> DataFrame:
     """Run a query by name on a folder of input tables, and publish its result if an output folder is given."""
-    return _published(QUERIES[name](spark, **parameters), name, output_dir)
+    return _published(query(spark, **parameters), query.__name__, output_dir)
 
 
 def run_sql(spark: SparkSession, statement: str, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -113,6 +114,19 @@ COMMANDS: dict[str, Callable] = {
 }
 
 
+@dataclass(frozen=True)
+class Program:
+    """A set of commands and queries under one name."""
+
+    name: str
+    description: str
+    commands: Mapping[str, Callable]
+    queries: Mapping[str, Callable]
+
+
+REPORTS = Program("tillbeat", "Retail and crime reports on Spark.", COMMANDS, QUERIES)
+
+
 def _summary(function: Callable) -> str:
     return inspect.getdoc(function).splitlines()[0]
 
@@ -137,43 +151,46 @@ def _add_options(parser: argparse.ArgumentParser, function: Callable) -> None:
         _add_option(parser, parameter)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """A parser with one sub-command for each of ``COMMANDS``, one under ``query`` for each query, and ``list``."""
-    parser = argparse.ArgumentParser(prog="tillbeat", description="Retail and crime reports on Spark.")
+def build_parser(program: Program) -> argparse.ArgumentParser:
+    """A parser with one sub-command for each command, one under ``query`` for each query, and ``list``."""
+    parser = argparse.ArgumentParser(prog=program.name, description=program.description)
     parser.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows of the result to print; 0 for none")
     parser.add_argument("--spark-ui", action="store_true", help="serve Spark's web page, which is off by default")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     commands.add_parser("list", help="List the queries that the command 'query' can run.")
-    for name, function in COMMANDS.items():
+    for name, function in program.commands.items():
         _add_options(commands.add_parser(name, help=_summary(function)), function)
 
     query_command = commands.add_parser("query", help=_summary(run_query))
     queries = query_command.add_subparsers(dest="name", required=True, metavar="QUERY")
-    for name, function in QUERIES.items():
+    for name, function in program.queries.items():
         query = queries.add_parser(name, help=_summary(function))
         _add_options(query, function)
         query.add_argument("--output-dir", help="publish the result there")
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(argv: Sequence[str] | None = None, program: Program = REPORTS) -> int:
     """Run one command and return the exit status. Master and settings come from ``spark-submit``."""
-    options = vars(build_parser().parse_args(argv))
+    options = vars(build_parser(program).parse_args(argv))
     command, rows_to_show, spark_ui = options.pop("command"), options.pop("show"), options.pop("spark_ui")
     if command == "list":
-        print("\n".join(f"{name}: {_summary(query)}" for name, query in sorted(QUERIES.items())))
+        print("\n".join(f"{name}: {_summary(query)}" for name, query in sorted(program.queries.items())))
         return 0
+    if command == "query":
+        options["query"] = program.queries[options.pop("name")]
     if "interval" in options:
         options["pace"] = Pace(options.pop("interval"), options.pop("max_files"))
 
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("tillbeat").setLevel(logging.INFO)
-    spark = SparkSession.builder.appName(f"tillbeat {command}").config("spark.ui.enabled", spark_ui).getOrCreate()
+    title = f"{program.name} {command}"
+    spark = SparkSession.builder.appName(title).config("spark.ui.enabled", spark_ui).getOrCreate()
     with scratch.cleaned_up():
         try:
-            result = (run_query if command == "query" else COMMANDS[command])(spark, **options)
-        except (ValueError, AnalysisException) as error:
-            print(f"tillbeat {command}: {error}", file=sys.stderr)
+            result = (run_query if command == "query" else program.commands[command])(spark, **options)
+        except (ValueError, FileExistsError, AnalysisException) as error:
+            print(f"{title}: {error}", file=sys.stderr)
             return 1
         if isinstance(result, StreamingQuery):
             result.awaitTermination()
