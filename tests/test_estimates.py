@@ -67,10 +67,14 @@ def test_the_summary_is_far_smaller_than_the_ids(spark, tmp_path, spread, share)
     orders = everyone.where("buys").selectExpr("customer_id AS order_customer_id")
     orders.write.parquet(str(tmp_path / "ids"))
     store_buyer_filter(orders, tmp_path / "summary")
-    ids, summary = (sum(file.stat().st_size for file in (tmp_path / name).rglob("*.parquet")) for name in ("ids", "summary"))
+    ids, summary = (
+        sum(file.stat().st_size for file in (tmp_path / name).rglob("*.parquet")) for name in ("ids", "summary")
+    )
     assert summary < share * ids
 
-    listed = screen_customers(everyone.selectExpr("*", "'' AS customer_fname", "'' AS customer_lname"), tmp_path / "summary")
+    listed = screen_customers(
+        everyone.selectExpr("*", "'' AS customer_fname", "'' AS customer_lname"), tmp_path / "summary"
+    )
     found = dict(rows_of(listed.join(everyone, "customer_id").groupBy("buys").count()))
     assert list(found) == [False] and found[False] > 0.99 * everyone.where("NOT buys").count()
 

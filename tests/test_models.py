@@ -145,12 +145,16 @@ def test_the_forecast_beats_last_years_counts(spark, data_dir):
 
 @pytest.mark.parametrize("share", [0.05, 1 / 3, 0.5])
 def test_one_flooded_month_neither_bends_the_forecast_nor_displaces_other_months(spark, data_dir, share):
-    rows = rows_of(counts_by_calendar_month(read_table(spark, data_dir, "crimes")).select("crime_type", "month", "crime_count"))
+    rows = rows_of(
+        counts_by_calendar_month(read_table(spark, data_dir, "crimes")).select("crime_type", "month", "crime_count")
+    )
     june = 2021 * 12 + 5
     usual = sum(count for _, month, count in rows if month == june)
     factor = share / (1 - share) * (sum(row[2] for row in rows) - usual) / usual
     flooded = [(kind, month, round(count * factor) if month == june else count) for kind, month, count in rows]
-    months = table_of(crime_forecast.forecast(frame(spark, flooded, "crime_type string, month int, crime_count bigint")))
+    months = table_of(
+        crime_forecast.forecast(frame(spark, flooded, "crime_type string, month int, crime_count bigint"))
+    )
     last_years_error = (months.year_ago_count - months.actual_count).abs().sum()
     assert (months.forecast_count - months.actual_count).abs().sum() < 0.9 * last_years_error
 

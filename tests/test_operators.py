@@ -11,7 +11,13 @@ from tests.helpers import bag, frame, rows_of
 from tillbeat.operators.components import connected_components
 from tillbeat.operators.cooccurrence import Baskets
 from tillbeat.operators.itemsets import frequent_itemsets
-from tillbeat.operators.membership import build_bitmap, build_filter, certainly_absent, filter_words_if_smaller, not_in_bitmaps
+from tillbeat.operators.membership import (
+    build_bitmap,
+    build_filter,
+    certainly_absent,
+    filter_words_if_smaller,
+    not_in_bitmaps,
+)
 from tillbeat.operators.near_text import one_edit_pairs
 from tillbeat.operators.ordered import Bands
 from tillbeat.operators.pairs import member_pairs

@@ -65,7 +65,9 @@ def test_unique_customers_are_scanned_once_for_a_ranking(session, data_dir):
     assert final_plan(top_known(monthly, read_table(session, data_dir, "retail_customers"))).count("FileScan") == 3
 
 
-@pytest.mark.parametrize(("name", "key"), [("cohort_retention", "customer_id"), ("monthly_crime_restatements", "crime_id")])
+@pytest.mark.parametrize(
+    ("name", "key"), [("cohort_retention", "customer_id"), ("monthly_crime_restatements", "crime_id")]
+)
 def test_all_steps_within_a_key_share_one_shuffle(plan_of, name, key):
     assert plan_of(name).count(f"Exchange hashpartitioning({key}") == 1
 

@@ -23,14 +23,20 @@ def test_the_sql_forms_agree_with_the_dataframe_forms(spark, data_root):
 
 
 def test_reports_come_by_month_and_then_from_the_highest_down(spark, data_root):
-    for query, measure in ((top_customers.top_customers_dense, "total_revenue"), (sql_reports.monthly_crime_count_sql, "type_count")):
-        keys = [(row.month_key is not None, row.month_key, -row[measure]) for row in query(spark, data_root / "sf0.01").collect()]
+    for query, measure in (
+        (top_customers.top_customers_dense, "total_revenue"), (sql_reports.monthly_crime_count_sql, "type_count")
+    ):
+        keys = [(
+            row.month_key is not None, row.month_key, -row[measure]
+        ) for row in query(spark, data_root / "sf0.01").collect()]
         assert keys == sorted(keys) and len(set(keys)) > 100
 
 
 def test_the_number_of_inactive_customers_is_reported(spark, tables, caplog):
     with caplog.at_level(logging.INFO, "tillbeat"):
-        sql_reports.inactive_customers_sql(spark, tables(retail_customers=[(1,), (2,), (3,)], retail_orders=[(1, "d", 2)]))
+        sql_reports.inactive_customers_sql(
+            spark, tables(retail_customers=[(1,), (2,), (3,)], retail_orders=[(1, "d", 2)])
+        )
     assert "inactive customers: 2" in caplog.messages
 
 

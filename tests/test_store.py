@@ -89,9 +89,13 @@ def test_revisions_are_merged_among_themselves_until_they_outweigh_the_table(spa
     (base,) = store.folders(table)
     for rows in ([(1, 5), (1, 6), (2, None)], [(1, 7), (3, None)], [(2, 8), (-1, None)]):
         revise(store, table, frame(spark, rows, table.schema), removed=F.isnull("n"))
-    assert sorted(rows_of(store.read(table).where("id < 4"))) == [(0, 0), (1, 7), (2, 8)] and base in store.folders(table)
+    assert sorted(
+        rows_of(store.read(table).where("id < 4"))
+    ) == [(0, 0), (1, 7), (2, 8)] and base in store.folders(table)
     store.append(table, spark.range(4, 30_000).withColumn("n", F.lit(1)))
-    assert store.read(table).agg(F.count("*"), F.sum("n")).first() == (29_999, 30_011) and len(store.folders(table, ["0"])) == 1
+    assert store.read(table).agg(F.count("*"), F.sum("n")).first() == (29_999, 30_011) and len(
+        store.folders(table, ["0"])
+    ) == 1
 
 
 def test_upsert_matches_null_keys_and_leaves_other_partitions(spark, output_dir):

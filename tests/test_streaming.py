@@ -125,13 +125,17 @@ def test_a_table_of_many_files_is_streamed_where_it_lies(spark, tmp_path):
     assert sorted(folder.iterdir()) == files
 
 
-@pytest.mark.parametrize("name", [name for name, (_, sources, _) in STREAMS.items() if not sources[0].endswith("_text")])
+@pytest.mark.parametrize(
+    "name", [name for name, (_, sources, _) in STREAMS.items() if not sources[0].endswith("_text")]
+)
 def test_every_table_stream_matches_its_statement_on_tables_of_several_files(spark, tmp_path, name):
     rows = awkward_tables(seed=3)
     for source, schema in SCHEMAS.items():
         (tmp_path / "parts" / f"{source}.parquet").mkdir(parents=True)
         for part in range(BATCHES):
-            write_parquet(tmp_path / "parts" / f"{source}.parquet" / f"{part}.parquet", rows[source][part::BATCHES], schema)
+            write_parquet(
+                tmp_path / "parts" / f"{source}.parquet" / f"{part}.parquet", rows[source][part::BATCHES], schema
+            )
     expected = duckdb_over(write_tables(tmp_path, **rows)).execute(duckdb_statement(name)).fetchall()
     assert_same_rows(rows_of(QUERIES[name](spark, str(tmp_path / "parts"))), expected)
 
@@ -156,16 +160,22 @@ def test_a_small_batch_on_a_large_state_writes_few_rows(spark, tables, tmp_path,
 
 def test_returns_that_empty_the_contenders_bring_back_customers_from_below(spark, tables, tmp_path):
     inboxes = Inboxes(tmp_path, ["retail_orders", "retail_order_items"])
-    follow = partial(customers.follow_top_customers, data_dir=tables(retail_customers=[(n,) for n in range(60) if n != 29]))
+    follow = partial(
+        customers.follow_top_customers, data_dir=tables(retail_customers=[(n,) for n in range(60) if n != 29])
+    )
 
     def ranking_after(**rows):
-        return sorted((row[3], row[1]) for row in rows_of(inboxes.run(spark, follow, **rows).read(customers.TOP_CUSTOMERS)))
+        return sorted(
+            (row[3], row[1]) for row in rows_of(inboxes.run(spark, follow, **rows).read(customers.TOP_CUSTOMERS))
+        )
 
     undated, bought = [(n, None, n) for n in range(60)], [item(n, n, float(n)) for n in range(60)]
     assert ranking_after(retail_orders=undated, retail_order_items=bought) == list(enumerate([59, 58, 57, 56, 55], 1))
     returned = [item(100 + n, n, -100.0) for n in range(31, 59)]
     assert ranking_after(retail_order_items=returned) == list(enumerate([59, 30, 28, 27, 26], 1))
-    assert ranking_after(retail_order_items=[item(200, 1, 25.0)]) == [(1, 59), (2, 30), (3, 28), (4, 27), (5, 1), (5, 26)]
+    assert ranking_after(retail_order_items=[item(200, 1, 25.0)]) == [
+        (1, 59), (2, 30), (3, 28), (4, 27), (5, 1), (5, 26)
+    ]
 
 
 def test_a_table_of_one_file_still_arrives_in_several_batches(spark, tables):

@@ -86,7 +86,9 @@ def test_an_old_delivery_does_not_undo_a_newer_one(spark, tables, output_dir):
 )
 def test_a_late_line_with_a_lower_id_is_applied_once(spark, output_dir, merge, line):
     first = [(10, "a", line.format(1)), (1000, "a", line.format(2))]
-    late = [(3, "b", line.format(3)), (-(2**63), "b", line.format(4)), (4, "b", "broken"), (2**63 - 1, "c", line.format(5))]
+    late = [
+        (3, "b", line.format(3)), (-(2**63), "b", line.format(4)), (4, "b", "broken"), (2**63 - 1, "c", line.format(5))
+    ]
     assert merge(frame(spark, first, LINES), output_dir).count() == 2
     assert merge(frame(spark, first + late, LINES), output_dir).count() == 5
     written = rows_on_disk(output_dir)
@@ -105,7 +107,12 @@ def test_a_late_line_loses_to_a_higher_one_even_if_that_changed_nothing(spark, t
     ("run", "merge", "table", "line"),
     [
         (order_merges.run_order_upsert, order_merges.merge_orders, "retail_orders", "{},d,1,SENT"),
-        (address_history.run_address_history, address_history.merge_addresses, "retail_customers", "{},P,D,,,New St,,,"),
+        (
+            address_history.run_address_history,
+            address_history.merge_addresses,
+            "retail_customers",
+            "{},P,D,,,New St,,,",
+        ),
     ],
 )
 def test_an_update_and_an_insert_rewrite_no_stored_row(spark, tables, output_dir, run, merge, table, line):
@@ -116,7 +123,9 @@ def test_an_update_and_an_insert_rewrite_no_stored_row(spark, tables, output_dir
 
 def test_the_daily_run_gives_one_result_in_any_order_of_files_and_after_a_stop(spark, tables, tmp_path):
     loaded = tables(
-        retail_customers=[(1,), (2,), (3,)], retail_orders=[(1, "2021-01-01", 1)], retail_order_items=[item(1, 1, 5.0)] * 2
+        retail_customers=[(1,), (2,), (3,)], retail_orders=[
+            (1, "2021-01-01", 1)
+        ], retail_order_items=[item(1, 1, 5.0)] * 2
     )
     early = tables(
         order_text=numbered(["1,2021-01-01,3,OPEN", "broken"], 1, "monday.txt"),

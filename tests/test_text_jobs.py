@@ -149,11 +149,15 @@ def test_rejects_of_archived_lines_keep_the_sender_s_file_name(spark, output_dir
         (folder,) = unpack(frame(spark, [*lines, (1, "", ORDERS[0]), (2, "", "")], LINES).repartition(3))
     assert len(list(Path(folder).glob("files/*/band=*"))) > 4
     loads.run_order_load(spark, folder, output_dir)
-    assert quarantined(spark, output_dir, "file_name", "line_no") == bag([(long_name, 3996), (long_name, 1501), ("", 2)])
+    assert quarantined(spark, output_dir, "file_name", "line_no") == bag(
+        [(long_name, 3996), (long_name, 1501), ("", 2)]
+    )
 
 
 def test_the_category_tree_quarantines_lines_of_both_files(spark, text_folder, output_dir):
-    tree = loads.run_category_tree_load(spark, text_folder(["1,2,Kites", "x,2,Toys"]), text_folder(["2,Out", "3"]), output_dir)
+    tree = loads.run_category_tree_load(
+        spark, text_folder(["1,2,Kites", "x,2,Toys"]), text_folder(["2,Out", "3"]), output_dir
+    )
     assert rows_of(tree) == [(2, "Out", 1, "Kites")]
     rejects = [("category_text", 2, "bad_number"), ("department_text", 2, "missing_field")]
     assert quarantined(spark, output_dir, "source_table", "line_no", "reason") == bag(rejects)
@@ -169,7 +173,9 @@ def test_sql_on_text_counts_the_rejects_of_the_reading_that_it_uses(spark, text_
 
 def test_strict_sql_on_text_fails_on_a_field_that_it_does_not_use(spark, text_folder):
     with pytest.raises(MalformedLineError, match="order_item_product_price"):
-        text_sql.run_sql_on_text(spark, "SELECT count(*) FROM order_items", items_dir=text_folder(["1,1,1,1,1,$1"]), strict=True)
+        text_sql.run_sql_on_text(
+            spark, "SELECT count(*) FROM order_items", items_dir=text_folder(["1,1,1,1,1,$1"]), strict=True
+        )
 
 
 def test_fewer_than_one_place_is_refused_before_anything_is_read(spark, output_dir):
@@ -260,7 +266,9 @@ def test_the_archive_takes_new_content_under_an_old_name_and_files_in_sub_folder
     with mock.patch.object(Files, "move", side_effect=InterruptedError), pytest.raises(InterruptedError):
         archived(part="b\na\n")
     assert archived() == monday + bag([("part", 1, "b"), ("part", 2, "a")])
-    assert sorted(rows_of(read_table(spark, tmp_path / "archive", "order_text").select("line_id"))) == [(n,) for n in range(1, 7)]
+    assert sorted(rows_of(read_table(spark, tmp_path / "archive", "order_text").select("line_id"))) == [
+        (n,) for n in range(1, 7)
+    ]
 
 
 def test_the_archive_refuses_a_name_whose_content_it_cannot_compare(spark, text_folder, tmp_path):

@@ -33,12 +33,13 @@ def _new_lines(files: TextFiles, archived: DataFrame, work: WorkingTables) -> Da
     known = work.store(archived.groupBy("file_name", "file_digest").agg(F.max("line_id").alias("last_id")))
     last_id, undigested = known.agg(F.max("last_id"), F.count_if(F.isnull("file_digest"))).first()
     if undigested and (clash := delivered.join(known.where(F.isnull("file_digest")), "file_name", "left_semi").first()):
-        raise ValueError(f"{clash.file_name} is in the table without a digest, so a repeat can't be told from new content")
+        raise ValueError(f"{clash.file_name} is in the table without a digest to tell a repeat from new content")
 
     # This sorts one row for each new file, a list that Spark already had to hold in order to read them.
     earlier_lines = F.sum("lines").over(Window.orderBy("file_name", "file")) - F.col("lines")
-    new = delivered.join(known, ["file_name", "file_digest"], "left_anti").withColumn("base", (last_id or 0) + earlier_lines)
-    numbered = placed.join(shifts.join(new, "file"), PIECE).withColumn("line_no", line_no)
+    new = delivered.join(known, ["file_name", "file_digest"], "left_anti")
+    bases = new.withColumn("base", (last_id or 0) + earlier_lines)
+    numbered = placed.join(shifts.join(bases, "file"), PIECE).withColumn("line_no", line_no)
     return numbered.withColumn("line_id", F.col("base") + F.col("line_no")).select(ARCHIVED_LINES.names)
 
 
@@ -61,7 +62,7 @@ def run_delivery_archive(spark: SparkSession, delivery_dir: str, archive_dir: st
     if unknown := sorted(set(sent) - set(LINE_TABLES)):
         raise ValueError(f"a delivery may hold only {', '.join(LINE_TABLES)}, and not {', '.join(unknown)}")
     side_by_side(spark, *[partial(run_archive, spark, f"{delivery_dir}/{table}", archive_dir, table) for table in sent])
-    tables = (read_archived(spark, archive_dir, table).withColumn("source_table", F.lit(table)) for table in LINE_TABLES)
+    tables = (read_archived(spark, archive_dir, name).withColumn("source_table", F.lit(name)) for name in LINE_TABLES)
     return reduce(DataFrame.union, tables).select("source_table", "file_name", "line_no", "raw_line")
 
 

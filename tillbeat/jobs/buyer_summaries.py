@@ -4,7 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbeat.functions.dates import month_key
-from tillbeat.operators.membership import build_bitmap, build_filter, certainly_absent, filter_words_if_smaller, not_in_bitmaps
+from tillbeat.operators.membership import (
+    build_bitmap,
+    build_filter,
+    certainly_absent,
+    filter_words_if_smaller,
+    not_in_bitmaps,
+)
 from tillbeat.plans import sales
 from tillbeat.sources.layouts import BINARY, LONG, TEXT, record
 from tillbeat.sources.scratch import new_folder
@@ -46,7 +52,7 @@ def active_customers(spark: SparkSession, summary_dir: str) -> DataFrame:
 
 
 def store_buyer_filter(orders: DataFrame, output_dir: str) -> None:
-    """Store the ids on all orders in the fewest words: as an exact bitmap, or if they lie far apart as a Bloom filter."""
+    """Store the buyers' ids as an exact bitmap, or as a Bloom filter where they lie far apart and that is smaller."""
     store, key = Store(orders.sparkSession, output_dir), "order_customer_id"
     words = filter_words_if_smaller(orders, key)
     summary = build_filter(orders, key, words) if words else build_bitmap(orders, key)

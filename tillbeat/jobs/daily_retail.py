@@ -92,17 +92,18 @@ def start_retail(store: Store, data_dir: str) -> None:
 @cleaned_up()
 def merge_retail(store: Store, lines: Sequence[DataFrame]) -> None:
     """Merge customer, order and item lines, and publish both reports on the merged tables."""
-    rejects = side_by_side(store.spark, *[partial(feed.merge, store, own) for feed, own in zip(FEEDS, lines, strict=True)])
-    side_by_side(store.spark, lambda: _write_reports(store), lambda: extend_quarantine(store, reduce(DataFrame.union, rejects)))
+    merges = [partial(feed.merge, store, own) for feed, own in zip(FEEDS, lines, strict=True)]
+    rejects = reduce(DataFrame.union, side_by_side(store.spark, *merges))
+    side_by_side(store.spark, lambda: _write_reports(store), lambda: extend_quarantine(store, rejects))
     store.commit()
 
 
 def listed_customers(store: Store) -> DataFrame:
-    """The rows of both reports as they now stand: ``report_name``, ``month_key``, ``customer_id`` and ``total_revenue``."""
-    top, inactive = (
-        store.read(table).withColumn("report_name", F.lit(table.name)) for table in (TOP_CUSTOMER_RANKS, INACTIVE_CUSTOMERS)
-    )
-    return top.unionByName(inactive, allowMissingColumns=True).select("report_name", "month_key", "customer_id", "total_revenue")
+    """Both reports as they now stand: ``report_name``, ``month_key``, ``customer_id`` and ``total_revenue``."""
+    reports = TOP_CUSTOMER_RANKS, INACTIVE_CUSTOMERS
+    top, inactive = (store.read(table).withColumn("report_name", F.lit(table.name)) for table in reports)
+    listed = top.unionByName(inactive, allowMissingColumns=True)
+    return listed.select("report_name", "month_key", "customer_id", "total_revenue")
 
 
 def report_changes(before: DataFrame, after: DataFrame) -> DataFrame:

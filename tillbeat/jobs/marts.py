@@ -88,7 +88,7 @@ def item_facts(
 def run_customer_revenue(
     spark: SparkSession, data_dir: str, output_dir: str, month: str | None = None, undated: bool = False
 ) -> DataFrame:
-    """Store every customer's revenue per month; replace only one month, given its key, or with undated the null month."""
+    """Store every customer's revenue per month, or replace one month: that of the key, or the undated one."""
     if undated and month is not None:
         raise ValueError("choose either a month or the undated orders")
     orders, items = read_sales(spark, data_dir)

@@ -22,7 +22,10 @@ from tillbeat.sources.taken_lines import take_new_lines
 
 # An order remembers its line, so that an earlier line that arrives late cannot undo it.
 ORDERS = Table(
-    "orders", record(layouts.ORDERS, line_id=LONG, change_kind=TEXT, commit_no=INT), by_id("order_id"), revised_by="order_id"
+    "orders",
+    record(layouts.ORDERS, line_id=LONG, change_kind=TEXT, commit_no=INT),
+    by_id("order_id"),
+    revised_by="order_id",
 )
 ORDER_ITEMS = Table("order_items", record(layouts.ORDER_ITEMS, commit_no=INT), by_id("order_item_id"))
 ITEM_CONFLICTS = Table("item_conflicts", record(order_item_id=LONG, conflicting_lines=LONG))
@@ -44,11 +47,14 @@ def merge_orders(lines: DataFrame, output_dir: str) -> DataFrame:
     delivery = Delivery("order_text", take_new_lines(store, "order_text", lines), PLAIN_ORDERS)
     delivered, rejects = delivery.sift("line_id", *layouts.ORDERS.names)
     values = F.struct(*layouts.ORDERS.names[1:])
-    latest = delivered.groupBy("order_id").agg(F.max_by(values, "line_id").alias("new"), F.max("line_id").alias("line_id"))
+    latest = delivered.groupBy("order_id").agg(
+        F.max_by(values, "line_id").alias("new"), F.max("line_id").alias("line_id")
+    )
     stored = stored_rows(store, ORDERS, delivered, "order_id")
+    earlier = stored.select("order_id", values.alias("old"), F.col("line_id").alias("old_line_id"))
     kind = F.when(F.isnull("old"), "inserted").when(F.equal_null("new", "old"), "unchanged").otherwise("updated")
     changes = (
-        latest.join(stored.select("order_id", values.alias("old"), F.col("line_id").alias("old_line_id")), "order_id", "left")
+        latest.join(earlier, "order_id", "left")
         .where("old_line_id IS NULL OR line_id > old_line_id")
         .select("order_id", "new.*", "line_id", kind.alias("change_kind"), F.lit(store.version + 1).alias("commit_no"))
     )

@@ -1,2 +1,3 @@
-SELECT source_table, file_name, row_number() OVER (PARTITION BY source_table, file_name ORDER BY line_id) AS line_no, raw_line
+SELECT source_table, file_name,
+       row_number() OVER (PARTITION BY source_table, file_name ORDER BY line_id) AS line_no, raw_line
 FROM delivered

@@ -17,7 +17,8 @@ WITH known AS (
     )
     QUALIFY row_number() OVER (PARTITION BY order_item_id ORDER BY line_id NULLS FIRST) = 1
 ), monthly AS (
-    SELECT merged, order_date[1:4] || order_date[6:7] AS month_key, order_customer_id AS customer_id, sum(amount) AS revenue
+    SELECT merged, order_date[1:4] || order_date[6:7] AS month_key, order_customer_id AS customer_id,
+           sum(amount) AS revenue
     FROM heads JOIN sold USING (merged, order_id) GROUP BY ALL
 ), listed AS (
     SELECT 'top_customers' AS report_name, merged, month_key, customer_id, revenue::DOUBLE AS total

@@ -3,7 +3,8 @@ WITH crime_lines AS (
 ), bad_lines AS (
     SELECT source_table FROM retail_lines WHERE NOT well_formed
 ), daily AS (
-    SELECT if(month_key SIMILAR TO '[0-9]{6}', month_key, NULL) AS month, order_date, customer_id, sum(amount) AS revenue
+    SELECT if(month_key SIMILAR TO '[0-9]{6}', month_key, NULL) AS month, order_date, customer_id,
+           sum(amount) AS revenue
     FROM delivered_sales GROUP BY ALL
 )
 SELECT 'inactive_customers' AS report_name,

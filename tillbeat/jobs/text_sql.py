@@ -91,7 +91,11 @@ def run_sql_on_text(
     used or not, and crime lines by each reading that the statement names. With strict, a bad line fails the run.
     """
     statement = REPORTS[statement].statement if statement in REPORTS else statement
-    retail = {"orders": (order_files, orders_dir), "orderItems": (item_files, items_dir), "customers": (customer_files, customers_dir)}
+    retail = {
+        "orders": (order_files, orders_dir),
+        "orderItems": (item_files, items_dir),
+        "customers": (customer_files, customers_dir),
+    }
     deliveries = {name: files_in(spark, folder) for name, (files_in, folder) in retail.items() if folder}
     if crimes_dir:
         named = sorted(CRIME_READINGS.keys() & re.findall(r"\w+", statement.lower())) or ["crime_type"]
@@ -119,7 +123,7 @@ def run_text_reports(
     output_dir: str,
     strict: bool = False,
 ) -> DataFrame:
-    """Publish the four core reports by SQL on text files, and give each one's rejected lines, rows and control total."""
+    """Publish the four core reports by SQL on text files, each with its rejected lines, rows and control total."""
     deliveries = {
         "customers": customer_files(spark, customers_dir),
         "orders": order_files(spark, orders_dir),

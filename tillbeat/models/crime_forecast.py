@@ -67,10 +67,11 @@ def forecast(counts: DataFrame, year: int = FORECAST_YEAR, scatter: float = MONT
     past = counts.where(month < first)
     weights, factors = common_season(dict(past.groupBy("month").sum("crime_count").collect()), scatter)
     weights = dict.fromkeys(range(first - 12, first + 12), 0.0) | weights
+    weight_by_month = F.map_from_arrays(F.lit(list(weights)), F.lit(list(weights.values())))
     grid = (
         past.select("crime_type")
         .distinct()
-        .select("*", F.explode(F.map_from_arrays(F.lit(list(weights)), F.lit(list(weights.values())))).alias("month", "weight"))
+        .select("*", F.explode(weight_by_month).alias("month", "weight"))
         .join(counts, ["crime_type", "month"], "left")
         .fillna(0, "crime_count")
         .withColumn("common", F.lit(factors)[month % 12])

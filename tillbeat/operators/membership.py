@@ -31,7 +31,8 @@ def distinct_count(rows: DataFrame, key: str) -> int:
 def bitmap_without(bitmap: DataFrame, bitmaps: DataFrame) -> DataFrame:
     """The ids of ``bitmap`` that are in none of the bitmaps whose words make up ``bitmaps``."""
     known = bitmaps.groupBy("word").agg(F.bit_or("bits").alias("known"))
-    return bitmap.join(known, "word", "left").selectExpr("word", "bits & ~coalesce(known, 0) AS bits").where("bits != 0")
+    rest = bitmap.join(known, "word", "left").selectExpr("word", "bits & ~coalesce(known, 0) AS bits")
+    return rest.where("bits != 0")
 
 
 def in_bitmap(rows: DataFrame, key: str, bitmap: DataFrame) -> DataFrame:
@@ -46,7 +47,7 @@ def not_in_bitmaps(rows: DataFrame, key: str, bitmaps: DataFrame) -> DataFrame:
 
 def filter_words_if_smaller(rows: DataFrame, key: str) -> int | None:
     """The number of words for a Bloom filter of the values of ``key``, unless their bitmap takes no more."""
-    distinct, bitmap_words = rows.agg(F.approx_count_distinct(key), F.approx_count_distinct(F.shiftright(key, 6))).first()
+    distinct, bitmap_words = rows.agg(*map(F.approx_count_distinct, (key, F.shiftright(key, 6)))).first()
     words = max(distinct // IDS_PER_WORD, MIN_WORDS)
     return words if words < bitmap_words else None
 

@@ -15,7 +15,7 @@ from tillbeat.sources.store import Store, Table
 def stored_rows(store: Store, table: Table, wanted: DataFrame, key: str) -> DataFrame:
     """The rows whose ``key`` occurs in ``wanted``, of a table that is sharded by that id.
 
-    Only the wanted ids' shards are opened. Their files are sorted, so the range of ids in each lets Parquet skip the rest.
+    Only the wanted ids' shards are opened. Their files are sorted, so Parquet skips what lies outside those ids.
     """
     if not store.folders(table):
         return store.read(table)
@@ -26,7 +26,7 @@ def stored_rows(store: Store, table: Table, wanted: DataFrame, key: str) -> Data
 
 
 def revise(store: Store, table: Table, rows: DataFrame, removed: Column) -> None:
-    """Let ``rows`` replace those of their keys in a revised table, and remove the keys of rows where ``removed`` holds."""
+    """Let ``rows`` replace those of their keys in a revised table; where ``removed`` holds, the key goes."""
     store.append(table, rows.withColumn(REMOVED, F.when(removed, True)))
 
 

@@ -44,7 +44,7 @@ def _crime_count(weight: str | None) -> Column:
 
 
 def monthly_counts(reports: DataFrame, weight: str | None = None) -> DataFrame:
-    """``crime_count`` per ``month_key`` and ``crime_type``; nulls form groups. A row may stand for ``weight`` reports."""
+    """``crime_count`` per ``month_key`` and ``crime_type``; nulls form groups. A row counts ``weight`` times."""
     return reports.groupBy("month_key", "crime_type").agg(_crime_count(weight))
 
 

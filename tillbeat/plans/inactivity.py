@@ -54,7 +54,8 @@ def inactive_shares(customers: DataFrame, orders: DataFrame) -> DataFrame:
 def retention(orders: DataFrame) -> DataFrame:
     """For the customers who first ordered in the same month, the share that orders in each later one."""
     # The calendar bounds a customer's set of months, however many orders there are.
-    months = sales.dated_orders(orders).groupBy("customer_id").agg(F.collect_set(month_index("order_day")).alias("months"))
+    by_customer = sales.dated_orders(orders).groupBy("customer_id")
+    months = by_customer.agg(F.collect_set(month_index("order_day")).alias("months"))
     active = (
         months.select(F.array_min("months").alias("cohort"), "months")
         .select("cohort", F.explode("months").alias("month"))

@@ -16,8 +16,9 @@ _FIELD_OF = {BOOLEAN: "whole", INT: "whole", LONG: "whole", FLOAT: "real", DOUBL
 
 def _cell(position: int, column: StructField) -> Column:
     own = _FIELD_OF.get(column.dataType, "text")
-    values = ((F.col(column.name) if name == own else F.lit(None)).cast(kind).alias(name) for name, kind in _FIELDS.items())
-    return F.struct(F.lit(position).alias("position"), *values)
+    values = dict.fromkeys(_FIELDS, F.lit(None)) | {own: F.col(column.name)}
+    fields = (value.cast(_FIELDS[name]).alias(name) for name, value in values.items())
+    return F.struct(F.lit(position).alias("position"), *fields)
 
 
 def profile(rows: DataFrame) -> DataFrame:
@@ -28,7 +29,8 @@ def profile(rows: DataFrame) -> DataFrame:
     task before the shuffle, so a dominant one costs no more than any other.
     """
     cells = rows.select(F.inline(F.array(*[_cell(*entry) for entry in enumerate(rows.schema)])))
-    every_column = rows.sparkSession.range(len(rows.columns), numPartitions=1).selectExpr("int(id) AS position", "0 AS count")
+    positions = rows.sparkSession.range(len(rows.columns), numPartitions=1)
+    every_column = positions.selectExpr("int(id) AS position", "0 AS count")
     values = cells.groupBy(*cells.columns).count().unionByName(every_column, allowMissingColumns=True)
 
     def rows_where(condition: Column) -> Column:
@@ -51,5 +53,5 @@ def profile(rows: DataFrame) -> DataFrame:
 def profile_loaded_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every column of the loaded tables with its missing, distinct, most frequent and blank values and longest text."""
     names = (name for name, schema in SCHEMAS.items() if schema != LINES)
-    profiles = (profile(read_table(spark, data_dir, name)).select(F.lit(name).alias("table_name"), "*") for name in names)
-    return reduce(DataFrame.union, profiles)
+    profiles = {name: profile(read_table(spark, data_dir, name)) for name in names}
+    return reduce(DataFrame.union, (own.select(F.lit(name).alias("table_name"), "*") for name, own in profiles.items()))

@@ -96,7 +96,8 @@ class Reading(ABC):
     def parsed(self, lines: DataFrame) -> DataFrame:
         """All lines, with ``is_record``, ``is_malformed`` and the layout's columns, which only a record has filled."""
         split = lines.withColumn("_fields", F.when(self.is_record(), self._fields()))
-        kinds = F.isnotnull("_fields").alias("is_record"), (F.isnull("_fields") & ~self.is_header()).alias("is_malformed")
+        is_record = F.isnotnull("_fields")
+        kinds = is_record.alias("is_record"), (~is_record & ~self.is_header()).alias("is_malformed")
         return split.select(*lines.columns, *kinds, *self._values("_fields"))
 
     def rejects(self, lines: DataFrame) -> DataFrame:

@@ -65,7 +65,7 @@ class Delivery:
         return Sifted(self._records(kept), self._rejects(kept.withColumn("lines", F.lit(1))))
 
     def tally(self, *columns: Column | str) -> Sifted:
-        """Like ``sift``, for records that will only be counted: those with equal ``columns`` are kept as their ``lines``."""
+        """Like ``sift``, for records to be counted: equal ``columns`` are kept once, with their ``lines``."""
         judged = self._judged(columns)
         first_place = [F.min("place").alias("place")] if self.files else []
         kept = materialize(judged.groupBy(*judged.drop("place").columns).agg(F.count("*").alias("lines"), *first_place))
@@ -82,7 +82,8 @@ class Delivery:
     def _rejects(self, kept: DataFrame) -> DataFrame:
         lines = kept.where("NOT is_record AND malformed IS NOT NULL").select("malformed.*")
         if self.files:
-            lines = self.files.named(lines.join(line_shifts(kept), PIECE)).withColumn("line_no", F.expr("place + shift"))
+            shifted = lines.join(line_shifts(kept), PIECE)
+            lines = self.files.named(shifted).withColumn("line_no", F.expr("place + shift"))
         return self._explained(lines)
 
     def _explained(self, lines: DataFrame) -> DataFrame:

@@ -164,7 +164,8 @@ class Store:
         added = self._write(table, rows.withColumn(REVISION, F.lit(next(self._revisions))))
         self._tables[table.name] = self._listed(table) + added
         folder_counts = Counter(map(_partition_of, self._listed(table)))
-        self._compact(table, [partition for partition, folders in folder_counts.items() if folders > MAX_FOLDERS_PER_PARTITION])
+        scattered = [partition for partition, folders in folder_counts.items() if folders > MAX_FOLDERS_PER_PARTITION]
+        self._compact(table, scattered)
         return self._load(table, added)
 
     def replace(self, table: Table, rows: DataFrame, partitions: Collection[str] | None = None) -> None:
@@ -215,7 +216,8 @@ class Store:
         label = table.partitioning.label
         # Rebalancing gives a small partition one file and splits a large one over many tasks.
         placed = rows.withColumns({label: table.partitioning.value(), "_lane": table.partitioning.lane()})
-        rows = placed.hint("rebalance", label, "_lane").drop("_lane").sortWithinPartitions(label, *table.partitioning.order)
+        rows = placed.hint("rebalance", label, "_lane").drop("_lane")
+        rows = rows.sortWithinPartitions(label, *table.partitioning.order)
         rows.write.save(path, table.format, partitionBy=label, maxRecordsPerFile=MAX_ROWS_PER_FILE)
         return [child for child in self._children(folder) if _partition_of(child)]
 

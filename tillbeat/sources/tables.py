@@ -69,7 +69,7 @@ def tables_in(spark: SparkSession, data_dir: str) -> list[str]:
 
 
 def read_archived(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A line table with the columns that the archive adds, null where it didn't write the table; empty if there is none."""
+    """A line table with the columns that the archive adds, which are null in any other; empty if missing."""
     if not has_table(spark, data_dir, name):
         return spark.createDataFrame([], layouts.ARCHIVED_LINES).limit(0)
     return spark.read.schema(layouts.ARCHIVED_LINES).parquet(table_path(data_dir, name), recursiveFileLookup=True)

@@ -16,7 +16,7 @@ from tillbeat.operators.ordered import Bands
 from tillbeat.sources.files import Files
 from tillbeat.sources.scratch import cleaned_up, new_folder
 
-BYTE_ORDER_MARK = "﻿"
+BYTE_ORDER_MARK = "\ufeff"
 PIECE = ["file", "piece"]
 
 # A table of at most this many lines is unpacked without looking for a file that is too long for one task.
@@ -25,7 +25,7 @@ _OFFSET_BITS = 48
 
 
 def as_lines(text: DataFrame) -> DataFrame:
-    """A batch or streaming text scan as ``raw_line``, with the ``file_path``, ``file`` and ``piece`` that it is from."""
+    """A batch or streaming text scan as ``raw_line``, with its ``file_path``, ``file`` and ``piece``."""
     return text.select(
         "_metadata.file_path",
         F.xxhash64("_metadata.file_path").alias("file"),
@@ -106,8 +106,9 @@ def run_on_archived(job: Callable[..., DataFrame], *line_tables: DataFrame) -> D
 def _write_text(lines: DataFrame, folder: str) -> None:
     """Write each file's lines in order, those of a very long file in several bands."""
     file, order = ["file_name"], "line_id"
-    bands = Bands.where_crowded(lines, file, order) if lines.count() > _FEW_LINES else Bands(file, order, F.lit(False), [])
-    placed = bands.with_band(lines).select(F.xxhash64(*file).alias("file"), F.col("_band").alias("band"), order, "raw_line")
+    is_long = lines.count() > _FEW_LINES
+    bands = Bands.where_crowded(lines, file, order) if is_long else Bands(file, order, F.lit(False), [])
+    placed = bands.with_band(lines).selectExpr("xxhash64(file_name) AS file", "_band AS band", order, "raw_line")
     # Readers drop a byte order mark at the start of a file, so a first line that begins with one gets another.
     is_first = F.row_number().over(Window.partitionBy("file", "band").orderBy(order)) == 1
     guard = F.when(is_first & F.col("raw_line").startswith(BYTE_ORDER_MARK), BYTE_ORDER_MARK).otherwise("")
@@ -117,4 +118,5 @@ def _write_text(lines: DataFrame, folder: str) -> None:
 
 def _write_names(lines: DataFrame, folder: str) -> None:
     """Not every name can be that of a file on every file system."""
-    lines.select("file_name").distinct().withColumn("file", F.xxhash64("file_name")).write.parquet(f"{folder}/_names/table")
+    names = lines.select("file_name").distinct().withColumn("file", F.xxhash64("file_name"))
+    names.write.parquet(f"{folder}/_names/table")

@@ -18,17 +18,22 @@ from tillbeat.sources.store import Store, Table, by_id
 SPARE_PLACES = 15
 
 # The month is a struct, in which a null key equals a null key.
-REVENUE_LOG = Table("revenue_log", record(month=record(month_key=TEXT), customer_id=LONG, cents=LONG), by_id("customer_id"))
-CONTENDERS = Table("contenders", record(REVENUE_LOG.schema, customer_fname=TEXT, customer_lname=TEXT, rank=INT, floor=LONG))
+REVENUE_LOG = Table(
+    "revenue_log", record(month=record(month_key=TEXT), customer_id=LONG, cents=LONG), by_id("customer_id")
+)
+CONTENDERS = Table(
+    "contenders", record(REVENUE_LOG.schema, customer_fname=TEXT, customer_lname=TEXT, rank=INT, floor=LONG)
+)
 
 
 def update_contenders(store: Store, credits: DataFrame, customers: DataFrame, places: int) -> DataFrame:
-    """Log the ``credits`` (rows of ``REVENUE_LOG``), and return the known customers now within each month's ``places``."""
+    """Log the ``credits`` (rows of ``REVENUE_LOG``), and return the known customers in each month's ``places``."""
     arrived, earlier = append_to_log(store, REVENUE_LOG, credits, "customer_id")
     listed = store.read(CONTENDERS)
     floors = listed.select("month", "floor").distinct()
-    standing = _standing(arrived, earlier, listed).join(floors, "month", "left").where("floor IS NULL OR cents >= floor")
-    store.replace(CONTENDERS, _shortlist(materialize(standing), customers, places))
+    standing = _standing(arrived, earlier, listed).join(floors, "month", "left")
+    reaching = materialize(standing.where("floor IS NULL OR cents >= floor"))
+    store.replace(CONTENDERS, _shortlist(reaching, customers, places))
 
     filled = store.read(CONTENDERS).groupBy("month").count().where(F.col("count") >= places)
     drained = floors.where("floor IS NOT NULL").join(filled, "month", "left_anti")
@@ -52,6 +57,7 @@ def _standing(arrived: DataFrame, earlier: DataFrame, listed: DataFrame) -> Data
 def _shortlist(standing: DataFrame, customers: DataFrame, places: int) -> DataFrame:
     """The best known customers of those who reach the floor. Where the list is full, its end is the new floor."""
     length, month = places + SPARE_PLACES, Window.partitionBy("month")
-    best = top_per_group(standing.join(sales.customer_names(customers), "customer_id"), ["month"], "cents", length, "rank")
+    known = standing.join(sales.customer_names(customers), "customer_id")
+    best = top_per_group(known, ["month"], "cents", length, "rank")
     floor = F.when(F.count("*").over(month) >= length, F.min("cents").over(month)).otherwise(F.col("floor"))
     return best.withColumn("floor", floor).select(CONTENDERS.schema.names)

@@ -86,8 +86,8 @@ def follow_top_customers(
         credits = credited_revenue(*append_to_log(store, ORDER_LOG, summed, "order_id"))
         customers = read_table(store.spark, data_dir, "retail_customers")
         top = update_contenders(store, credits, customers, top_customers.TOP_CUSTOMERS)
-        shown = {"month_key": F.col("month.month_key"), "total_revenue": from_cents("cents"), "revenue_rank": F.col("rank")}
-        store.replace(TOP_CUSTOMERS, top.withColumns(shown))
+        shown = "month.month_key", from_cents("cents").alias("total_revenue"), F.col("rank").alias("revenue_rank")
+        store.replace(TOP_CUSTOMERS, top.select("*", *shown))
 
     return publish_batches(orders.unionByName(items, allowMissingColumns=True), output_dir, apply, pace)
 

@@ -84,8 +84,8 @@ def publish_updates(
         _apply_once(scratch.materialize(updates, spark), batch_id, output_dir, apply)
 
     few_partitions = min(int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_SMALL_STATE_PARTITIONS)
-    session = _session_with(spark, GROWING_STATE if state_grows else {"spark.sql.shuffle.partitions": str(few_partitions)})
-    return _start(aggregate(session), "update", take, output_dir, pace)
+    settings = GROWING_STATE if state_grows else {"spark.sql.shuffle.partitions": str(few_partitions)}
+    return _start(aggregate(_session_with(spark, settings)), "update", take, output_dir, pace)
 
 
 def _watch(spark: SparkSession, pace: Pace) -> DataStreamReader:
