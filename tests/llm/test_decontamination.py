@@ -7,7 +7,7 @@ import pytest
 
 from tests.helpers import bag, frame, rows_of
 from tests.llm.texts import ODD_TEXTS, documents, prose, with_clashing_columns
-from tillbeat.llm import decontamination
+from tillbeat.llm import bloom
 from tillbeat.llm.corpus import read_corpus
 from tillbeat.llm.decontamination import benchmark_leaks, find_leaks, keep_uncontaminated
 from tillbeat.llm.templates import LITERAL, NAME, NUMBER, UNIT, templates_of
@@ -38,7 +38,7 @@ def test_the_sample_s_planted_items_are_found_and_nothing_else(spark, sample_dir
     assert bag(benchmark_leaks(spark, sample_dir).select("doc_id", "item_id")) == bag(expected) and len(expected) > 10
 
 
-@pytest.mark.parametrize("filter_bits", [64, decontamination.MAX_FILTER_BITS], ids=["saturated filter", "usual filter"])
+@pytest.mark.parametrize("filter_bits", [64, bloom.MAX_BITS], ids=["saturated filter", "usual filter"])
 def test_consistent_new_parameters_are_leaks_and_inconsistent_ones_are_not(scattered, filter_bits):
     cases = {
         ITEM: False,
@@ -57,7 +57,7 @@ def test_consistent_new_parameters_are_leaks_and_inconsistent_ones_are_not(scatt
     }
     texts = [f"{prose(n)} {text} {prose(-n - 100)}" for n, text in enumerate(cases)]
     items = benchmark(scattered, (1, ITEM), (2, SHORT_ITEM), (3, "9 m 8 m 7 m 6 m 5 m 4 m 3 m 2 m"), (4, "to visit"))
-    with mock.patch.object(decontamination, "MAX_FILTER_BITS", filter_bits):
+    with mock.patch.object(bloom, "MAX_BITS", filter_bits):
         leaks = find_leaks(documents(scattered, texts), items).select("doc_id", "reparameterised")
     assert sorted(rows_of(leaks)) == [(n, changed) for n, changed in enumerate(cases.values()) if changed is not None]
 

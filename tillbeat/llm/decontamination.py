@@ -13,19 +13,18 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbeat.llm.bloom import BloomFilter
 from tillbeat.llm.corpus import IDENTITY_TYPE, identities_and_texts, read_corpus, without
 from tillbeat.llm.tasks import Batches, map_batches, slices
 from tillbeat.llm.templates import NAME, NUMBER, UNIT, Template, templates_of
 from tillbeat.operators.skew import spread_join
 from tillbeat.sources.scratch import WorkingTables, materialize
 
-# The filter takes at most 32 MB. Beyond a million windows it lets more strangers through, which the join then drops.
+# The corpus has vastly more windows than the benchmark, so the filter must admit very few strangers.
 FILTER_BITS_PER_WINDOW = 256
-MAX_FILTER_BITS = 1 << 28
 
 _WINDOW_SCHEMA = f"""
     identity {IDENTITY_TYPE}, hash bigint, masks_names boolean, position bigint, first_word bigint, end_word bigint,
@@ -79,9 +78,9 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, rule: MatchRule) -> DataFrame:
     all_widths = range(min(rule.min_item_tokens, rule.window), rule.window + 1)
     with WorkingTables() as work:
         wanted = work.store(_windows(items, all_widths, rule, partial(_is_item_window, rule.window)))
-        counts = dict(wanted.groupBy(F.size("kinds")).count().collect())
-        bloom = docs.sparkSession.sparkContext.broadcast(_bloom_filter(wanted, sum(counts.values())))
-        found = _windows(identities_and_texts(docs), sorted(counts), rule, partial(_may_be_wanted, bloom))
+        widths = sorted(width for (width,) in wanted.select(F.size("kinds")).distinct().collect())
+        bloom = BloomFilter.of(wanted, F.col("hash"), FILTER_BITS_PER_WINDOW)
+        found = _windows(identities_and_texts(docs), widths, rule, lambda hashes, *_: bloom.admits(hashes))
         found = work.store(found.select("identity", "hash", "masks_names", "position", "values"))
         renamed = {"identity": "item", "position": "item_position", "text_words": "item_words", "values": "item_values"}
         matches = spread_join(found, wanted.withColumnsRenamed(renamed), ["hash", "masks_names"])
@@ -89,11 +88,11 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, rule: MatchRule) -> DataFrame:
 
 
 def _windows(texts: DataFrame, widths: Sequence[int], rule: MatchRule, chosen: Callable[..., np.ndarray]) -> DataFrame:
-    """The template windows of these widths for which ``chosen(template, width, starts, hashes)`` holds."""
+    """The template windows of these widths for which ``chosen(hashes, template, width, starts)`` holds."""
 
     def described(rows: pa.RecordBatch, template: Template, width: int) -> pa.RecordBatch:
         starts, hashes = template.windows(width, rule.min_literals)
-        is_chosen = chosen(template, width, starts, hashes)
+        is_chosen = chosen(hashes, template, width, starts)
         starts, hashes = starts[is_chosen], hashes[is_chosen]
         owner, tokens = template.owner[starts], (starts[:, None] + np.arange(width)).ravel()
         bounds = np.arange(len(starts) + 1, dtype=np.int32) * width
@@ -118,34 +117,11 @@ def _windows(texts: DataFrame, widths: Sequence[int], rule: MatchRule, chosen: C
     return map_batches(texts, step, _WINDOW_SCHEMA)
 
 
-def _is_item_window(full_width: int, template: Template, width: int, starts: np.ndarray, _: np.ndarray) -> np.ndarray:
+def _is_item_window(full_width: int, _: np.ndarray, template: Template, width: int, starts: np.ndarray) -> np.ndarray:
     """A narrow window is only for an item that it covers whole."""
     return (width == full_width) | (np.bincount(template.owner)[template.owner[starts]] == width)
 
 
-def _bloom_filter(windows: DataFrame, count: int) -> np.ndarray:
-    """The 64-bit words of a filter in which each half of a window's hash sets one bit."""
-    bits = min(1 << (FILTER_BITS_PER_WINDOW * (count + 1)).bit_length(), MAX_FILTER_BITS)
-    halves = windows.select(F.explode(F.array("hash", F.shiftrightunsigned("hash", 32))).alias("half"))
-    places = halves.select(F.col("half").bitwiseAND(bits - 1).cast("int").alias("place"))
-    filled = places.groupBy(F.expr("place div 64 AS word")).agg(F.expr("bit_or(shiftleft(1L, place % 64)) AS bits")).toArrow()
-    words = np.zeros(bits // 64, np.int64)
-    words[filled["word"].to_numpy()] = filled["bits"].to_numpy()
-    return words
-
-
-def _may_be_wanted(bloom: Broadcast, _template: Template, _width: int, _starts: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    words = bloom.value
-
-    def is_set(half: np.ndarray) -> np.ndarray:
-        place = half.view(np.int64) & (64 * len(words) - 1)
-        return words[place >> 6] >> (place & 63) & 1 == 1
-
-    passed = is_set(hashes)
-    passed[passed] = is_set(hashes[passed] >> 32)
-    return passed
-
-
 def _alignments(matches: DataFrame, rule: MatchRule) -> DataFrame:
     """For each alignment, which of the item's words it has ``matched``, which ``verbatim``, and its ``changed`` slots.
 
