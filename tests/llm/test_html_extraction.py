@@ -24,7 +24,8 @@ LAYOUTS = {
         <nav><ul>{links}</ul></nav><main><article><header><h1>{title}</h1><span>byline</span></header>{body}
         <form><label>mail</label></form><footer>{legal}</footer></article><section>{comments}</section></main>
         <aside><article>{notice}</article></aside><script>var p = "<p>no</p>"</script><footer>{legal}</footer>""",
-    "named": """<div class="page has-sidebar"><div id="topNav"><ul>{links}</ul></div><div class="cookie-bar">{notice}</div>
+    "named": """<div class="page has-sidebar"><div id="topNav"><ul>{links}</ul></div>
+        <div class="cookie-bar">{notice}</div>
         <div class="post"><div class="post-header"><h1>{title}</h1></div><div class="post-body">{first}
         <div class="ad_slot">{advert}</div>{rest}</div></div><div id="comments">{comments}</div></div>
         <div class="footer">{legal}</div>""",
@@ -35,9 +36,11 @@ LAYOUTS = {
     "split": """<ul>{links}</ul><div><h1>{title}</h1><div class="x1">{first}</div>
         <div class="y">{advert} <a href="/buy">buy</a></div>
         <div class="x1">{rest}</div></div><div>{legal}</div>""",
-    "form around everything": """<form><ul>{links}</ul><div><h1>{title}</h1>{body}</div><p hidden>{notice}</p></form>""",
+    "all in a form": """<form><ul>{links}</ul><div><h1>{title}</h1>{body}</div><p hidden>{notice}</p></form>""",
     "sections": """<div class="ad">{notice}</div><article><h1>{title}</h1><section>{first}</section>
         <section>{rest}</section><section class="comments"><article>{notice}</article></section></article>""",
+    "captioned": """<ul>{links}</ul><div><h1>{title}</h1><div class="c7ad91">{first}<div><b>Advertisement</b>{advert}
+        </div>{rest}<div><h3>6 Comments</h3>{comments}</div></div></div>""",
     "flat": "<ul>{links}</ul><h1>{title}</h1>{body}",
 }
 
@@ -65,8 +68,9 @@ def test_the_planted_article_is_recovered_exactly(layout, lengths):
         ("<nav><a href='/'>only a menu</a></nav><footer>and a footer</footer>", ""),
         ("<div class='ad'>buy</div><article><h1></h1></article>", ""),
         ("<div>" * 20_000 + "deep" + "</span>" * 20_000, "deep"),
+        ("a &#" + "9" * 5000 + "; b", "a \ufffd b"),
     ],
-    ids=range(10),
+    ids=range(11),
 )
 def test_markup_becomes_blocks_of_plain_text(markup, text):
     assert Page(markup).main_text() == text

@@ -26,6 +26,7 @@ _ENDS = {
     "option": (("option",), ("select",)),
 }
 
+_ENDLESS_NUMBER = re.compile(r"&#[0-9]{500,};?")
 _WHITE_SPACE = re.compile(r"[ \t-\r]+")
 
 
@@ -53,8 +54,9 @@ class Element:
 def parse(html: str) -> list[Element]:
     """All elements in page order, so each comes after its parent. The first is the body and holds all others."""
     builder = _TreeBuilder()
-    # Older versions of the tokenizer raise on "<![" before an unknown word; browsers read it as a comment.
-    builder.feed(html.replace("<![", "<! ["))
+    # The tokenizer raises on a character number of thousands of digits, and in older versions on "<![" before an
+    # unknown word. Browsers read the one as U+FFFD and the other as a comment.
+    builder.feed(_ENDLESS_NUMBER.sub("\ufffd", html).replace("<![", "<! ["))
     builder.close()
     return builder.elements
 

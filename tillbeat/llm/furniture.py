@@ -21,7 +21,16 @@ FURNITURE_WORDS = frozenset(
 )
 ARTICLE_WORDS = frozenset("article content entry post story".split())
 
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# The captions that open a box of comments, adverts or further reading, in English, German, French and Spanish.
+FURNITURE_CAPTION = re.compile(
+    r"[\W\d]*((readers?'? |user )?comments?|replies|responses|leave a (comment|reply)|kommentare|commentaires"
+    r"|comentarios|advertisement|sponsored|anzeige|werbung|publicité|publicidad|related( articles| posts| stories)?)"
+    r"[\W\d]*",
+    re.IGNORECASE,
+)
+
+# A word of a name may be followed by one digit. Letters among more digits are part of a generated name such as c7ad91.
+_NAME_WORD = re.compile(r"(?:(?<![A-Za-z0-9])[a-z]+|[A-Z][a-z]+|(?<![A-Z0-9])[A-Z]+)(?=\d?(?![a-z0-9]))")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -59,7 +68,7 @@ def furniture_of(elements: list[Element]) -> set[Element]:
 
         if parent in named or parent in in_header and not holds[element] & HEADINGS:
             named.add(element)
-        elif words & COMMENT_WORDS and not holds[element] & {"main", "h1"}:
+        elif (words & COMMENT_WORDS or _is_captioned_furniture(element)) and not holds[element] & {"main", "h1"}:
             named.add(element)
         elif (words & FURNITURE_WORDS or element.tag == "form") and not wraps_content(element):
             named.add(element)
@@ -80,6 +89,20 @@ def _is_declared_furniture(element: Element) -> bool:
     )
 
 
+def _is_captioned_furniture(element: Element) -> bool:
+    """Whether a box opens with such a caption, as bare text or as its first element."""
+    if element.tag not in ("div", "section"):
+        return False
+    first = element
+    for _ in range(2):
+        first = next((child for child in first.children if not isinstance(child, str) or child.strip()), "")
+        if isinstance(first, str):
+            return len(first) < 80 and FURNITURE_CAPTION.fullmatch(first) is not None
+        if first.tag in ("div", "section"):
+            break
+    return False
+
+
 def _contents(elements: list[Element]) -> tuple[Counter, dict[Element, frozenset[str]]]:
     """Each element's characters, and which headings and landmarks it is or holds."""
     chars, holds = Counter(), dict.fromkeys(elements, frozenset())
