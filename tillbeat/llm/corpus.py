@@ -3,13 +3,14 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbeat.llm.bloom import BloomFilter
 from tillbeat.sources.tables import table_path
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "pages": "page_id bigint, url string, html string",
     "benchmark": "item_id bigint, text string",
-    "labels": "doc_id bigint, quality int, toxic int",
+    "labels": "doc_id bigint, quality bigint, toxic bigint",
 }
 
 IDENTITY_TYPE = "struct<doc_id: bigint, text_hash: bigint>"
@@ -43,9 +44,14 @@ def identities_and_texts(docs: DataFrame) -> DataFrame:
 
 
 def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """``docs``, unchanged, but for the rows whose ``identity`` is listed in ``unwanted``."""
-    unwanted = unwanted.select("identity")
-    return docs.join(unwanted, identity_of(docs) == unwanted["identity"], "left_anti")
+    """``docs``, unchanged, but for the rows whose ``identity`` is listed in the stored table ``unwanted``.
+
+    ``docs`` is read twice, so that only the rows that a Bloom filter suspects have to be shuffled.
+    """
+    unwanted, identity = unwanted.select("identity"), identity_of(docs)
+    is_suspect = BloomFilter.of(unwanted, F.xxhash64("identity"), bits_per_key=16).admits_column(F.xxhash64(identity))
+    cleared = docs.where(is_suspect).join(unwanted, identity == unwanted["identity"], "left_anti")
+    return docs.where(~is_suspect).union(cleared)
 
 
 def bounded_sample(rows: DataFrame, key: str, most: int) -> DataFrame:
