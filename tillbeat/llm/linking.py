@@ -16,6 +16,8 @@ from tillbeat.sources.scratch import WorkingTables
 
 FIRST_TRIES = 2
 
+_PAIR = ["node", "other"]
+
 
 class Groups:
     """The connected groups among ``sets`` (``node``, ``size``, ``shingles``), as far as links have been confirmed.
@@ -42,17 +44,16 @@ class Groups:
         pending = candidates.withColumns({"group": F.col("node"), "other_group": F.col("other")})
         tries, affordable = FIRST_TRIES, FIRST_TRIES * self._sets.count()
         while pending.count() > affordable:
-            from_each_end = pending.select(
-                F.explode(F.array("group", "other_group")).alias("asker"), "closeness", F.struct("node", "other").alias("pair")
-            )
-            chosen = first_per_group(from_each_end, ["asker"], "closeness", tries, "pair")
-            tried = self._work.store(chosen.select("pair.*").distinct())
-            self._confirm(tried)
-            untried = self.labelled(self.labelled(pending.join(tried, ["node", "other"], "left_anti")), "other", "other_group")
+            by_end = pending.withColumn("asker", F.explode(F.array("group", "other_group")))
+            asked = by_end.select("asker", "closeness", F.struct(*_PAIR).alias("pair"))
+            closest = first_per_group(asked, ["asker"], "closeness", tries, "pair")
+            tried = self._work.store(closest.select("pair.*").distinct())
+            self._merge(self._confirmed(tried, self._sets))
+            untried = self.labelled(self.labelled(pending.join(tried, _PAIR, "left_anti")), "other", "other_group")
             done, pending = pending, self._work.store(untried.where("group != other_group"))
             self._work.discard(done, tried)
             tries *= 4
-        self._confirm(pending)
+        self._merge(self._confirmed(pending, self._sets))
 
     def settle_among(self, nodes: DataFrame) -> None:
         """Connect all linked sets among ``nodes``, by an exact search that needs no candidates.
@@ -61,7 +62,8 @@ class Groups:
         detection", 2008), between groups only. A set meets another group as one summary for each shingle, and is
         compared with that group's single members only if the summary's smallest set doesn't connect them.
         """
-        entries = self._work.store(self._prefix_entries(nodes), bulky=True)
+        sets = self._work.store(self._sets.join(self.labelled(nodes), "node"), bulky=True)
+        entries = self._work.store(self._prefix_entries(sets), bulky=True)
         as_smaller = entries.where("size <= largest_partner").selectExpr(
             "shingle", "group AS other_group", "node AS other", "size AS other_size", "largest_partner AS other_largest"
         )
@@ -74,46 +76,51 @@ class Groups:
         meetings = self._work.store(spread_join(entries, summaries, ["shingle"]).where(possible))
         if meetings.isEmpty():
             return
-        tried = self._work.store(meetings.select("node", "other", "other_group").distinct())
-        joined = tried.join(self._confirm(tried), ["node", "other"], "left_semi")
-        still_apart = meetings.join(joined, ["node", "other_group"], "left_anti").drop("other", "other_size", "other_largest")
-        keys = ["shingle", "other_group"]
-        members = Crowding.measure(as_smaller, keys).join(as_smaller, still_apart, keys).where(possible)
-        self._confirm(self._work.store(members.select("node", "other").subtract(tried.select("node", "other"))))
-
-    def _prefix_entries(self, nodes: DataFrame) -> DataFrame:
+        pair = F.least(*_PAIR).alias("node"), F.greatest(*_PAIR).alias("other")
+        tried = self._work.store(meetings.select(*pair).distinct())
+        links = self._confirmed(tried, sets)
+
+        both_ways = links.union(links.select("other", "node"))
+        joined = meetings.join(both_ways, _PAIR, "left_semi").select("node", "other_group")
+        apart = meetings.join(joined, joined.columns, "left_anti").drop("other", "other_size", "other_largest")
+        members = spread_join(as_smaller, apart, ["shingle", "other_group"]).where(possible)
+        self._merge(links.union(self._confirmed(self._work.store(members.select(*pair).subtract(tried)), sets)))
+
+    def _prefix_entries(self, sets: DataFrame) -> DataFrame:
         """For each set, the shingles that could be its rarest in common with a linked set of another group.
 
         Their intersection then lies within that shingle and the more frequent ones, which bounds the size of the
         ``largest_partner``. A passage that many documents share is frequent, and so comes too late to be among them.
         """
-        sets = self._work.store(self._sets.join(self.labelled(nodes), "node"), bulky=True)
         postings = sets.select("node", "group", "size", F.explode("shingles").alias("shingle"))
-        counted = postings.groupBy("shingle").agg(F.count("*").alias("holders"), F.expr("min(group) < max(group) AS bridges"))
+        bridges = F.expr("min(group) < max(group) AS bridges")
+        counted = postings.groupBy("shingle").agg(F.count("*").alias("holders"), bridges)
         bridging = self._work.store(counted.where("bridges").drop("bridges"), bulky=True)
         by_set = spread_join(postings, bridging, ["shingle"]).groupBy("node", "group", "size")
-        ranked = by_set.agg(F.sort_array(F.collect_list(F.struct("holders", "shingle")), asc=False)["shingle"].alias("ranked"))
-        entries = ranked.select("node", "group", "size", F.posexplode("ranked").alias("commoner", "shingle"))
+        ranked = by_set.agg(F.sort_array(F.collect_list(F.struct("holders", "shingle")), asc=False).alias("ranked"))
+        entries = ranked.select("node", "group", "size", F.posexplode("ranked.shingle").alias("commoner", "shingle"))
         most_shared, percent = F.col("commoner").cast("bigint") + 1, self._percent
         largest_partner = F.floor(most_shared * (100 + percent) / percent) - F.col("size")
         in_prefix = entries.where(100 * most_shared >= percent * F.col("size"))
         return in_prefix.withColumn("largest_partner", largest_partner).drop("commoner")
 
-    def _confirm(self, pairs: DataFrame) -> DataFrame:
-        """Compare the full sets of stored ``pairs``, merge the groups of the linked ones, and return those."""
-        pairs = pairs.select("node", "other")
-        hubs = Crowding.measure(pairs.select(F.explode(F.array("node", "other")).alias("node")), ["node"])
+    def _confirmed(self, pairs: DataFrame, sets: DataFrame) -> DataFrame:
+        """Those of the stored ``pairs`` whose full ``sets`` are linked."""
+        pairs, sets = pairs.select(*_PAIR), sets.select("node", "size", "shingles")
+        hubs = Crowding.measure(pairs.select(F.explode(F.array(*_PAIR)).alias("node")), ["node"])
         if not hubs.row_count:
-            return pairs
-        sets = self._sets.select("node", "size", "shingles")
-        both = hubs.join(hubs.join(pairs, sets, ["node"]), sets.toDF("other", "other_size", "other_shingles"), ["other"])
+            return pairs.limit(0)
+        # Both ends are joined under one name, so that one shuffle of the sets serves both joins.
+        one_end = hubs.join(pairs, sets, ["node"]).toDF("other", "node", "other_size", "other_shingles")
         shared = F.size(F.array_intersect("shingles", "other_shingles")).cast("bigint")
         linked = (100 + self._percent) * shared >= self._percent * (F.col("size") + F.col("other_size"))
-        links = self._work.store(both.where(linked).select("node", "other"), bulky=True)
-        if not links.isEmpty():
-            self._links.append(links)
-            with WorkingTables() as passes:
-                labels = self._work.store(component_labels(reduce(DataFrame.union, self._links), passes))
-            self._work.discard(self.labels)
-            self.labels = labels
-        return links
+        return self._work.store(hubs.join(one_end, sets, ["node"]).where(linked).select(*_PAIR), bulky=True)
+
+    def _merge(self, links: DataFrame) -> None:
+        if links.isEmpty():
+            return
+        self._links.append(links)
+        with WorkingTables() as passes:
+            labels = self._work.store(component_labels(reduce(DataFrame.union, self._links), passes))
+        self._work.discard(self.labels)
+        self.labels = labels

@@ -17,6 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbeat.llm.bloom import BloomFilter
 from tillbeat.llm.corpus import IDENTITY_TYPE, identities_and_texts, identity_of, read_corpus, without
 from tillbeat.llm.linking import Groups
 from tillbeat.llm.lsh_forest import search_forest, shingle_sets, signatures, trees_needed
@@ -24,6 +25,9 @@ from tillbeat.llm.tasks import map_slices
 from tillbeat.operators.skew import spread_join
 from tillbeat.sources.scratch import WorkingTables, materialize
 
+_SKETCH_SCHEMA = f"identity {IDENTITY_TYPE}, size bigint, fingerprint binary, signature array<bigint>"
+_SET_SCHEMA = "node bigint, size bigint, shingles array<bigint>"
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -75,8 +79,7 @@ def _keepers(docs: DataFrame, similarity: Similarity) -> DataFrame:
     texts = identities_and_texts(docs)
     first_identity = F.min_by("identity", F.struct(F.isnull("identity.doc_id"), "identity"))
     with WorkingTables() as work:
-        sketch_schema = f"identity {IDENTITY_TYPE}, size bigint, fingerprint binary, signature array<bigint>"
-        sketches = work.store(map_slices(texts, "text", partial(_sketches, similarity), sketch_schema))
+        sketches = work.store(map_slices(texts, "text", partial(_sketches, similarity), _SKETCH_SCHEMA))
         alike = (F.any_value(name).alias(name) for name in ("size", "signature"))
         distinct = sketches.where("size > 0").groupBy("fingerprint")
         distinct = distinct.agg(first_identity.alias("identity"), F.count("*").alias("copies"), *alike)
@@ -98,8 +101,10 @@ def _components(nodes: DataFrame, texts: DataFrame, similarity: Similarity, work
 
     mentioned = findings.select(F.explode(F.array("node", "other")).alias("node")).distinct()
     involved = work.store(nodes.select("node", "identity").join(mentioned, "node", "left_semi"))
-    their_texts = texts.join(involved, "identity").select("node", "text").dropDuplicates(["node"])
-    sets = map_slices(their_texts, "text", partial(_full_sets, similarity), "node bigint, size bigint, shingles array<bigint>")
+    bloom = BloomFilter.of(involved, F.xxhash64("identity"), bits_per_key=16)
+    likely = texts.where(bloom.admits_column(F.xxhash64("identity")))
+    their_texts = likely.join(involved, "identity").select("node", "text").dropDuplicates(["node"])
+    sets = map_slices(their_texts, "text", partial(_full_sets, similarity), _SET_SCHEMA)
     groups = Groups(work.store(sets, bulky=True), similarity.min_percent, work)
     groups.settle_candidates(candidates)
 
