@@ -120,7 +120,7 @@ class Groups:
         if links.isEmpty():
             return
         self._links.append(links)
-        with WorkingTables() as passes:
+        with WorkingTables(self._work.max_tasks) as passes:
             labels = self._work.store(component_labels(reduce(DataFrame.union, self._links), passes))
         self._work.discard(self.labels)
         self.labels = labels

@@ -25,6 +25,8 @@ from tillbeat.llm.tasks import map_slices
 from tillbeat.operators.skew import spread_join
 from tillbeat.sources.scratch import WorkingTables, materialize
 
+DOCUMENTS_PER_TASK = 20_000
+
 _SKETCH_SCHEMA = f"identity {IDENTITY_TYPE}, size bigint, fingerprint binary, signature array<bigint>"
 _SET_SCHEMA = "node bigint, size bigint, shingles array<bigint>"
 
@@ -80,6 +82,8 @@ def _keepers(docs: DataFrame, similarity: Similarity) -> DataFrame:
     first_identity = F.min_by("identity", F.struct(F.isnull("identity.doc_id"), "identity"))
     with WorkingTables() as work:
         sketches = work.store(map_slices(texts, "text", partial(_sketches, similarity), _SKETCH_SCHEMA))
+        cores = docs.sparkSession.sparkContext.defaultParallelism
+        work.max_tasks = max(2 * cores, sketches.count() // DOCUMENTS_PER_TASK)
         alike = (F.any_value(name).alias(name) for name in ("size", "signature"))
         distinct = sketches.where("size > 0").groupBy("fingerprint")
         distinct = distinct.agg(first_identity.alias("identity"), F.count("*").alias("copies"), *alike)
