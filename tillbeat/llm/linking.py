@@ -6,7 +6,7 @@ group of a million near copies costs a few comparisons for each member.
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbeat.operators.components import component_labels
@@ -15,6 +15,7 @@ from tillbeat.operators.skew import Crowding, spread_join
 from tillbeat.sources.scratch import WorkingTables
 
 FIRST_TRIES = 2
+PARITY_WORDS = 8
 
 _PAIR = ["node", "other"]
 
@@ -64,15 +65,15 @@ class Groups:
         """
         sets = self._work.store(self._sets.join(self.labelled(nodes), "node"), bulky=True)
         entries = self._work.store(self._prefix_entries(sets), bulky=True)
-        as_smaller = entries.where("size <= largest_partner").selectExpr(
-            "shingle", "group AS other_group", "node AS other", "size AS other_size", "largest_partner AS other_largest"
-        )
+        renamed = {name: f"other_{name}" for name in ("group", "size", "largest_partner", "parity")}
+        as_smaller = entries.where("size <= largest_partner").withColumnsRenamed({"node": "other", **renamed})
         summaries = as_smaller.groupBy("shingle", "other_group").agg(
             F.min_by("other", F.struct("other_size", "other")).alias("other"),
             F.min("other_size").alias("other_size"),
-            F.max("other_largest").alias("other_largest"),
+            F.max("other_largest_partner").alias("other_largest_partner"),
+            F.when(F.count("*") == 1, F.any_value("other_parity")).alias("other_parity"),
         )
-        possible = "group != other_group AND other_size <= least(size, largest_partner) AND size <= other_largest"
+        possible = self._may_be_linked()
         meetings = self._work.store(spread_join(entries, summaries, ["shingle"]).where(possible))
         if meetings.isEmpty():
             return
@@ -82,10 +83,27 @@ class Groups:
 
         both_ways = links.union(links.select("other", "node"))
         joined = meetings.join(both_ways, _PAIR, "left_semi").select("node", "other_group")
-        apart = meetings.join(joined, joined.columns, "left_anti").drop("other", "other_size", "other_largest")
+        apart = meetings.join(joined, joined.columns, "left_anti").select(*entries.columns, "other_group")
         members = spread_join(as_smaller, apart, ["shingle", "other_group"]).where(possible)
         self._merge(links.union(self._confirmed(self._work.store(members.select(*pair).subtract(tried)), sets)))
 
+    def _may_be_linked(self) -> Column:
+        """Whether no bound rules out a link between an entry and a smaller one, or a summary of smaller ones.
+
+        Each shingle flips one bit of its set's ``parity``, so two sets differ in at least as many shingles as bits.
+        """
+        differing = sum(
+            F.bit_count(F.col("parity.bits")[word].bitwiseXOR(F.col("other_parity.bits")[word]))
+            for word in range(PARITY_WORDS)
+        )
+        most_shared = (F.col("parity.shingles") + F.col("other_parity.shingles") - differing) / 2
+        sizes_fit = F.expr("other_size <= least(size, largest_partner) AND size <= other_largest_partner")
+        return F.expr("group != other_group") & sizes_fit & (F.isnull("other_parity") | self._suffices(most_shared))
+
+    def _suffices(self, shared: Column) -> Column:
+        """Whether an intersection of this size links sets of ``size`` and ``other_size``."""
+        return (100 + self._percent) * shared >= self._percent * (F.col("size") + F.col("other_size"))
+
     def _prefix_entries(self, sets: DataFrame) -> DataFrame:
         """For each set, the shingles that could be its rarest in common with a linked set of another group.
 
@@ -97,8 +115,13 @@ class Groups:
         counted = postings.groupBy("shingle").agg(F.count("*").alias("holders"), bridges)
         bridging = self._work.store(counted.where("bridges").drop("bridges"), bulky=True)
         by_set = spread_join(postings, bridging, ["shingle"]).groupBy("node", "group", "size")
-        ranked = by_set.agg(F.sort_array(F.collect_list(F.struct("holders", "shingle")), asc=False).alias("ranked"))
-        entries = ranked.select("node", "group", "size", F.posexplode("ranked.shingle").alias("commoner", "shingle"))
+        own_word, bit = F.pmod(F.shiftright("shingle", 6), PARITY_WORDS), F.expr("shiftleft(1L, int(shingle & 63))")
+        flips = [F.bit_xor(F.when(own_word == word, bit).otherwise(0)) for word in range(PARITY_WORDS)]
+        ranked = by_set.agg(
+            F.sort_array(F.collect_list(F.struct("holders", "shingle")), asc=False).alias("ranked"),
+            F.struct(F.count("*").alias("shingles"), F.array(flips).alias("bits")).alias("parity"),
+        )
+        entries = ranked.select("*", F.posexplode("ranked.shingle").alias("commoner", "shingle")).drop("ranked")
         most_shared, percent = F.col("commoner").cast("bigint") + 1, self._percent
         largest_partner = F.floor(most_shared * (100 + percent) / percent) - F.col("size")
         in_prefix = entries.where(100 * most_shared >= percent * F.col("size"))
@@ -112,8 +135,7 @@ class Groups:
             return pairs.limit(0)
         # Both ends are joined under one name, so that one shuffle of the sets serves both joins.
         one_end = hubs.join(pairs, sets, ["node"]).toDF("other", "node", "other_size", "other_shingles")
-        shared = F.size(F.array_intersect("shingles", "other_shingles")).cast("bigint")
-        linked = (100 + self._percent) * shared >= self._percent * (F.col("size") + F.col("other_size"))
+        linked = self._suffices(F.size(F.array_intersect("shingles", "other_shingles")).cast("bigint"))
         return self._work.store(hubs.join(one_end, sets, ["node"]).where(linked).select(*_PAIR), bulky=True)
 
     def _merge(self, links: DataFrame) -> None:
