@@ -25,7 +25,7 @@ from tillbeat.llm.tasks import map_slices
 from tillbeat.operators.skew import spread_join
 from tillbeat.sources.scratch import WorkingTables, materialize
 
-DOCUMENTS_PER_TASK = 20_000
+DOCUMENTS_PER_TASK = 5_000
 
 _SKETCH_SCHEMA = f"identity {IDENTITY_TYPE}, size bigint, fingerprint binary, signature array<bigint>"
 _SET_SCHEMA = "node bigint, size bigint, shingles array<bigint>"
