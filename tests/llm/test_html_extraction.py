@@ -77,10 +77,11 @@ def test_markup_becomes_blocks_of_plain_text(markup, text):
 
 
 TAGS = "a href=x|p|div|h1|li|td|table|article|header|form|br|script|div class=ad|main".split("|")
+FRAGMENTS = [*(f"<{slash}{tag}>" for tag in TAGS for slash in ("", "/")), "w", " \n", "<!", "&#"]
 
 
 @settings(max_examples=500, deadline=None, derandomize=True, database=None)
-@given(strategies.lists(strategies.sampled_from([*(f"<{s}{tag}>" for tag in TAGS for s in ("", "/")), "w", " \n", "<!", "&#"])))
+@given(strategies.lists(strategies.sampled_from(FRAGMENTS)))
 def test_any_markup_gives_trimmed_blocks(parts):
     text = Page("".join(parts)).main_text()
     assert not text or all(line and line == " ".join(line.split()) for line in text.split("\n"))

@@ -69,7 +69,9 @@ def test_odd_rows(spark):
     both = f"GNU General Public License v2 {prose(1, 200_000)} GNU General Public License v3"
     rows = [*enumerate(ODD_TEXTS), (None, "all rights\nreserved"), *[(50, "CC BY 4.0 " * 3000)] * 2, (50, both)]
     found = scan_licenses(with_clashing_columns(documents(spark, rows))).select("doc_id", "license")
-    assert bag(found) == bag([(None, "LicenseRef-All-Rights-Reserved"), (50, "CC-BY-4.0"), (50, "GPL-2.0"), (50, "GPL-3.0")])
+    assert bag(found) == bag(
+        [(None, "LicenseRef-All-Rights-Reserved"), (50, "CC-BY-4.0"), (50, "GPL-2.0"), (50, "GPL-3.0")]
+    )
     assert rows_of(scan_licenses(documents(spark, []))) == []
 
 

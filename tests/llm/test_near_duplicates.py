@@ -64,7 +64,9 @@ def test_chains_clouds_shared_passages_and_odd_texts_match_brute_force(scattered
     with_passage = [f"{prose(3, 100)} {prose(100 + n, dice.randint(14, 40) if n else 1)}" for n in range(250)]
     at_the_threshold = [" ".join(prose(4, 200).split()[:words]) for words in (83, 103, 129)]
     long = [prose(5, 60_000), edited(prose(5, 60_000), 500, dice)]
-    texts = [*chain, *cloud, *with_passage, *at_the_threshold, *long, *[prose(6)] * 200, *ODD_TEXTS, *ODD_TEXTS, "É", "é"]
+    texts = [
+        *chain, *cloud, *with_passage, *at_the_threshold, *long, *[prose(6)] * 200, *ODD_TEXTS, *ODD_TEXTS, "É", "é"
+    ]
     dice.shuffle(texts)
     rows = list(enumerate(texts, -100))
     found = group_near_duplicates(documents(scattered, rows).repartition(3), Similarity(shingle_words=4))
@@ -74,31 +76,50 @@ def test_chains_clouds_shared_passages_and_odd_texts_match_brute_force(scattered
 def test_the_exact_search_alone_finds_every_link(spark):
     dice = random.Random(8)
     sets = {node: set(dice.sample(range(26), dice.randint(12, 18))) for node in range(300)}
-    table = frame(spark, [(n, len(s), sorted(s)) for n, s in sets.items()], "node bigint, size bigint, shingles array<bigint>")
+    table = frame(
+        spark, [(n, len(s), sorted(s)) for n, s in sets.items()], "node bigint, size bigint, shingles array<bigint>"
+    )
     expected = smallest_reachable(sets, 75)
-    some_pairs = frame(spark, [(a, b, 0) for a, b in combinations(range(120), 2)], "node bigint, other bigint, closeness int")
+    some_pairs = frame(
+        spark, [(a, b, 0) for a, b in combinations(range(120), 2)], "node bigint, other bigint, closeness int"
+    )
     with WorkingTables() as work:
         groups = Groups(work.store(table), 75, work)
         groups.settle_candidates(some_pairs.where("node + other < 45"))
         groups.settle_among(table.select("node"))
         found = dict(rows_of(groups.labelled(table.select("node"))))
     assert 20 < len(set(expected.values())) < 280
-    assert len({(found[node], expected[node]) for node in sets}) == len(set(found.values())) == len(set(expected.values()))
+    assert len(
+        {(found[node], expected[node]) for node in sets}
+    ) == len(set(found.values())) == len(set(expected.values()))
 
 
 def test_null_and_repeated_ids_and_clashing_columns(spark):
-    rows = [(None, prose(1)), (7, prose(1)), (7, prose(1)), (7, prose(2)), (9, prose(2)), (None, prose(3)), (4, None), (5, None)]
+    rows = [
+        (None, prose(1)),
+        (7, prose(1)),
+        (7, prose(1)),
+        (7, prose(2)),
+        (9, prose(2)),
+        (None, prose(3)),
+        (4, None),
+        (5, None),
+    ]
     docs = with_clashing_columns(documents(spark, rows))
     expected = [(None, 7, False), *[(7, 7, True)] * 3, (9, 7, False), (None, None, True), (4, 4, True), (5, 5, True)]
     assert bag(group_near_duplicates(docs).drop("n_shingles")) == bag(expected)
     kept = keep_one_of_each(docs)
     assert kept.dtypes == docs.dtypes
-    assert bag(kept.select("doc_id", "text")) == bag([(7, prose(1)), (7, prose(2)), (None, prose(3)), (4, None), (5, None)])
+    assert bag(kept.select("doc_id", "text")) == bag(
+        [(7, prose(1)), (7, prose(2)), (None, prose(3)), (4, None), (5, None)]
+    )
 
 
 @pytest.mark.parametrize("texts", [[], [None, " "]], ids=["no rows", "no words"])
 def test_nothing_to_compare(spark, texts):
-    assert sorted(rows_of(group_near_duplicates(documents(spark, texts)))) == [(n, 0, n, True) for n in range(len(texts))]
+    assert sorted(rows_of(group_near_duplicates(documents(spark, texts)))) == [
+        (n, 0, n, True) for n in range(len(texts))
+    ]
 
 
 def test_sets_at_the_threshold_share_regions_as_often_as_theory_says():

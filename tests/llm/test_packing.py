@@ -10,7 +10,14 @@ from hypothesis import given, settings, strategies
 from tests.helpers import bag, rows_of
 from tests.llm.texts import ODD_TEXTS, documents, prose, token_ids, with_clashing_columns
 from tillbeat.llm.corpus import read_corpus
-from tillbeat.llm.packing import PackingSettings, balanced_steps, pack_sequences, packed_pieces, piece_report, plan_sequences
+from tillbeat.llm.packing import (
+    PackingSettings,
+    balanced_steps,
+    pack_sequences,
+    packed_pieces,
+    piece_report,
+    plan_sequences,
+)
 
 SMALL = PackingSettings(tiers=(32, 64, 256), step_tokens=512, min_piece=4, pool_bytes=20_000)
 
@@ -83,7 +90,9 @@ def test_a_step_has_one_tier_and_neighbouring_costs(scattered):
 def test_many_repeats_of_one_row_are_dealt_over_several_pools(spark):
     repeated = spark.range(6000, numPartitions=8).selectExpr("1 AS doc_id", "'again' AS text")
     sequences = pack_sequences(repeated, SMALL)
-    assert sequences.selectExpr("count(DISTINCT shiftright(sequence_id, 32)) > 3", "sum(n_tokens)").first() == (True, 12_000)
+    assert sequences.selectExpr(
+        "count(DISTINCT shiftright(sequence_id, 32)) > 3", "sum(n_tokens)"
+    ).first() == (True, 12_000)
 
 
 def test_an_empty_table_gives_no_pieces(spark):

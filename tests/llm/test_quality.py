@@ -14,6 +14,8 @@ from tillbeat.llm.boosting import BoostingSettings, fit_boosted_trees
 from tillbeat.llm.corpus import bounded_sample, read_corpus
 from tillbeat.llm.quality import BASE_COUNTS, fit_quality_model, judge_quality, keep_good, quality_verdicts, text_counts
 
+FRAGMENTS = ["a ", "a ", "a\n", "b\r\n", *"é#\n \x0b\xa0🙂"]
+
 
 def base_counts(text):
     words = re.findall(r"[^ \t-\r]+", text)
@@ -42,7 +44,7 @@ def model(corpus):
 
 
 @settings(max_examples=300, deadline=None, derandomize=True, database=None)
-@given(strategies.lists(strategies.lists(strategies.sampled_from(["a ", "a ", "a\n", "b\r\n", *"é#\n \x0b\xa0🙂"])).map("".join), min_size=1))
+@given(strategies.lists(strategies.lists(strategies.sampled_from(FRAGMENTS)).map("".join), min_size=1))
 def test_counts_match_plain_python(texts):
     counts = text_counts(pa.array(["cut off", *texts]).slice(1))
     assert list(zip(*(counts[name] for name in BASE_COUNTS))) == [base_counts(text) for text in texts]

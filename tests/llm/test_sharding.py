@@ -34,7 +34,9 @@ def test_neighbours_are_scattered_and_seeds_differ():
 
 
 def test_every_sample_document_lies_where_the_permutation_says(scattered, sample_dir):
-    rows = sorted(rows_of(read_corpus(scattered, sample_dir, "documents").select("doc_id", F.col("text").cast("binary"))))
+    rows = sorted(
+        rows_of(read_corpus(scattered, sample_dir, "documents").select("doc_id", F.col("text").cast("binary")))
+    )
     positions = FeistelPermutation(len(rows)).position_of(np.arange(len(rows)))
     assert sorted(rows_of(shuffled_shards(scattered, sample_dir))) == [
         (doc_id, len(text) + 1, zlib.crc32(text), "rows", position % 8, position // 8, None)
@@ -63,7 +65,9 @@ def test_written_shards_hold_their_slots_in_order(scattered, output_dir):
     write_shards(assign_shards(documents(scattered, ["text"] * 101), 2), output_dir)
     for shard, length in enumerate((51, 50)):
         files = sorted(Path(output_dir, f"shard={shard}").glob("*.parquet"))
-        assert [slot for file in files for slot in pq.ParquetFile(file).read()["slot"].to_pylist()] == list(range(length))
+        assert [
+            slot for file in files for slot in pq.ParquetFile(file).read()["slot"].to_pylist()
+        ] == list(range(length))
 
 
 def test_no_rows_and_no_shards(spark):

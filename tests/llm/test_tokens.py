@@ -16,7 +16,14 @@ from tillbeat.llm import tokenizing
 from tillbeat.llm.corpus import read_corpus
 from tillbeat.llm.token_files import TokenPart, read_token_files, stored_tokens, write_token_files
 
-FRAGMENTS = [*" \t\n\r\x0b\x1c\x85\xa0\u1680\u180e\u2003\u2028\u205f\u3000.,'aZ7é¿…中🙂", "'s", "'ll", "  ", "word", "<|endoftext|>"]
+FRAGMENTS = [
+    *" \t\n\r\x0b\x1c\x85\xa0\u1680\u180e\u2003\u2028\u205f\u3000.,'aZ7é¿…中🙂",
+    "'s",
+    "'ll",
+    "  ",
+    "word",
+    "<|endoftext|>",
+]
 
 
 @pytest.fixture(scope="module")
@@ -30,7 +37,9 @@ def encoded(encoder, texts):
 
 
 @settings(max_examples=400, deadline=None, derandomize=True, database=None)
-@given(strategies.lists(strategies.lists(strategies.sampled_from(FRAGMENTS)).map("".join) | strategies.text(), min_size=1))
+@given(
+    strategies.lists(strategies.lists(strategies.sampled_from(FRAGMENTS)).map("".join) | strategies.text(), min_size=1)
+)
 def test_encoding_by_fragments_gives_the_ids_of_the_whole_text(encoder, texts):
     assert encoded(encoder, texts) == [token_ids(text, 1) for text in texts]
 
@@ -49,7 +58,9 @@ def test_the_sample_reads_back_in_order(spark, sample_dir):
     assert sorted(rows_of(stored_tokens(spark, sample_dir))) == expected
 
 
-@pytest.mark.parametrize(("name", "end_id", "id_bytes"), [("byte_bpe_50k.json", 0, 2), ("word_bpe_49k.json", 70_000, 4)])
+@pytest.mark.parametrize(
+    ("name", "end_id", "id_bytes"), [("byte_bpe_50k.json", 0, 2), ("word_bpe_49k.json", 70_000, 4)]
+)
 def test_the_files_are_one_flat_stream_that_numpy_can_map(scattered, tmp_path, name, end_id, id_bytes):
     folder = tmp_path / "with space"
     texts = [*ODD_TEXTS, prose(0, 200_000), *map(prose, range(100))]
@@ -61,7 +72,9 @@ def test_the_files_are_one_flat_stream_that_numpy_can_map(scattered, tmp_path, n
     parts = scattered.read.parquet(str(folder / "manifest")).orderBy("part").collect()
     assert len(parts) > 2 and {part.id_bytes for part in parts} == {id_bytes}
     stream = np.concatenate([np.memmap(folder / f"{part.stem}.tokens", f"<u{id_bytes}", "r") for part in parts])
-    ends = np.concatenate([np.memmap(folder / f"{part.stem}.offsets", "<u8", "r")[1:] + part.first_token for part in parts])
+    ends = np.concatenate(
+        [np.memmap(folder / f"{part.stem}.offsets", "<u8", "r")[1:] + part.first_token for part in parts]
+    )
     assert [own.tolist() for own in np.split(stream, ends[:-1].astype(int))] == expected
     last = TokenPart.open(str(folder), parts[-1].stem, id_bytes)
     assert last.ids(1, 2).tolist() == expected[parts[-1].first_document + 1]

@@ -5,7 +5,14 @@ import pytest
 
 from tests.helpers import bag, frame, rows_of
 from tests.llm.texts import pages, with_clashing_columns
-from tillbeat.llm.url_reputation import CRAWL_RULES, beta_quantile, fit_reputation, judge_urls, labelled_outcomes, url_verdicts
+from tillbeat.llm.url_reputation import (
+    CRAWL_RULES,
+    beta_quantile,
+    fit_reputation,
+    judge_urls,
+    labelled_outcomes,
+    url_verdicts,
+)
 
 
 def outcomes(spark, tallies):
@@ -80,18 +87,32 @@ def test_a_simulated_hierarchy_is_recovered(spark):
     shrunk = np.mean([(judged[host].good_share - share) ** 2 for host, share in truth.items()])
     raw = np.mean([(tallies[host][0] / sum(tallies[host]) - share) ** 2 for host, share in truth.items()])
     assert shrunk < 0.4 * raw
-    assert np.mean([share <= judged[host].good_share_bound for host, share in truth.items()]) == pytest.approx(0.95, abs=0.025)
+    assert np.mean(
+        [share <= judged[host].good_share_bound for host, share in truth.items()]
+    ) == pytest.approx(0.95, abs=0.025)
 
 
-@pytest.mark.parametrize(("good", "bad"), [(1, 1), (0.5, 8), (2, 10), (30, 70), (20, 1), (4e6, 6e6), (0.1, 0.4), (0.01, 3)])
+@pytest.mark.parametrize(
+    ("good", "bad"), [(1, 1), (0.5, 8), (2, 10), (30, 70), (20, 1), (4e6, 6e6), (0.1, 0.4), (0.01, 3)]
+)
 def test_the_bound_is_close_to_the_beta_quantile(good, bad):
     (bound,) = beta_quantile(np.array([good]), np.array([bad]), 0.95)
     assert bound == pytest.approx(np.quantile(np.random.default_rng(0).beta(good, bad, 400_000), 0.95), abs=0.002)
 
 
 def test_pages_take_the_labels_of_their_documents(spark):
-    urls = ["http://a/en/1.html", "http://a/2/?x=3", "http://a/3#top", "http://a/4", "http://a/5", "http://a/" + "9" * 30, None]
-    labels = frame(spark, [(1, 1, 0), (2, 1, 1), (3, 1, None), (3, 0, 0), (4, None, 0)], "doc_id bigint, quality int, toxic int")
+    urls = [
+        "http://a/en/1.html",
+        "http://a/2/?x=3",
+        "http://a/3#top",
+        "http://a/4",
+        "http://a/5",
+        "http://a/" + "9" * 30,
+        None,
+    ]
+    labels = frame(
+        spark, [(1, 1, 0), (2, 1, 1), (3, 1, None), (3, 0, 0), (4, None, 0)], "doc_id bigint, quality int, toxic int"
+    )
     found = labelled_outcomes(pages(spark, [(0, url) for url in urls]), labels)
     assert dict(rows_of(found)) == {urls[0]: True, urls[1]: False, urls[2]: False}
 

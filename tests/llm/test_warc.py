@@ -8,7 +8,7 @@ import duckdb
 import pytest
 import zstandard
 
-from tests.helpers import bag, rows_of
+from tests.helpers import bag
 from tests.llm.texts import ODD_TEXTS, pages, prose, with_clashing_columns
 from tillbeat.llm.corpus import read_corpus
 from tillbeat.llm.warc import ARCHIVED_PAGES_SQL, WarcSettings, archived_pages, read_record, read_warc, write_warc
@@ -38,7 +38,9 @@ def test_records_read_back_with_their_payloads(scattered, output_dir, rows):
     table = pages(scattered, rows)
     write_warc(with_clashing_columns(table), output_dir, WarcSettings(file_bytes=3000))
     records = read_warc(scattered, output_dir)
-    assert bag(records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")) == expected_records(table)
+    assert bag(
+        records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+    ) == expected_records(table)
     assert {row.payload for row in records.collect()} - {None} == {(html or "").encode() for *_, html in rows}
 
 

@@ -48,7 +48,9 @@ def pages(spark, rows):
 def with_clashing_columns(rows):
     """Further columns, named like the operators' results and working columns, and one that can't be hashed."""
     names = "identity row id node size kept score pool shard slot position hash digest payload host verdict words key_0"
-    return rows.select("*", *(F.lit(name).alias(name) for name in names.split()), F.create_map(F.lit(1), F.lit(2)).alias("a.b"))
+    return rows.select(
+        "*", *(F.lit(name).alias(name) for name in names.split()), F.create_map(F.lit(1), F.lit(2)).alias("a.b")
+    )
 
 
 @cache

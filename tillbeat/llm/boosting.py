@@ -101,7 +101,8 @@ class _TreeGrower:
                 return node
             feature, last_bin, middle = split
             below, above, either = (low, middle), (middle, high), (low, high)
-            left_bounds, right_bounds = {1: (below, above), -1: (above, below), 0: (either, either)}[self._directions[feature]]
+            bounds_by_direction = {1: (below, above), -1: (above, below), 0: (either, either)}
+            left_bounds, right_bounds = bounds_by_direction[self._directions[feature]]
             goes_left = self._bins[rows, feature] <= last_bin
             children = grow(rows[goes_left], depth - 1, *left_bounds), grow(rows[~goes_left], depth - 1, *right_bounds)
             self.nodes[node] = (feature, self._thresholds[feature][last_bin], *children, 0.0)

@@ -69,7 +69,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: MatchRule = MatchRul
 
 
 def keep_uncontaminated(docs: DataFrame, benchmark: DataFrame, rule: MatchRule = MatchRule()) -> DataFrame:
-    """The rows of ``docs``, unchanged, into which no item has leaked. Rows that share an id are judged each on its own."""
+    """The rows of ``docs``, unchanged, into which no item has leaked. Each is judged by its own text."""
     return without(docs, _leaks(docs, benchmark, rule))
 
 
@@ -136,7 +136,8 @@ def _alignments(matches: DataFrame, rule: MatchRule) -> DataFrame:
         return _union(F.transform(windows, lambda window: F.sequence(window.first_word, window.end_word - 1)))
 
     def variety(slots: Column, *fields: str) -> Column:
-        return F.size(F.array_distinct(F.transform(slots, lambda slot: F.struct(slot.kind, *(slot[name] for name in fields)))))
+        fillings = F.transform(slots, lambda slot: F.struct(slot.kind, *(slot[name] for name in fields)))
+        return F.size(F.array_distinct(fillings))
 
     window = F.struct(
         "first_word",
@@ -144,7 +145,8 @@ def _alignments(matches: DataFrame, rule: MatchRule) -> DataFrame:
         (F.col("values") == F.col("item_values")).alias("verbatim"),
         F.filter(F.transform("kinds", slot), lambda slot: slot.kind.isin(NUMBER, NAME, UNIT)).alias("slots"),
     )
-    aligned = matches.groupBy("identity", "item", "item_words", "masks_names", F.expr("position - item_position AS shift"))
+    shift = F.col("position") - F.col("item_position")
+    aligned = matches.groupBy("identity", "item", "item_words", "masks_names", shift)
     gathered = aligned.agg(F.collect_set(window).alias("windows")).withColumn("slots", _union(F.col("windows.slots")))
 
     slots, names = F.col("slots"), F.filter("slots", lambda slot: slot.kind == NAME)
@@ -152,13 +154,14 @@ def _alignments(matches: DataFrame, rule: MatchRule) -> DataFrame:
     merged_names = variety(names, "asked", "given") - variety(names, "given")
     consistent = split_values + merged_names <= rule.max_conflict_share * F.size(slots)
     verbatim = F.filter("windows", lambda window: window.verbatim)
+    changed = F.filter(slots, lambda slot: slot.asked != slot.given)
     return gathered.select(
         "identity",
         "item",
         "item_words",
         words_in(F.when(consistent, F.col("windows")).otherwise(verbatim)).alias("matched"),
         words_in(verbatim).alias("verbatim"),
-        F.when(consistent, F.size(F.filter(slots, lambda slot: slot.asked != slot.given))).otherwise(0).alias("changed"),
+        F.when(consistent, F.size(changed)).otherwise(0).alias("changed"),
     )
 
 
@@ -169,7 +172,8 @@ def _coverage(alignments: DataFrame, rule: MatchRule) -> DataFrame:
         F.size(_union(F.collect_set("verbatim"))).cast("bigint").alias("verbatim_words"),
         F.max("changed").cast("bigint").alias("changed_slots"),
     )
-    leaked = covered.where(F.col("matched_words") >= F.least(F.lit(rule.min_words), rule.min_share * F.col("item_words")))
+    enough = F.least(F.lit(rule.min_words), rule.min_share * F.col("item_words"))
+    leaked = covered.where(F.col("matched_words") >= enough)
     # A slot at the edge of a verbatim copy can run on into the text around it, which is no change to the item.
     return leaked.withColumn("changed_slots", F.expr("if(verbatim_words < matched_words, changed_slots, 0)"))
 

@@ -9,7 +9,9 @@ from html.parser import HTMLParser
 # Groups of elements, as the HTML standard defines them.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-PARAGRAPHS = HEADINGS | frozenset("address blockquote caption dd dl dt figcaption figure li ol p pre summary ul".split())
+PARAGRAPHS = HEADINGS | frozenset(
+    "address blockquote caption dd dl dt figcaption figure li ol p pre summary ul".split()
+)
 BLOCKS = PARAGRAPHS | frozenset(
     "article aside body center details dialog div fieldset footer form header hgroup hr main menu nav section "
     "table tbody td tfoot th thead tr".split()

@@ -9,7 +9,9 @@ FURNITURE_TAGS = frozenset(
     "aside audio button canvas datalist dialog footer iframe menu nav noembed noframes noscript object script select "
     "style svg template textarea title video".split()
 )
-FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog form menu navigation search".split())
+FURNITURE_ROLES = frozenset(
+    "alert alertdialog banner complementary contentinfo dialog form menu navigation search".split()
+)
 
 # Words in class names and ids by which sites commonly mark reader comments, headers and other furniture.
 COMMENT_WORDS = frozenset("comment comments disqus replies reply respond responses".split())

@@ -154,15 +154,17 @@ class Page:
             if element.tag in PARAGRAPHS:
                 is_dense = element is before if element.tag in HEADINGS else own.density >= threshold
                 return is_dense and wrapper.parent is not self.body
-            if _kind(element) != _kind(wrapper) or any(child.tag not in PARAGRAPHS for child in self._children(element)):
+            is_prose = all(child.tag in PARAGRAPHS for child in self._children(element))
+            if not is_prose or _kind(element) != _kind(wrapper):
                 return False
             if element.tag == "section" or element.attributes.get("class"):
                 return own.paragraph_chars > 2 * own.link_chars
-            return own.tags > 1 and own.density >= threshold and own.density_sum >= PART_SHARE * self.measures[best].density_sum
+            is_large = own.tags > 1 and own.density_sum >= PART_SHARE * self.measures[best].density_sum
+            return is_large and own.density >= threshold
 
         neighbours = self._children(wrapper.parent)
         before = dict(zip(neighbours[1:], neighbours)).get(wrapper)
-        return [best if element is wrapper else element for element in neighbours if element is wrapper or belongs(element)]
+        return [best if part is wrapper else part for part in neighbours if part is wrapper or belongs(part)]
 
     def _children(self, element: Element) -> list[Element]:
         return [child for child in element.elements() if child in self.measures and self.measures[child].chars]

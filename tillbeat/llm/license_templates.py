@@ -82,7 +82,9 @@ COMMON_LICENSES = (
     LicenseTemplate("Apache-2.0", "Apache", "permissive", "Apache License 2.0"),
     LicenseTemplate("MPL-2.0", "MPL", "copyleft", "Mozilla Public License, v. 2.0"),
     LicenseTemplate("MPL-2.0", "MPL", "copyleft", "Mozilla Public License, Version 2.0"),
-    LicenseTemplate("Unlicense", "Unlicense", "public domain", "free and unencumbered software released into the public domain"),
+    LicenseTemplate(
+        "Unlicense", "Unlicense", "public domain", "free and unencumbered software released into the public domain"
+    ),
     LicenseTemplate("CC0-1.0", "CC0", "public domain", "CC0 1.0 Universal"),
     LicenseTemplate("LicenseRef-All-Rights-Reserved", "reserved", "restricted", "All rights reserved"),
     *(

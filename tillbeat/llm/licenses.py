@@ -27,7 +27,7 @@ WINDOW = 8
 STRIDE = WINDOW // 2
 MAX_BAND_ROWS = 4
 
-# The shingles of templates up to this size take a few tens of megabytes and are broadcast; more are joined by a shuffle.
+# The shingles of templates up to this size take a few tens of megabytes and are broadcast; more are shuffled.
 BROADCAST_CHARACTERS = 5_000_000
 
 
@@ -75,8 +75,7 @@ def scan_licenses(
     """
     with WorkingTables() as work:
         catalogue = work.store(_catalogue(docs.sparkSession, templates, settings))
-        in_templates = catalogue.select("template", F.explode(F.array_distinct("shingles")).alias("shingle"))
-        vocabulary = in_templates.select("shingle").distinct()
+        vocabulary = catalogue.select(F.explode("shingles").alias("shingle")).distinct()
         if sum(len(template.text) for template in templates) <= BROADCAST_CHARACTERS:
             vocabulary = F.broadcast(vocabulary)
         known = work.store(_shingles(identities_and_texts(docs)).join(vocabulary, "shingle", "left_semi"))
@@ -97,16 +96,21 @@ def _shingles(rows: DataFrame) -> DataFrame:
 
 def _catalogue(spark: SparkSession, templates: Sequence[LicenseTemplate], settings: ScanSettings) -> DataFrame:
     """The numbered templates, with their ``shingles`` in order, the ``size`` of their set and their ``band_rows``."""
-    fields = {name: pa.array([getattr(entry, name) for entry in templates], pa.string()) for name in LicenseTemplate._fields}
+    fields = {
+        name: pa.array([getattr(entry, name) for entry in templates], pa.string()) for name in LicenseTemplate._fields
+    }
     listed = spark.createDataFrame(pa.table({"template": pa.array(range(len(templates)), pa.int32()), **fields}))
     by_template = _shingles(listed).groupBy("template", "license", "family", "category")
-    ordered = by_template.agg(F.sort_array(F.collect_list(F.struct("position", "shingle")))["shingle"].alias("shingles"))
+    by_position = F.sort_array(F.collect_list(F.struct("position", "shingle")))
+    ordered = by_template.agg(by_position["shingle"].alias("shingles"))
 
     lengths = dict(ordered.groupBy(F.size("shingles")).count().collect())
     if not templates or sum(lengths.values()) < len(templates):
         raise ValueError(f"there must be templates, and each needs at least {SHINGLE_WORDS} words")
     rows_by_length = F.map_from_arrays(F.lit(list(lengths)), F.lit([settings.band_rows(length) for length in lengths]))
-    return ordered.withColumns({"size": F.size(F.array_distinct("shingles")), "band_rows": rows_by_length[F.size("shingles")]})
+    return ordered.withColumns(
+        {"size": F.size(F.array_distinct("shingles")), "band_rows": rows_by_length[F.size("shingles")]}
+    )
 
 
 def _overlapping(step: Column | int) -> Column:
@@ -135,7 +139,8 @@ def _retrieved(known: DataFrame, catalogue: DataFrame, settings: ScanSettings, w
     contents = windows.select("content", "members").distinct().withColumn("band_rows", F.explode(F.lit(heights)))
 
     starts = F.sequence(F.lit(1), F.greatest(F.size("shingles") - (WINDOW - 1), F.lit(1)))
-    pieces = catalogue.withColumn("members", F.explode(F.transform(starts, lambda start: F.slice("shingles", start, WINDOW))))
+    runs = F.transform(starts, lambda start: F.slice("shingles", start, WINDOW))
+    pieces = catalogue.withColumn("members", F.explode(runs))
     index = _with_bands(pieces, settings).select("band", "template").distinct()
 
     asked = _with_bands(contents, settings).select("band", "content")
@@ -175,7 +180,9 @@ def _best_of_each_license(matches: DataFrame) -> DataFrame:
         )
 
     # Shingles found less shingles missing, so that a long template isn't outdone by a part of itself, nor the reverse.
-    scored = matches.withColumns({"evidence": 2 * F.col("found") - F.col("size"), "containment": F.expr("found / size")})
+    scored = matches.withColumns(
+        {"evidence": 2 * F.col("found") - F.col("size"), "containment": F.expr("found / size")}
+    )
     gathered = scored.groupBy("identity").agg(F.collect_list(F.struct(*scored.columns[1:])).alias("matches"))
     standing = F.filter("matches", lambda match: ~F.exists("matches", lambda rival: outranks(rival, match)))
     return gathered.select("identity.doc_id", F.inline(standing)).select(

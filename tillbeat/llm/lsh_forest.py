@@ -78,7 +78,8 @@ def search_forest(nodes: DataFrame, leaf_size: int, min_percent: int) -> DataFra
     """
     continued = F.concat(F.slice("signature", 2, F.size("signature")), F.slice("signature", 1, 1))
     labels = F.arrays_zip(F.col("signature").alias("head"), continued.alias("tail"))
-    rows = nodes.select("node", "size", F.posexplode(labels).alias("tree", "label")).select("tree", "label.*", "size", "node")
+    labelled = nodes.select("node", "size", F.posexplode(labels).alias("tree", "label"))
+    rows = labelled.select("tree", "label.*", "size", "node")
     trees = rows.repartitionByRange(*rows.columns).sortWithinPartitions(*rows.columns)
     return map_batches(trees, partial(_scan, leaf_size, min_percent), _FINDINGS)
 
@@ -88,13 +89,12 @@ def _scan(leaf_size: int, min_percent: int, batches: Batches) -> Batches:
     carried = np.empty((5, 0), np.int64)
     for batch in batches:
         columns = np.hstack([carried, [column.to_numpy() for column in batch.columns]])
-        yield from _findings(*columns, leaf_size, min_percent)
+        yield from _findings(columns, leaf_size, min_percent)
         carried = columns[:, -leaf_size:]
 
 
-def _findings(
-    tree: np.ndarray, head: np.ndarray, tail: np.ndarray, size: np.ndarray, node: np.ndarray, leaf_size: int, percent: int
-) -> Batches:
+def _findings(columns: np.ndarray, leaf_size: int, percent: int) -> Batches:
+    tree, head, tail, size, node = columns
     differing = tail[:-1] ^ tail[1:]
     deeper = sum(differing >> (DIGIT_BITS * digit) == 0 for digit in range(ROOT_DEPTH))
     adjacent = np.where((tree[:-1] == tree[1:]) & (head[:-1] == head[1:]), ROOT_DEPTH + deeper, 0)

@@ -72,12 +72,13 @@ def keep_one_of_each(docs: DataFrame, similarity: Similarity = Similarity()) ->
     single, repeated = without(docs, surplus), surplus.where("kept")
     if repeated.isEmpty():
         return single
-    copies = docs.select(F.struct("*").alias("row"), identity_of(docs).alias("identity")).join(repeated, "identity", "left_semi")
+    wrapped = docs.select(F.struct("*").alias("row"), identity_of(docs).alias("identity"))
+    copies = wrapped.join(repeated, "identity", "left_semi")
     return single.union(copies.groupBy("identity").agg(F.min_by("row", F.to_json("row")).alias("row")).select("row.*"))
 
 
 def _keepers(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """A stored table with each row's ``identity``, the ``size`` of its set, and the identity of its group's ``keeper``."""
+    """A stored table with each row's ``identity``, the ``size`` of its set, and its group's ``keeper``."""
     texts = identities_and_texts(docs)
     first_identity = F.min_by("identity", F.struct(F.isnull("identity.doc_id"), "identity"))
     with WorkingTables() as work:
@@ -93,7 +94,8 @@ def _keepers(docs: DataFrame, similarity: Similarity) -> DataFrame:
         not_alone = placed.where("component IS NOT NULL OR copies > 1")
         members = work.store(not_alone.selectExpr("fingerprint", "identity", "coalesce(component, node) AS group"))
         with_keeper = spread_join(members, members.groupBy("group").agg(first_identity.alias("keeper")), ["group"])
-        rows = spread_join(sketches.drop("signature"), with_keeper.select("fingerprint", "keeper"), ["fingerprint"], "left")
+        keepers = with_keeper.select("fingerprint", "keeper")
+        rows = spread_join(sketches.drop("signature"), keepers, ["fingerprint"], "left")
         return materialize(rows.select("identity", "size", F.coalesce("keeper", "identity").alias("keeper")))
 
 
@@ -112,7 +114,8 @@ def _components(nodes: DataFrame, texts: DataFrame, similarity: Similarity, work
     groups = Groups(work.store(sets, bulky=True), similarity.min_percent, work)
     groups.settle_candidates(candidates)
 
-    divided = groups.labelled(crowded).groupBy("region").agg(F.expr("min(group) < max(group) AS divided")).where("divided")
+    regions = groups.labelled(crowded).groupBy("region")
+    divided = regions.agg(F.expr("min(group) < max(group) AS divided")).where("divided")
     unsettled = work.store(spread_join(crowded, divided, ["region"], "left_semi").select("node").distinct())
     if not unsettled.isEmpty():
         groups.settle_among(unsettled)
@@ -137,6 +140,8 @@ def _full_sets(similarity: Similarity, rows: pa.RecordBatch) -> pa.RecordBatch:
     return pa.record_batch({"node": rows["node"], "size": [len(members) for members in sets], "shingles": sets})
 
 
-def near_duplicate_groups(spark: SparkSession, data_dir: str, shingle_words: int = 4, min_percent: int = 80) -> DataFrame:
+def near_duplicate_groups(
+    spark: SparkSession, data_dir: str, shingle_words: int = 4, min_percent: int = 80
+) -> DataFrame:
     """Every document's group of exact and near copies, and whether it is the one to keep."""
     return group_near_duplicates(read_corpus(spark, data_dir, "documents"), Similarity(shingle_words, min_percent))

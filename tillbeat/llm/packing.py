@@ -144,7 +144,9 @@ def _pack_pool(tokenizer: SharedTokenizer, settings: PackingSettings, pool: pa.T
         [pool["doc_id"].combine_chunks().take(document), start, length, doc_tokens[document], offset],
         ["doc_id", "start", "length", "doc_tokens", "offset"],
     )
-    contents = [b"".join(documents[number][first : first + size] for size, number, first in pieces) for pieces in layouts]
+    contents = [
+        b"".join(documents[number][first : first + size] for size, number, first in pieces) for pieces in layouts
+    ]
     return pa.table(
         {
             "sequence_id": (pool["pool"][0].as_py() << 32) + np.arange(len(layouts)),
@@ -168,7 +170,8 @@ def balanced_steps(sequences: DataFrame, settings: PackingSettings = PackingSett
     step_counts = [math.ceil(count / width) for count, width in zip(counts.values(), widths)]
 
     def by_tier(values: Sequence[int]) -> Column:
-        return F.map_from_arrays(F.lit(list(counts)).cast("array<bigint>"), F.lit(values).cast("array<bigint>"))[F.col("tier")]
+        arrays = (F.lit(list(numbers)).cast("array<bigint>") for numbers in (counts, values))
+        return F.map_from_arrays(*arrays)[F.col("tier")]
 
     order = ["tier", "attention_cost", "sequence_id"]
     ranked, _ = numbered(sequences.select(*order), [F.col(name) for name in order])
@@ -185,10 +188,11 @@ def balanced_steps(sequences: DataFrame, settings: PackingSettings = PackingSett
 
 
 def piece_report(sequences: DataFrame, schedule: DataFrame) -> DataFrame:
-    """One row for each piece of the sequences: where it comes from, where it lies, and the checksum of its ids there."""
+    """One row for each piece: where it comes from, where it lies, and the checksum of its ids there."""
     piece_ids = F.substring("ids", (4 * F.col("offset") + 1).cast("int"), (4 * F.col("length")).cast("int"))
-    pieces = sequences.select("sequence_id", "tier", "ids", F.inline("pieces")).withColumn("ids_crc32", F.crc32(piece_ids))
-    return pieces.join(schedule, "sequence_id").select(
+    pieces = sequences.select("sequence_id", "tier", "ids", F.inline("pieces"))
+    checked = pieces.withColumn("ids_crc32", F.crc32(piece_ids))
+    return checked.join(schedule, "sequence_id").select(
         "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "tier", "step", "step_slot"
     )
 

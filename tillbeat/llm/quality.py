@@ -119,7 +119,8 @@ def fit_quality_model(
     passes. Only the statistics of the chosen documents leave the executors.
     """
     usable = labels.select(F.col("doc_id").cast("bigint"), (F.col("quality").cast("int") > 0).alias("good")).dropna()
-    labelled = ids_and_texts(docs).join(F.broadcast(bounded_sample(usable.distinct(), "doc_id", max_examples)), "doc_id")
+    chosen = bounded_sample(usable.distinct(), "doc_id", max_examples)
+    labelled = ids_and_texts(docs).join(F.broadcast(chosen), "doc_id")
     described = map_slices(labelled, "text", _examples, "doc_id bigint, good boolean, features array<double>")
     examples = described.distinct().orderBy(F.xxhash64("doc_id", "good", "features")).limit(max_examples).toArrow()
     features = pc.list_flatten(examples["features"]).to_numpy().reshape(-1, len(FEATURES))
@@ -165,7 +166,8 @@ def keep_good(docs: DataFrame, model: BoostedTrees, min_score: float = 0.5) -> D
     @F.arrow_udf("boolean")
     def is_good(texts: pa.Array) -> pa.Array:
         parts = slices([pa.record_batch({"text": texts})], "text")
-        return pa.chunked_array([_verdicts(model, min_score, part["text"])["kept"] for part in parts], pa.bool_()).combine_chunks()
+        kept = [_verdicts(model, min_score, part["text"])["kept"] for part in parts]
+        return pa.chunked_array(kept, pa.bool_()).combine_chunks()
 
     return docs.where(is_good(text_of()))
 

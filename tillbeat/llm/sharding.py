@@ -96,13 +96,13 @@ def assign_shards(rows: DataFrame, shards: int, seed: int = 0, order: Sequence[C
 
 
 def write_shards(sharded: DataFrame, folder: str) -> None:
-    """Write the result of ``assign_shards`` to a new folder; a shard's files, taken by name, hold its slots in order."""
+    """Write the result of ``assign_shards`` to a new folder; a shard's files hold its slots in order."""
     ordered = sharded.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
     ordered.write.partitionBy("shard").parquet(folder)
 
 
 def shuffled_shards(spark: SparkSession, data_dir: str, shards: int = 8, seed: int = 0) -> DataFrame:
-    """Every document's shard and slot in a reproducible shuffle, with the size and checksum of the text placed there."""
+    """Every document's shard and slot in a reproducible shuffle, with the size and checksum of its text."""
     content = F.coalesce("text", F.lit("")).cast("binary")
     sharded = assign_shards(read_corpus(spark, data_dir, "documents").select("doc_id", "text"), shards, seed)
     return sharded.select(

@@ -30,7 +30,8 @@ _supplying = Lock()
 def map_batches(rows: DataFrame, step: Callable[[Batches], Batches], schema: str | pa.Schema) -> DataFrame:
     """``mapInArrow`` with a step that may call the library's own code."""
     supply_library(rows.sparkSession)
-    return rows.mapInArrow(lambda batches: step(batches), schema if isinstance(schema, str) else from_arrow_schema(schema))
+    declared = schema if isinstance(schema, str) else from_arrow_schema(schema)
+    return rows.mapInArrow(lambda batches: step(batches), declared)
 
 
 def map_slices(

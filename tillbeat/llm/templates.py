@@ -53,7 +53,7 @@ def _character_classes() -> np.ndarray:
     by_category = {"L": _LETTER, "M": _LETTER, "N": _DIGIT}
     categories = map(unicodedata.category, map(chr, range(0x20000)))
     classes = np.zeros(sys.maxunicode + 1, np.uint8)
-    classes[:0x20000] = [_SIGN if category == "Sc" else by_category.get(category[0], _SEPARATOR) for category in categories]
+    classes[:0x20000] = [_SIGN if code == "Sc" else by_category.get(code[0], _SEPARATOR) for code in categories]
     classes[[ord("%"), ord("°")]] = _SIGN
     # Kana and the blocks of Chinese characters.
     classes[0x3041:0x30FB] = classes[0x3400:0xA000] = classes[0x20000:0x32000] = _SIGN
@@ -131,5 +131,5 @@ def templates_of(texts: pa.Array) -> Iterator[Template]:
         starts_token[1:] |= (kind[1:] != kind[:-1]) | (words.owner[1:] != words.owner[:-1])
         first = np.flatnonzero(starts_token)
         owner, end = words.owner[first], np.append(first[1:], len(kind))[: len(first)]
-        before = offsets_of(text_words)[owner]
-        yield Template(masks_names, owner, kind[first], np.add.reduceat(values, first), first - before, end - before, text_words)
+        before, value = offsets_of(text_words)[owner], np.add.reduceat(values, first)
+        yield Template(masks_names, owner, kind[first], value, first - before, end - before, text_words)

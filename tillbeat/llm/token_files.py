@@ -39,7 +39,8 @@ def write_token_files(docs: DataFrame, folder: str, end_id: int, tokenizer_path:
     and a repeated row is written each time. An empty table gives a manifest without parts.
     """
     spark = docs.sparkSession
-    write_part = partial(_write_part, unused_address(spark, folder), SharedTokenizer.load(spark, tokenizer_path), end_id)
+    tokenizer = SharedTokenizer.load(spark, tokenizer_path)
+    write_part = partial(_write_part, unused_address(spark, folder), tokenizer, end_id)
     ordered = in_order(ids_and_texts(docs), document_order()).select("row.*")
     # One row for each task.
     parts = map_batches(ordered, write_part, _PART_SCHEMA).toArrow().sort_by("part")

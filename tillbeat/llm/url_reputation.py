@@ -134,7 +134,9 @@ def fit_reputation(outcomes: DataFrame, compound_suffixes: Sequence[str] = COMPO
         beliefs, parents = {}, None
         for depth, level in reversed(list(enumerate(LEVELS))):
             if parents is None:
-                placed = evidence[level].withColumns({"parent_good": F.lit(crawl_good), "parent_total": F.lit(crawl_total)})
+                placed = evidence[level].withColumns(
+                    {"parent_good": F.lit(crawl_good), "parent_total": F.lit(crawl_total)}
+                )
             else:
                 placed = spread_join(evidence[level], parents, [LEVELS[depth + 1]])
             prior_mean = F.expr("(parent_good - weight * rate) / (parent_total - weight)")
@@ -192,7 +194,7 @@ def _with_upper_bound(hosts: DataFrame, confidence: float) -> DataFrame:
     @F.arrow_udf("double")
     def upper_bound(means: pa.Array, strengths: pa.Array) -> pa.Array:
         mean, strength = np.clip(means.to_numpy(), 1e-9, 1 - 1e-9), strengths.to_numpy()
-        parts = np.array_split([mean * strength, (1 - mean) * strength], len(mean) // 1000 + 1, axis=1)
+        parts = np.array_split(np.stack([mean, 1 - mean]) * strength, len(mean) // 1000 + 1, axis=1)
         return pa.array(np.concatenate([beta_quantile(*part, confidence) for part in parts]))
 
     return hosts.withColumn("bound", upper_bound("belief.mean", "belief.strength"))

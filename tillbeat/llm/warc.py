@@ -36,6 +36,7 @@ DICTIONARY_FRAME_MAGIC = 0x184D2A5D
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 _FRAME_HEADER = struct.Struct("<II")
+_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 _NO_URL = "about:blank"
 _NOT_IN_URLS = re.compile(r"[\x00-\x20\x7f]")
 
@@ -146,7 +147,7 @@ def _target(url: str | None) -> str:
 def _page_record(
     date: str, page_id: int | None, url: str | None, payload: bytes, digest: str, original: dict | None = None
 ) -> bytes:
-    http_head = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n" % len(payload)
+    http_head = _HTTP_HEAD % len(payload)
     headers = {
         "WARC-Type": "response",
         "WARC-Record-ID": _record_id(date, page_id, url, digest),
@@ -271,7 +272,9 @@ def _page_records(stream: BinaryIO) -> Iterator[dict]:
         payload = block.read() if headers["WARC-Type"] == "response" else None
         if payload is not None and (len(payload), hashlib.sha256(payload).hexdigest()) != (size, digest):
             raise CorruptArchiveError(f"the payload of record {headers['WARC-Record-ID']} doesn't match its digest")
-        page_id, refers_to = (int(headers[name]) if name in headers else None for name in ("Page-ID", "Refers-To-Page-ID"))
+        page_id, refers_to = (
+            int(headers[name]) if name in headers else None for name in ("Page-ID", "Refers-To-Page-ID")
+        )
         yield {
             "page_id": page_id,
             "url": headers["WARC-Target-URI"],

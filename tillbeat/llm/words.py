@@ -80,8 +80,8 @@ class Words:
     def split(cls, texts: pa.Array) -> "Words":
         """Take as words the runs of characters other than ASCII white space."""
         parts = pc.ascii_split_whitespace(texts)
-        words = parts.flatten()
-        return cls.chosen(words, pc.list_parent_indices(parts).to_numpy(), pc.binary_length(words).to_numpy() > 0, len(texts))
+        words, owner = parts.flatten(), pc.list_parent_indices(parts).to_numpy()
+        return cls.chosen(words, owner, pc.binary_length(words).to_numpy() > 0, len(texts))
 
     @classmethod
     def chosen(cls, parts: pa.Array, owner: np.ndarray, is_word: np.ndarray, text_count: int) -> "Words":
