@@ -48,12 +48,12 @@ class TextFiles:
         path = str(path)
         if not Files(spark, path).exists(f"{path}/_names"):
             return cls(path, as_lines(spark.read.text(path, recursiveFileLookup=True)))
-        text = spark.read.schema("value string, file bigint, band bigint").text(f"{path}/files")
-        piece = F.shiftleft("band", _OFFSET_BITS) + F.col("_metadata.file_block_start")
-        scan = text.select("file", piece.alias("piece"), F.col("value").alias("raw_line"))
-        names = spark.read.schema("file bigint, file_name string").parquet(f"{path}/_names/table")
-        # Without a file, the reader wouldn't know that the folder names supply the further columns.
-        return cls(path, scan if text.inputFiles() else scan.limit(0), names)
+        text = spark.read.text(f"{path}/files")
+        if "file" not in text.columns:
+            return cls(path, as_lines(text))
+        piece = F.shiftleft(F.col("band").cast("bigint"), _OFFSET_BITS) + F.col("_metadata.file_block_start")
+        scan = text.select(F.col("file").cast("bigint"), piece.alias("piece"), F.col("value").alias("raw_line"))
+        return cls(path, scan, spark.read.schema("file bigint, file_name string").parquet(f"{path}/_names/table"))
 
     @property
     def lines(self) -> DataFrame:
