@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillbeat.functions.dates import cut_order_month, month_start, real_day
 from tillbeat.functions.money import to_cents
 from tillbeat.operators.filtering import with_required
-from tillbeat.operators.skew import Crowding, spread_join
+from tillbeat.operators.skew import Crowding
 
 
 def order_heads(orders: DataFrame) -> DataFrame:
@@ -78,7 +78,8 @@ def revenue_by_calendar_month(orders: DataFrame, items: DataFrame) -> DataFrame:
 def product_sales_by_month(orders: DataFrame, items: DataFrame) -> DataFrame:
     """``units`` and ``cents`` per product and ``month``, over the orders that have a real date."""
     lines = order_lines(items).drop("order_item_id")
-    sold = spread_join(lines, dated_orders(orders).select("order_id", "month"), ["order_id"])
+    # Both sides come straight from a shuffle, so adaptive execution splits a huge order without a pass to find it.
+    sold = lines.join(dated_orders(orders).select("order_id", "month"), "order_id")
     return sold.groupBy("month", "product_id").agg(F.sum("quantity").alias("units"), F.sum("cents").alias("cents"))
 
 
