@@ -125,4 +125,6 @@ def awkward_tables(seed=1):
         ),
         "crime_text": make.line_table((make.crime() for _ in range(400)), extra=[CRIME_HEADER] * 3),
         "catalog_text": [(line_id, *line) for line_id, line in enumerate(catalogue_lines)],
+        "audited_orders": [(*make.order(order_id), make.choice([True, False, None])) for order_id in range(160)],
+        "audited_order_items": [make.item(item_id) for item_id in range(300)],
     }

@@ -9,7 +9,7 @@ import pytest
 
 from tests.helpers import assert_same_rows, crime, duckdb_over, frame, item, rows_of
 from tillbeat.crosscheck import with_readings
-from tillbeat.models import arrests, crime_forecast, crime_types, lapse, odd_orders, offers, segments
+from tillbeat.models import arrests, audit_verdicts, crime_forecast, crime_types, lapse, odd_orders, offers, segments
 from tillbeat.plans.crime_trends import counts_by_calendar_month
 from tillbeat.sources.layouts import CRIMES, PRODUCTS
 from tillbeat.sources.tables import read_sales, read_table
@@ -247,3 +247,12 @@ def test_an_order_is_judged_by_its_own_customers_habits(spark, tables):
     assert list(flagged.order_id) == [len(lines) - 2, len(lines) - 1]
     assert list(flagged.main_trait) == ["units", "list_price_gap"]
     assert flagged.usual_total.between(10, 40).all()
+
+
+def test_held_out_verdicts_are_predicted_better_than_by_the_size_of_the_order(spark, data_dir):
+    scored = table_of(audit_verdicts.predict_audit_verdicts(spark, data_dir))
+    assert scored.order_id.is_unique and scored.found_odd.isna().any() and scored.odd_probability.between(0, 1).all()
+    sums = "SELECT order_item_order_id, sum(order_item_subtotal) FROM audited_order_items GROUP BY ALL"
+    closed = scored.dropna(subset="found_odd")
+    by_size = area_under_curve(closed.order_id.map(dict(select(data_dir, sums))), closed.found_odd)
+    assert area_under_curve(closed.odd_probability, closed.found_odd) > by_size + 0.05

@@ -134,7 +134,9 @@ def test_every_table_stream_matches_its_statement_on_tables_of_several_files(spa
         (tmp_path / "parts" / f"{source}.parquet").mkdir(parents=True)
         for part in range(BATCHES):
             write_parquet(
-                tmp_path / "parts" / f"{source}.parquet" / f"{part}.parquet", rows[source][part::BATCHES], schema
+                tmp_path / "parts" / f"{source}.parquet" / f"{part}.parquet", rows.get(source, [])[
+                    part::BATCHES
+                ], schema
             )
     expected = duckdb_over(write_tables(tmp_path, **rows)).execute(duckdb_statement(name)).fetchall()
     assert_same_rows(rows_of(QUERIES[name](spark, str(tmp_path / "parts"))), expected)

@@ -16,7 +16,7 @@ from tillbeat.jobs import (
     screening,
     text_sql,
 )
-from tillbeat.models import arrests, crime_forecast, crime_types, lapse, odd_orders, offers, segments
+from tillbeat.models import arrests, audit_verdicts, crime_forecast, crime_types, lapse, odd_orders, offers, segments
 from tillbeat.plans import (
     accounts,
     audits,
@@ -120,6 +120,7 @@ _QUERIES = (
     crime_types.fill_missing_crime_types,
     lapse.predict_customer_lapse,
     odd_orders.unusual_orders,
+    audit_verdicts.predict_audit_verdicts,
     offers.recommend_products,
     segments.segment_customers,
 )

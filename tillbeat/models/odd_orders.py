@@ -45,7 +45,8 @@ def order_traits(orders: DataFrame, items: DataFrame, products: DataFrame) -> Da
 
 def _prediction(trait: str) -> tuple[Column, Column]:
     """The mean and deviation that the customer's other orders predict for a standardised trait."""
-    value, others = F.col(trait), F.col("orders") - 1
+    own = F.col("is_habit").cast("int")
+    value, others = own * F.col(trait), F.col("orders") - own
     weight = others + PRIOR_MEAN_ORDERS
     mean = (F.col(f"{trait}_sum") - value) / weight
     scatter = F.greatest(F.col(f"{trait}_squares") - value * value - weight * mean * mean, F.lit(0.0))
@@ -53,36 +54,43 @@ def _prediction(trait: str) -> tuple[Column, Column]:
     return mean, F.sqrt(variance * (1 + 1 / weight))
 
 
-def score_orders(traits: DataFrame, threshold: float = UNUSUAL_DEVIATIONS) -> DataFrame:
-    """Score every order by its most deviant trait, with the total that was to be expected of it."""
+def with_deviations(traits: DataFrame) -> DataFrame:
+    """Standardise the traits, and add each one's signed ``<trait>_deviation`` and the order's ``usual_total``.
+
+    An order is compared with its customer's other ``orders`` among those that are marked ``is_habit``.
+    """
     traits = materialize(traits)
-    measured = traits.agg(*[F.array(F.avg(trait), F.stddev_pop(trait)) for trait in TRAITS]).first()
+    measured = traits.where("is_habit").agg(*[F.array(F.avg(trait), F.stddev_pop(trait)) for trait in TRAITS]).first()
     scales = {
         trait: (mean or 0.0, max(spread or 0.0, least_spread))
         for (trait, least_spread), (mean, spread) in zip(TRAITS.items(), measured)
     }
     standard = traits.withColumns({trait: (F.col(trait) - mean) / spread for trait, (mean, spread) in scales.items()})
+    counted = F.col("is_habit").cast("int")
     habits = standard.groupBy("customer_id").agg(
-        F.count("*").alias("orders"),
-        *[F.sum(trait).alias(f"{trait}_sum") for trait in TRAITS],
-        *[F.sum(F.pow(trait, 2)).alias(f"{trait}_squares") for trait in TRAITS],
+        F.sum(counted).alias("orders"),
+        *[F.sum(counted * F.col(trait)).alias(f"{trait}_sum") for trait in TRAITS],
+        *[F.sum(counted * F.pow(trait, 2)).alias(f"{trait}_squares") for trait in TRAITS],
     )
 
     predictions = {trait: _prediction(trait) for trait in TRAITS}
-    deviations = [
-        F.struct((F.abs(F.col(trait) - mean) / deviation).alias("score"), F.lit(trait).alias("trait"))
-        for trait, (mean, deviation) in predictions.items()
-    ]
+    deviations = {f"{trait}_deviation": (F.col(trait) - mean) / spread for trait, (mean, spread) in predictions.items()}
     amount_mean, amount_spread = scales["amount"]
     usual_total = F.round(F.sinh(predictions["amount"][0] * amount_spread + amount_mean), 2)
+    return spread_join(standard, habits, ["customer_id"]).withColumns({**deviations, "usual_total": usual_total})
+
+
+def score_orders(traits: DataFrame, threshold: float = UNUSUAL_DEVIATIONS) -> DataFrame:
+    """Score every order by its most deviant trait, with the total that was to be expected of it."""
+    scores = [F.struct(F.abs(f"{trait}_deviation").alias("score"), F.lit(trait).alias("trait")) for trait in TRAITS]
     return (
-        spread_join(standard, habits, ["customer_id"])
-        .withColumn("worst", F.greatest(*deviations))
+        with_deviations(traits.withColumn("is_habit", F.lit(True)))
+        .withColumn("worst", F.greatest(*scores))
         .select(
             "order_id",
             "customer_id",
             from_cents("cents").alias("order_total"),
-            usual_total.alias("usual_total"),
+            "usual_total",
             F.round("worst.score", 4).alias("anomaly_score"),
             F.col("worst.trait").alias("main_trait"),
             (F.col("worst.score") > threshold).alias("is_unusual"),

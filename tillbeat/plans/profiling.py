@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
-from tillbeat.sources.layouts import BOOLEAN, DOUBLE, FLOAT, INT, LINES, LONG, TEXT
-from tillbeat.sources.tables import SCHEMAS, read_table
+from tillbeat.sources.layouts import BOOLEAN, DOUBLE, FLOAT, INT, LONG, TEXT
+from tillbeat.sources.tables import LOADED, read_table
 
 # The values of all columns share three fields, so that numbers are compared by value and never turned into text.
 _FIELDS = {"whole": LONG, "real": DOUBLE, "text": TEXT}
@@ -52,6 +52,5 @@ def profile(rows: DataFrame) -> DataFrame:
 
 def profile_loaded_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every column of the loaded tables with its missing, distinct, most frequent and blank values and longest text."""
-    names = (name for name, schema in SCHEMAS.items() if schema != LINES)
-    profiles = {name: profile(read_table(spark, data_dir, name)) for name in names}
+    profiles = {name: profile(read_table(spark, data_dir, name)) for name in LOADED}
     return reduce(DataFrame.union, (own.select(F.lit(name).alias("table_name"), "*") for name, own in profiles.items()))

@@ -38,6 +38,9 @@ CUSTOMERS = record(
 
 ORDERS = record(order_id=LONG, order_date=TEXT, order_customer_id=LONG, order_status=TEXT)
 
+# An order that a clerk checked by hand; the verdict is null while the check is open.
+AUDITED_ORDERS = record(ORDERS, found_odd=BOOLEAN)
+
 ORDER_ITEMS = record(
     order_item_id=LONG,
     order_item_order_id=LONG,

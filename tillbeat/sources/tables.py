@@ -9,7 +9,7 @@ from tillbeat.sources import layouts
 from tillbeat.sources.files import Files
 from tillbeat.sources.store import Store, Table
 
-SCHEMAS = {
+LOADED = {
     "retail_customers": layouts.CUSTOMERS,
     "retail_orders": layouts.ORDERS,
     "retail_order_items": layouts.ORDER_ITEMS,
@@ -17,6 +17,12 @@ SCHEMAS = {
     "retail_categories": layouts.CATEGORIES,
     "retail_departments": layouts.DEPARTMENTS,
     "crimes": layouts.CRIMES,
+}
+
+SCHEMAS = {
+    **LOADED,
+    "audited_orders": layouts.AUDITED_ORDERS,
+    "audited_order_items": layouts.ORDER_ITEMS,
     "customer_text": layouts.LINES,
     "order_text": layouts.LINES,
     "order_item_text": layouts.LINES,
