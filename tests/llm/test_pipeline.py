@@ -4,7 +4,7 @@ import pytest
 
 import corpus_pipeline
 from tests.helpers import bag, rows_of
-from tests.llm.texts import documents, prose, token_ids, with_clashing_columns
+from tests.llm.texts import ODD_TEXTS, documents, prose, token_ids, with_clashing_columns
 from tillbeat.llm.corpus import read_corpus
 from tillbeat.sources.scratch import materialize
 
@@ -31,6 +31,18 @@ def test_an_empty_table_stays_empty(spark, sample_dir, stage):
     assert rows_of(stage(spark, read_corpus(spark, sample_dir, "documents").limit(0), sample_dir)) == []
 
 
+@pytest.mark.parametrize(
+    ("stage", "surviving"),
+    [
+        (corpus_pipeline.drop_near_duplicates, [None, 0, 1, 2, 3, *range(5, len(ODD_TEXTS))]),
+        (corpus_pipeline.drop_benchmark_leaks, [None, *range(len(ODD_TEXTS))] * 2),
+    ],
+)
+def test_later_filters_take_rows_that_the_first_would_have_dropped(spark, sample_dir, stage, surviving):
+    docs = with_clashing_columns(documents(spark, [(None, None), *enumerate(ODD_TEXTS)] * 2))
+    assert bag(stage(spark, docs, sample_dir).select("doc_id")) == bag(list(zip(surviving)))
+
+
 def test_a_whole_run_packs_most_documents_and_no_copy_or_leak(spark, data_root):
     data_dir = str(data_root / "sf0.001")
     texts = dict(rows_of(read_corpus(spark, data_dir, "documents").select("doc_id", "text")))

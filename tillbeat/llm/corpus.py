@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbeat.llm.bloom import BloomFilter
 from tillbeat.sources.tables import table_path
 
 SCHEMAS = {
@@ -43,17 +42,6 @@ def identities_and_texts(docs: DataFrame) -> DataFrame:
     return docs.select(identity_of(docs).alias("identity"), text_of().alias("text"))
 
 
-def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """``docs``, unchanged, but for the rows whose ``identity`` is listed in the stored table ``unwanted``.
-
-    ``docs`` is read twice, so that only the rows that a Bloom filter suspects have to be shuffled.
-    """
-    unwanted, identity = unwanted.select("identity"), identity_of(docs)
-    is_suspect = BloomFilter.of(unwanted, F.xxhash64("identity"), bits_per_key=16).admits_column(F.xxhash64(identity))
-    cleared = docs.where(is_suspect).join(unwanted, identity == unwanted["identity"], "left_anti")
-    return docs.where(~is_suspect).union(cleared)
-
-
 def bounded_sample(rows: DataFrame, key: str, most: int) -> DataFrame:
     """The ``most`` rows, or all if there are fewer, whose ``key`` has the lowest hash.
 

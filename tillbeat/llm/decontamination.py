@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbeat.llm.bloom import BloomFilter
-from tillbeat.llm.corpus import IDENTITY_TYPE, identities_and_texts, read_corpus, without
+from tillbeat.llm.corpus import IDENTITY_TYPE, identities_and_texts, read_corpus
+from tillbeat.llm.dropping import without
 from tillbeat.llm.tasks import Batches, map_batches, slices
 from tillbeat.llm.templates import NAME, NUMBER, UNIT, Template, templates_of
 from tillbeat.operators.skew import spread_join
@@ -55,7 +56,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: MatchRule = MatchRul
     Beside ``doc_id`` and ``item_id`` it has the item's number of words (``item_words``), how many of them were matched
     (``matched_words``) and how many word for word (``verbatim_words``), the number of ``changed_slots``, and whether
     the copy is ``reparameterised``. Null and empty texts match nothing, on either side. Null ids are reported as they
-    are, and repeated rows of either table once.
+    are, and repeated rows of either table once. Texts of any length are searched whole, other columns are ignored, and
+    if either table is empty there are no rows.
     """
     return _leaks(docs, benchmark, rule).select(
         "identity.doc_id",

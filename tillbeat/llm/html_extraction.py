@@ -191,7 +191,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     Character references are decoded, white space within a block becomes one space, and blocks are joined by line
     breaks. Null html, and a page with nothing but furniture, give an empty text. Broken markup and any depth of nesting
-    are read like the rest, and null ids and urls stay null. It takes one pass and no shuffle.
+    are read like the rest, and null ids and urls stay null. Pages of any length are read whole, other columns are
+    ignored, and an empty table gives no rows. It takes one pass and no shuffle.
     """
     rows = pages.select(F.col("page_id").cast("bigint"), F.col("url").cast("string"), text_of("html").alias("html"))
     extracted = map_slices(rows, "html", _extracted, "page_id bigint, url string, text string")

@@ -9,11 +9,11 @@ Two economies change no result. A shingle that no template has is left out of it
 window's similarity to a piece, and empties nearly all windows. And windows with the same content share their bands.
 """
 
+import json
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -71,7 +71,8 @@ def scan_licenses(
     The columns are ``doc_id``, ``license``, ``category``, the ``containment`` of the best-matching template, and the
     ``first_word`` and ``last_word`` of that match, counted from 0. Words are runs of letters and digits in any case.
     Where licenses of one family match the same passage, only that with the most evidence is reported, or all that tie
-    for it. Null and empty texts hold no license. Null ids are reported as they are, and repeated rows once.
+    for it. Null and empty texts hold no license. Null ids are reported as they are, and repeated rows once. Texts
+    of any length are searched whole, other columns are ignored, and an empty table gives no rows.
     """
     with WorkingTables() as work:
         catalogue = work.store(_catalogue(docs.sparkSession, templates, settings))
@@ -96,11 +97,10 @@ def _shingles(rows: DataFrame) -> DataFrame:
 
 def _catalogue(spark: SparkSession, templates: Sequence[LicenseTemplate], settings: ScanSettings) -> DataFrame:
     """The numbered templates, with their ``shingles`` in order, the ``size`` of their set and their ``band_rows``."""
-    fields = {
-        name: pa.array([getattr(entry, name) for entry in templates], pa.string()) for name in LicenseTemplate._fields
-    }
-    listed = spark.createDataFrame(pa.table({"template": pa.array(range(len(templates)), pa.int32()), **fields}))
-    by_template = _shingles(listed).groupBy("template", "license", "family", "category")
+    entries = F.lit(json.dumps([entry._asdict() for entry in templates]))
+    parsed = F.from_json(entries, "array<struct<license: string, family: string, category: string, text: string>>")
+    listed = spark.range(1, numPartitions=1).select(F.posexplode(parsed).alias("template", "entry"))
+    by_template = _shingles(listed.select("template", "entry.*")).groupBy("template", "license", "family", "category")
     by_position = F.sort_array(F.collect_list(F.struct("position", "shingle")))
     ordered = by_template.agg(by_position["shingle"].alias("shingles"))
 

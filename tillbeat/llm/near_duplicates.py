@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbeat.llm.bloom import BloomFilter
-from tillbeat.llm.corpus import IDENTITY_TYPE, identities_and_texts, identity_of, read_corpus, without
+from tillbeat.llm.corpus import IDENTITY_TYPE, identities_and_texts, identity_of, read_corpus
+from tillbeat.llm.dropping import without
 from tillbeat.llm.linking import Groups
 from tillbeat.llm.lsh_forest import search_forest, shingle_sets, signatures, trees_needed
 from tillbeat.llm.tasks import map_slices
@@ -57,7 +58,8 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
     ``component_id`` is the smallest id that can be reached over links, and ``kept`` says whether it is the row's own.
     A null text or one without words has no shingles and is linked with nothing. A null id counts as the largest, so
     it names only a group that has no other. Rows that share an id are grouped each by its own text, and a repeated
-    row gets the same answer each time.
+    row gets the same answer each time. Texts of any length are compared whole, other columns are ignored, and an empty
+    table gives no rows.
     """
     own, keeper = F.col("identity.doc_id"), F.col("keeper.doc_id")
     return _keepers(docs, similarity).select(

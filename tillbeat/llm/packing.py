@@ -115,8 +115,9 @@ def pack_sequences(
     lengths), its ``ids`` as little-endian unsigned 32-bit numbers without padding, and its ``pieces``.
 
     Each document ends with ``end_id``, which is all there is of a null or empty text. Rows with null or repeated ids
-    are packed like any other, a repeated row each time. An empty table gives no sequences. The layout doesn't depend
-    on how the input was stored, unless one id fills more than a task's share of the rows and has to be dealt out.
+    are packed like any other, a repeated row each time. A text of any length is packed whole, other columns are
+    ignored, and an empty table gives no sequences. Pieces of equal length are taken by id and text, so the layout
+    doesn't depend on how the input was stored, unless one id fills more than a task's share of the rows.
     """
     spark, docs = docs.sparkSession, ids_and_texts(docs)
     # A row counts for some bytes of its own, so that pools of very short texts are bounded too.

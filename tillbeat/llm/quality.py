@@ -150,6 +150,8 @@ def judge_quality(docs: DataFrame, model: BoostedTrees, min_score: float = 0.5)
     - ``n_repeat_words``: words in any five-word window that the text has twice or more;
     - ``base_failed``: fewer than 10 words, as in a null or empty text, or more than 20% repeated ones;
     - ``score``, the model's probability of good quality, and ``kept``: no failure and at least ``min_score``.
+
+    Texts of any length are counted whole, other columns are ignored, and an empty table gives no rows.
     """
     judge = partial(_verdicts, model, min_score)
 

@@ -83,7 +83,8 @@ def assign_shards(rows: DataFrame, shards: int, seed: int = 0, order: Sequence[C
     The row at position ``p`` of the shuffle has slot ``p // shards`` of shard ``p % shards``. So slots are gapless
     from 0, and shards differ by one row at most. Rows are numbered along ``order``, by default by ``doc_id`` (nulls
     first) and text, and the result doesn't depend on how they were stored. Rows that tie in that order, such as
-    repeated ones, each get a place of their own, in either order. Null, empty and long texts stay as they are.
+    repeated ones, each get a place of their own, in either order. Null, empty and long texts stay as they are, and
+    an empty table stays empty.
     """
     if shards < 1:
         raise ValueError(f"shards must be at least 1, not {shards}")

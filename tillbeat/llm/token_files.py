@@ -36,7 +36,8 @@ def write_token_files(docs: DataFrame, folder: str, end_id: int, tokenizer_path:
     """Encode every text, append ``end_id``, and write the ids to ``folder`` in ascending order of ``doc_id``.
 
     A null or empty text is just ``end_id``. Null ids come first, rows that share an id follow a hash of their text,
-    and a repeated row is written each time. An empty table gives a manifest without parts.
+    and a repeated row is written each time. A text of any length is encoded whole, other columns are ignored, and an
+    empty table gives a manifest without parts.
     """
     spark = docs.sparkSession
     tokenizer = SharedTokenizer.load(spark, tokenizer_path)

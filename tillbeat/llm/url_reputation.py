@@ -213,7 +213,8 @@ def judge_urls(
     ``good_share_bound`` and the ``basis`` level that these come from. Of the ``rules`` that fit, the one with the
     longest host and path decides, or the first of equally long ones. Without any, ``rule`` is null and the page is
     blocked if the bound lies below ``min_good_share``. A url that is null or lacks ``://`` has an empty host and path
-    and is judged like any unknown host.
+    and is judged like any unknown host. Urls may have any length, other columns are ignored, and an empty table gives
+    no rows.
     """
     if not 0.5 <= confidence < 1:
         raise ValueError(f"confidence must be at least 0.5 and below 1, not {confidence}")

@@ -94,7 +94,8 @@ def write_warc(pages: DataFrame, folder: str, settings: WarcSettings = WarcSetti
     ``response`` and the others are ``revisit`` records, which refer to it and omit the payload. Rows that tie for the
     smallest id, such as repeated ones, are all responses. A row with a null id is never referred to. Null html is an
     empty payload, a null url is written as ``about:blank``, and spaces and control characters in a url are
-    percent-encoded. An empty table gives an empty manifest and no archive.
+    percent-encoded. A payload of any length is stored whole, other columns are ignored, and an empty table gives an
+    empty manifest and no archive.
     """
     spark = pages.sparkSession
     address = unused_address(spark, folder)
