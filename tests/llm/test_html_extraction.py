@@ -41,6 +41,8 @@ LAYOUTS = {
         <section>{rest}</section><section class="comments"><article>{notice}</article></section></article>""",
     "captioned": """<ul>{links}</ul><div><h1>{title}</h1><div class="c7ad91">{first}<div><b>Advertisement</b>{advert}
         </div>{rest}<div><h3>6 Comments</h3>{comments}</div></div></div>""",
+    "titled": """<title>{title} | Site</title><div><h1>Site</h1><p>{notice}</p></div><ul>{links}</ul>
+        <div><h3>{title}</h3><div>{body}</div></div><div>{comments}</div>""",
     "flat": "<ul>{links}</ul><h1>{title}</h1>{body}",
 }
 

@@ -21,7 +21,7 @@ FURNITURE_WORDS = frozenset(
     "footer gdpr login menu modal nav navbar navigation newsletter notice pager pagination popup promo related share "
     "sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
-ARTICLE_WORDS = frozenset("article content entry post story".split())
+ARTICLE_WORDS = frozenset("article content entry main post story".split())
 
 # The captions that open a box of comments, adverts or further reading, in English, German, French and Spanish.
 FURNITURE_CAPTION = re.compile(
@@ -81,6 +81,11 @@ def furniture_of(elements: list[Element]) -> set[Element]:
     return declared | named
 
 
+def is_named_as_article(element: Element) -> bool:
+    """Whether an element's class, id or role says that it holds the page's content."""
+    return element.attributes.get("role") == "main" or bool(_name_words(element) & ARTICLE_WORDS)
+
+
 def _is_declared_furniture(element: Element) -> bool:
     attributes = element.attributes
     return element.tag in FURNITURE_TAGS or bool(attributes) and (
@@ -119,5 +124,7 @@ def _contents(elements: list[Element]) -> tuple[Counter, dict[Element, frozenset
 
 
 def _name_words(element: Element) -> frozenset[str]:
+    if not element.attributes:
+        return frozenset()
     names = " ".join(element.attributes.get(attribute) or "" for attribute in ("class", "id"))
     return frozenset(word.lower() for word in _NAME_WORD.findall(names))

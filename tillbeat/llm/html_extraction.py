@@ -7,11 +7,12 @@ sum holds the article. The lowest density on the path from the body to it is the
 article must reach, and under which link boxes inside it are dropped.
 
 Density can't tell an article from a long cookie notice or comment thread, so the page's own markup is heard too:
-what it declares to be furniture doesn't count, and sums weigh more in its ``<article>`` and beside its headline.
+what it declares to be furniture doesn't count, and sums weigh more where it marks its article and beside its headline.
 """
 
 import math
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tillbeat.llm.corpus import read_corpus, text_of
 from tillbeat.llm.dom import BLOCKS, HEADINGS, PARAGRAPHS, Element, blocks_of, parse
-from tillbeat.llm.furniture import furniture_of
+from tillbeat.llm.furniture import furniture_of, is_named_as_article
 from tillbeat.llm.tasks import map_slices
 
 ARTICLE_WEIGHT = 8
@@ -46,9 +47,9 @@ class Measure:
     density_sum: float = 0.0
 
 
-def composite_density(chars: int, link_chars: int, tags: int, links: int, page_link_share: float) -> float:
+def composite_density(chars: float, link_chars: float, tags: float, links: float, page_link_share: float) -> float:
     """Characters per tag, times a logarithm that grows the fewer of those characters and tags are links."""
-    if not chars:
+    if chars < 1:
         return 0.0
     tags = max(tags, 1)
     base = math.log(chars / max(chars - link_chars, 1) * link_chars + page_link_share * chars + math.e)
@@ -65,26 +66,32 @@ class Page:
         furniture = furniture_of(elements)
         self.body = elements[0]
         self.measures = {element: Measure() for element in elements if element not in furniture}
-        linked = self._within("a")
-        self._count(linked)
-        self._rate(linked)
+        self._count(self._within(_is_link), self._headlines(elements))
+        self._rate()
 
-    def _within(self, tag: str) -> set[Element]:
+    def _within(self, is_one: Callable[[Element], bool]) -> set[Element]:
+        """The elements of a kind, with all that lie in them."""
         found = set()
         for element in self.measures:
-            is_one = element.tag == tag or element.attributes.get("role") == tag
-            if element.parent in found or is_one and (tag != "a" or "href" in element.attributes):
+            if element.parent in found or is_one(element):
                 found.add(element)
         return found
 
-    def _count(self, linked: set[Element]) -> None:
+    def _headlines(self, elements: list[Element]) -> set[Element]:
+        """The headings that make up most of the page's title, or else those of the first rank."""
+        title = next((_text_under(element) for element in elements if element.tag == "title"), "")
+        headings = [element for element in self.measures if element.tag in HEADINGS]
+        titled = {head for head in headings if (text := _text_under(head)) in title and 2 * len(text) > len(title)}
+        return titled or {head for head in headings if head.tag == "h1"}
+
+    def _count(self, linked: set[Element], headlines: set[Element]) -> None:
         for element, own in reversed(self.measures.items()):
-            own.chars += sum(_own_texts(element))
+            own.chars += sum(len(child.strip()) for child in element.children if isinstance(child, str))
             own.link_chars = own.chars if element in linked else own.link_chars
-            own.headline_chars = own.chars if element.tag == "h1" else own.headline_chars
+            own.headline_chars = own.chars if element in headlines else own.headline_chars
             own.paragraph_chars = own.chars if element.tag in PARAGRAPHS else own.paragraph_chars
             if parent := self.measures.get(element.parent):
-                is_link = element.tag == "a" and element in linked
+                is_link = _is_link(element)
                 parent.chars += own.chars
                 parent.link_chars += own.link_chars
                 parent.headline_chars += own.headline_chars
@@ -92,19 +99,33 @@ class Page:
                 parent.tags += own.tags + (is_link or element.tag in BLOCKS)
                 parent.links += own.links + is_link
 
-    def _rate(self, linked: set[Element]) -> None:
+    def _rate(self) -> None:
         whole = self.measures[self.body]
         share = whole.link_chars / max(whole.chars, 1)
-        for element, own in self.measures.items():
+        for element, own in reversed(self.measures.items()):
             own.density = composite_density(own.chars, own.link_chars, own.tags, own.links, share)
-            if element not in linked:
-                own.density_sum = sum(composite_density(chars, 0, 1, 0, share) for chars in _own_texts(element))
-            if parent := self.measures.get(element.parent):
-                parent.density_sum += own.density
+            if self._is_container(element):
+                own.density_sum = self._density_sum(element, share)
+
+    def _density_sum(self, container: Element, page_link_share: float) -> float:
+        """What lies in a container outside its blocks counts as one child for each line, as if in paragraphs."""
+
+        def is_apart(element: Element) -> bool:
+            return element is not container and (element not in self.measures or self._is_block(element))
+
+        own = self.measures[container]
+        blocks = [self.measures[child] for child in self._children(container) if self._is_block(child)]
+        chars = own.chars - sum(block.chars for block in blocks)
+        link_chars = own.link_chars - sum(block.link_chars for block in blocks)
+        links = own.links - sum(block.links for block in blocks)
+        lines = chars and len(blocks_of(container, is_apart)) or 1
+        line = composite_density(chars / lines, link_chars / lines, links / lines, links / lines, page_link_share)
+        return sum(block.density for block in blocks) + lines * line
 
     def densest(self) -> Element:
-        """The container with the highest weighted density sum, widened to the ``<article>`` that it is a part of."""
-        in_article, in_main, headed = self._within("article"), self._within("main"), set()
+        """The container with the highest weighted density sum, widened to the marked article that it is a part of."""
+        in_article, headed = self._within(_is_article), set()
+        in_main = self._within(lambda element: element.tag == "main" or is_named_as_article(element))
         for element in self.measures:
             if self.measures[element].headline_chars and not self._is_headline(element):
                 children = self._children(element)
@@ -118,7 +139,7 @@ class Page:
 
         # Among equals the innermost wins, which comes last.
         best = max(filter(self._is_container, reversed(self.measures)), key=score)
-        return next((element for element in best.ancestry() if element.tag == "article"), best)
+        return next(filter(_is_article, best.ancestry()), best)
 
     def main_text(self) -> str:
         """The blocks of the article, one to a line."""
@@ -149,7 +170,7 @@ class Page:
             own = self.measures[element]
             if self._is_headline(element):
                 return not own.link_chars and not self.measures[best].headline_chars
-            if best.tag == "article":
+            if _is_article(best):
                 return False
             if element.tag in PARAGRAPHS:
                 is_dense = element is before if element.tag in HEADINGS else own.density >= threshold
@@ -157,7 +178,8 @@ class Page:
             is_prose = all(child.tag in PARAGRAPHS for child in self._children(element))
             if not is_prose or _kind(element) != _kind(wrapper):
                 return False
-            if element.tag == "section" or element.attributes.get("class"):
+            are_chapters = all(self._opens_with_heading(part) for part in (element, wrapper))
+            if are_chapters or element.tag == "section" or element.attributes.get("class"):
                 return own.paragraph_chars > 2 * own.link_chars
             is_large = own.tags > 1 and own.density_sum >= PART_SHARE * self.measures[best].density_sum
             return is_large and own.density >= threshold
@@ -172,13 +194,27 @@ class Page:
     def _is_headline(self, element: Element) -> bool:
         return 0 < self.measures[element].headline_chars == self.measures[element].chars
 
+    def _opens_with_heading(self, element: Element) -> bool:
+        """Whether it opens with a second-rank heading that isn't the headline, as a chapter does."""
+        return any(child.tag == "h2" and not self._is_headline(child) for child in self._children(element)[:1])
+
+    def _is_block(self, element: Element) -> bool:
+        return element.tag in BLOCKS or self.measures[element].tags > self.measures[element].links
+
     def _is_container(self, element: Element) -> bool:
-        own = self.measures[element]
-        return element.tag not in PARAGRAPHS and (element.tag in BLOCKS or own.tags > own.links)
+        return self._is_block(element) and element.tag not in PARAGRAPHS
+
+
+def _is_link(element: Element) -> bool:
+    return element.tag == "a" and "href" in element.attributes
+
+
+def _is_article(element: Element) -> bool:
+    return "article" in (element.tag, element.attributes.get("role"))
 
 
-def _own_texts(element: Element) -> list[int]:
-    return [len(child.strip()) for child in element.children if isinstance(child, str)]
+def _text_under(element: Element) -> str:
+    return " ".join(blocks_of(element, lambda inner: inner is not element and inner.tag in HEADINGS))
 
 
 def _kind(element: Element) -> tuple[str, str]:
