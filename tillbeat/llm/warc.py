@@ -107,19 +107,21 @@ def write_warc(pages: DataFrame, folder: str, settings: WarcSettings = WarcSetti
     dictionary = spark.sparkContext.broadcast(_train_dictionary(rows, settings))
 
     with WorkingTables() as work:
-        large = work.store(rows.where(F.length("payload") >= settings.min_revisit_bytes).drop("payload"))
+        is_large = F.length("payload") >= settings.min_revisit_bytes
+        digests = work.store(rows.withColumn("is_large", is_large).drop("payload"))
         first = F.min_by(F.struct("page_id", "url"), F.when(F.isnotnull("page_id"), F.struct("page_id", "url")))
-        payloads = large.groupBy("digest").agg(first.alias("original"), F.count("*").alias("copies"))
-        originals = work.store(payloads.where("copies > 1").drop("copies"))
-        linked = Crowding.measure(rows, ["digest"]).join(rows, originals, ["digest"], "left")
+        payloads = digests.where("is_large").groupBy("digest").agg(first.alias("original"), F.count("*").alias("rows"))
+        originals = work.store(payloads.where("rows > 1").drop("rows"))
+        linked = Crowding.measure(digests, ["digest"]).join(rows, originals, ["digest"], "left")
         index = map_batches(linked, partial(_write_archives, address, dictionary, settings), _INDEX)
         index.write.parquet(manifest_path(folder))
 
 
 def _train_dictionary(rows: DataFrame, settings: WarcSettings) -> bytes:
     """A dictionary for these rows' records; empty if there is too little to learn from."""
-    chosen = bounded_sample(rows, "page_id", settings.sample_records)
-    sample = chosen.where(F.length("payload") <= settings.sample_record_bytes).toArrow().to_pylist()
+    # Blanking the long payloads, unlike filtering them out, lets the rows be counted without reading them.
+    short = rows.withColumn("payload", F.when(F.length("payload") <= settings.sample_record_bytes, F.col("payload")))
+    sample = bounded_sample(short, "page_id", settings.sample_records).dropna(subset="payload").toArrow().to_pylist()
     records = [_page_record(settings.date, **row) for row in sample]
     size = min(settings.dictionary_bytes, max(sum(map(len, records)) // 16, 1024))
     # The trainer refuses fewer than eight samples.
