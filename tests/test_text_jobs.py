@@ -11,7 +11,7 @@ from tests.awkward_tables import CRIME_HEADER
 from tests.helpers import bag, frame, numbered, rows_of
 from tillbeat.jobs import archive, crime_reports, export, loads, retail_reports, screening, text_sql
 from tillbeat.plans import text_reports
-from tillbeat.sources import textfiles
+from tillbeat.sources import scratch
 from tillbeat.sources.deliveries import QUARANTINE, MalformedLineError
 from tillbeat.sources.files import Files
 from tillbeat.sources.layouts import LINES
@@ -129,6 +129,7 @@ def test_the_text_form_quarantines_a_date_without_a_whole_month(spark, shop, tex
 
 
 @pytest.mark.parametrize("job", [crime_reports.run_monthly_crime_count, loads.run_crime_load])
+@mock.patch.object(scratch, "SMALL_BYTES", 0)
 def test_rejects_are_traced_through_sub_folders_headers_and_splits(spark, tmp_path, output_dir, job):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "3000")
@@ -145,7 +146,7 @@ def test_rejects_are_traced_through_sub_folders_headers_and_splits(spark, tmp_pa
 def test_rejects_of_archived_lines_keep_the_sender_s_file_name(spark, output_dir):
     long_name = "née/=%" * 200
     lines = [(-7 * n, long_name, "broken" if n in (5, 2500) else ORDERS[0]) for n in range(1, 4001)]
-    with mock.patch.object(textfiles, "_FEW_LINES", 10):
+    with mock.patch.object(scratch, "SMALL_BYTES", 0):
         (folder,) = unpack(frame(spark, [*lines, (1, "", ORDERS[0]), (2, "", "")], LINES).repartition(3))
     assert len(list(Path(folder).glob("files/*/band=*"))) > 4
     loads.run_order_load(spark, folder, output_dir)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbeat.sources.files import Files
 
+SMALL_BYTES = 4 << 20
 BULKY_OPTIONS = {"compression": "zstd", "parquet.block.size": str(16 << 20)}
 
 _made_in_scope: ContextVar[dict[str, SparkSession] | None] = ContextVar("made_in_scope", default=None)
@@ -55,6 +56,11 @@ def _stored(rows: DataFrame, spark: SparkSession, folder: str, bulky: bool) -> D
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether the files behind ``rows`` are so small that one task is done with them before a shuffle could start."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= SMALL_BYTES
+
+
 class WorkingTables:
     """The intermediate tables of one computation. Those still there are removed at the end of the ``with`` block.
 

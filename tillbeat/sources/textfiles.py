@@ -14,13 +14,11 @@ from pyspark.sql import functions as F
 from tillbeat.concurrency import side_by_side
 from tillbeat.operators.ordered import Bands
 from tillbeat.sources.files import Files
-from tillbeat.sources.scratch import cleaned_up, new_folder
+from tillbeat.sources.scratch import cleaned_up, is_small, new_folder
 
 BYTE_ORDER_MARK = "\ufeff"
 PIECE = ["file", "piece"]
 
-# A table of at most this many lines is unpacked without looking for a file that is too long for one task.
-_FEW_LINES = 1_000_000
 _OFFSET_BITS = 48
 
 
@@ -75,6 +73,7 @@ def line_shifts(counted: DataFrame) -> DataFrame:
 
     Each row of ``counted`` stands for some ``lines`` of a piece and has the ``place`` of the first of them.
     """
+    counted = counted.coalesce(1) if is_small(counted) else counted
     pieces = counted.groupBy(*PIECE).agg(F.sum("lines").alias("lines"), F.min("place").alias("place"))
     earlier_lines = F.sum("lines").over(Window.partitionBy("file").orderBy("piece")) - F.col("lines")
     return pieces.select(*PIECE, (earlier_lines + 1 - F.col("place")).alias("shift"))
@@ -105,10 +104,12 @@ def run_on_archived(job: Callable[..., DataFrame], *line_tables: DataFrame) -> D
 
 def _write_text(lines: DataFrame, folder: str) -> None:
     """Write each file's lines in order, those of a very long file in several bands."""
-    file, order = ["file_name"], "line_id"
-    is_long = lines.count() > _FEW_LINES
-    bands = Bands.where_crowded(lines, file, order) if is_long else Bands(file, order, F.lit(False), [])
-    placed = bands.with_band(lines).selectExpr("xxhash64(file_name) AS file", "_band AS band", order, "raw_line")
+    order = "line_id"
+    if is_small(lines):
+        banded = lines.coalesce(1).withColumn("_band", F.lit(0))
+    else:
+        banded = Bands.where_crowded(lines, ["file_name"], order).with_band(lines)
+    placed = banded.selectExpr("xxhash64(file_name) AS file", "_band AS band", order, "raw_line")
     # Readers drop a byte order mark at the start of a file, so a first line that begins with one gets another.
     is_first = F.row_number().over(Window.partitionBy("file", "band").orderBy(order)) == 1
     guard = F.when(is_first & F.col("raw_line").startswith(BYTE_ORDER_MARK), BYTE_ORDER_MARK).otherwise("")
