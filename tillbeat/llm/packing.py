@@ -28,9 +28,9 @@ from pyspark.sql import functions as F
 from tillbeat.llm.corpus import ids_and_texts, read_corpus
 from tillbeat.llm.numbering import numbered
 from tillbeat.llm.sharding import FeistelPermutation
-from tillbeat.llm.tasks import slices, supply_library
+from tillbeat.llm.tasks import release_memory, slices, supply_library
 from tillbeat.llm.tokenizing import SharedTokenizer
-from tillbeat.llm.words import offsets_of
+from tillbeat.llm.words import cut, offsets_of
 from tillbeat.operators.skew import Crowding
 from tillbeat.sources.scratch import materialize
 
@@ -131,10 +131,11 @@ def pack_sequences(
 
 
 def _pack_pool(tokenizer: SharedTokenizer, settings: PackingSettings, pool: pa.Table) -> pa.Table:
+    release_memory()
     pool = pool.sort_by([("doc_id", "ascending"), ("text", "ascending")])
     encoder = tokenizer.encoder()
     encoded = [encoder.encode(rows["text"], settings.end_id) for rows in slices(pool.to_batches(), "text")]
-    documents = [document for ids, offsets in encoded for document in np.split(ids.astype("<u4"), offsets[1:-1])]
+    documents = [document for ids, offsets in encoded for document in np.split(ids, offsets[1:-1])]
     doc_tokens = np.array([len(document) for document in documents])
 
     tiers, layouts = zip(*plan_sequences(doc_tokens.tolist(), settings))
@@ -145,16 +146,15 @@ def _pack_pool(tokenizer: SharedTokenizer, settings: PackingSettings, pool: pa.T
         [pool["doc_id"].combine_chunks().take(document), start, length, doc_tokens[document], offset],
         ["doc_id", "start", "length", "doc_tokens", "offset"],
     )
-    contents = [
-        b"".join(documents[number][first : first + size] for size, number, first in pieces) for pieces in layouts
-    ]
+    in_place = [documents[number][first : first + size] for size, number, first in zip(length, document, start)]
+    contents = cut(np.concatenate(in_place).view(np.uint8), 4 * before[bounds], pa.large_binary())
     return pa.table(
         {
             "sequence_id": (pool["pool"][0].as_py() << 32) + np.arange(len(layouts)),
             "tier": np.array(tiers),
             "n_tokens": np.diff(before[bounds]),
             "attention_cost": np.add.reduceat(length**2, bounds[:-1]),
-            "ids": pa.array(contents, pa.binary()),
+            "ids": contents.cast(pa.binary()),
             "pieces": pa.ListArray.from_arrays(bounds.astype(np.int32), described),
         }
     )

@@ -1,6 +1,8 @@
 """Running the library's NumPy steps inside Spark tasks, on slices of bounded size."""
 
+import ctypes
 import io
+import platform
 import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
@@ -23,15 +25,28 @@ SLICE_BYTES = 1 << 20
 
 Batches = Iterator[pa.RecordBatch]
 
+_GLIBC = ctypes.CDLL(None) if platform.libc_ver()[0] == "glibc" else None
+
 _supplied: WeakSet[SparkContext] = WeakSet()
 _supplying = Lock()
 
 
 def map_batches(rows: DataFrame, step: Callable[[Batches], Batches], schema: str | pa.Schema) -> DataFrame:
     """``mapInArrow`` with a step that may call the library's own code."""
+
+    def task(batches: Batches) -> Batches:
+        yield from step(batches)
+        release_memory()
+
     supply_library(rows.sparkSession)
-    declared = schema if isinstance(schema, str) else from_arrow_schema(schema)
-    return rows.mapInArrow(lambda batches: step(batches), declared)
+    return rows.mapInArrow(task, schema if isinstance(schema, str) else from_arrow_schema(schema))
+
+
+def release_memory() -> None:
+    """Hand freed arrays back to the system. A Python worker outlives its task, and its allocators would keep them."""
+    pa.default_memory_pool().release_unused()
+    if _GLIBC:
+        _GLIBC.malloc_trim(0)
 
 
 def map_slices(

@@ -78,12 +78,13 @@ class Encoder:
         # A byte-level token is spelt with one character for each byte.
         self._token_bytes = np.zeros(self.id_count, np.int64)
         self._token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
+        self._id_type = np.min_scalar_type(self.id_count - 1)
         self._forget()
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, each text's followed by ``end_id``, and the offsets of the texts in it."""
         ids, offsets = self._encode_fragments(texts) if self._by_fragment else self._encode_whole(texts)
-        return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
+        return np.insert(ids.astype("<u4"), offsets[1:], end_id), offsets + np.arange(len(offsets))
 
     def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         encoded = [self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts.to_pylist()]
@@ -120,14 +121,14 @@ class Encoder:
         words = [fragment.decode() for fragment in fragments]
         calls = ([words[start : start + FRAGMENTS_PER_CALL]] for start in range(0, len(words), FRAGMENTS_PER_CALL))
         encode = partial(self._tokenizer.encode_batch_fast, is_pretokenized=True, add_special_tokens=False)
-        ids = np.fromiter(chain.from_iterable(encode(call)[0].ids for call in calls), np.uint32)
+        ids = np.fromiter(chain.from_iterable(encode(call)[0].ids for call in calls), self._id_type)
         return ids, np.searchsorted(offsets_of(self._token_bytes[ids]), offsets_of(list(map(len, fragments))))
 
     def _forget(self) -> None:
         """Empty the memo: fragments' sorted digests, ending with the highest possible, and their ranges of ids."""
         self._digests = np.array([b"\xff" * 16], "S16")
         self._ranges = np.zeros((1, 2), np.int32)
-        self._ids = np.empty(0, np.uint32)
+        self._ids = np.empty(0, self._id_type)
 
 
 def _encodes_words_alone(settings: dict) -> bool:
