@@ -71,6 +71,19 @@ def test_a_key_with_a_third_of_the_rows_is_joined_by_many_tasks(many_tasks, payl
     assert max(task_rows) < 9_000
 
 
+@pytest.mark.parametrize(
+    ("row_count", "partitions", "tasks"),
+    [(1_000, 8, 1), (1_200_000, 2, 3), (3_600_000, 2, 8), (1_200_000, 16, 16), (600_000, 1_000, 12)],
+)
+def test_gathered_rows_get_more_tasks_as_they_grow(spark, row_count, partitions, tasks):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", partitions)
+    rows = session.range(row_count).selectExpr("id DIV 3 AS key")
+    task_rows = rows_per_task(Crowding.measure(rows, ["key"]).gathered(rows, ["key"]))
+    assert (sum(task_rows), len(task_rows)) == (row_count, tasks)
+    assert max(task_rows) < 500_000
+
+
 @pytest.mark.parametrize("bands", [1, 2, 7, 500])
 def test_along_equals_a_walk_through_each_group(spark, bands):
     dice = random.Random(bands)

@@ -3,6 +3,7 @@
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.helpers import bag, crime, frame, item, numbered, rows_of, rows_on_disk, stopped_at_commit
 from tillbeat.jobs import address_history, crime_versions, daily_retail, marts, order_merges, publishing
@@ -10,6 +11,7 @@ from tillbeat.plans.top_customers import top_customers_dense
 from tillbeat.sources.deliveries import QUARANTINE
 from tillbeat.sources.layouts import LINES
 from tillbeat.sources.store import ID_RUN_BITS, Store
+from tillbeat.sources.tables import read_tables
 
 FAR_ID = 5 << ID_RUN_BITS
 
@@ -245,3 +247,23 @@ def test_rerunning_the_item_facts_replaces_the_table(spark, tables, output_dir):
         data_dir = tables(retail_orders=[(1, f"{month}-01", 1)], retail_order_items=items)
         facts = marts.run_item_facts(spark, data_dir, output_dir)
     assert bag(facts.select("order_item_id", "month_key")) == bag([(1, "202102"), (2, None)])
+
+
+def test_many_items_are_joined_in_small_tasks_and_their_copies_count_once(spark, tables):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "2")
+    data_dir = tables(retail_orders=[(1, "2021-01-01", 1)])
+    names = "retail_orders", "retail_customers", "retail_products", "retail_categories", "retail_departments"
+    orders, *lookups = read_tables(session, data_dir, *names)
+    ids = session.range(1_200_000).union(session.range(1_000))
+    items = ids.selectExpr(
+        "id AS order_item_id",
+        "id DIV 3 AS order_item_order_id",
+        "id % 7 AS order_item_product_id",
+        "1 AS order_item_quantity",
+        "1.5D AS order_item_subtotal",
+    )
+    facts = marts.item_facts(orders, items, *lookups).withColumn("task", F.spark_partition_id())
+    _, task_rows, dated = zip(*rows_of(facts.groupBy("task").agg(F.count("*"), F.count("month_key"))))
+    assert (sum(task_rows), sum(dated)) == (1_200_000, 3)
+    assert max(task_rows) < 500_000

@@ -14,11 +14,18 @@ from pyspark.sql import functions as F
 BUCKETS = 1 << 16
 MAX_PIECES = 4096
 MIN_PIECE_ROWS = 1000
+# In hash tables and sorts a gathered row takes a few hundred bytes, many times its size in the shuffle.
+MAX_TASK_ROWS = 500_000
+MIN_TASK_ROWS = 50_000
+
+
+def _shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def piece_count(spark: SparkSession) -> int:
     """Into how many pieces to cut a table so that they even out over the shuffle partitions."""
-    return min(4 * int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_PIECES)
+    return min(4 * _shuffle_partitions(spark), MAX_PIECES)
 
 
 def bucket_of(keys: Sequence[str]) -> Column:
@@ -61,9 +68,16 @@ class Crowding:
     def gathered(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """``rows`` shuffled by ``keys``, so that all later steps within a key share that one shuffle.
 
+        Those steps hold a task's rows all at once, so a large table gets its number of tasks from its
+        row count: adaptive execution would merge them by compressed size, and never adds any.
         If any key is crowded the rows stay as they are, and each step reduces them before its own shuffle.
         """
-        return rows if self.pieces else rows.repartition(*keys)
+        if self.pieces:
+            return rows
+        if self.row_count <= MAX_TASK_ROWS:
+            return rows.repartition(*keys)
+        fewest, most = math.ceil(self.row_count / MAX_TASK_ROWS), self.row_count // MIN_TASK_ROWS
+        return rows.repartition(max(fewest, min(_shuffle_partitions(rows.sparkSession), most)), *keys)
 
     def join(self, rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
         """An inner, left, semi or anti join that deals crowded rows out and copies their ``lookup`` rows."""
